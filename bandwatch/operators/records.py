@@ -39,11 +39,18 @@ def with_payload(records: DataFrame, schema: StructType) -> DataFrame:
     """Add ``payload``: the value's fields, or null if the value is no UTF-8 JSON object."""
     fields = parsing.json_fields(parsing.valid_utf8_text(F.col("record_value")), schema)
     payload = F.col("payload")
-    # Filters are not pushed below a generator, so none of them gets its own copy of the parse.
-    parsed = records.withColumn("payload", F.explode(F.array(fields)))
+    parsed = records.withColumn("payload", fields)
     return parsed.withColumn("payload", F.when(parsing.was_json_object(payload), payload))
 
 
+def _computed_once(**columns: Column) -> Column:
+    """Select the columns through a one-row generator, below which Spark pushes no filter on them.
+
+    A pushed filter would get its own copy of the JSON parse for each field that it mentions.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
 def reading_payload_schema(spec: AlertSpec = DEFAULT_SPEC) -> StructType:
     """How the fields of a reading are parsed.
 
@@ -61,20 +68,21 @@ def reading_payload_schema(spec: AlertSpec = DEFAULT_SPEC) -> StructType:
 
 
 def with_reading_fields(records: DataFrame, spec: AlertSpec = DEFAULT_SPEC) -> DataFrame:
-    """Add ``payload`` and, lifted from it, ``event_time``, the measures and ``sensor_id``."""
+    """Add ``is_object`` and the payload's ``event_time``, measures and ``sensor_id``."""
     payload, measure_type = F.col("payload"), spec.payload.measure_type
     measures = {measure.name: payload[measure.name] for measure in spec.measures}
     if isinstance(measure_type, DecimalType):
         measures = {n: parsing.decimal_from_variant(v, measure_type) for n, v in measures.items()}
-    fields = {
-        "event_time": parsing.number_from_text(payload[spec.payload.time_field]),
+    fields = _computed_once(
+        is_object=payload.isNotNull(),
+        event_time=parsing.time_from_epoch(F.col("epoch_seconds")),
         **measures,
-        "sensor_id": F.coalesce(*(payload[name] for name in spec.payload.sensor_fields)),
-    }
+        sensor_id=F.coalesce(*(payload[name] for name in spec.payload.sensor_fields)),
+    )
     return (
         with_payload(records, reading_payload_schema(spec))
-        .withColumns(fields)
-        .withColumn("event_time", parsing.time_from_epoch(F.col("event_time")))
+        .withColumn("epoch_seconds", parsing.number_from_text(payload[spec.payload.time_field]))
+        .select(*records.columns, fields)
     )
 
 
@@ -141,15 +149,15 @@ def encode_alerts(alerts: DataFrame, spec: AlertSpec = DEFAULT_SPEC) -> DataFram
 
 def decode_alerts(records: DataFrame) -> DataFrame:
     """Add the fields of the alert in each record. Missing or mistyped ones are null."""
-    return with_payload(records, _ALERT_PAYLOAD).select(
-        *records.columns,
-        parsing.time_from_iso(F.col("payload.window.start")).alias("window_start"),
-        parsing.time_from_iso(F.col("payload.window.end")).alias("window_end"),
-        "payload.t_avg",
-        "payload.h_avg",
-        "payload.code",
-        parsing.text_from_variant(F.col("payload.message")).alias("message"),
+    fields = _computed_once(
+        window_start=parsing.time_from_iso(F.col("payload.window.start")),
+        window_end=parsing.time_from_iso(F.col("payload.window.end")),
+        t_avg=F.col("payload.t_avg"),
+        h_avg=F.col("payload.h_avg"),
+        code=F.col("payload.code"),
+        message=parsing.text_from_variant(F.col("payload.message")),
     )
+    return with_payload(records, _ALERT_PAYLOAD).select(*records.columns, fields)
 
 
 def digest(data: Column | str) -> Column:

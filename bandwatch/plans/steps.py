@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
 from bandwatch.functions.bands import band_state, in_any_band, in_band
+from bandwatch.functions.parsing import number_from_text, time_from_epoch
 from bandwatch.operators import records
 from bandwatch.operators.windows import WINDOW_KEY, by_measure, event_window, window_averages
 from bandwatch.plans.alerting import ALERT_KEY, AlertPlan
@@ -22,6 +23,11 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.with_reading_fields(read_table(spark, data_dir, "reading_records"))
 
 
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_table(spark, data_dir, "reading_records")
+    return records.with_payload(raw, records.reading_payload_schema())
+
+
 def _plan(spark: SparkSession, data_dir: str) -> AlertPlan:
     return AlertPlan.from_records(*read_tables(spark, data_dir, "reading_records", "alert_rules"))
 
@@ -42,14 +48,16 @@ def parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw reading is a JSON object, and the fields read from it, as they were named."""
     fields = (f"payload.{name}" for name in records.reading_payload_schema().names)
     is_object = F.col("payload").isNotNull().alias("is_object")
-    return _parsed(spark, data_dir).select(*POSITION, is_object, *fields)
+    return _payloads(spark, data_dir).select(*POSITION, is_object, *fields)
 
 
 @query
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw reading's event time, and whether it stated a time that could not be used."""
-    refused = F.col("payload.timestamp").isNotNull() & F.col("event_time").isNull()
-    return _parsed(spark, data_dir).select(*POSITION, "event_time", refused.alias("time_refused"))
+    stated = F.col("payload.timestamp")
+    event_time = time_from_epoch(number_from_text(stated)).alias("event_time")
+    refused = (stated.isNotNull() & event_time.isNull()).alias("time_refused")
+    return _payloads(spark, data_dir).select(*POSITION, event_time, refused)
 
 
 @query

@@ -25,7 +25,7 @@ def rejection_reason() -> Column:
     """
     return (
         F.when(F.col("record_value").isNull(), "no_value")
-        .when(F.col("payload").isNull(), "not_object")
+        .when(~F.col("is_object"), "not_object")
         .when(F.col("event_time").isNull(), "no_time")
         .when(F.col("sensor_id").isNull(), "no_sensor")
         .when(F.coalesce("temperature", "humidity").isNull(), "no_measure")
