@@ -9,12 +9,14 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bandwatch.catalog import all_queries
 from bandwatch.maintenance.backfill import backfill_alerts
+from bandwatch.maintenance.merges import CleanReadings, ReadingRollups, SensorRules
 from bandwatch.plans.alerting import STAGES, AlertPlan
 from bandwatch.sources.rule_files import read_rule_file
+from bandwatch.sources.stored import read_output
 from bandwatch.sources.topics import Broker, FolderTopic, KafkaTopic, Topic
 from bandwatch.spec import (
     DEFAULT_SPEC,
@@ -28,11 +30,19 @@ from bandwatch.spec import (
 )
 from bandwatch.streaming.alerting import alert_job, drain_taps, printed_tap
 from bandwatch.streaming.endpoints import readback_job, send_readings
+from bandwatch.streaming.followers import FOLLOWERS
 from bandwatch.streaming.runner import JobFolders, StreamJob
 from bandwatch.streaming.sinks import console
 
 PASSWORD_VARIABLE = "BANDWATCH_PASSWORD"
 
+_MERGED_TABLES = {"readings": CleanReadings, "rollups": ReadingRollups, "sensor-rules": SensorRules}
+_TABLE_HELP = {
+    "rules": "CSV file of rules",
+    "sensors": "Parquet table with the sensor register",
+    "links": "Parquet table of linked sensors",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -45,10 +55,19 @@ def _alert(args: argparse.Namespace) -> None:
     """Turn a readings topic into an alerts topic, until stopped."""
     readings, alerts = _topic(args, args.readings_topic), _topic(args, args.alerts_topic)
     job = alert_job(_session(), readings, alerts, args.rules, args.progress, _spec(args))
-    if args.once:
-        job.drain()
-    else:
-        job.keep_running(args.every)
+    _run_job(job, args)
+
+
+def _follow(args: argparse.Namespace) -> None:
+    """Keep a further output up to date from a topic, until stopped."""
+    spark, follower = _session(), FOLLOWERS[args.job]
+    paths = {name: getattr(args, name) for name in follower.tables}
+    tables = {
+        name: read_rule_file(spark, path) if name == "rules" else spark.read.parquet(path)
+        for name, path in paths.items()
+    }
+    records = _topic(args, args.topic).stream(spark)
+    _run_job(follower.job(records, tables, JobFolders(args.output, args.progress)), args)
 
 
 def _taps(args: argparse.Namespace) -> None:
@@ -87,23 +106,50 @@ def _backfill(args: argparse.Namespace) -> None:
     backfill_alerts(readings, rules, args.output, _spec(args))
 
 
+def _merge(args: argparse.Namespace) -> None:
+    """Merge Parquet deliveries into a stored table. A delivery's path is applied only once."""
+    spark = _session()
+    table = _MERGED_TABLES[args.kind](spark, args.table)
+    for path in args.deliveries:
+        table.merge(spark.read.parquet(path), delivery_name=path.rstrip("/"))
+
+
+def _show(args: argparse.Namespace) -> None:
+    """Print a table that one of the jobs keeps, or copy it to plain Parquet."""
+    _deliver(read_output(_session(), args.table), args)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = all_queries()[args.query](_session(), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, args.truncate)
+    _deliver(all_queries()[args.query](_session(), args.data), args)
 
 
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, function in all_queries().items():
-        print(f"{name}: {function.__doc__.splitlines()[0]}")
+        print(f"{name}: {_summary(function)}")
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName(__package__).getOrCreate()
+    return SparkSession.builder.appName(__package__).config("spark.ui.enabled", False).getOrCreate()
+
+
+def _run_job(job: StreamJob, args: argparse.Namespace) -> None:
+    if args.once:
+        job.drain()
+    else:
+        job.keep_running(args.every)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, args.truncate)
 
 
 def _topic(args: argparse.Namespace, name: str) -> Topic:
@@ -123,6 +169,7 @@ def _spec(args: argparse.Namespace) -> AlertSpec:
         payload=FRACTIONAL_PAYLOAD if args.fractional else DEFAULT_SPEC.payload,
         window=WindowShape(args.window, args.slide),
         delay_seconds=args.delay,
+        max_lead_seconds=args.max_lead,
     )
 
 
@@ -144,14 +191,22 @@ def _add_connection(parser: argparse.ArgumentParser) -> None:
 
 def _add_alerting(parser: argparse.ArgumentParser, from_records: bool = True) -> None:
     add = parser.add_argument_group("alerting").add_argument
-    add("--rules", required=True, help="CSV file of rules")
+    add("--rules", required=True, help=_TABLE_HELP["rules"])
     add("--window", type=int, default=WINDOW.size, help="window size in seconds (%(default)s)")
     add("--slide", type=int, default=WINDOW.slide, help="window slide in seconds (%(default)s)")
     if from_records:
         add("--delay", type=int, help="watermark delay in seconds (%(default)s)")
+        add("--max-lead", type=int, help="ignore times more seconds than this ahead of the broker")
         add("--fractional", action="store_true", help="accept fractions and the field 'sensor'")
         add("--traceable", action="store_true", help="publish the sensor and repeatable keys")
-    parser.set_defaults(delay=DELAY_SECONDS, fractional=False, traceable=False)
+    parser.set_defaults(delay=DELAY_SECONDS, max_lead=None, fractional=False, traceable=False)
+
+
+def _add_pace(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--progress", required=True, help="shared folder from which to resume")
+    pace = parser.add_mutually_exclusive_group()
+    pace.add_argument("--every", type=float, default=TRIGGER_SECONDS, help="seconds (%(default)s)")
+    pace.add_argument("--once", action="store_true", help="drain the backlog, then stop")
 
 
 def _add_display(parser: argparse.ArgumentParser) -> None:
@@ -172,13 +227,20 @@ def build_parser() -> argparse.ArgumentParser:
     alert = command("alert", _alert)
     alert.add_argument("readings_topic")
     alert.add_argument("alerts_topic")
-    alert.add_argument("--progress", required=True, help="shared folder from which to resume")
-    pace = alert.add_mutually_exclusive_group()
-    pace.add_argument("--every", type=float, default=TRIGGER_SECONDS, help="seconds (%(default)s)")
-    pace.add_argument("--once", action="store_true", help="drain the backlog, then stop")
+    _add_pace(alert)
     _add_alerting(alert)
     _add_connection(alert)
 
+    jobs = command("follow", _follow).add_subparsers(dest="job", required=True, metavar="job")
+    for name, follower in FOLLOWERS.items():
+        job = jobs.add_parser(name, help=_summary(follower.build))
+        job.add_argument("topic")
+        job.add_argument("output")
+        for table in follower.tables:
+            job.add_argument(f"--{table}", required=True, help=_TABLE_HELP[table])
+        _add_pace(job)
+        _add_connection(job)
+
     taps = command("taps", _taps)
     taps.add_argument("readings_topic")
     taps.add_argument("--folder", required=True, help="shared folder for outputs and progress")
@@ -205,11 +267,21 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("output")
     _add_alerting(backfill, from_records=False)
 
+    merge = command("merge", _merge)
+    merge.add_argument("kind", choices=_MERGED_TABLES)
+    merge.add_argument("table")
+    merge.add_argument("deliveries", nargs="+")
+
+    show = command("show", _show)
+    show.add_argument("table")
+
     run = command("run", _run)
     run.add_argument("query", choices=all_queries(), metavar="query", help="see the list command")
     run.add_argument("data", help="folder of Parquet tables")
-    run.add_argument("--output", help="write a new Parquet table in place of printing")
-    _add_display(run)
+
+    for with_result in (show, run):
+        with_result.add_argument("--output", help="write a new Parquet table in place of printing")
+        _add_display(with_result)
 
     command("list", _list)
     return parser

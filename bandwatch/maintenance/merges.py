@@ -1,4 +1,7 @@
-"""Folding deliveries into stored tables. Each merge reads only the partitions it touches."""
+"""Folding deliveries into stored tables.
+
+A merge reads only the partitions that it touches, and skips a delivery whose name it has seen.
+"""
 
 from collections.abc import Iterator
 
@@ -30,9 +33,9 @@ class CleanReadings:
         schema = StructType.fromDDL(SCHEMAS["sensor_readings"])
         self._table = MergeTable(spark, path, schema, Partitioning.by_period("event_time", DAY))
 
-    def merge(self, readings: DataFrame) -> None:
+    def merge(self, readings: DataFrame, delivery_name: str) -> None:
         last_arrival = keep_latest(["sensor_id", "event_time"], ["arrival_time", "reading_id"])
-        self._table.merge(attributable(readings), last_arrival)
+        self._table.merge(attributable(readings), last_arrival, Delivery(delivery_name))
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -54,7 +57,6 @@ class ReadingRollups:
         self._table = MergeTable(spark, path, schema, Partitioning.by_period("period_start", DAY))
 
     def merge(self, readings: DataFrame, delivery_name: str) -> None:
-        """Add a delivery's readings, unless a delivery of that name has been added before."""
         minutes = (
             attributable(readings)
             .groupBy(F.col("sensor_id").cast("long"), floor_time("event_time", MINUTE).alias("at"))
@@ -109,9 +111,10 @@ class SensorRules:
         schema = StructType.fromDDL(SCHEMAS["rule_changes"])
         self._table = MergeTable(spark, path, schema, Partitioning.by_hash("sensor_id", buckets))
 
-    def merge(self, changes: DataFrame) -> None:
-        deciding = keep_latest(["sensor_id", "code"], ["valid_from", "change_id"])
-        self._table.merge(changes.dropna(subset=["sensor_id", "code"]), deciding)
+    def merge(self, changes: DataFrame, delivery_name: str) -> None:
+        rule = ["sensor_id", "code"]
+        deciding = keep_latest(rule, ["valid_from", "change_id"])
+        self._table.merge(changes.dropna(subset=rule), deciding, Delivery(delivery_name))
 
     def read(self) -> DataFrame:
         in_force = self._table.read().where(~F.col("removed"))
@@ -131,8 +134,8 @@ def daily_deliveries(readings: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clean readings table in which re-sent and amended readings replace earlier ones."""
     clean = CleanReadings(spark, working_folder(spark, "clean-readings"))
-    for _, delivery in daily_deliveries(read_table(spark, data_dir, "sensor_readings")):
-        clean.merge(delivery)
+    for name, delivery in daily_deliveries(read_table(spark, data_dir, "sensor_readings")):
+        clean.merge(delivery, name)
     return clean.read()
 
 
@@ -151,6 +154,6 @@ def sensor_rules_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "rule_changes")
     (middle,) = changes.select(F.percentile_approx("change_id", 0.5)).first()
     rules = SensorRules(spark, working_folder(spark, "sensor-rules"))
-    rules.merge(changes.where(F.col("change_id") <= middle))
-    rules.merge(changes.where(F.col("change_id") > middle))
+    rules.merge(changes.where(F.col("change_id") <= middle), "older half")
+    rules.merge(changes.where(F.col("change_id") > middle), "newer half")
     return rules.read()

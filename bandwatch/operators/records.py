@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 )
 
 from bandwatch.functions import parsing
+from bandwatch.functions.times import shift_time
 from bandwatch.sources.topics import POSITION
 from bandwatch.spec import DEFAULT_SPEC, AlertSpec
 
@@ -73,9 +74,13 @@ def with_reading_fields(records: DataFrame, spec: AlertSpec = DEFAULT_SPEC) -> D
     measures = {measure.name: payload[measure.name] for measure in spec.measures}
     if isinstance(measure_type, DecimalType):
         measures = {n: parsing.decimal_from_variant(v, measure_type) for n, v in measures.items()}
+    event_time = parsing.time_from_epoch(F.col("epoch_seconds"))
+    if spec.max_lead_seconds is not None:
+        is_credible = event_time <= shift_time("broker_time", spec.max_lead_seconds)
+        event_time = F.when(is_credible, event_time)
     fields = _computed_once(
         is_object=payload.isNotNull(),
-        event_time=parsing.time_from_epoch(F.col("epoch_seconds")),
+        event_time=event_time,
         **measures,
         sensor_id=F.coalesce(*(payload[name] for name in spec.payload.sensor_fields)),
     )

@@ -14,7 +14,7 @@ from bandwatch.operators import records
 from bandwatch.operators.windows import WINDOW_KEY, by_measure, event_window, window_averages
 from bandwatch.plans.alerting import ALERT_KEY, AlertPlan
 from bandwatch.sources.rule_files import read_rule_file
-from bandwatch.sources.tables import export_rules, read_table, read_tables
+from bandwatch.sources.tables import export_rules, read_table, read_tables, readings_to_encode
 from bandwatch.sources.topics import POSITION
 from bandwatch.spec import HUMIDITY, MEASURES, TEMPERATURE, Measure
 
@@ -163,7 +163,7 @@ def outgoing_alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def outgoing_reading_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and the value that the readings topic would get for each stored reading."""
-    return records.encode_readings(read_table(spark, data_dir, "sensor_readings"))
+    return records.encode_readings(readings_to_encode(spark, data_dir))
 
 
 @query

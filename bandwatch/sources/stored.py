@@ -44,7 +44,8 @@ class Partitioning(NamedTuple):
 
     @classmethod
     def by_hash(cls, key: str, buckets: int) -> "Partitioning":
-        return cls(f"{key}_bucket_of_{buckets}", F.pmod(F.hash(key), F.lit(buckets)))
+        bucket = F.pmod(F.hash(F.col(key).cast("long")), F.lit(buckets))
+        return cls(f"{key}_bucket_of_{buckets}", bucket)
 
 
 @contextmanager
@@ -63,6 +64,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 class BatchTable:
     """An append-only Parquet table with one ``batch_id=<n>`` folder per micro-batch."""
 
@@ -76,7 +81,7 @@ class BatchTable:
         name = f"batch_id={batch_id}"
         if not self._folder.has(name):
             draft = f"_draft-{uuid.uuid4().hex}"
-            rows.select(self._schema.names).write.parquet(f"{self._folder.path}/{draft}")
+            _conform(rows, self._schema).write.parquet(f"{self._folder.path}/{draft}")
             self._folder.reveal(draft, name)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
@@ -179,7 +184,7 @@ class MergeTable:
 
     def _commit(self, rows: DataFrame, emptied: Iterable[str], delivery: Delivery | None) -> None:
         write = f"{self._next_write()}-{uuid.uuid4().hex}"
-        divided = rows.select(self._schema.names).withColumn(*self._partitioning)
+        divided = _conform(rows, self._schema).withColumn(*self._partitioning)
         divided.write.partitionBy(self._partitioning.name).parquet(f"{self._data.path}/{write}")
 
         gone = set(emptied)
@@ -198,6 +203,13 @@ class MergeTable:
         self._head = head
 
 
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a job's output as they stand now, whether the job merges or appends."""
+    if Folder(spark, path).has("commits"):
+        return MergeTable.open(spark, path).read()
+    return spark.read.parquet(path)
+
+
 def _newest_commit(commits: Folder) -> dict | None:
     names = commits.names()
     return json.loads(commits.read_text(names[-1])) if names else None

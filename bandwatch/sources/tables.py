@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandwatch.sources.folders import stream_parquet, working_folder
+from bandwatch.sources.folders import spread, stream_parquet, working_folder
 from bandwatch.sources.rule_files import write_rule_file
 from bandwatch.sources.topics import RECORD_SCHEMA, FolderTopic
 
@@ -32,6 +32,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if SCHEMAS[table] == RECORD_SCHEMA:
+        return archived_topic(data_dir, table).read(spark)
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
@@ -41,9 +43,17 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as a stream whose first batch is everything that the table holds so far."""
+    if SCHEMAS[table] == RECORD_SCHEMA:
+        return archived_topic(data_dir, table).stream(spark)
     return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
+def readings_to_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed readings, divided among the cores for turning them into JSON."""
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return spread(readings, table_path(data_dir, "sensor_readings"))
+
+
 def archived_topic(data_dir: str, table: str) -> FolderTopic:
     """A table of raw records, standing in for the topic from which it was copied."""
     return FolderTopic(table_path(data_dir, table))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bandwatch.sources.folders import stream_parquet
+from bandwatch.sources.folders import spread, stream_parquet
 
 RECORD_SCHEMA = (
     "topic STRING, partition_id INT, record_offset BIGINT, record_key BINARY, "
@@ -67,8 +67,9 @@ def _jaas_string(text: str) -> str:
 class KafkaTopic:
     """A topic on a broker; needs Spark's Kafka connector on the class path.
 
-    By default a reader carries on when offsets have expired. ``source_options`` go to the
-    connector as they are, for example ``maxOffsetsPerTrigger`` or ``minPartitions``.
+    By default a reader carries on when offsets have expired, and splits the topic's partitions,
+    which may be few, among all cores. ``source_options`` go to the connector as they are, for
+    example ``maxOffsetsPerTrigger``.
     """
 
     broker: Broker
@@ -89,7 +90,8 @@ class KafkaTopic:
         return {**self.broker.options(), "topic": self.name}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_columns(spark.readStream.load(format="kafka", **self.read_options()))
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_columns(reader.load(format="kafka", **self.read_options()))
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         return to_kafka_columns(records).writeStream.format("kafka").options(**self.write_options())
@@ -131,11 +133,12 @@ class FolderTopic:
     source_options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, RECORD_SCHEMA, **self.source_options)
+        records = stream_parquet(spark, self.path, RECORD_SCHEMA, **self.source_options)
+        return spread(records, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the folder holds now."""
-        return spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+        return spread(spark.read.schema(RECORD_SCHEMA).parquet(self.path), self.path)
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         return self._stamp(records).writeStream.format("parquet").option("path", self.path)

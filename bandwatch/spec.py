@@ -71,6 +71,9 @@ class AlertSpec:
     A window closes once some reading is ``delay_seconds`` past its end. ``alert_fields`` are the
     fields of a published alert, in order; add ``sensor_id`` to tell consumers which sensor fired.
     Alerts are keyed by a random UUID or, with ``repeatable_keys``, by sensor, window and code.
+
+    All sensors share one watermark, so a single clock that runs ahead makes the others late. With
+    ``max_lead_seconds``, a time that is further ahead of the broker's counts as no time at all.
     """
 
     payload: PayloadSchema = PayloadSchema()
@@ -79,6 +82,7 @@ class AlertSpec:
     delay_seconds: int = DELAY_SECONDS
     alert_fields: tuple[str, ...] = ("window", "t_avg", "h_avg", "code", "message")
     repeatable_keys: bool = False
+    max_lead_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if self.delay_seconds < 0:

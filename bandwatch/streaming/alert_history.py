@@ -40,6 +40,11 @@ def alert_history(records: DataFrame) -> DataFrame:
     )
 
 
+def history_job(records: DataFrame, folders: JobFolders) -> StreamJob:
+    """Store every record of the alerts topic, typed, in a table that outlives the topic."""
+    return append_job(alert_history(records), folders)
+
+
 def alert_counts_job(
     records: DataFrame, folders: JobFolders, partition_seconds: int = DAY
 ) -> StreamJob:
@@ -93,8 +98,8 @@ def _count_values(tallies: DataFrame) -> DataFrame:
 @query
 def alert_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts topic decoded into a history table that outlives the topic's retention."""
-    history = alert_history(stream_table(spark, data_dir, "alert_records"))
-    return append_job(history, JobFolders.fresh(spark, "history")).drained_result()
+    records = stream_table(spark, data_dir, "alert_records")
+    return history_job(records, JobFolders.fresh(spark, "history")).drained_result()
 
 
 @query

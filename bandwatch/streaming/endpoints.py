@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bandwatch.catalog import query
 from bandwatch.operators.records import decode_alerts, encode_readings, records_as_text
 from bandwatch.sources.folders import working_folder
-from bandwatch.sources.tables import archived_topic, export_rules, read_table
+from bandwatch.sources.tables import archived_topic, export_rules, readings_to_encode
 from bandwatch.sources.topics import FolderTopic, Topic
 from bandwatch.spec import DEFAULT_SPEC, AlertSpec
 from bandwatch.streaming.alerting import alert_job
@@ -32,7 +32,7 @@ def readback_job(spark: SparkSession, topic: Topic, folders: JobFolders) -> Stre
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all stored readings; each record that arrived, beside the values that it carries."""
     topic = FolderTopic(f"{working_folder(spark, 'producer')}/readings")
-    send_readings(read_table(spark, data_dir, "sensor_readings"), topic)
+    send_readings(readings_to_encode(spark, data_dir), topic)
     records = records_as_text(topic.read(spark))
     return records.withColumn("sent", F.from_json("record_value", _LOSSLESS_PAYLOAD)).select(
         "record_key",
@@ -64,7 +64,7 @@ def readings_to_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = working_folder(spark, "chain")
     readings, alerts = FolderTopic(f"{folder}/readings"), FolderTopic(f"{folder}/alerts")
 
-    send_readings(read_table(spark, data_dir, "sensor_readings"), readings)
+    send_readings(readings_to_encode(spark, data_dir), readings)
     alert_job(spark, readings, alerts, export_rules(spark, data_dir), f"{folder}/alerting").drain()
     received = readback_job(spark, alerts, JobFolders.under(f"{folder}/readback")).drained_result()
 

@@ -92,6 +92,11 @@ def reporting_runs(readings: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> D
     )
 
 
+def runs_job(readings: DataFrame, folders: JobFolders) -> StreamJob:
+    """Store a summary of each reporting run of a sensor, once the run has ended."""
+    return append_job(reporting_runs(readings), folders)
+
+
 def silence_job(
     readings: DataFrame, folders: JobFolders, seconds: int = SILENCE_SECONDS
 ) -> StreamJob:
@@ -191,6 +196,11 @@ def building_averages(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+def buildings_job(readings: DataFrame, sensors: DataFrame, folders: JobFolders) -> StreamJob:
+    """Store each building's climate per window, once the window has closed."""
+    return append_job(building_averages(readings, sensors), folders)
+
+
 @query
 def sensor_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's newest temperature and humidity, and when it measured them."""
@@ -203,8 +213,8 @@ def sensor_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def sensor_runs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per reporting run of a sensor, once the run has ended."""
-    runs = reporting_runs(stream_table(spark, data_dir, "sensor_readings"))
-    return append_job(runs, JobFolders.fresh(spark, "runs")).drained_result()
+    readings = stream_table(spark, data_dir, "sensor_readings")
+    return runs_job(readings, JobFolders.fresh(spark, "runs")).drained_result()
 
 
 @query
@@ -218,5 +228,5 @@ def sensor_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's climate per closed window, as the mean of its sensors' averages."""
     readings = stream_table(spark, data_dir, "sensor_readings")
-    climate = building_averages(readings, read_table(spark, data_dir, "sensors"))
-    return append_job(climate, JobFolders.fresh(spark, "buildings")).drained_result()
+    sensors = read_table(spark, data_dir, "sensors")
+    return buildings_job(readings, sensors, JobFolders.fresh(spark, "buildings")).drained_result()

@@ -66,7 +66,10 @@ def without_retries(records: DataFrame, memory_seconds: int = DAY) -> DataFrame:
     Copies whose broker times are at most ``memory_seconds`` apart are always recognised; older
     records are forgotten. A record without a key is nobody's copy.
     """
-    content = F.concat(digest("record_key"), F.coalesce(digest("record_value"), F.lit(b"")))
+    # The lengths tell where the key ends, and a null value from an empty one.
+    lengths = F.concat_ws(":", *map(F.octet_length, ("record_key", "record_value")), F.lit(";"))
+    value = F.coalesce("record_value", F.lit(b""))
+    content = digest(F.concat(lengths.cast("binary"), "record_key", value))
     position = F.concat_ws("/", *POSITION).cast("binary")
     # Spark's first watermark is the epoch, and it would drop records stamped at or before it.
     seen_at = F.greatest("broker_time", F.timestamp_seconds(F.lit(1)))
@@ -84,6 +87,11 @@ def without_retries(records: DataFrame, memory_seconds: int = DAY) -> DataFrame:
     )
 
 
+def dedup_job(records: DataFrame, folders: JobFolders) -> StreamJob:
+    """Store the readings of a topic without the producers' retries."""
+    return append_job(without_retries(records), folders)
+
+
 def _thin_copies(rows: DataFrame, key: str) -> DataFrame:
     """Drop copies that lie close together, before the shuffle.
 
@@ -109,5 +117,5 @@ def reading_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def readings_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that remain when the producers' retries are removed."""
-    readings = without_retries(stream_table(spark, data_dir, "reading_records"))
-    return append_job(readings, JobFolders.fresh(spark, "dedup")).drained_result()
+    records = stream_table(spark, data_dir, "reading_records")
+    return dedup_job(records, JobFolders.fresh(spark, "dedup")).drained_result()

@@ -3,7 +3,6 @@
 import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -12,19 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bandwatch.sources.folders import working_folder
 from bandwatch.spec import TRIGGER_SECONDS
+from bandwatch.streaming.settings import stream_settings
 
 log = logging.getLogger(__name__)
 
-# Used where the session has no setting of its own. They keep state off the JVM heap, upload only
-# its changes, and merge a sensor's sessions before the shuffle.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
 _LONGEST_PAUSE_SECONDS = 60
+_POLL_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -56,9 +48,27 @@ class Sink:
 class RunReport:
     """What one run did. Late readings are counted as the (window, sensor) groups they form."""
 
-    batches: int
-    input_rows: int
-    dropped_as_late: int
+    batches: int = 0
+    input_rows: int = 0
+    dropped_as_late: int = 0
+
+
+def await_report(query: StreamingQuery) -> RunReport:
+    """Wait until a query ends, logging each of its batches, and add them up."""
+    report, last_batch, finished = RunReport(), -1, False
+    while not finished:
+        # Spark remembers only the most recent batches, so a long run is polled while it lasts.
+        finished = query.awaitTermination(_POLL_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId <= last_batch or "addBatch" not in batch.durationMs:
+                continue
+            last_batch, rows = batch.batchId, batch.numInputRows
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+            log.info("batch %d: %d rows, %d dropped as late", last_batch, rows, dropped)
+            report = RunReport(
+                report.batches + 1, report.input_rows + rows, report.dropped_as_late + dropped
+            )
+    return report
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,7 +87,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(every_seconds * 1000)} milliseconds")
-        with _stream_settings(self.rows.sparkSession):
+        with stream_settings(self.rows.sparkSession, self.progress, every_seconds is not None):
             return writer.start()
 
     def drain(self) -> RunReport:
@@ -97,7 +107,7 @@ class StreamJob:
     def keep_running(
         self,
         every_seconds: float = TRIGGER_SECONDS,
-        wait: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination,
+        wait: Callable[[StreamingQuery], object] = await_report,
         max_failures: int = 10,
         first_pause_seconds: float = 1.0,
     ) -> None:
@@ -133,36 +143,9 @@ def drain_together(jobs: Sequence[StreamJob]) -> list[RunReport]:
         for job in jobs:
             queries.append(job.start())
         for job, query in zip(jobs, queries, strict=True):
-            reports.append(_await_report(query))
+            reports.append(await_report(query))
             log.info("%s: %s", job.progress, reports[-1])
     finally:
         for query in queries:
             query.stop()
     return reports
-
-
-def _await_report(query: StreamingQuery) -> RunReport:
-    # Spark remembers only the most recent batches, so a long run is polled while it lasts.
-    batches, finished = {}, False
-    while not finished:
-        finished = query.awaitTermination(5)
-        batches |= {p.batchId: p for p in query.recentProgress if "addBatch" in p.durationMs}
-    operators = [operator for batch in batches.values() for operator in batch.stateOperators]
-    return RunReport(
-        batches=len(batches),
-        input_rows=sum(batch.numInputRows for batch in batches.values()),
-        dropped_as_late=sum(operator.numRowsDroppedByWatermark for operator in operators),
-    )
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts, so the caller's session can be left as it was."""
-    unset = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STREAM_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
