@@ -52,8 +52,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, query: Query, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, query: Query, data_dir: str) -> None:
     """The result has the columns and the rows that the query's SQL gives on the same tables."""
     expected = run_sql(data_dir, expected_sql(query))
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))

@@ -3,6 +3,11 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import awkward_tables
+from tests.building import write_tables
+
+pytest.register_assert_rewrite("tests.comparing")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -36,3 +41,18 @@ def medium_data():
 @pytest.fixture(scope="session")
 def large_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_rows():
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_data(awkward_rows, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
