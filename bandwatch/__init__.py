@@ -2,6 +2,7 @@
 
 from bandwatch.plans.alerting import AlertPlan
 from bandwatch.sources.rule_files import read_rule_file
+from bandwatch.sources.stored import read_output
 from bandwatch.sources.topics import Broker, FolderTopic, KafkaTopic
 from bandwatch.spec import AlertSpec, Measure, PayloadSchema, WindowShape
 
@@ -14,5 +15,6 @@ __all__ = [
     "Measure",
     "PayloadSchema",
     "WindowShape",
+    "read_output",
     "read_rule_file",
 ]

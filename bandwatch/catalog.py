@@ -36,5 +36,9 @@ def expected_sql(function: Query) -> str | None:
     statement = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
     if not statement.exists():
         return None
+    return with_shared_relations(statement.read_text(encoding="utf-8"))
+
+
+def with_shared_relations(statement: str) -> str:
     shared = (_PACKAGE_FOLDER / "shared_relations.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{statement})"

@@ -4,10 +4,12 @@ With --servers, topics are Kafka topics. Without it, they are folders of Parquet
 """
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,7 @@ from bandwatch.maintenance.backfill import backfill_alerts
 from bandwatch.maintenance.merges import CleanReadings, ReadingRollups, SensorRules
 from bandwatch.plans.alerting import STAGES, AlertPlan
 from bandwatch.sources.rule_files import read_rule_file
-from bandwatch.sources.stored import read_output
+from bandwatch.sources.stored import MergeTable, read_output
 from bandwatch.sources.topics import Broker, FolderTopic, KafkaTopic, Topic
 from bandwatch.spec import (
     DEFAULT_SPEC,
@@ -116,12 +118,25 @@ def _merge(args: argparse.Namespace) -> None:
 
 def _show(args: argparse.Namespace) -> None:
     """Print a table that one of the jobs keeps, or copy it to plain Parquet."""
-    _deliver(read_output(_session(), args.table), args)
+    if args.kind:
+        _deliver(_MERGED_TABLES[args.kind](_session(), args.table).read(), args)
+    else:
+        _deliver(read_output(_session(), args.table), args)
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders of a merged table that it no longer reads, for a retention job."""
+    for folder in MergeTable.open(_session(), args.table).superseded_folders():
+        print(folder)
 
 
 def _run(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    _deliver(all_queries()[args.query](_session(), args.data), args)
+    function = all_queries()[args.query]
+    options = {} if args.cutoff is None else {"cutoff": args.cutoff}
+    if options and "cutoff" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{args.query} learns nothing, so it takes no --cutoff")
+    _deliver(function(_session(), args.data, **options), args)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -134,6 +149,11 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName(__package__).config("spark.ui.enabled", False).getOrCreate()
 
@@ -274,10 +294,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     show = command("show", _show)
     show.add_argument("table")
+    show.add_argument("--kind", choices=_MERGED_TABLES, help="for a table of the merge command")
+
+    command("superseded", _superseded).add_argument("table")
 
     run = command("run", _run)
     run.add_argument("query", choices=all_queries(), metavar="query", help="see the list command")
     run.add_argument("data", help="folder of Parquet tables")
+    run.add_argument("--cutoff", type=_instant, help="ISO time before which a model learns (UTC)")
 
     for with_result in (show, run):
         with_result.add_argument("--output", help="write a new Parquet table in place of printing")

@@ -5,24 +5,36 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+POWER_TERMS = ("count", "total", "squares_high", "squares_low")
+
+_LOW_BITS = 31
+
 
 def exact(integer: Column) -> Column:
     """An integer widened to 38 digits, for sums and products that would overflow 64 bits."""
     return integer.cast("decimal(38,0)")
 
 
-def square(value: Column) -> Column:
-    """The square of a 32-bit integer, wide enough to be summed."""
-    return exact(value.cast("long") * value)
+def power_terms(value: Column) -> dict[str, Column]:
+    """What a 32-bit integer adds to each of the ``POWER_TERMS``; a null adds nothing.
+
+    Its square comes in two halves, which can be summed as 64-bit integers. That is several times
+    faster than summing decimals.
+    """
+    wide = F.zeroifnull(value.cast("long"))
+    square = wide * wide
+    halves = (F.shiftright(square, _LOW_BITS), square.bitwiseAND(2**_LOW_BITS - 1))
+    return dict(zip(POWER_TERMS, (value.isNotNull().cast("long"), wide, *halves), strict=True))
 
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """The count, the sum and the sum of squares of some integers."""
+    """The sums of the :func:`power_terms` of some integers."""
 
     count: Column
     total: Column
-    squares: Column
+    squares_high: Column
+    squares_low: Column
 
     @property
     def mean(self) -> Column:
@@ -31,7 +43,8 @@ class Moments:
     @property
     def scaled_variance(self) -> Column:
         """The population variance times the squared count, which is an integer."""
-        return exact(self.squares) * self.count - exact(self.total) * self.total
+        squares = exact(self.squares_high) * 2**_LOW_BITS + self.squares_low
+        return squares * self.count - exact(self.total) * self.total
 
     @property
     def stddev(self) -> Column:
@@ -40,4 +53,12 @@ class Moments:
     def is_far(self, value: Column, deviations: int) -> Column:
         """Whether ``value`` is more than so many standard deviations from the mean."""
         scaled_distance = exact(value) * self.count - self.total
-        return scaled_distance * scaled_distance > self.scaled_variance * deviations**2
+        is_far = scaled_distance * scaled_distance > self.scaled_variance * deviations**2
+        return self._may_be_far(value, deviations) & is_far
+
+    def _may_be_far(self, value: Column, deviations: int) -> Column:
+        """The same test in doubles, erring toward true. It spares most values the decimals."""
+        total = self.total.cast("double")
+        squares = self.squares_high * 2.0**_LOW_BITS + self.squares_low
+        distance = (value.cast("double") * self.count - total) / deviations
+        return distance * distance + total * total >= squares * self.count * (1 - 1e-9)

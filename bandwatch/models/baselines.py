@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
-from bandwatch.functions.moments import Moments, exact, square
+from bandwatch.functions.moments import POWER_TERMS, Moments, power_terms
 from bandwatch.models.learning import TRAINING_CUTOFF
 from bandwatch.operators.joins import join_lookup
 from bandwatch.operators.ordering import percentile_position
@@ -24,7 +24,6 @@ MIN_TRAINING_READINGS = 30
 MAX_SQUARED_CORRELATION = 0.99
 
 _SERIES = ["sensor_id", "measure"]
-_POWER_SUMS = ("count", "total", "squares")
 
 
 def sigma_clip(readings: DataFrame, deviations: int = 3) -> DataFrame:
@@ -35,15 +34,11 @@ def sigma_clip(readings: DataFrame, deviations: int = 3) -> DataFrame:
     """
     once = readings.select("reading_id", "sensor_id", "temperature", "humidity").distinct()
     values = by_measure(once, "sensor_id", value=lambda m: F.col(m.name)).dropna()
-    bins = snapshot(
-        values.groupBy(*_SERIES, "value")
-        .count()
-        .withColumn("total", exact(F.col("value")) * F.col("count"))
-        .withColumn("squares", square(F.col("value")) * F.col("count"))
-    )
+    sums = {name: term * F.col("count") for name, term in power_terms(F.col("value")).items()}
+    bins = snapshot(values.groupBy(*_SERIES, "value").count()).withColumns(sums)
     all_narrow = bins.groupBy(_SERIES).count().where(F.col("count") > HISTOGRAM_MAX_BINS).isEmpty()
     clip = _clip_within_rows if all_narrow else _clip_by_joins
-    kept = Moments(*map(F.col, _POWER_SUMS))
+    kept = Moments(*map(F.col, POWER_TERMS))
     return clip(bins, deviations).select(
         *_SERIES,
         "n_values",
@@ -55,15 +50,14 @@ def sigma_clip(readings: DataFrame, deviations: int = 3) -> DataFrame:
 
 
 def _clip_within_rows(bins: DataFrame, deviations: int) -> DataFrame:
-    zero = F.lit(0).cast("long")
-    no_sums = F.struct(zero.alias("count"), *(exact(zero).alias(n) for n in _POWER_SUMS[1:]))
+    no_sums = F.struct(*(F.lit(0).cast("long").alias(name) for name in POWER_TERMS))
 
     def add(sums: Column, one_bin: Column) -> Column:
-        return F.struct(*((sums[name] + one_bin[name]).alias(name) for name in _POWER_SUMS))
+        return F.struct(*((sums[name] + one_bin[name]).alias(name) for name in POWER_TERMS))
 
     def clipped(histogram: Column) -> Column:
         def near_bins(sums: Column) -> Column:
-            moments = Moments(*(sums[name] for name in _POWER_SUMS))
+            moments = Moments(*(sums[name] for name in POWER_TERMS))
             return F.filter(histogram, lambda one: ~moments.is_far(one["value"], deviations))
 
         return F.aggregate(histogram, no_sums, add, near_bins)
@@ -82,7 +76,7 @@ def _clip_within_rows(bins: DataFrame, deviations: int) -> DataFrame:
         bins.groupBy(_SERIES)
         .agg(
             F.sum("count").alias("n_values"),
-            F.collect_list(F.struct("value", *_POWER_SUMS)).alias("bins"),
+            F.collect_list(F.struct("value", *POWER_TERMS)).alias("bins"),
         )
         .select(*_SERIES, "n_values", F.inline(F.array(final)))
         .withColumn("kept", F.aggregate("bins", no_sums, add))
@@ -92,8 +86,8 @@ def _clip_within_rows(bins: DataFrame, deviations: int) -> DataFrame:
 
 def _clip_by_joins(bins: DataFrame, deviations: int) -> DataFrame:
     dropped_in = F.col("dropped_in")
-    kept_sums = [F.sum(F.when(dropped_in.isNull(), F.col(n))).alias(n) for n in _POWER_SUMS]
-    series_sums = [f"series_{name}" for name in _POWER_SUMS]
+    kept_sums = [F.sum(F.when(dropped_in.isNull(), F.col(n))).alias(n) for n in POWER_TERMS]
+    series_sums = [f"series_{name}" for name in POWER_TERMS]
     is_far = Moments(*map(F.col, series_sums)).is_far(F.col("value"), deviations)
 
     bins = bins.withColumn("dropped_in", F.lit(None).cast("int"))
@@ -187,14 +181,18 @@ def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def learned_sensor_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_sensor_bands(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """Each sensor's normal band, learned and stored, and how many later windows leave it."""
     readings = read_table(spark, data_dir, "sensor_readings")
-    bands = store(learn_bands(readings, TRAINING_CUTOFF), working_folder(spark, "learned-bands"))
-    return count_outside_bands(readings, bands, TRAINING_CUTOFF)
+    bands = store(learn_bands(readings, cutoff), working_folder(spark, "learned-bands"))
+    return count_outside_bands(readings, bands, cutoff)
 
 
 @query
-def joint_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def joint_anomaly_scores(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """How unusual each reading's combination of temperature and humidity is for its sensor."""
-    return mahalanobis_scores(read_table(spark, data_dir, "sensor_readings"), TRAINING_CUTOFF)
+    return mahalanobis_scores(read_table(spark, data_dir, "sensor_readings"), cutoff)

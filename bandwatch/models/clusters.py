@@ -30,7 +30,8 @@ def climate_clusters(readings: DataFrame, k: int = CLIMATE_CLUSTERS) -> DataFram
     points = climates.withColumns(axes)
     labelled = points.withColumn("label", kmeans_labels(points, list(axes), k))
 
-    summaries = labelled.groupBy("label").agg(F.min("sensor_id").alias("lowest"), *map(F.avg, means))
+    lowest = F.min("sensor_id").alias("lowest")
+    summaries = labelled.groupBy("label").agg(lowest, *map(F.avg, means))
     centre = F.lit(None).cast("struct<cluster_id INT, t_centre DOUBLE, h_centre DOUBLE>")
     for number, row in enumerate(sorted(summaries.collect(), key=lambda row: row.lowest)):
         fields = zip(("cluster_id", "t_centre", "h_centre"), (number, *row[2:]), strict=True)

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
 from bandwatch.functions.times import DAY, MINUTE, period_number
-from bandwatch.models.learning import with_probability
+from bandwatch.models.learning import fit_probability
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.tables import read_tables
 
-# The ready-made query learns from verdicts before this instant and is judged on later ones.
+# Unless given another, the ready-made query learns from verdicts before this instant.
 INSPECTION_CUTOFF = datetime(2025, 10, 29, tzinfo=UTC)
 
+# A larger trend tells no more, and one that a wild value has caused would swamp all others.
+_GREATEST_DRIFT_DEGREES = 10.0
+
 
 def fault_features(readings: DataFrame) -> DataFrame:
     """Per sensor, how patchy, pegged, noisy, stuck and drifting its readings are.
@@ -33,13 +36,14 @@ def fault_features(readings: DataFrame) -> DataFrame:
             (F.unix_seconds(F.min("arrival_time")) / DAY).alias("day"),
         )
     )
+    trend = F.try_divide(F.covar_pop("t_avg", "day"), F.stddev_pop("day"))
     return minutes.groupBy("sensor_id").agg(
         (1 - F.sum("n_values") / F.sum("n") / 2).alias("missing_share"),
         (F.sum("n_pegged") / F.sum("n")).alias("pegged_share"),
         F.avg(F.log1p("t_noise")).alias("t_noise"),
         F.avg(F.log1p("h_noise")).alias("h_noise"),
         F.avg((F.col("t_noise") + F.col("h_noise") == 0).cast("int")).alias("flat_share"),
-        F.abs(F.try_divide(F.covar_pop("t_avg", "day"), F.stddev_pop("day"))).alias("drift"),
+        F.least(F.abs(F.zeroifnull(trend)), F.lit(_GREATEST_DRIFT_DEGREES)).alias("drift"),
     )
 
 
@@ -59,12 +63,14 @@ def score_faults(readings: DataFrame, inspections: DataFrame, cutoff: datetime)
     """Score every reporting sensor with a model of the verdicts given before the cutoff."""
     features = fault_features(readings)
     fleet = snapshot(features.join(verdict_labels(inspections, cutoff), "sensor_id", "left"))
-    scored = with_probability(fleet, "fault_score", fleet, features.columns[1:], "train_label")
-    return scored.select("sensor_id", "train_label", "test_label", "fault_score")
+    score = fit_probability(fleet, features.columns[1:], F.col("train_label"))
+    return fleet.select("sensor_id", "train_label", "test_label", score.alias("fault_score"))
 
 
 @query
-def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_fault_scores(
+    spark: SparkSession, data_dir: str, cutoff: datetime = INSPECTION_CUTOFF
+) -> DataFrame:
     """For every sensor, the learned chance that a technician would find it faulty."""
     readings, inspections = read_tables(spark, data_dir, "sensor_readings", "inspections")
-    return score_faults(readings, inspections, INSPECTION_CUTOFF)
+    return score_faults(readings, inspections, cutoff)

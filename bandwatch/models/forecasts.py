@@ -4,14 +4,16 @@ Every feature of a window comes from that window and earlier ones, and a model l
 windows whose outcome was complete before the cutoff.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
+from bandwatch.functions.bands import band_state
 from bandwatch.functions.times import MINUTE, floor_time, shift_time
-from bandwatch.models.learning import TRAINING_CUTOFF, fit_linear, with_probability
+from bandwatch.models.learning import TRAINING_CUTOFF, fit_linear, fit_probability
 from bandwatch.operators.rules import RuleSet
 from bandwatch.operators.windows import WINDOW_KEY, attributable, event_window
 from bandwatch.sources.folders import snapshot
@@ -24,6 +26,7 @@ HORIZON_SECONDS = MINUTE
 PLAUSIBLE_STEP = {TEMPERATURE: 5.0, HUMIDITY: 12.0}
 
 _LEVELS = ("newer", "before_30s", "before_60s", "recent", "usual")
+_BOUND_QUANTILES = [step / 32 for step in range(33)]
 
 
 def _by_start() -> WindowSpec:
@@ -63,7 +66,8 @@ def window_features(readings: DataFrame, *measures: Measure) -> DataFrame:
         ]
 
         has_glitch = F.col(column("spread")) > 4 * PLAUSIBLE_STEP[measure]
-        levels[column("level")] = F.coalesce(F.when(has_glitch, F.col(column("inner"))), measure.avg)
+        without_glitch = F.when(has_glitch, F.col(column("inner")))
+        levels[column("level")] = F.coalesce(without_glitch, measure.avg)
         level = F.col(column("level"))
         others = (
             F.when(~has_glitch, F.col(column("newer"))),
@@ -102,36 +106,64 @@ def forecast_temperature(readings: DataFrame, cutoff: datetime) -> DataFrame:
     return future.select(*WINDOW_KEY, "t_avg", "t_next", (level + step).alias("t_forecast"))
 
 
+def _clearance(rules: DataFrame, measure: Measure) -> Column:
+    """How far a quiet window's newer half is from the nearest band, in plausible steps.
+
+    The bounds are taken from their quantiles, which are all of them in a hand-kept table.
+    """
+    live = rules.where((band_state(measure) == "live") & F.col("code").isNotNull())
+    bounds = [measure.lower_bound, measure.upper_bound]
+    lower_bounds, upper_bounds = live.approxQuantile(bounds, _BOUND_QUANTILES, 0.001)
+    mean = F.col(measure.avg)
+    heading = F.col(measure.column("level")) + F.zeroifnull(measure.column("to_newer"))
+    gaps = [F.when(mean <= bound, bound - heading) for bound in sorted(set(lower_bounds))]
+    gaps += [F.when(mean >= bound, heading - bound) for bound in sorted(set(upper_bounds))]
+    nearest = F.array_min(F.array(F.lit(math.inf), *gaps))
+    return F.greatest(nearest, F.lit(0.0)) / PLAUSIBLE_STEP[measure]
+
+
 def alert_risks(readings: DataFrame, rules: DataFrame, cutoff: datetime) -> DataFrame:
-    """From the cutoff on, per window without an alert: the risk of one a minute later."""
-    features = {"n_readings": F.col("n_readings")}
-    for measure in MEASURES:
-        column = measure.column
-        features[column("heading")] = F.col(column("level")) + F.zeroifnull(column("to_newer"))
-        features |= {name: F.col(name) for name in map(column, ("spread", "to_recent"))}
+    """From the cutoff on, per window without an alert: the risk of one a minute later.
 
-    is_alerting = F.size("codes") > 0
+    The risk is learned from how near each measure is to a band, and how unsteady it is.
+    """
+    features = {"sparseness": 1 / F.sqrt("n_readings")}
+    for measure in MEASURES:
+        column, clearance = measure.column, _clearance(rules, measure)
+        features |= {
+            column("near"): F.exp(-2 * clearance),
+            column("very_near"): F.exp(-8 * clearance),
+            column("unrest"): F.log1p(column("spread")),
+            column("speed"): F.abs(column("to_newer")),
+        }
+
+    is_alerting = F.col("is_alerting")
     quiet_windows = (
         RuleSet(rules)
         .with_codes(window_features(readings, *MEASURES))
+        .withColumn("is_alerting", F.size("codes") > 0)
         .withColumn("alerts_next", _in_window_after(is_alerting, HORIZON_SECONDS))
         .where(~is_alerting)
         .withColumns(features)
         .select(*WINDOW_KEY, "alerts_next", *features)
     )
     past, future = _split_at(quiet_windows, cutoff)
-    scored = with_probability(future, "risk", past, list(features), "alerts_next")
-    return scored.select(*WINDOW_KEY, "alerts_next", "risk")
+    risk = fit_probability(past, list(features), F.col("alerts_next"))
+    return future.select(*WINDOW_KEY, "alerts_next", risk.alias("risk"))
 
 
 @query
-def next_minute_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_minute_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """A learned forecast of each sensor's mean temperature one minute ahead."""
-    return forecast_temperature(read_table(spark, data_dir, "sensor_readings"), TRAINING_CUTOFF)
+    return forecast_temperature(read_table(spark, data_dir, "sensor_readings"), cutoff)
 
 
 @query
-def alert_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_early_warning(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """The learned chance that a sensor without an alert will have one a minute later."""
     readings, rules = read_tables(spark, data_dir, "sensor_readings", "alert_rules")
-    return alert_risks(readings, rules, TRAINING_CUTOFF)
+    return alert_risks(readings, rules, cutoff)

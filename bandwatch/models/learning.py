@@ -1,50 +1,57 @@
-"""Fitting Spark ML models on named feature columns, however little there is to learn from."""
+"""Fitting Spark ML models on named feature columns, however little there is to learn from.
+
+Both models have a single best fit and draw no samples, so the same examples give the same model
+however they are ordered or partitioned. A fitted model is a plain column expression.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The ready-made queries learn from readings before this instant and are judged on later ones.
+# Unless given another, the ready-made queries learn from readings before this instant.
 TRAINING_CUTOFF = datetime(2025, 10, 26, tzinfo=UTC)
 
 
-def _vector(features: Sequence[str]) -> Column:
-    """The features as one vector, with 0 for those that are missing."""
-    return array_to_vector(F.array(*(F.zeroifnull(F.col(f).cast("double")) for f in features)))
-
-
 def fit_linear(examples: DataFrame, features: Sequence[str], target: Column) -> Column:
-    """An expression for the ridge estimate of ``target``; 0 if there are too few examples."""
-    training = examples.select(_vector(features).alias("features"), target.alias("label")).dropna()
+    """The ridge estimate of ``target``, or 0 if there are too few examples."""
+    training = _labelled_vectors(examples, features, target)
     needed = 10 * len(features)
     if training.limit(needed).count() < needed:
         return F.lit(0.0)
-    model = LinearRegression(solver="normal", regParam=0.01).fit(training)
-    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    return sum((F.zeroifnull(name) * weight for name, weight in weights), F.lit(model.intercept))
+    return _weighted_sum(LinearRegression(solver="normal", regParam=0.01).fit(training), features)
 
 
-def with_probability(
-    rows: DataFrame, name: str, examples: DataFrame, features: Sequence[str], label: str
-) -> DataFrame:
-    """Add the chance, by a random forest fitted to ``examples``, that a boolean label is true.
+def fit_probability(examples: DataFrame, features: Sequence[str], outcome: Column) -> Column:
+    """The chance that a boolean ``outcome`` is true, by logistic regression.
 
-    Examples with a null label are skipped. Unless both outcomes occur, every row gets the same
-    chance, by Laplace's rule of succession.
+    Unless both outcomes occur, every row gets the same chance, by Laplace's rule of succession.
     """
-    labelled = examples.where(F.col(label).isNotNull())
-    positives, total = labelled.select(F.count_if(label), F.count("*")).first()
+    positives, total = examples.select(F.count_if(outcome), F.count(outcome)).first()
     if positives in (0, total):
-        return rows.withColumn(name, F.lit((positives + 1) / (total + 2)))
+        return F.lit((positives + 1) / (total + 2))
+    model = LogisticRegression(regParam=0.01).fit(_labelled_vectors(examples, features, outcome))
+    return 1 / (1 + F.exp(-_weighted_sum(model, features)))
+
 
-    forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=3, seed=1)
-    model = forest.fit(
-        labelled.select(_vector(features).alias("features"), F.col(label).cast("int").alias("label"))
+def _values(features: Sequence[str]) -> list[Column]:
+    """The features as doubles, with 0 for those that are missing."""
+    return [F.zeroifnull(F.col(name).cast("double")) for name in features]
+
+
+def _labelled_vectors(examples: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
+    vector = array_to_vector(F.array(_values(features)))
+    return examples.where(label.isNotNull()).select(
+        vector.alias("features"), label.cast("double").alias("label")
     )
-    scored = model.transform(rows.withColumn("features", _vector(features)))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+
+def _weighted_sum(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+) -> Column:
+    terms = zip(_values(features), model.coefficients.toArray().tolist(), strict=True)
+    return sum((value * weight for value, weight in terms), F.lit(model.intercept))

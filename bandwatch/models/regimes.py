@@ -98,5 +98,5 @@ def regime_changes(
 
 @query
 def sensor_regime_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moments when a sensor's level or noise changed for good, so that its rules need a look."""
+    """When a sensor's level or noise changed for good, so that its rules need a look."""
     return regime_changes(read_table(spark, data_dir, "sensor_readings"))

@@ -11,7 +11,7 @@ _STATE = ("degree", "offset", "residual", "direction", "response")
 def fit_offsets(edges: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """``node``, ``degree`` and ``offset`` for edges ``(a, b, difference)``, each listed once.
 
-    The offsets minimise ``sum((offset[a] - offset[b] - difference)**2) + penalty * sum(offset**2)``,
+    The offsets ``x`` minimise ``sum((x[a] - x[b] - difference)**2) + penalty * sum(x**2)``,
     that is, they solve ``(L + penalty * I) x = r`` for the graph's Laplacian ``L``. The method is
     conjugate gradients in the form of Chronopoulos and Gear (1989), which needs one job per step.
     No offset is further from the solution than the largest residual divided by the penalty, so the

@@ -1,6 +1,6 @@
 """Order-dependent operations on groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.stored import Combine
 
+ROWS_PER_BLOCK = 100_000
+LISTED_KEYS = 1_000
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group in the given order, chosen on the map side first."""
@@ -32,12 +37,31 @@ def keep_incoming(keys: Sequence[str]) -> Combine:
 
 
 def number_stretches(rows: DataFrame, in_order: WindowSpec, continues: Column) -> DataFrame:
-    """Add ``starts_stretch``, true unless a row ``continues``, and ``stretch``, which counts those."""
+    """Add ``starts_stretch``, true unless a row ``continues``, and their count as ``stretch``."""
     marked = rows.withColumn("starts_stretch", ~continues.eqNullSafe(True))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return marked.withColumn("stretch", F.count_if("starts_stretch").over(so_far))
 
 
+def in_blocks_or_slices(
+    rows: DataFrame, key: str, block: Column, in_blocks: Transform, in_slices: Transform
+) -> DataFrame:
+    """Give the rows of each non-null ``key`` to one of two transforms with the same result.
+
+    ``in_blocks`` may sort each ``block`` of a key in one task. It gets the keys of which no block
+    has more than ``ROWS_PER_BLOCK`` rows. The others, or all keys if the others are too many to
+    list, go to ``in_slices``, which should use the slower :func:`sorted_slices`.
+    """
+    overfull = rows.groupBy(key, block).count().where(F.col("count") > ROWS_PER_BLOCK)
+    hot_keys = [value for (value,) in overfull.select(key).distinct().take(LISTED_KEYS + 1)]
+    if not hot_keys:
+        return in_blocks(rows)
+    if len(hot_keys) > LISTED_KEYS:
+        return in_slices(rows)
+    is_hot = F.col(key).isin(hot_keys)
+    return in_blocks(rows.where(~is_hot)).unionByName(in_slices(rows.where(is_hot)))
+
+
 def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows into consecutive slices of about equal size, cutting through large groups.
 
@@ -74,6 +98,31 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return numbered.select(*rows.columns, position, "group_size", "first")
 
 
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Replace the ``columns`` by their sums over each group's rows up to and including this one.
+
+    No group is brought together: each slice starts from the totals of the slices before it.
+    """
+    sliced = sorted_slices(rows, [*keys, *order])
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(*keys, "slice").agg(
+        *(F.sum(F.sum(name)).over(earlier).alias(name) for name in columns)
+    )
+    so_far = (
+        Window.partitionBy(*keys, "slice")
+        .orderBy(F.asc_nulls_first("serial"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in columns})
+        .where(F.col("serial").isNotNull())
+        .select(rows.columns)
+    )
+
+
 def percentile_position(size: Column, percent: int) -> Column:
     """The nearest-rank position of a percentile among ``size`` values, counted from 1."""
     return F.ceil(size * percent / 100)

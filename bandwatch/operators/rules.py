@@ -69,7 +69,7 @@ class RuleSet:
 
 
 def _join_on_value_ranges(rows: DataFrame, rules: DataFrame, values: Values) -> DataFrame:
-    """Cut the number line at quantiles of the bounds and join values to the bands in their range."""
+    """Cut the number line at quantiles of the bounds; join values to the bands in their range."""
     measures = list(values)
     bounds = [
         F.struct(

@@ -14,7 +14,7 @@ from bandwatch.spec import MEASURES, WINDOW
 
 
 def alerts_with_overrides(readings: DataFrame, rules: DataFrame, changes: DataFrame) -> DataFrame:
-    """Alerts under each sensor's own rule for a code as of the window's start, else the shared ones.
+    """Alerts under a sensor's own rule for a code as of the window's start, else the shared ones.
 
     This is an as-of join done by sorting: edits, shared alerts and the windows of sensors with own
     rules go on one timeline per sensor and code, and each row takes the last edit before it. Of

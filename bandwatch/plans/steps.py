@@ -45,7 +45,7 @@ def record_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each raw reading is a JSON object, and the fields read from it, as they were named."""
+    """Whether each raw reading is a JSON object, and the fields read from it under their names."""
     fields = (f"payload.{name}" for name in records.reading_payload_schema().names)
     is_object = F.col("payload").isNotNull().alias("is_object")
     return _payloads(spark, data_dir).select(*POSITION, is_object, *fields)

@@ -42,9 +42,8 @@ def top_alerting_sensors(alerts: DataFrame, sensors: DataFrame, places: int = 10
     Spark trims each partition to the top places before it shuffles them for the ranking.
     """
     group = ["alert_date", "code"]
-    counts = alerts.groupBy(utc_date("window_start").alias("alert_date"), "code", "sensor_id").agg(
-        F.count("*").alias("n_alerts")
-    )
+    dated = alerts.withColumn("alert_date", utc_date("window_start"))
+    counts = snapshot(dated.groupBy(*group, "sensor_id").agg(F.count("*").alias("n_alerts")))
     totals = counts.groupBy(group).agg(F.sum("n_alerts").alias("n_all"))
     ranking = Window.partitionBy(group).orderBy(F.desc("n_alerts"), "sensor_id")
     share = (F.col("n_alerts") / F.col("n_all")).alias("alert_share")

@@ -111,7 +111,7 @@ def approx_average_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how long readings take to arrive, to spot outages and judge the delay."""
+    """Hour by hour, how long readings take to arrive, to spot outages and choose the delay."""
     return arrival_delays(read_table(spark, data_dir, "sensor_readings"))
 
 

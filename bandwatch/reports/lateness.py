@@ -16,6 +16,7 @@ from bandwatch.operators.joins import join_lookup
 from bandwatch.operators.rules import RuleSet
 from bandwatch.operators.windows import WINDOW_KEY, attributable, event_window
 from bandwatch.plans.alerting import ALERT_KEY
+from bandwatch.sources.folders import snapshot
 from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.spec import DELAY_SECONDS, MEASURES, TRIGGER_SECONDS, WINDOW
 
@@ -32,7 +33,7 @@ def _with_earlier_max(slots: DataFrame, column: str) -> DataFrame:
 
     Slots are scanned day by day. Only one row per day goes through the scan across days.
     """
-    slots = slots.withColumn("day", period_number("slot_start", DAY))
+    slots = snapshot(slots).withColumn("day", period_number("slot_start", DAY))
     before = (Window.unboundedPreceding, -1)
     earlier_days = F.max(column).over(Window.orderBy("day").rowsBetween(*before))
     earlier_today = F.max(column).over(

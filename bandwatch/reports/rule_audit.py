@@ -56,6 +56,7 @@ def blind_spots(readings: DataFrame, rules: DataFrame) -> DataFrame:
     bands = by_measure(
         rules, lower=lambda m: F.col(m.lower_bound), upper=lambda m: F.col(m.upper_bound)
     ).where(F.col("lower") < F.col("upper"))
+    # One row per measure, however many rules there are, so it can be broadcast.
     reach = bands.groupBy("measure").agg(
         F.min("lower").alias("lowest"), F.max("upper").alias("highest")
     )

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from bandwatch.catalog import query
 from bandwatch.functions.moments import exact
 from bandwatch.functions.times import MINUTE, period_number, seconds_between, shift_time
-from bandwatch.operators.ordering import number_rows, number_stretches
+from bandwatch.operators.ordering import (
+    in_blocks_or_slices,
+    number_rows,
+    number_stretches,
+    sorted_slices,
+)
 from bandwatch.operators.windows import (
     WINDOW_KEY,
     aggregate_windows,
@@ -80,13 +85,23 @@ def stuck_stretches(
 ) -> DataFrame:
     """Stretches in which a sensor repeats both values, with no pause above ``gap_seconds``.
 
-    Stretches are first found within short blocks of time. Only the first and the last one of each
-    block can go on in another, and only those are then put in order per sensor.
+    Stretches are first found within short blocks of time or, for a sensor that floods those, of
+    rows. Only the first and the last one of each block can go on in another, and only those are
+    then put in order per sensor.
     """
-    complete = readings.select("reading_id", "sensor_id", "event_time", *_VALUES).dropna()
-    singles = complete.distinct().withColumns(
+    order = ["sensor_id", "event_time", "reading_id"]
+    period = period_number("event_time", block_seconds)
+    blocks = in_blocks_or_slices(
+        readings.select(*order, *_VALUES).dropna(),
+        "sensor_id",
+        period,
+        lambda rows: rows.distinct().withColumn("block", period),
+        lambda rows: sorted_slices(rows.distinct(), order).select(
+            *rows.columns, F.col("slice").alias("block")
+        ),
+    )
+    singles = blocks.withColumns(
         {
-            "block": period_number("event_time", block_seconds),
             "first_reading_id": F.col("reading_id"),
             "first_time": F.col("event_time"),
             "last_time": F.col("event_time"),

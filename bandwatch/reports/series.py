@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
-from bandwatch.functions.moments import Moments, exact, square
+from bandwatch.functions.moments import POWER_TERMS, Moments, exact, power_terms
 from bandwatch.functions.times import MICROS_PER_SECOND, MINUTE, period_number, shift_time
+from bandwatch.operators.ordering import in_blocks_or_slices, running_sums
 from bandwatch.operators.windows import (
     WINDOW_KEY,
     aggregate_windows,
@@ -23,6 +24,8 @@ from bandwatch.spec import HUMIDITY, MEASURES, TEMPERATURE, Measure, WindowShape
 TREND_WINDOW = WindowShape(size=15 * MINUTE, slide=30)
 CHANGE_LIMITS = {TEMPERATURE: 3, HUMIDITY: 8}
 
+_READING = ("reading_id", "sensor_id", "event_time")
+
 
 def fast_changes(
     readings: DataFrame, limits: Mapping[Measure, int] = CHANGE_LIMITS, seconds: int = MINUTE
@@ -67,51 +70,23 @@ def glitches(
 ) -> DataFrame:
     """Values that lie more than so many ``deviations`` from the mean of their recent history.
 
-    A sensor's readings are split into blocks of time, each with a copy of the history before it.
-    A history's sums are the difference of two running sums, since a sliding frame would add up
-    the whole history again for every reading.
+    The history reaches from ``history_seconds`` before a reading up to, but without, its instant.
     """
     block_seconds = 2 * history_seconds
-    own_block = period_number("event_time", block_seconds)
-    last_block = period_number(shift_time("event_time", history_seconds), block_seconds)
-    in_order = Window.partitionBy("sensor_id", "block").orderBy("micros")
-    before_now = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    before_history = in_order.rangeBetween(
-        Window.unboundedPreceding, -history_seconds * MICROS_PER_SECOND - 1
-    )
-
-    def over_history(aggregate: Column) -> Column:
-        return aggregate.over(before_now) - F.zeroifnull(aggregate.over(before_history))
-
-    power_sums = {
-        measure.column(name): over_history(aggregate)
-        for measure in MEASURES
-        for name, aggregate in (
-            ("count", F.count(measure.name)),
-            ("sum", F.sum(measure.name)),
-            ("squares", F.sum(square(F.col(measure.name)))),
-        )
-    }
-    with_history = (
-        attributable(readings)
-        .select("reading_id", "sensor_id", "event_time", "temperature", "humidity")
-        .distinct()
-        .withColumn("micros", F.unix_micros("event_time"))
-        .withColumn("block", F.explode(F.sequence(own_block, last_block)))
-        .withColumns(power_sums)
-        .where(F.col("block") == own_block)
+    with_history = in_blocks_or_slices(
+        attributable(readings).select(*_READING, *(measure.name for measure in MEASURES)),
+        "sensor_id",
+        period_number("event_time", block_seconds),
+        lambda rows: _history_in_blocks(rows.distinct(), history_seconds, block_seconds),
+        lambda rows: _history_in_slices(rows.distinct(), history_seconds),
     )
     values = by_measure(
         with_history,
-        "reading_id",
-        "sensor_id",
-        "event_time",
+        *_READING,
         observed=lambda m: F.col(m.name),
-        n_history=lambda m: F.col(m.column("count")),
-        total=lambda m: F.col(m.column("sum")),
-        squares=lambda m: F.col(m.column("squares")),
+        history=lambda m: F.struct(*(F.col(m.column(term)).alias(term) for term in POWER_TERMS)),
     )
-    history = Moments(F.col("n_history"), F.col("total"), F.col("squares"))
+    history = Moments(*(F.col("history")[term] for term in POWER_TERMS))
     return values.where(
         (history.count >= min_history)
         & history.is_far(F.col("observed"), deviations)
@@ -122,12 +97,64 @@ def glitches(
         "sensor_id",
         "event_time",
         "observed",
-        "n_history",
+        history.count.alias("n_history"),
         history.mean.alias("history_mean"),
         history.stddev.alias("history_stddev"),
     )
 
 
+def _terms_of_measures() -> dict[str, Column]:
+    return {
+        measure.column(name): term
+        for measure in MEASURES
+        for name, term in power_terms(F.col(measure.name)).items()
+    }
+
+
+def _history_in_blocks(readings: DataFrame, seconds: int, block_seconds: int) -> DataFrame:
+    """Add each history's power sums, within blocks of time that get a copy of the history before.
+
+    They are the difference of two running sums, since a sliding frame would add up the whole
+    history again for every reading.
+    """
+    own_block = period_number("event_time", block_seconds)
+    last_block = period_number(shift_time("event_time", seconds), block_seconds)
+    in_order = Window.partitionBy("sensor_id", "block").orderBy("micros")
+    until_now, until_history = (
+        in_order.rangeBetween(Window.unboundedPreceding, -back * MICROS_PER_SECOND - 1)
+        for back in (0, seconds)
+    )
+    terms = _terms_of_measures()
+    sums = {t: F.sum(t).over(until_now) - F.zeroifnull(F.sum(t).over(until_history)) for t in terms}
+    return (
+        readings.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        # Shuffle the rows while they are still narrow.
+        .repartition("sensor_id", "block")
+        .withColumns(terms | {"micros": F.unix_micros("event_time")})
+        .withColumns(sums)
+        .where(F.col("block") == own_block)
+        .select(*readings.columns, *sums)
+    )
+
+
+def _history_in_slices(readings: DataFrame, seconds: int) -> DataFrame:
+    """Add each history's power sums, however many readings share a minute or an instant.
+
+    On its sensor's timeline a reading enters the sums just after its instant and leaves them when
+    it is too old. A third row, which changes nothing, reads the sums at the instant itself.
+    """
+    steps = ((0, 0), (1, 1), (seconds * MICROS_PER_SECOND + 1, -1))
+    structs = (F.struct(F.lit(micros).cast("long"), F.lit(sign)) for micros, sign in steps)
+    sign, terms = F.col("sign"), _terms_of_measures()
+    timeline = (
+        readings.select("*", F.inline(F.array(*structs)).alias("after", "sign"))
+        .withColumns({"micros": F.unix_micros("event_time") + F.col("after"), "reads": sign == 0})
+        .withColumns({name: term * sign for name, term in terms.items()})
+    )
+    summed = running_sums(timeline, ["sensor_id"], ["micros", "reads", "reading_id"], list(terms))
+    return summed.where("reads").select(*readings.columns, *terms)
+
+
 def resample(readings: DataFrame, step_seconds: int = 10, gap_seconds: int = 60) -> DataFrame:
     """Each measure on a regular grid, interpolated between points at most ``gap_seconds`` apart.
 

@@ -8,6 +8,7 @@ from bandwatch.functions.parsing import INTEGER_TEXT, valid_utf8_text
 from bandwatch.functions.times import HOUR, MINUTE, floor_time, micros_between, seconds_between
 from bandwatch.operators.ordering import number_rows, percentile_position
 from bandwatch.operators.records import decode_alerts, digest
+from bandwatch.sources.folders import snapshot
 from bandwatch.sources.tables import read_table
 from bandwatch.sources.topics import POSITION
 from bandwatch.spec import DEFAULT_SPEC, DELAY_SECONDS, TRIGGER_SECONDS, AlertSpec
@@ -128,10 +129,13 @@ def repeated_values(records: DataFrame) -> DataFrame:
 def publish_delays(records: DataFrame, overdue_seconds: int = OVERDUE_SECONDS) -> DataFrame:
     """Exact percentiles of the time from a window's end to its alert, per hour of window end."""
     delay = F.col("delay")
-    delays = decode_alerts(records).select(
-        floor_time("window_end", HOUR).alias("hour_start"),
-        seconds_between("window_end", "broker_time").alias("delay"),
-        "record_offset",
+    # A sort reads its input twice, and parsing costs far more than storing three numbers.
+    delays = snapshot(
+        decode_alerts(records).select(
+            floor_time("window_end", HOUR).alias("hour_start"),
+            seconds_between("window_end", "broker_time").alias("delay"),
+            "record_offset",
+        )
     )
 
     def percentile(percent: int) -> Column:

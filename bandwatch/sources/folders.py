@@ -17,13 +17,17 @@ LEAST_BYTES_PER_TASK = 2**18
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local sessions may omit it."""
     context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not runs_locally(spark):
         raise ValueError(f"set {_CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="bandwatch-"))
     return context.getCheckpointDir()

@@ -68,9 +68,9 @@ class PayloadSchema:
 class AlertSpec:
     """Everything that decides which alerts a stream of records gives, apart from the rules.
 
-    A window closes once some reading is ``delay_seconds`` past its end. ``alert_fields`` are the
-    fields of a published alert, in order; add ``sensor_id`` to tell consumers which sensor fired.
-    Alerts are keyed by a random UUID or, with ``repeatable_keys``, by sensor, window and code.
+    A window closes once some reading is ``delay_seconds`` past its end. A published alert tells
+    which sensor fired only with ``publish_sensor``. It is keyed by a random UUID or, with
+    ``repeatable_keys``, by sensor, window and code.
 
     All sensors share one watermark, so a single clock that runs ahead makes the others late. With
     ``max_lead_seconds``, a time that is further ahead of the broker's counts as no time at all.
@@ -80,7 +80,7 @@ class AlertSpec:
     measures: tuple[Measure, ...] = MEASURES
     window: WindowShape = WINDOW
     delay_seconds: int = DELAY_SECONDS
-    alert_fields: tuple[str, ...] = ("window", "t_avg", "h_avg", "code", "message")
+    publish_sensor: bool = False
     repeatable_keys: bool = False
     max_lead_seconds: int | None = None
 
@@ -94,13 +94,17 @@ class AlertSpec:
         measures = [measure.name for measure in self.measures]
         return [self.payload.time_field, *measures, *self.payload.sensor_fields]
 
+    @property
+    def alert_fields(self) -> tuple[str, ...]:
+        """The names of the JSON fields of a published alert, in order."""
+        sensor = ["sensor_id"] if self.publish_sensor else []
+        return ("window", *(measure.avg for measure in self.measures), "code", "message", *sensor)
+
 
 DEFAULT_SPEC = AlertSpec()
 
 # Alerts that name their sensor and keep their key when a crash makes the job send them again.
-TRACEABLE_SPEC = AlertSpec(
-    alert_fields=(*DEFAULT_SPEC.alert_fields, "sensor_id"), repeatable_keys=True
-)
+TRACEABLE_SPEC = AlertSpec(publish_sensor=True, repeatable_keys=True)
 
 # Measures below a billion with six decimal places, and the id under its older name as well.
 FRACTIONAL_PAYLOAD = PayloadSchema(

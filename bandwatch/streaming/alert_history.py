@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
 from bandwatch.functions.parsing import utf8_text
-from bandwatch.functions.times import DAY, MINUTE, floor_time
+from bandwatch.functions.times import MINUTE, floor_time
 from bandwatch.operators.ordering import keep_incoming
 from bandwatch.operators.records import decode_alerts, digest
 from bandwatch.sources.stored import MergeTable, Partitioning
 from bandwatch.sources.tables import stream_table
 from bandwatch.sources.topics import POSITION
 from bandwatch.streaming.runner import JobFolders, StreamJob
-from bandwatch.streaming.sinks import append_job, batch_delivery, each_batch
+from bandwatch.streaming.sinks import (
+    BACKLOG_PARTITION_SECONDS,
+    LIVE_PARTITION_SECONDS,
+    append_job,
+    batch_delivery,
+    each_batch,
+)
 
 COUNT_PERIOD_SECONDS = 10 * MINUTE
 
@@ -46,7 +52,7 @@ def history_job(records: DataFrame, folders: JobFolders) -> StreamJob:
 
 
 def alert_counts_job(
-    records: DataFrame, folders: JobFolders, partition_seconds: int = DAY
+    records: DataFrame, folders: JobFolders, partition_seconds: int = LIVE_PARTITION_SECONDS
 ) -> StreamJob:
     """Keep a table of the records, and the different values, per code and ten minutes.
 
@@ -106,4 +112,5 @@ def alert_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published alerts per code and ten minutes, counted with and without replays."""
     records = stream_table(spark, data_dir, "alert_records")
-    return alert_counts_job(records, JobFolders.fresh(spark, "counts")).drained_result()
+    folders = JobFolders.fresh(spark, "counts")
+    return alert_counts_job(records, folders, BACKLOG_PARTITION_SECONDS).drained_result()

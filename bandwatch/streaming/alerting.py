@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.catalog import query
-from bandwatch.functions.times import DAY
 from bandwatch.operators.records import decode_readings, records_as_text
 from bandwatch.operators.windows import WINDOW_KEY, window_averages, with_watermark
 from bandwatch.plans.alerting import STAGES, AlertPlan
@@ -26,7 +25,13 @@ from bandwatch.streaming.runner import (
     checkpoint_folder,
     drain_together,
 )
-from bandwatch.streaming.sinks import append_job, console, upsert_job
+from bandwatch.streaming.sinks import (
+    BACKLOG_PARTITION_SECONDS,
+    LIVE_PARTITION_SECONDS,
+    append_job,
+    console,
+    upsert_job,
+)
 
 # An archive gets no new records, so there is nothing to wait for between triggers.
 ARCHIVE_TRIGGER_SECONDS = 0.05
@@ -59,13 +64,16 @@ def saved_windows(spark: SparkSession, progress: str) -> DataFrame:
     )
 
 
+def topic_averages(records: DataFrame, spec: AlertSpec = DEFAULT_SPEC) -> DataFrame:
+    """The window averages of raw records, for jobs that need no rules."""
+    readings = with_watermark(decode_readings(records, spec), spec.delay_seconds)
+    return window_averages(readings, spec.window, spec.measures)
+
+
 def running_averages_job(
-    averages: DataFrame, folders: JobFolders, partition_seconds: int = DAY
+    averages: DataFrame, folders: JobFolders, partition_seconds: int = LIVE_PARTITION_SECONDS
 ) -> StreamJob:
-    """Keep a table of the latest averages of every window, open or closed.
-
-    A batch rewrites the partitions it touches, so a job that triggers often wants short ones.
-    """
+    """Keep a table of the latest averages of every window, open or closed."""
     partitioning = Partitioning.by_period("window_start", partition_seconds)
     return upsert_job(averages, WINDOW_KEY, partitioning, folders)
 
@@ -73,8 +81,9 @@ def running_averages_job(
 def stored_tap(plan: AlertPlan, stage: str, folder: str) -> StreamJob:
     """Store one stage below ``folder``, with its own progress. Averages are stored while open."""
     folders = JobFolders.under(f"{folder}/{stage}")
-    store = running_averages_job if stage == "averages" else append_job
-    return store(plan.stage(stage), folders)
+    if stage == "averages":
+        return running_averages_job(plan.averages, folders, BACKLOG_PARTITION_SECONDS)
+    return append_job(plan.stage(stage), folders)
 
 
 def printed_tap(
@@ -104,8 +113,7 @@ def archive_plan(spark: SparkSession, data_dir: str, spec: AlertSpec = DEFAULT_S
 
 
 def _archive_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = decode_readings(stream_table(spark, data_dir, "reading_records"))
-    return window_averages(with_watermark(readings))
+    return topic_averages(stream_table(spark, data_dir, "reading_records"))
 
 
 @query
@@ -127,8 +135,8 @@ def readings_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def window_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest sliding means, including those of windows that are still open."""
-    averages = _archive_averages(spark, data_dir)
-    return running_averages_job(averages, JobFolders.fresh(spark, "averages")).drained_result()
+    averages, folders = _archive_averages(spark, data_dir), JobFolders.fresh(spark, "averages")
+    return running_averages_job(averages, folders, BACKLOG_PARTITION_SECONDS).drained_result()
 
 
 @query

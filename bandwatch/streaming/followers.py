@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.operators.records import decode_readings
-from bandwatch.streaming import alert_history, fleet, intake, notifications
+from bandwatch.streaming import alert_history, alerting, fleet, intake, notifications
 from bandwatch.streaming.runner import JobFolders, StreamJob
 
 
@@ -38,7 +38,13 @@ def _as_archived(records: DataFrame) -> DataFrame:
     )
 
 
+def _averages_job(records: DataFrame, folders: JobFolders) -> StreamJob:
+    """Keep a table of the latest averages of every window, open or closed."""
+    return alerting.running_averages_job(alerting.topic_averages(records), folders)
+
+
 FOLLOWERS = {
+    "averages": Follower(_averages_job, takes_raw_records=True),
     "quarantine": Follower(intake.quarantine_job, takes_raw_records=True),
     "dedup": Follower(intake.dedup_job, takes_raw_records=True),
     "latest": Follower(fleet.latest_state_job),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bandwatch.catalog import query
-from bandwatch.functions.times import DAY, MINUTE, shift_time
+from bandwatch.functions.times import MINUTE, shift_time
 from bandwatch.operators.links import meet_neighbors, oriented_links
 from bandwatch.operators.ordering import keep_incoming, keep_latest
 from bandwatch.operators.records import repeatable_key
@@ -27,7 +27,12 @@ from bandwatch.sources.stored import BatchTable, MergeTable, Partitioning, cache
 from bandwatch.sources.tables import read_table, read_tables, stream_table
 from bandwatch.spec import WINDOW
 from bandwatch.streaming.runner import JobFolders, StreamJob
-from bandwatch.streaming.sinks import batch_delivery, each_batch
+from bandwatch.streaming.sinks import (
+    BACKLOG_PARTITION_SECONDS,
+    LIVE_PARTITION_SECONDS,
+    batch_delivery,
+    each_batch,
+)
 
 COOLDOWN_SECONDS = 5 * MINUTE
 RAISE_AFTER_WINDOWS = 3
@@ -46,7 +51,10 @@ def _closed_windows(readings: DataFrame) -> DataFrame:
 
 
 def keyed_alerts_job(
-    readings: DataFrame, rules: DataFrame, folders: JobFolders, partition_seconds: int = DAY
+    readings: DataFrame,
+    rules: DataFrame,
+    folders: JobFolders,
+    partition_seconds: int = LIVE_PARTITION_SECONDS,
 ) -> StreamJob:
     """Upsert alerts by a repeatable key, so that no replay, partial or whole, adds a row."""
     rule_set = RuleSet(rules.where(F.col("code").isNotNull()))
@@ -203,7 +211,7 @@ def confirmed_alerts_job(
     rules: DataFrame,
     links: DataFrame,
     folders: JobFolders,
-    partition_seconds: int = DAY,
+    partition_seconds: int = LIVE_PARTITION_SECONDS,
 ) -> StreamJob:
     """Store the alerts that a linked sensor shares within one slide, and how many sensors do.
 
@@ -260,7 +268,8 @@ def keyed_alert_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts with their sensor and a repeatable key, in a table that replays cannot inflate."""
     readings = stream_table(spark, data_dir, "sensor_readings")
     rules = read_table(spark, data_dir, "alert_rules")
-    return keyed_alerts_job(readings, rules, JobFolders.fresh(spark, "keyed")).drained_result()
+    folders = JobFolders.fresh(spark, "keyed")
+    return keyed_alerts_job(readings, rules, folders, BACKLOG_PARTITION_SECONDS).drained_result()
 
 
 @query
@@ -285,4 +294,5 @@ def neighbor_confirmed_alerts_stream(spark: SparkSession, data_dir: str) -> Data
     readings = stream_table(spark, data_dir, "sensor_readings")
     rules, links = read_tables(spark, data_dir, "alert_rules", "sensor_links")
     folders = JobFolders.fresh(spark, "confirmed")
-    return confirmed_alerts_job(readings, rules, links, folders).drained_result()
+    job = confirmed_alerts_job(readings, rules, links, folders, BACKLOG_PARTITION_SECONDS)
+    return job.drained_result()

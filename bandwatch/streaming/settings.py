@@ -1,11 +1,12 @@
 """The Spark settings with which streams start, where the session has none of its own."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from bandwatch.sources.folders import Folder
+from bandwatch.sources.folders import Folder, runs_locally
 
 # State stays off the JVM heap, since a backlog holds all of its windows open at once, and is not
 # counted, which would cost a read per write. Sessions are merged before they are shuffled.
@@ -29,21 +30,27 @@ _LOCAL_PROGRESS = {
     )
 }
 
+_one_start_at_a_time = threading.Lock()
+
 
 @contextmanager
 def stream_settings(spark: SparkSession, progress: str, always_on: bool) -> Iterator[None]:
-    """Apply the settings while a query starts. It copies them, and the session is left as it was."""
+    """Apply the settings while a query starts and copies them, then leave the session as it was."""
     settings = dict(_EVERY_STREAM)
     if always_on:
         settings |= _ALWAYS_ON
     if Folder(spark, progress).is_local():
         settings |= _LOCAL_PROGRESS
+    if runs_locally(spark):
+        # Each partition is a state store of its own, and Spark's default is 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
 
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _one_start_at_a_time:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -4,10 +4,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from bandwatch.functions.times import DAY, HOUR
 from bandwatch.operators.ordering import keep_incoming
 from bandwatch.sources.stored import Delivery, MergeTable, Partitioning, cached
 from bandwatch.streaming.runner import JobFolders, Sink, StreamJob
 
+# An upsert rewrites the partitions that it touches. A job that triggers often wants short ones,
+# and one that takes days of backlog in a single batch wants few.
+LIVE_PARTITION_SECONDS = HOUR
+BACKLOG_PARTITION_SECONDS = DAY
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
