@@ -1,4 +1,4 @@
-"""Building small tables. Rows are dictionaries, absent columns are null, times are epoch seconds."""
+"""Small tables for tests. Rows are dictionaries with times in epoch seconds; absent is null."""
 
 import itertools
 import json

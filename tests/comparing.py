@@ -3,12 +3,13 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from functools import cache
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bandwatch.catalog import Query, expected_sql
+from bandwatch.catalog import Query, expected_sql, with_shared_relations
 from bandwatch.sources.tables import SCHEMAS, table_path
 
 
@@ -19,6 +20,21 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+@cache
+def expected_table(query: Query, data_dir: str) -> pa.Table:
+    """What the query's SQL gives on the tables of a data folder."""
+    return run_sql(data_dir, expected_sql(query))
+
+
+def expected_rows(query: Query, data_dir: str) -> list[tuple]:
+    return rows_of(expected_table(query, data_dir))
+
+
+def shared_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the relations which the queries' SQL shares."""
+    return rows_of(run_sql(data_dir, with_shared_relations(statement)))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with every timestamp as an exact number of epoch seconds."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -54,6 +70,6 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def assert_matches_sql(result: pa.Table, query: Query, data_dir: str) -> None:
     """The result has the columns and the rows that the query's SQL gives on the same tables."""
-    expected = run_sql(data_dir, expected_sql(query))
+    expected = expected_table(query, data_dir)
     assert result.column_names == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))

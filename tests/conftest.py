@@ -28,6 +28,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def unmerged(spark):
+    """A session that keeps small partitions apart, so that few rows still span several tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
