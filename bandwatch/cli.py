@@ -33,7 +33,7 @@ from bandwatch.spec import (
 from bandwatch.streaming.alerting import alert_job, drain_taps, printed_tap
 from bandwatch.streaming.endpoints import readback_job, send_readings
 from bandwatch.streaming.followers import FOLLOWERS
-from bandwatch.streaming.runner import JobFolders, StreamJob
+from bandwatch.streaming.runner import MAX_FAILURES, JobFolders, StreamJob
 from bandwatch.streaming.sinks import console
 
 PASSWORD_VARIABLE = "BANDWATCH_PASSWORD"
@@ -43,7 +43,9 @@ _TABLE_HELP = {
     "rules": "CSV file of rules",
     "sensors": "Parquet table with the sensor register",
     "links": "Parquet table of linked sensors",
+    "changes": "Parquet table of edits to single sensors' rules, which may grow",
 }
+_MAX_LEAD_HELP = "ignore times more seconds than this ahead of the broker"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -62,14 +64,15 @@ def _alert(args: argparse.Namespace) -> None:
 
 def _follow(args: argparse.Namespace) -> None:
     """Keep a further output up to date from a topic, until stopped."""
-    spark, follower = _session(), FOLLOWERS[args.job]
-    paths = {name: getattr(args, name) for name in follower.tables}
-    tables = {
-        name: read_rule_file(spark, path) if name == "rules" else spark.read.parquet(path)
-        for name, path in paths.items()
-    }
+    spark = _session()
+
+    def read(table: str) -> DataFrame:
+        path = getattr(args, table)
+        return read_rule_file(spark, path) if table == "rules" else spark.read.parquet(path)
+
     records = _topic(args, args.topic).stream(spark)
-    _run_job(follower.job(records, tables, JobFolders(args.output, args.progress)), args)
+    folders = JobFolders(args.output, args.progress)
+    _run_job(FOLLOWERS[args.job].job(records, read, folders, args.max_lead), args)
 
 
 def _taps(args: argparse.Namespace) -> None:
@@ -162,7 +165,7 @@ def _run_job(job: StreamJob, args: argparse.Namespace) -> None:
     if args.once:
         job.drain()
     else:
-        job.keep_running(args.every)
+        job.keep_running(args.every, max_failures=args.max_failures)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -216,7 +219,7 @@ def _add_alerting(parser: argparse.ArgumentParser, from_records: bool = True) ->
     add("--slide", type=int, default=WINDOW.slide, help="window slide in seconds (%(default)s)")
     if from_records:
         add("--delay", type=int, help="watermark delay in seconds (%(default)s)")
-        add("--max-lead", type=int, help="ignore times more seconds than this ahead of the broker")
+        add("--max-lead", type=int, help=_MAX_LEAD_HELP)
         add("--fractional", action="store_true", help="accept fractions and the field 'sensor'")
         add("--traceable", action="store_true", help="publish the sensor and repeatable keys")
     parser.set_defaults(delay=DELAY_SECONDS, max_lead=None, fractional=False, traceable=False)
@@ -227,6 +230,8 @@ def _add_pace(parser: argparse.ArgumentParser) -> None:
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every", type=float, default=TRIGGER_SECONDS, help="seconds (%(default)s)")
     pace.add_argument("--once", action="store_true", help="drain the backlog, then stop")
+    giving_up = "give up after so many failed starts in a row (%(default)s)"
+    parser.add_argument("--max-failures", type=int, default=MAX_FAILURES, help=giving_up)
 
 
 def _add_display(parser: argparse.ArgumentParser) -> None:
@@ -258,6 +263,9 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("output")
         for table in follower.tables:
             job.add_argument(f"--{table}", required=True, help=_TABLE_HELP[table])
+        job.set_defaults(max_lead=None)
+        if not follower.takes_raw_records:
+            job.add_argument("--max-lead", type=int, help=_MAX_LEAD_HELP)
         _add_pace(job)
         _add_connection(job)
 

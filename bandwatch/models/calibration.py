@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
 from bandwatch.functions.times import DAY, MINUTE, period_number
+from bandwatch.operators.joins import join_lookup
 from bandwatch.operators.links import meet_neighbors, oriented_links
 from bandwatch.operators.offsets import fit_offsets
+from bandwatch.operators.skew import HotKeys
 from bandwatch.operators.windows import attributable
 from bandwatch.sources.tables import read_tables
 
@@ -30,15 +32,28 @@ def _minute_temperatures(readings: DataFrame) -> DataFrame:
     )
 
 
+def _with_room_totals(minutes: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Add the sum and the count of the means in the sensor's room, if it has one."""
+    rooms, key = sensors.select("sensor_id", "room_id").dropna(), ["room_id", "minute"]
+    totals = {"room_sum": F.sum("t_avg"), "room_count": F.count("*")}
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({n: t.over(Window.partitionBy(key)) for n, t in totals.items()})
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        per_room = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+        return join_lookup(rows, per_room, *key)
+
+    return HotKeys(rooms, "room_id").route(minutes.join(rooms, "sensor_id"), by_window, by_join)
+
+
 def room_drifts(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The slope, in degrees per day, of each sensor's distance from its room's other sensors."""
-    room_minute = Window.partitionBy("room_id", "minute")
     own, slope = F.col("t_avg"), F.col("slope")
-    peers = F.try_divide(F.sum(own).over(room_minute) - own, F.count("*").over(room_minute) - 1)
+    peers = F.try_divide(F.col("room_sum") - own, F.col("room_count") - 1)
     drift = F.when(F.abs(slope) < NEGLIGIBLE_DRIFT, 0.0).otherwise(slope)
     return (
-        _minute_temperatures(readings)
-        .join(sensors.select("sensor_id", "room_id").dropna(), "sensor_id")
+        _with_room_totals(_minute_temperatures(readings), sensors)
         .withColumn("excess", own - peers)
         .dropna(subset="excess")
         .groupBy("sensor_id")

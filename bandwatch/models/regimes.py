@@ -13,6 +13,10 @@ from bandwatch.spec import HUMIDITY, MEASURES, TEMPERATURE
 LEAST_LEVEL_CHANGE = {TEMPERATURE: 2.0, HUMIDITY: 5.0}
 LEAST_NOISE_CHANGE = {TEMPERATURE: 0.6, HUMIDITY: 1.5}
 
+# Shifts in standard errors. A sensor with few reporting hours can rarely show a clear one.
+LEAST_STRENGTH = 3.0
+CLEAR_STRENGTH = 5.0
+
 
 def hourly_behaviour(readings: DataFrame) -> DataFrame:
     """Per sensor, measure and hour with readings: the ``value`` of two aspects, level and noise.
@@ -51,7 +55,10 @@ def hourly_behaviour(readings: DataFrame) -> DataFrame:
 
 
 def regime_changes(
-    readings: DataFrame, min_hours: int = 3, context_hours: int = 24, min_strength: float = 5.0
+    readings: DataFrame,
+    min_hours: int = 3,
+    context_hours: int = 24,
+    min_strength: float = LEAST_STRENGTH,
 ) -> DataFrame:
     """One row per lasting change of a sensor's level or noise, by a moving two-sample test.
 
@@ -59,6 +66,7 @@ def regime_changes(
     ``strength`` is the shift of the mean in standard errors. A change must be strong, large enough
     to matter, the strongest within ``min_hours``, and lasting: no later hour of the context falls
     back nearer to the old mean than to the new one. ``changed_at`` is the first reading after it.
+    Across a large fleet, some changes that are not ``is_clear`` will be chance.
     """
     series = Window.partitionBy("sensor_id", "measure", "aspect").orderBy("since")
     sides = {
@@ -75,7 +83,7 @@ def regime_changes(
     # The floor keeps a few hours that agree by chance from making any shift look certain.
     error = F.sqrt(
         sum(F.col(f"variance_{side}") / F.col(f"hours_{side}") for side in sides)
-        + (F.col("least_change") / min_strength / 2) ** 2
+        + (F.col("least_change") / CLEAR_STRENGTH / 2) ** 2
     )
     lasts = F.when(after > before, F.min("value").over(sides["after"]) > midpoint).otherwise(
         F.max("value").over(sides["after"]) < midpoint
@@ -92,6 +100,7 @@ def regime_changes(
         .select(
             *("sensor_id", "measure", "aspect", F.col("since").alias("changed_at")),
             *("value_before", "value_after", "hours_before", "hours_after", "strength"),
+            (F.col("strength") >= CLEAR_STRENGTH).alias("is_clear"),
         )
     )
 

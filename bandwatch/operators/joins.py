@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, TimestampType
 
+from bandwatch.operators.skew import HotKeys
 from bandwatch.sources.folders import snapshot
 
 LITERAL_MAX_ROWS = 1_000
@@ -27,13 +28,16 @@ def as_literal(table: DataFrame) -> Column | None:
     return F.from_json(F.lit(f"[{','.join(rows)}]"), ArrayType(table.schema))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner shuffle join in which the ``rows`` of each key spread over many tasks.
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salts: Column | int = SALTS
+) -> DataFrame:
+    """An inner shuffle join that splits each key's ``rows`` into so many ``salts``.
 
-    The salt is a hash of the row, so a retried task sends every row to the same place again.
+    Their number may depend on the key. The salt is a hash of the row, so a retried task sends
+    every row to the same place again.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
     return salted.join(copies.hint("merge"), [*on, "salt"]).drop("salt")
 
 
@@ -46,9 +50,14 @@ def repeat_for_each(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
-    """Attach a table of numbers and times to ``rows`` whose keys may be badly skewed."""
+    """Attach a table with one row per key to ``rows`` whose keys may be badly skewed.
+
+    The table is broadcast if its count proves it small. Otherwise the heaviest keys are salted.
+    """
     lookup = snapshot(lookup)
     fixed_width = all(isinstance(f.dataType, NumericType | TimestampType) for f in lookup.schema)
     if fixed_width and lookup.count() * len(lookup.columns) <= BROADCAST_MAX_VALUES:
         return rows.join(F.broadcast(lookup), list(on))
-    return salted_join(rows, lookup, on)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(HotKeys(rows, *on).is_listed, max(tasks, SALTS)).otherwise(1)
+    return salted_join(rows, lookup, on, salts)

@@ -1,18 +1,14 @@
 """Order-dependent operations on groups that may be too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bandwatch.operators.skew import HotKeys
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.stored import Combine
 
-ROWS_PER_BLOCK = 100_000
-LISTED_KEYS = 1_000
-
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group in the given order, chosen on the map side first."""
@@ -43,25 +39,6 @@ def number_stretches(rows: DataFrame, in_order: WindowSpec, continues: Column) -
     return marked.withColumn("stretch", F.count_if("starts_stretch").over(so_far))
 
 
-def in_blocks_or_slices(
-    rows: DataFrame, key: str, block: Column, in_blocks: Transform, in_slices: Transform
-) -> DataFrame:
-    """Give the rows of each non-null ``key`` to one of two transforms with the same result.
-
-    ``in_blocks`` may sort each ``block`` of a key in one task. It gets the keys of which no block
-    has more than ``ROWS_PER_BLOCK`` rows. The others, or all keys if the others are too many to
-    list, go to ``in_slices``, which should use the slower :func:`sorted_slices`.
-    """
-    overfull = rows.groupBy(key, block).count().where(F.col("count") > ROWS_PER_BLOCK)
-    hot_keys = [value for (value,) in overfull.select(key).distinct().take(LISTED_KEYS + 1)]
-    if not hot_keys:
-        return in_blocks(rows)
-    if len(hot_keys) > LISTED_KEYS:
-        return in_slices(rows)
-    is_hot = F.col(key).isin(hot_keys)
-    return in_blocks(rows.where(~is_hot)).unionByName(in_slices(rows.where(is_hot)))
-
-
 def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows into consecutive slices of about equal size, cutting through large groups.
 
@@ -72,12 +49,30 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return snapshot(rows.orderBy(*order).withColumns(marks))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: HotKeys
+) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, the ``group_size``, and its ``first`` row.
 
-    This is ``row_number`` over non-null keys without bringing a group together: rows are numbered
-    within slices, and only one summary per group and slice is accumulated. Equal rows share a
-    slice, so ``order`` should end in a column that tells them apart.
+    The keys must not be null. ``first`` holds the columns of the ``order``.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {
+        "position": F.row_number().over(in_order).cast("long"),
+        "group_size": F.count("*").over(whole_group),
+        "first": F.first(F.struct(*order)).over(whole_group),
+    }
+    return hot_keys.route(
+        rows, lambda few: few.withColumns(numbers), lambda many: number_in_slices(many, keys, order)
+    )
+
+
+def number_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`number_rows` without bringing any group together.
+
+    Rows are numbered within slices, and only one summary per group and slice is accumulated. Equal
+    rows share a slice, so ``order`` should end in a column that tells them apart.
     """
     sliced = sorted_slices(rows, [*keys, *order])
     parts = sliced.groupBy(*keys, "slice").agg(

@@ -37,6 +37,12 @@ def event_window(shape: WindowShape = WINDOW) -> Column:
     return F.window("event_time", f"{shape.size} seconds", f"{shape.slide} seconds")
 
 
+def each_pane(shape: WindowShape = WINDOW) -> Column:
+    """Generates the start of every slide within the window that begins at ``window_start``."""
+    starts = (shift_time("window_start", after) for after in range(0, shape.size, shape.slide))
+    return F.explode(F.array(*starts))
+
+
 def aggregate_windows(
     readings: DataFrame, *aggregates: Column, shape: WindowShape = WINDOW
 ) -> DataFrame:

@@ -13,21 +13,21 @@ from bandwatch.sources.tables import read_tables
 from bandwatch.spec import MEASURES, WINDOW
 
 
-def alerts_with_overrides(readings: DataFrame, rules: DataFrame, changes: DataFrame) -> DataFrame:
+def alerts_with_overrides(windows: DataFrame, shared: RuleSet, changes: DataFrame) -> DataFrame:
     """Alerts under a sensor's own rule for a code as of the window's start, else the shared ones.
 
     This is an as-of join done by sorting: edits, shared alerts and the windows of sensors with own
     rules go on one timeline per sensor and code, and each row takes the last edit before it. Of
     the edits between two window starts only the last is kept, so a much-edited rule stays small.
     """
-    windows = sensor_windows(readings).drop("window_end")
+    windows = windows.drop("window_end")
     changes = changes.dropna(subset=["sensor_id", "code"])
 
     first_window = ceil_time("valid_from", WINDOW.slide).alias("window_start")
     edits = changes.groupBy("sensor_id", "code", first_window).agg(
         F.max(F.struct("valid_from", "change_id", "removed", *BOUNDS)).alias("edit")
     )
-    shared_alerts = RuleSet(rules).alerts(windows).withColumn("is_shared", F.lit(True))
+    shared_alerts = shared.alerts(windows).withColumn("is_shared", F.lit(True))
     to_test = windows.join(changes.select("sensor_id", "code").distinct(), "sensor_id")
     timeline = shared_alerts.unionByName(to_test.withColumn("is_shared", F.lit(False))).unionByName(
         edits, allowMissingColumns=True
@@ -52,5 +52,7 @@ def alerts_with_overrides(readings: DataFrame, rules: DataFrame, changes: DataFr
 @query
 def sensor_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts when each sensor's own rules, as they stood at the time, override the shared ones."""
-    tables = read_tables(spark, data_dir, "sensor_readings", "alert_rules", "rule_changes")
-    return alerts_with_overrides(*tables)
+    readings, rules, changes = read_tables(
+        spark, data_dir, "sensor_readings", "alert_rules", "rule_changes"
+    )
+    return alerts_with_overrides(sensor_windows(readings), RuleSet(rules), changes)

@@ -1,15 +1 @@
-WITH overrides AS (
-    SELECT *
-    FROM averages JOIN rule_changes USING (sensor_id)
-    WHERE code IS NOT NULL AND epoch_us(valid_from) <= start_s * 1000000
-    QUALIFY NOT removed AND row_number() OVER (
-        PARTITION BY sensor_id, start_s, code ORDER BY valid_from DESC, change_id DESC
-    ) = 1
-)
-SELECT sensor_id, window_start, code, change_id, t_avg, h_avg
-FROM overrides
-WHERE temperature_min < t_avg AND t_avg < temperature_max
-   OR humidity_min < h_avg AND h_avg < humidity_max
-UNION ALL
-SELECT sensor_id, window_start, code, NULL, t_avg, h_avg
-FROM alerts ANTI JOIN overrides USING (sensor_id, start_s, code)
+SELECT * FROM overridden_alerts

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
 from bandwatch.functions.bands import in_band
-from bandwatch.functions.times import floor_time, shift_time
+from bandwatch.functions.times import floor_time
 from bandwatch.operators.rules import RuleSet, own_values
-from bandwatch.operators.windows import aggregate_windows, attributable, event_window, means
+from bandwatch.operators.windows import (
+    aggregate_windows,
+    attributable,
+    each_pane,
+    event_window,
+    means,
+)
 from bandwatch.plans.alerting import ALERT_KEY, sensor_windows
 from bandwatch.sources.tables import read_tables
 from bandwatch.spec import MEASURES, WINDOW
@@ -55,10 +61,8 @@ def hidden_breaches(readings: DataFrame, rules: DataFrame) -> DataFrame:
     breaches = rule_set.matches(attributable(readings), own_values()).select(
         "reading_id", "code", "sensor_id", "event_time", "temperature", "humidity"
     )
-    panes = (shift_time("window_start", at) for at in range(0, WINDOW.size, WINDOW.slide))
-    alerted = rule_set.alerts(sensor_windows(readings)).select(
-        "sensor_id", "code", F.explode(F.array(*panes)).alias("pane")
-    )
+    alerts = rule_set.alerts(sensor_windows(readings))
+    alerted = alerts.select("sensor_id", "code", each_pane().alias("pane"))
     return (
         breaches.distinct()
         .withColumn("pane", floor_time("event_time", WINDOW.slide))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
-from bandwatch.functions.times import shift_time
+from bandwatch.functions.times import shift_time, utc_date
 from bandwatch.operators.components import connected_components
 from bandwatch.operators.links import meet_neighbors, oriented_links
+from bandwatch.operators.windows import each_pane
 from bandwatch.plans.alerting import coded_alerts
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.tables import read_table, read_tables
@@ -76,6 +77,29 @@ def incidents(alerts: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def exposures(alerts: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per UTC day, room and code: the time that lies in an alert window of any sensor in the room.
+
+    Overlapping windows and agreeing sensors count once. A spell is an unbroken part of that time
+    within the day.
+    """
+    group = ["exposure_date", "room_id", "code"]
+    return (
+        alerts.join(sensors.select("sensor_id", "room_id").dropna(), "sensor_id")
+        .select("room_id", "code", each_pane().alias("pane"))
+        .distinct()
+        .withColumn("exposure_date", utc_date("pane"))
+        .groupBy(*group, F.session_window("pane", f"{WINDOW.slide} seconds"))
+        .agg((F.count("*") * WINDOW.slide).alias("seconds"))
+        .groupBy(group)
+        .agg(
+            F.sum("seconds").alias("exposed_seconds"),
+            F.count("*").alias("n_spells"),
+            F.max("seconds").alias("longest_seconds"),
+        )
+    )
+
+
 @query
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated alerts of overlapping windows as episodes with a start, an end and extremes."""
@@ -87,3 +111,10 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that spread through time and between neighbors, as one incident per cause."""
     alerts = coded_alerts(*read_tables(spark, data_dir, "sensor_readings", "alert_rules"))
     return incidents(alerts, read_table(spark, data_dir, "sensor_links"))
+
+
+@query
+def room_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each room was out of range each day, for deciding whether its contents suffered."""
+    alerts = coded_alerts(*read_tables(spark, data_dir, "sensor_readings", "alert_rules"))
+    return exposures(alerts, read_table(spark, data_dir, "sensors"))

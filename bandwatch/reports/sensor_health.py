@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from bandwatch.catalog import query
 from bandwatch.functions.moments import exact
 from bandwatch.functions.times import MINUTE, period_number, seconds_between, shift_time
+from bandwatch.operators.joins import join_lookup
 from bandwatch.operators.ordering import (
-    in_blocks_or_slices,
+    number_in_slices,
     number_rows,
     number_stretches,
     sorted_slices,
 )
+from bandwatch.operators.skew import HotKeys
 from bandwatch.operators.windows import (
     WINDOW_KEY,
     aggregate_windows,
@@ -27,6 +29,7 @@ STUCK_GAP_SECONDS = 60
 ROOM_TOLERANCE_DEGREES = 3
 
 _VALUES = ["temperature", "humidity"]
+_ROOM_WINDOW = ["room_id", "window_start"]
 
 
 def _is_middle(position: Column, size: Column) -> Column:
@@ -55,8 +58,9 @@ def health_lines(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         "n_incomplete": F.count_if("incomplete"),
     }
     middle_lag = F.when(_is_middle(F.col("position"), F.col("group_size")), F.col("lag"))
+    chatty = HotKeys(readings, "sensor_id")
     reporting = (
-        number_rows(deliveries, ["sensor_id", "untimed"], ["lag", "reading_id"])
+        number_rows(deliveries, ["sensor_id", "untimed"], ["lag", "reading_id"], chatty)
         .groupBy("sensor_id")
         .agg(
             *(count.alias(name) for name, count in counts.items()),
@@ -91,10 +95,9 @@ def stuck_stretches(
     """
     order = ["sensor_id", "event_time", "reading_id"]
     period = period_number("event_time", block_seconds)
-    blocks = in_blocks_or_slices(
-        readings.select(*order, *_VALUES).dropna(),
-        "sensor_id",
-        period,
+    complete = readings.select(*order, *_VALUES).dropna()
+    blocks = HotKeys(complete, "sensor_id", period).route(
+        complete,
         lambda rows: rows.distinct().withColumn("block", period),
         lambda rows: sorted_slices(rows.distinct(), order).select(
             *rows.columns, F.col("slice").alias("block")
@@ -154,31 +157,44 @@ def room_outliers(
     The means are compared as fractions, so a difference of exactly the tolerance never counts.
     """
     rooms = sensors.select("sensor_id", "room_id").dropna()
-    room_window = Window.partitionBy("room_id", "window_start")
-    position, size = F.col("position"), F.col("n_sensors")
-    mean = F.struct("t_avg", "t_sum", "t_count")
-    ranked = (
+    mean = F.struct(mean_of_totals(TEMPERATURE), "t_sum", "t_count")
+    means = (
         aggregate_windows(attributable(readings).dropna(subset="temperature"), *totals())
         .join(rooms, "sensor_id")
-        .select(*WINDOW_KEY, "room_id", "t_sum", "t_count", mean_of_totals(TEMPERATURE))
-        .withColumn("position", F.row_number().over(room_window.orderBy("t_avg")))
-        .withColumn("n_sensors", F.count("*").over(room_window))
-        .where(size >= 3)
-        .withColumn("middle", F.when(_is_middle(position, size), mean))
-        .withColumn("low", F.min("middle").over(room_window))
-        .withColumn("high", F.max("middle").over(room_window))
+        .select(*WINDOW_KEY, "room_id", mean.alias("mean"))
     )
+    compared = HotKeys(rooms, "room_id").route(means, _with_middles, _with_middles_in_slices)
 
-    own, low, high = mean, F.col("low"), F.col("high")
+    own, low, high = F.col("mean"), F.col("low"), F.col("high")
     median_top = exact(low["t_sum"]) * high["t_count"] + exact(high["t_sum"]) * low["t_count"]
     median_bottom = exact(low["t_count"]) * high["t_count"] * 2
     difference_top = median_bottom * own["t_sum"] - median_top * own["t_count"]
+    is_far = F.abs(difference_top) > median_bottom * own["t_count"] * tolerance
     room_median = ((low["t_avg"] + high["t_avg"]) / 2).alias("room_median")
-    return ranked.where(F.abs(difference_top) > median_bottom * own["t_count"] * tolerance).select(
-        *WINDOW_KEY, "room_id", "n_sensors", "t_avg", room_median
+    return compared.where((F.col("n_sensors") >= 3) & is_far).select(
+        *WINDOW_KEY, "room_id", "n_sensors", "mean.t_avg", room_median
     )
 
 
+def _middles() -> dict[str, Column]:
+    """Aggregates over numbered means: how many they are, and the middle two, which may be one."""
+    middle = F.when(_is_middle(F.col("position"), F.col("group_size")), F.col("mean"))
+    return {"n_sensors": F.count("*"), "low": F.min(middle), "high": F.max(middle)}
+
+
+def _with_middles(means: DataFrame) -> DataFrame:
+    room = Window.partitionBy(_ROOM_WINDOW)
+    position, size = F.row_number().over(room.orderBy("mean")), F.count("*").over(room)
+    numbered = means.withColumns({"position": position, "group_size": size})
+    return numbered.withColumns({name: value.over(room) for name, value in _middles().items()})
+
+
+def _with_middles_in_slices(means: DataFrame) -> DataFrame:
+    numbered = number_in_slices(means, _ROOM_WINDOW, ["mean", "sensor_id"]).drop("first")
+    middles = (value.alias(name) for name, value in _middles().items())
+    return join_lookup(numbered, numbered.groupBy(_ROOM_WINDOW).agg(*middles), *_ROOM_WINDOW)
+
+
 @query
 def fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """A health line per sensor: status, missing values, repeated deliveries and clock offset."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from bandwatch.catalog import query
 from bandwatch.functions.moments import POWER_TERMS, Moments, exact, power_terms
 from bandwatch.functions.times import MICROS_PER_SECOND, MINUTE, period_number, shift_time
-from bandwatch.operators.ordering import in_blocks_or_slices, running_sums
+from bandwatch.operators.ordering import running_sums
+from bandwatch.operators.skew import HotKeys
 from bandwatch.operators.windows import (
     WINDOW_KEY,
     aggregate_windows,
@@ -73,10 +74,9 @@ def glitches(
     The history reaches from ``history_seconds`` before a reading up to, but without, its instant.
     """
     block_seconds = 2 * history_seconds
-    with_history = in_blocks_or_slices(
-        attributable(readings).select(*_READING, *(measure.name for measure in MEASURES)),
-        "sensor_id",
-        period_number("event_time", block_seconds),
+    timed = attributable(readings).select(*_READING, *(measure.name for measure in MEASURES))
+    with_history = HotKeys(timed, "sensor_id", period_number("event_time", block_seconds)).route(
+        timed,
         lambda rows: _history_in_blocks(rows.distinct(), history_seconds, block_seconds),
         lambda rows: _history_in_slices(rows.distinct(), history_seconds),
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from bandwatch.catalog import query
 from bandwatch.functions.parsing import INTEGER_TEXT, valid_utf8_text
 from bandwatch.functions.times import HOUR, MINUTE, floor_time, micros_between, seconds_between
-from bandwatch.operators.ordering import number_rows, percentile_position
+from bandwatch.operators.ordering import number_in_slices, number_rows, percentile_position
 from bandwatch.operators.records import decode_alerts, digest
+from bandwatch.operators.skew import HotKeys
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.tables import read_table
 from bandwatch.sources.topics import POSITION
@@ -114,7 +115,7 @@ def repeated_values(records: DataFrame) -> DataFrame:
         "topic", digest("record_value").alias("value_digest"), *order
     )
     return (
-        number_rows(values, ["topic", "value_digest"], order)
+        number_rows(values, ["topic", "value_digest"], order, HotKeys(values, "value_digest"))
         .where(F.col("position") > 1)
         .select(
             *POSITION,
@@ -143,7 +144,7 @@ def publish_delays(records: DataFrame, overdue_seconds: int = OVERDUE_SECONDS) -
         return F.max(F.when(wanted, delay)).alias(f"p{percent}_seconds")
 
     return (
-        number_rows(delays.where(delay.isNotNull()), ["hour_start"], ["delay", "record_offset"])
+        number_in_slices(delays.dropna(subset="delay"), ["hour_start"], ["delay", "record_offset"])
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("n_alerts"),

@@ -86,11 +86,11 @@ class BatchTable:
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All stored rows, or those of one batch."""
-        names = self._folder.names() if batch_id is None else [f"batch_id={batch_id}"]
-        if not names:
+        name = "" if batch_id is None else f"batch_id={batch_id}"
+        if not self._folder.has(name):
             return no_rows(self._spark, self._schema)
-        paths = [f"{self._folder.path}/{name}" for name in names]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(f"{self._folder.path}/{name}").select(self._schema.names)
 
 
 class MergeTable:

@@ -51,7 +51,8 @@ def alert_job(
     ``progress``: rules are applied after the saved state, so open windows stay valid.
     """
     plan = AlertPlan.from_records(readings.stream(spark), read_rule_file(spark, rule_file), spec)
-    return StreamJob(plan.records, Sink(alerts.sink), progress)
+    folder = alerts.path if isinstance(alerts, FolderTopic) else None
+    return StreamJob(plan.records, Sink(alerts.sink), progress, folder)
 
 
 def saved_windows(spark: SparkSession, progress: str) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bandwatch.catalog import query
-from bandwatch.functions.times import MINUTE, floor_time, period_number, shift_time, utc_date
+from bandwatch.functions.times import MINUTE, floor_time, period_number, shift_time
 from bandwatch.operators.ordering import number_stretches
 from bandwatch.operators.windows import attributable, event_window, means, with_watermark
 from bandwatch.sources.stored import MergeTable, Partitioning, cached
 from bandwatch.sources.tables import read_table, stream_table
 from bandwatch.spec import DELAY_SECONDS, MEASURES, Measure
 from bandwatch.streaming.runner import JobFolders, StreamJob
-from bandwatch.streaming.sinks import append_job, batch_delivery, each_batch
+from bandwatch.streaming.sinks import LIVE_PARTITION_SECONDS, append_job, batch_delivery, each_batch
 
 RUN_GAP_SECONDS = 30
 SILENCE_SECONDS = 5 * MINUTE
@@ -20,7 +20,7 @@ SENSOR_BUCKETS = 8
 
 _SPAN = (
     "sensor_id BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP, alarm_at TIMESTAMP, "
-    "resumed_at TIMESTAMP, settled_on STRING"
+    "resumed_at TIMESTAMP, settled_in STRING"
 )
 _UNSETTLED = "unsettled"
 
@@ -45,7 +45,8 @@ def latest_state_job(
     def store(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, lambda old, new: _newest(old.unionByName(new)), batch_delivery(batch_id))
 
-    return StreamJob(states, each_batch(store, table.read, condense=_newest), folders.progress)
+    sink = each_batch(store, table.read, condense=_newest)
+    return StreamJob(states, sink, folders.progress, folders.output)
 
 
 def _value_columns(measure: Measure) -> list[str]:
@@ -106,7 +107,7 @@ def silence_job(
     stored table holds spans of activity, with an ``alarm_at`` once the silence after them is long
     enough. Its unsettled spans are the job's only state, committed together with the alarms.
     """
-    partitioning = Partitioning.by_column("settled_on")
+    partitioning = Partitioning.by_column("settled_in")
     spans = MergeTable(
         readings.sparkSession, folders.output, StructType.fromDDL(_SPAN), partitioning
     )
@@ -121,19 +122,20 @@ def silence_job(
         )
 
     def renew_unsettled(stored: DataFrame, renewed: DataFrame) -> DataFrame:
-        return stored.where(F.col("settled_on") != _UNSETTLED).unionByName(renewed)
+        return stored.where(F.col("settled_in") != _UNSETTLED).unionByName(renewed)
 
     def store(fresh: DataFrame, batch_id: int) -> None:
         with cached(_join_spans(spans.read([_UNSETTLED]), fresh, seconds)) as joined:
-            spans.merge(_judge_silences(joined, seconds), renew_unsettled, batch_delivery(batch_id))
+            spans.merge(_with_alarms(joined, seconds), renew_unsettled, batch_delivery(batch_id))
 
     def alarms() -> DataFrame:
         raised = spans.read().where(F.col("alarm_at").isNotNull())
         return raised.select("sensor_id", "last_seen", "alarm_at", "resumed_at")
 
-    signs_of_life = attributable(readings).where(F.unix_seconds("event_time") > 0)
+    timed = attributable(readings).select("sensor_id", "event_time")
+    signs_of_life = timed.where(F.unix_seconds("event_time") > 0)
     sink = each_batch(store, alarms, condense=activity)
-    return StreamJob(signs_of_life.select("sensor_id", "event_time"), sink, folders.progress)
+    return StreamJob(signs_of_life, sink, folders.progress, folders.output)
 
 
 def _join_spans(unsettled: DataFrame, fresh: DataFrame, seconds: int) -> DataFrame:
@@ -155,17 +157,18 @@ def _join_spans(unsettled: DataFrame, fresh: DataFrame, seconds: int) -> DataFra
     )
 
 
-def _judge_silences(spans: DataFrame, seconds: int) -> DataFrame:
+def _with_alarms(spans: DataFrame, seconds: int) -> DataFrame:
     """Add each span's alarm. A span is settled once the watermark has reached the next one."""
     (newest,) = spans.select(F.max(F.unix_seconds("last_seen"))).first()
     watermark = F.timestamp_seconds(F.lit(newest - DELAY_SECONDS))
     in_order = Window.partitionBy("sensor_id").orderBy("first_seen")
     due, resumed_at = shift_time("last_seen", seconds), F.col("resumed_at")
-    settled_on = F.when(resumed_at <= watermark, utc_date(watermark).cast("string"))
+    period = period_number(watermark, LIVE_PARTITION_SECONDS)
+    settled_in = F.when(resumed_at <= watermark, period.cast("string"))
     return spans.withColumn("resumed_at", F.lead("first_seen").over(in_order)).withColumns(
         {
             "alarm_at": F.when(F.coalesce(resumed_at, watermark) > due, due),
-            "settled_on": settled_on.otherwise(_UNSETTLED),
+            "settled_in": settled_in.otherwise(_UNSETTLED),
         }
     )
 

@@ -1,34 +1,47 @@
 """The jobs that follow a topic beside the alert job, by the names under which they are run."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandwatch.functions.times import HOUR, floor_time
 from bandwatch.operators.records import decode_readings
-from bandwatch.streaming import alert_history, alerting, fleet, intake, notifications
+from bandwatch.operators.windows import window_averages, with_watermark
+from bandwatch.spec import AlertSpec
+from bandwatch.streaming import alert_history, alerting, fleet, intake, notifications, scheduled
 from bandwatch.streaming.runner import JobFolders, StreamJob
 
+# Jobs get a function for these tables, with which they read them anew in every batch.
+_CHANGING_TABLES = {"changes"}
+
 
 @dataclass(frozen=True)
 class Follower:
-    """A function of a stream, some static ``tables`` and its folders that gives a job."""
+    """A function of a stream, some ``tables`` and its folders that gives a job."""
 
     build: Callable[..., StreamJob]
     tables: tuple[str, ...] = ()
     takes_raw_records: bool = False
 
     def job(
-        self, records: DataFrame, tables: Mapping[str, DataFrame], folders: JobFolders
+        self,
+        records: DataFrame,
+        read: Callable[[str], DataFrame],
+        folders: JobFolders,
+        max_lead_seconds: int | None = None,
     ) -> StreamJob:
-        stream = records if self.takes_raw_records else _as_archived(records)
-        return self.build(stream, *(tables[name] for name in self.tables), folders)
+        """The job over a topic's records. ``read`` gives each of the tables by its name."""
+        stream = records if self.takes_raw_records else _as_archived(records, max_lead_seconds)
+        tables = (partial(read, t) if t in _CHANGING_TABLES else read(t) for t in self.tables)
+        return self.build(stream, *tables, folders)
 
 
-def _as_archived(records: DataFrame) -> DataFrame:
+def _as_archived(records: DataFrame, max_lead_seconds: int | None) -> DataFrame:
     """The readings of a topic under the columns of the typed archive."""
-    return decode_readings(records).select(
+    return decode_readings(records, AlertSpec(max_lead_seconds=max_lead_seconds)).select(
         F.col("record_offset").alias("reading_id"),
         F.col("sensor_id").cast("long"),
         "event_time",
@@ -38,20 +51,27 @@ def _as_archived(records: DataFrame) -> DataFrame:
     )
 
 
-def _averages_job(records: DataFrame, folders: JobFolders) -> StreamJob:
+def _averages_job(readings: DataFrame, folders: JobFolders) -> StreamJob:
     """Keep a table of the latest averages of every window, open or closed."""
-    return alerting.running_averages_job(alerting.topic_averages(records), folders)
+    return alerting.running_averages_job(window_averages(with_watermark(readings)), folders)
+
+
+def _changelog_job(readings: DataFrame, folders: JobFolders) -> StreamJob:
+    """Append every revision of the running averages, with the hour in which it was made."""
+    return scheduled.changelog_job(readings, floor_time(F.current_timestamp(), HOUR), folders)
 
 
 FOLLOWERS = {
-    "averages": Follower(_averages_job, takes_raw_records=True),
     "quarantine": Follower(intake.quarantine_job, takes_raw_records=True),
     "dedup": Follower(intake.dedup_job, takes_raw_records=True),
+    "averages": Follower(_averages_job),
+    "changelog": Follower(_changelog_job),
     "latest": Follower(fleet.latest_state_job),
     "runs": Follower(fleet.runs_job),
     "silences": Follower(fleet.silence_job),
     "buildings": Follower(fleet.buildings_job, ("sensors",)),
     "keyed-alerts": Follower(notifications.keyed_alerts_job, ("rules",)),
+    "own-rules": Follower(notifications.own_rules_job, ("rules", "changes")),
     "cooldown": Follower(notifications.cooldown_job, ("rules",)),
     "alarms": Follower(notifications.raise_clear_job, ("rules",)),
     "confirmed": Follower(notifications.confirmed_alerts_job, ("rules", "links")),

@@ -57,7 +57,8 @@ def quarantine_job(records: DataFrame, folders: JobFolders) -> StreamJob:
         for side, table in tables.items():
             table.append(batch.where(F.col(side).isNotNull()).select(f"{side}.*"), batch_id)
 
-    return StreamJob(judged, each_batch(store, tables["quarantine"].read), folders.progress)
+    sink = each_batch(store, tables["quarantine"].read)
+    return StreamJob(judged, sink, folders.progress, folders.output)
 
 
 def without_retries(records: DataFrame, memory_seconds: int = DAY) -> DataFrame:

@@ -7,7 +7,8 @@ only later windows. The output is written before the carried tables, so a batch
 again finds them as it did the first time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,7 @@ from bandwatch.operators.records import repeatable_key
 from bandwatch.operators.rules import RuleSet
 from bandwatch.operators.windows import WINDOW_KEY
 from bandwatch.plans.alerting import ALERT_KEY, sensor_windows
+from bandwatch.plans.sensor_rules import alerts_with_overrides
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.stored import BatchTable, MergeTable, Partitioning, cached
 from bandwatch.sources.tables import read_table, read_tables, stream_table
@@ -75,6 +77,27 @@ def keyed_alerts_job(
     return StreamJob(matches, sink, folders.progress)
 
 
+def own_rules_job(
+    readings: DataFrame,
+    rules: DataFrame,
+    read_changes: Callable[[], DataFrame],
+    folders: JobFolders,
+) -> StreamJob:
+    """Store alerts under each sensor's own rules, where it has some, else under the shared ones.
+
+    The edit log is read anew for every batch, so edits take effect without a restart. A backdated
+    edit leaves the alerts of windows that have already closed as they are.
+    """
+    windows, shared = _closed_windows(readings), RuleSet(rules)
+
+    def alerts(closed: DataFrame) -> DataFrame:
+        return alerts_with_overrides(closed, shared, read_changes())
+
+    table = BatchTable(readings.sparkSession, folders.output, alerts(windows).schema)
+    sink = each_batch(lambda closed, batch_id: table.append(alerts(closed), batch_id), table.read)
+    return StreamJob(windows, sink, folders.progress, folders.output)
+
+
 def cooldown_job(
     readings: DataFrame, rules: DataFrame, folders: JobFolders, seconds: int = COOLDOWN_SECONDS
 ) -> StreamJob:
@@ -93,7 +116,7 @@ def cooldown_job(
             waits.replace_all(rows.where("is_wait"), batch_delivery(batch_id))
 
     sink = each_batch(notify, notifications.read)
-    return StreamJob(_closed_windows(readings), sink, folders.progress)
+    return StreamJob(_closed_windows(readings), sink, folders.progress, folders.output)
 
 
 def _apply_cooldown(alerts: DataFrame, waits: DataFrame, seconds: int) -> DataFrame:
@@ -166,7 +189,7 @@ def raise_clear_job(
         tails.replace_all(recent.withColumn("in_tail", in_tail).where("in_tail"), delivery)
 
     sink = each_batch(switch, switches.read, condense=with_codes)
-    return StreamJob(_closed_windows(readings), sink, folders.progress)
+    return StreamJob(_closed_windows(readings), sink, folders.progress, folders.output)
 
 
 def _streak_verdicts(windows: DataFrame, raise_after: int, clear_after: int) -> DataFrame:
@@ -272,6 +295,15 @@ def keyed_alert_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_alerts_job(readings, rules, folders, BACKLOG_PARTITION_SECONDS).drained_result()
 
 
+@query
+def sensor_rule_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of closed windows, under per-sensor rules that may be edited while it runs."""
+    readings = stream_table(spark, data_dir, "sensor_readings")
+    rules = read_table(spark, data_dir, "alert_rules")
+    changes = partial(read_table, spark, data_dir, "rule_changes")
+    return own_rules_job(readings, rules, changes, JobFolders.fresh(spark, "own")).drained_result()
+
+
 @query
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one notification per sensor and code in five minutes."""

@@ -9,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bandwatch.sources.folders import working_folder
+from bandwatch.sources.folders import Folder, working_folder
 from bandwatch.spec import TRIGGER_SECONDS
 from bandwatch.streaming.settings import stream_settings
 
 log = logging.getLogger(__name__)
 
+MAX_FAILURES = 10
+
 _LONGEST_PAUSE_SECONDS = 60
 _POLL_SECONDS = 5
 
@@ -64,7 +66,8 @@ def await_report(query: StreamingQuery) -> RunReport:
                 continue
             last_batch, rows = batch.batchId, batch.numInputRows
             dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
-            log.info("batch %d: %d rows, %d dropped as late", last_batch, rows, dropped)
+            level = logging.WARNING if dropped else logging.INFO
+            log.log(level, "batch %d: %d rows, %d dropped as late", last_batch, rows, dropped)
             report = RunReport(
                 report.batches + 1, report.input_rows + rows, report.dropped_as_late + dropped
             )
@@ -73,14 +76,20 @@ def await_report(query: StreamingQuery) -> RunReport:
 
 @dataclass(frozen=True, eq=False)
 class StreamJob:
-    """A stream, its sink, and the folder in which offsets, watermark and state are saved."""
+    """A stream, its sink, and the folder in which offsets, watermark and state are saved.
+
+    Name the ``numbered_output`` if the sink skips batches whose number that folder has seen. New
+    progress counts from zero again, so the job refuses to start afresh on such a folder.
+    """
 
     rows: DataFrame
     sink: Sink
     progress: str
+    numbered_output: str | None = None
 
     def start(self, every_seconds: float | None = None) -> StreamingQuery:
         """Trigger at a set interval until stopped or, without one, until the backlog is drained."""
+        self._refuse_foreign_output()
         writer = self.sink.writer(self.rows)
         writer = writer.option("checkpointLocation", checkpoint_folder(self.progress))
         if every_seconds is None:
@@ -90,6 +99,12 @@ class StreamJob:
         with stream_settings(self.rows.sparkSession, self.progress, every_seconds is not None):
             return writer.start()
 
+    def _refuse_foreign_output(self) -> None:
+        spark, output = self.rows.sparkSession, self.numbered_output
+        resumes = Folder(spark, checkpoint_folder(self.progress)).has("offsets")
+        if output is not None and not resumes and Folder(spark, output).names():
+            raise FileExistsError(f"{output} was not written with the progress in {self.progress}")
+
     def drain(self) -> RunReport:
         """Process what has arrived since the last run, then stop."""
         return drain_together([self])[0]
@@ -108,7 +123,7 @@ class StreamJob:
         self,
         every_seconds: float = TRIGGER_SECONDS,
         wait: Callable[[StreamingQuery], object] = await_report,
-        max_failures: int = 10,
+        max_failures: int = MAX_FAILURES,
         first_pause_seconds: float = 1.0,
     ) -> None:
         """Run until ``wait`` returns, restarting from the saved progress after each failure.

@@ -59,13 +59,14 @@ def labelled_alerts_job(
     return append_job(alerts.select(run_hour.alias("run_hour"), "*"), folders)
 
 
-def changelog_job(records: DataFrame, run_hour: Column, folders: JobFolders) -> StreamJob:
+def changelog_job(readings: DataFrame, run_hour: Column, folders: JobFolders) -> StreamJob:
     """Append a revision of every window that takes a reading in this run."""
-    readings = with_watermark(decode_readings(records))
+    readings = with_watermark(readings)
     running = aggregate_windows(readings, *means(readings), F.count("*").alias("n_readings"))
     revisions = running.select(run_hour.alias("run_hour"), "*").drop("window_end")
-    log = BatchTable(records.sparkSession, folders.output, revisions.schema)
-    return StreamJob(revisions, each_batch(log.append, log.read, mode="update"), folders.progress)
+    log = BatchTable(readings.sparkSession, folders.output, revisions.schema)
+    sink = each_batch(log.append, log.read, mode="update")
+    return StreamJob(revisions, sink, folders.progress, folders.output)
 
 
 def edition_in_force(rule_files: DataFrame, at: Column) -> DataFrame:
@@ -124,7 +125,10 @@ def window_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "reading_records")
     folders = JobFolders.fresh(spark, "changelog")
     revisions, _ = replay_schedule(
-        records, "broker_time", HOUR, lambda new, at: changelog_job(new, at, folders)
+        records,
+        "broker_time",
+        HOUR,
+        lambda new, at: changelog_job(decode_readings(new), at, folders),
     )
     return revisions
 

@@ -57,7 +57,7 @@ def append_job(rows: DataFrame, folders: JobFolders) -> StreamJob:
         lambda stream: stream.writeStream.format("parquet").option("path", folders.output),
         lambda: rows.sparkSession.read.schema(rows.schema).parquet(folders.output),
     )
-    return StreamJob(rows, sink, folders.progress)
+    return StreamJob(rows, sink, folders.progress, folders.output)
 
 
 def upsert_job(

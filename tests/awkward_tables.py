@@ -16,6 +16,7 @@ MICROSECOND = Fraction(1, 10**6)
 
 HOT, STUCK, UNREGISTERED, SILENT = 7, 3, 99, 50
 SENSORS = (-4, 0, 1, 2, STUCK, 5, HOT, UNREGISTERED, 2**40, 2**63 - 1)
+_SLOW_CLOCKS = {0: 10, 5: 200}
 
 # Reporting runs that straddle an hour, a midnight and the instant at which models stop learning.
 _RUN_STARTS = [FIRST_DAY + at for at in (HOUR - 200, DAY - 150, 2 * DAY - 240, 2 * DAY + 700)]
@@ -128,6 +129,7 @@ def _readings(random: Random) -> list[dict]:
     rows = [row for at in _RUN_STARTS for one in SENSORS for row in _run(random, one, at, 480)]
     for row in rows:
         row["arrival_time"] += random.choices([0, 1, 10, 75, DAY, -25], [30, 30, 30, 5, 2, 1])[0]
+        row["arrival_time"] += _SLOW_CLOCKS.get(row["sensor_id"], 0)
     for sensor in (1, HOT):
         reset_clock = _run(random, sensor, -100, 200)
         rows += [row | {"arrival_time": _RUN_STARTS[0]} for row in reset_clock]

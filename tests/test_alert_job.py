@@ -137,6 +137,14 @@ def test_printing_the_backlog_reports_all_of_its_records(spark, awkward_data, aw
     assert f"{len(alerts)} rows" in capsys.readouterr().out
 
 
+def test_new_progress_is_refused_on_an_output_that_would_skip_its_batches(tmp_path, feed, plan):
+    feed.add(sent(7, 605, 42))
+    output = str(tmp_path / "output")
+    append_job(plan.readings, JobFolders(output, str(tmp_path / "old"))).drain()
+    with pytest.raises(FileExistsError, match="was not written with"):
+        append_job(plan.readings, JobFolders(output, str(tmp_path / "new"))).drain()
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path, plan):
     before = spark.conf.getAll
     append_job(plan.readings, JobFolders.under(str(tmp_path))).drain()

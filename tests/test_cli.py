@@ -52,10 +52,13 @@ def test_tapping_and_following_a_topic(run, tmp_path):
 
 @pytest.mark.parametrize("name", FOLLOWERS)
 def test_every_follower_takes_the_records_of_a_topic(spark, tmp_path, small_data, name):
-    sources = {"rules": "alert_rules", "sensors": "sensors", "links": "sensor_links"}
-    tables = {option: read_table(spark, small_data, table) for option, table in sources.items()}
+    tables = {"rules": "alert_rules", "links": "sensor_links", "changes": "rule_changes"}
+
+    def read(option: str):
+        return read_table(spark, small_data, tables.get(option, option))
+
     records = Feed(tmp_path / "topic", "reading_records").stream(spark)
-    job = FOLLOWERS[name].job(records, tables, JobFolders.under(str(tmp_path)))
+    job = FOLLOWERS[name].job(records, read, JobFolders.under(str(tmp_path)))
     assert job.drained_result().isEmpty()
 
 

@@ -201,7 +201,7 @@ def test_only_lasting_changes_of_level_or_noise_are_reported(spark):
     ]
     rows += [reading(1, 7 * HOUR, 2**31 - 1), reading(None, 0, 20), reading(1, None, 90)]
     changes = regimes.regime_changes(frame(spark, "sensor_readings", rows))
-    assert rows_of(changes.select("sensor_id", "measure", "aspect", "changed_at")) == [
-        (2, "temperature", "level", 30 * HOUR),
-        (4, "temperature", "noise", 12 * HOUR),
+    assert rows_of(changes.select("sensor_id", "measure", "aspect", "changed_at", "is_clear")) == [
+        (2, "temperature", "level", 30 * HOUR, True),
+        (4, "temperature", "noise", 12 * HOUR, True),
     ]

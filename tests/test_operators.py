@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bandwatch.operators import components, joins
+from bandwatch.operators import components, joins, skew
 from bandwatch.operators.links import oriented_links
 from bandwatch.operators.offsets import fit_offsets
 from bandwatch.operators.ordering import number_rows, sorted_slices
@@ -19,7 +19,8 @@ from tests.graphs import groups_of, least_squares_offsets
 @pytest.fixture
 def skewed(unmerged):
     """Rows of which a third have the key 0."""
-    return unmerged.range(3_000).selectExpr("if(id % 3 = 0, 0, id % 101) key", "id % 7 value", "id")
+    rows = unmerged.range(3_000, numPartitions=4)
+    return rows.selectExpr("if(id % 3 = 0, 0, id % 101) key", "id % 7 value", "id")
 
 
 def test_slices_cut_through_a_hot_key(skewed):
@@ -27,7 +28,10 @@ def test_slices_cut_through_a_hot_key(skewed):
     assert max(size for _, size in rows_of(sizes)) < 1_000 * 0.7
 
 
-def test_numbering_rows_in_slices_equals_row_number(skewed):
+@pytest.mark.parametrize("rows_per_group", [5_000, 100, 20], ids=["none", "one", "all"])
+def test_numbering_equals_row_number_however_many_keys_are_hot(skewed, monkeypatch, rows_per_group):
+    monkeypatch.setattr(skew, "ROWS_PER_GROUP", rows_per_group)
+    monkeypatch.setattr(skew, "LISTED_KEYS", 10)
     group, order = Window.partitionBy("key"), ["value", "id"]
     expected = skewed.select(
         "id",
@@ -35,7 +39,7 @@ def test_numbering_rows_in_slices_equals_row_number(skewed):
         F.count("*").over(group),
         F.first("id").over(group.orderBy(order)),
     )
-    numbered = number_rows(skewed, ["key"], order)
+    numbered = number_rows(skewed, ["key"], order, skew.HotKeys(skewed, "key"))
     first_id = F.col("first.id").alias("first_id")
     assert rows_of(numbered.select("id", "position", "group_size", first_id)) == rows_of(expected)
 
@@ -43,11 +47,13 @@ def test_numbering_rows_in_slices_equals_row_number(skewed):
 @pytest.mark.parametrize("limit", [joins.BROADCAST_MAX_VALUES, 10], ids=["small", "large"])
 def test_a_lookup_is_broadcast_only_below_its_limit(skewed, monkeypatch, capsys, limit):
     monkeypatch.setattr(joins, "BROADCAST_MAX_VALUES", limit)
+    monkeypatch.setattr(skew, "ROWS_PER_GROUP", 100)
     lookup = skewed.sparkSession.range(60).selectExpr("id key", "-id label")
     joined = joins.join_lookup(skewed, lookup, "key")
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == (limit > 10)
     assert rows_of(joined) == rows_of(skewed.join(lookup, "key"))
+    assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 1_000 * 0.7
 
 
 def test_only_a_short_and_narrow_table_becomes_a_constant(spark):

@@ -5,14 +5,17 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from bandwatch.operators import joins, ordering
+from bandwatch.models import calibration
+from bandwatch.operators import joins, skew
 from bandwatch.reports import (
     estimates,
     incidents,
     lateness,
+    presence,
     rule_audit,
     sensor_health,
     series,
+    topics,
     tuning,
 )
 from tests.building import frame, reading
@@ -120,16 +123,20 @@ def test_chatty_sensors_are_found_among_more_sensors_than_there_are_counters(spa
     assert rows_of(estimates.chatty_sensors(readings)) == expected
 
 
-@pytest.mark.parametrize("listed_keys", [ordering.LISTED_KEYS, 0], ids=["some", "all"])
 @pytest.mark.parametrize(
-    ("query", "rows_per_block"),
-    [(series.rolling_outliers, 200), (sensor_health.stuck_sensor_runs, 12)],
+    ("query", "rows_per_group"),
+    [
+        (calibration.sensor_drift_trends, 3),
+        (sensor_health.fleet_health, 600),
+        (sensor_health.room_peer_deviation, 3),
+        (sensor_health.stuck_sensor_runs, 12),
+        (series.rolling_outliers, 20),
+        (series.rolling_outliers, 200),
+        (topics.alert_replay_suspects, 100),
+    ],
 )
-def test_sensors_that_flood_a_block_of_time_give_the_same_rows(
-    unmerged, awkward_data, monkeypatch, query, rows_per_block, listed_keys
-):
-    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", rows_per_block)
-    monkeypatch.setattr(ordering, "LISTED_KEYS", listed_keys)
+def test_hot_groups_give_the_same_rows(unmerged, awkward_data, monkeypatch, query, rows_per_group):
+    monkeypatch.setattr(skew, "ROWS_PER_GROUP", rows_per_group)
     result = query(unmerged, awkward_data)
     assert any("snapshot" in name for name in result.inputFiles())
     assert_matches_sql(result.toArrow(), query, awkward_data)
@@ -156,3 +163,12 @@ def test_a_value_exactly_four_deviations_away_is_no_glitch_however_large(spark):
     probes = [reading(7, 900, level + distance) for distance in (4, -4, 5)]
     found = series.glitches(frame(spark, "sensor_readings", history + probes))
     assert [row[4:] for row in rows_of(found)] == [(level + 5, 10, level, 1.0)]
+
+
+def test_a_wrong_clock_is_told_from_a_delayed_delivery(spark):
+    times = range(6_000, 6_300, 10)
+    slow_clock = [reading(1, at - 200, arrival_time=at + at % 20 // 10) for at in times]
+    sent_in_bursts = [reading(2, at, arrival_time=7_000 + at // 100 * 30) for at in times]
+    on_time = [reading(3, at, arrival_time=at + 1) for at in times]
+    readings = frame(spark, "sensor_readings", slow_clock + sent_in_bursts + on_time)
+    assert rows_of(presence.clock_faults(readings)) == [(1, 6_000, 6_291, 30, -200.0)]

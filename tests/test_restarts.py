@@ -13,12 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import Query
+from bandwatch.operators.records import decode_readings
 from bandwatch.sources.tables import read_table, read_tables, stream_table
 from bandwatch.streaming import alert_history, alerting, endpoints, fleet, intake, notifications
 from bandwatch.streaming.runner import JobFolders, StreamJob, checkpoint_folder
 from bandwatch.streaming.scheduled import changelog_job
 from bandwatch.streaming.sinks import append_job
-from tests.building import Feed, sent
+from tests.building import Feed, bands, frame, reading, rule, sent
 from tests.comparing import assert_matches_sql, expected_table, rows_of
 from tests.side_by_side import side_by_side
 
@@ -109,9 +110,10 @@ def test_replaying_the_whole_stream_adds_no_keyed_alert(spark, awkward_data, tmp
 
 def test_a_repeated_run_stores_its_revisions_once(spark, tmp_path):
     feed, folders = Feed(tmp_path / "feed", "reading_records"), JobFolders.under(str(tmp_path))
+    readings = decode_readings(feed.stream(spark))
 
     def run(label: int) -> list[tuple]:
-        log = changelog_job(feed.stream(spark), F.lit(label), folders).drained_result()
+        log = changelog_job(readings, F.lit(label), folders).drained_result()
         return rows_of(log.where("unix_seconds(window_start) = 600").select("run_hour", "t_avg"))
 
     feed.add(sent(7, 605, 40))
@@ -129,3 +131,22 @@ def test_stored_averages_follow_their_open_windows(spark, tmp_path):
         feed.add(sent(None, at, temperature))
         stored = alerting.running_averages_job(averages, folders).drained_result()
     assert rows_of(stored.select("window_start", "t_avg")) == [(570, 42), (600, 43), (630, 44)]
+
+
+def test_an_edit_to_a_sensors_rule_takes_effect_in_the_job_as_it_was_built(spark, tmp_path):
+    feed, edits = Feed(tmp_path / "feed", "sensor_readings"), Feed(tmp_path / "log", "rule_changes")
+    edits.add()
+    job = notifications.own_rules_job(
+        feed.stream(spark),
+        frame(spark, "alert_rules", [rule(4, (40, 300))]),
+        lambda: spark.read.parquet(edits.path),
+        JobFolders.under(str(tmp_path)),
+    )
+    feed.add(reading(7, 605, 42), reading(7, 905, 25))
+    job.drain()
+    edit = {"change_id": 1, "sensor_id": 7, "code": 4, "valid_from": 0, "removed": False}
+    edits.add(edit | bands(temperature=(20, 30)))
+    feed.add(reading(7, 1205, 25))
+    forget_last_commit(job.progress)
+    alerts = job.drained_result().select("window_start", "change_id")
+    assert rows_of(alerts) == [(570, None), (600, None), (870, 1), (900, 1)]
