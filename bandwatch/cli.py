@@ -149,7 +149,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0]
+    return function.__doc__.splitlines()[0].replace("``", "")
 
 
 def _instant(text: str) -> datetime:

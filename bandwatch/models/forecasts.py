@@ -15,7 +15,7 @@ from bandwatch.functions.bands import band_state
 from bandwatch.functions.times import MINUTE, floor_time, shift_time
 from bandwatch.models.learning import TRAINING_CUTOFF, fit_linear, fit_probability
 from bandwatch.operators.rules import RuleSet
-from bandwatch.operators.windows import WINDOW_KEY, attributable, event_window
+from bandwatch.operators.windows import WINDOW_KEY, attributable, in_each_window
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.spec import HUMIDITY, MEASURES, TEMPERATURE, WINDOW, Measure
@@ -79,7 +79,7 @@ def window_features(readings: DataFrame, *measures: Measure) -> DataFrame:
         for name, other in zip(_pulls(measure), others, strict=True):
             pulls[name] = other - level
 
-    windows = attributable(readings).withColumn("window_start", event_window()["start"])
+    windows = in_each_window(attributable(readings))
     features = windows.groupBy(*WINDOW_KEY).agg(*aggregates).withColumns(levels).withColumns(pulls)
     return features.withColumns({n: _plausible(F.col(n), m) for m in measures for n in _pulls(m)})
 

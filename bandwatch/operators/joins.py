@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, TimestampType
 
-from bandwatch.operators.skew import HotKeys
+from bandwatch.operators.skew import HotKeys, shuffle_tasks
 from bandwatch.sources.folders import snapshot
 
 LITERAL_MAX_ROWS = 1_000
@@ -58,6 +58,5 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
     fixed_width = all(isinstance(f.dataType, NumericType | TimestampType) for f in lookup.schema)
     if fixed_width and lookup.count() * len(lookup.columns) <= BROADCAST_MAX_VALUES:
         return rows.join(F.broadcast(lookup), list(on))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(HotKeys(rows, *on).is_listed, max(tasks, SALTS)).otherwise(1)
+    salts = F.when(HotKeys(rows, *on).is_listed, max(shuffle_tasks(rows), SALTS)).otherwise(1)
     return salted_join(rows, lookup, on, salts)

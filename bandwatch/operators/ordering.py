@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bandwatch.operators.skew import HotKeys
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.stored import Combine
 
@@ -32,6 +31,11 @@ def keep_incoming(keys: Sequence[str]) -> Combine:
     return combine
 
 
+def repeats_previous(column: str, in_order: WindowSpec) -> Column:
+    """Whether the row before has the same value. In sorted rows this finds copies for free."""
+    return F.lag(column).over(in_order).eqNullSafe(F.col(column))
+
+
 def number_stretches(rows: DataFrame, in_order: WindowSpec, continues: Column) -> DataFrame:
     """Add ``starts_stretch``, true unless a row ``continues``, and their count as ``stretch``."""
     marked = rows.withColumn("starts_stretch", ~continues.eqNullSafe(True))
@@ -49,12 +53,10 @@ def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return snapshot(rows.orderBy(*order).withColumns(marks))
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_keys: HotKeys
-) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, the ``group_size``, and its ``first`` row.
 
-    The keys must not be null. ``first`` holds the columns of the ``order``.
+    ``first`` holds the columns of the ``order``. Each group is sorted in one task.
     """
     in_order = Window.partitionBy(*keys).orderBy(*order)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -63,13 +65,11 @@ def number_rows(
         "group_size": F.count("*").over(whole_group),
         "first": F.first(F.struct(*order)).over(whole_group),
     }
-    return hot_keys.route(
-        rows, lambda few: few.withColumns(numbers), lambda many: number_in_slices(many, keys, order)
-    )
+    return rows.withColumns(numbers)
 
 
 def number_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """:func:`number_rows` without bringing any group together.
+    """:func:`number_rows` over non-null keys, without bringing any group together.
 
     Rows are numbered within slices, and only one summary per group and slice is accumulated. Equal
     rows share a slice, so ``order`` should end in a column that tells them apart.

@@ -5,27 +5,35 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_GROUP = 100_000
+HARMLESS_GROUP_ROWS = 100_000
 LISTED_KEYS = 1_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 class HotKeys:
-    """The values of ``key`` with more than ``ROWS_PER_GROUP`` rows that agree ``within`` columns.
+    """The values of ``key`` that have an oversized group of rows which agree ``within`` columns.
 
-    One aggregate finds them, and at most the ``LISTED_KEYS`` heaviest are fetched.
+    A group is oversized if it exceeds both ``HARMLESS_GROUP_ROWS`` and half of the rows of an
+    average task. One aggregate finds them, and at most the ``LISTED_KEYS`` heaviest are fetched.
     """
 
     def __init__(self, rows: DataFrame, key: str, *within: Column | str) -> None:
         sizes = rows.dropna(subset=key).groupBy(key, *within).count()
-        heaviest_first = (
-            sizes.where(F.col("count") > ROWS_PER_GROUP)
-            .groupBy(key)
-            .agg(F.max("count").alias("count"))
-            .orderBy(F.desc("count"))
+        # The row for all keys together comes first, if any group is large at all.
+        heaviest = (
+            sizes.rollup(key)
+            .agg(F.max("count").alias("largest"), F.sum("count").alias("total"))
+            .where(F.col("largest") > HARMLESS_GROUP_ROWS)
+            .orderBy(F.desc("largest"), F.asc_nulls_first(key))
+            .take(LISTED_KEYS + 1)
         )
-        self._values = [value for value, _ in heaviest_first.take(LISTED_KEYS)]
+        half_a_task = heaviest[0].total / shuffle_tasks(rows) / 2 if heaviest else 0
+        self._values = [row[key] for row in heaviest[1:] if row.largest > half_a_task]
         self.is_listed = F.col(key).isin(self._values)
 
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:

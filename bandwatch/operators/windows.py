@@ -37,6 +37,21 @@ def event_window(shape: WindowShape = WINDOW) -> Column:
     return F.window("event_time", f"{shape.size} seconds", f"{shape.slide} seconds")
 
 
+def in_each_window(readings: DataFrame, shape: WindowShape = WINDOW) -> DataFrame:
+    """Each timed reading of a batch once per window that holds it, with that ``window_start``.
+
+    This is faster than :func:`event_window` and, unlike it, lets Spark share a later shuffle
+    between two uses in one plan.
+    """
+    starts = (shift_time("window_start", -back) for back in range(0, shape.size, shape.slide))
+    return (
+        readings.where(F.col("event_time").isNotNull())
+        .withColumn("window_start", floor_time("event_time", shape.slide))
+        .withColumn("window_start", F.explode(F.array(*starts)))
+        .where(F.col("event_time") < shift_time("window_start", shape.size))
+    )
+
+
 def each_pane(shape: WindowShape = WINDOW) -> Column:
     """Generates the start of every slide within the window that begins at ``window_start``."""
     starts = (shift_time("window_start", after) for after in range(0, shape.size, shape.slide))
@@ -52,9 +67,8 @@ def aggregate_windows(
         grouped = readings.groupBy(event_window(shape), "sensor_id").agg(*aggregates)
         start = F.col("window.start")
     else:
-        keyed = readings.withColumn("start", event_window(shape)["start"])
-        grouped = keyed.groupBy("start", "sensor_id").agg(*aggregates)
-        start = F.col("start")
+        start = F.col("window_start")
+        grouped = in_each_window(readings, shape).groupBy(start, "sensor_id").agg(*aggregates)
     return grouped.select(
         start.alias("window_start"),
         shift_time(start, shape.size).alias("window_end"),

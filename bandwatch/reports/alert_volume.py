@@ -43,7 +43,7 @@ def top_alerting_sensors(alerts: DataFrame, sensors: DataFrame, places: int = 10
     """
     group = ["alert_date", "code"]
     dated = alerts.withColumn("alert_date", utc_date("window_start"))
-    counts = snapshot(dated.groupBy(*group, "sensor_id").agg(F.count("*").alias("n_alerts")))
+    counts = dated.groupBy(*group, "sensor_id").agg(F.count("*").alias("n_alerts"))
     totals = counts.groupBy(group).agg(F.sum("n_alerts").alias("n_all"))
     ranking = Window.partitionBy(group).orderBy(F.desc("n_alerts"), "sensor_id")
     share = (F.col("n_alerts") / F.col("n_all")).alias("alert_share")

@@ -11,7 +11,7 @@ from bandwatch.operators.windows import (
     aggregate_windows,
     attributable,
     each_pane,
-    event_window,
+    in_each_window,
     means,
 )
 from bandwatch.plans.alerting import ALERT_KEY, sensor_windows
@@ -47,12 +47,8 @@ def explain_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
 def _readings_in_band(readings: DataFrame, rule_set: RuleSet) -> DataFrame:
     pane = floor_time("event_time", WINDOW.slide).alias("event_time")
     alike = readings.groupBy("sensor_id", pane, "temperature", "humidity").count()
-    return (
-        rule_set.alerts(alike, own_values())
-        .withColumn("window_start", event_window()["start"])
-        .groupBy(*ALERT_KEY)
-        .agg(F.sum("count").alias("n_in_band"))
-    )
+    breaching = in_each_window(rule_set.alerts(alike, own_values()))
+    return breaching.groupBy(*ALERT_KEY).agg(F.sum("count").alias("n_in_band"))
 
 
 def hidden_breaches(readings: DataFrame, rules: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from bandwatch.catalog import query
 from bandwatch.functions.times import DAY, floor_time, period_number, shift_time
 from bandwatch.operators.joins import join_lookup
 from bandwatch.operators.rules import RuleSet
-from bandwatch.operators.windows import WINDOW_KEY, attributable, event_window
+from bandwatch.operators.windows import WINDOW_KEY, attributable, in_each_window
 from bandwatch.plans.alerting import ALERT_KEY
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.tables import read_table, read_tables
@@ -133,8 +133,7 @@ def sweep_delays(readings: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS)
             )
         )
     return (
-        _with_fleet_time(readings)
-        .withColumn("window_start", event_window()["start"])
+        in_each_window(_with_fleet_time(readings))
         .groupBy(*WINDOW_KEY)
         .agg(*per_window)
         .groupBy("sensor_id")
@@ -156,8 +155,7 @@ def reconcile_alerts(
         F.struct(F.lit("spurious").alias("correction"), *live),
     )
     affected_windows = (
-        _with_fleet_time(readings)
-        .withColumn("window_start", event_window()["start"])
+        in_each_window(_with_fleet_time(readings))
         .groupBy(*WINDOW_KEY)
         .agg(F.bool_and(in_time).alias("complete"), views.alias("views"))
         .where(~F.col("complete"))

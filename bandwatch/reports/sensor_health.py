@@ -1,6 +1,6 @@
 """Signs of a faulty sensor that band rules never notice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
@@ -11,6 +11,7 @@ from bandwatch.operators.ordering import (
     number_in_slices,
     number_rows,
     number_stretches,
+    repeats_previous,
     sorted_slices,
 )
 from bandwatch.operators.skew import HotKeys
@@ -37,19 +38,21 @@ def _is_middle(position: Column, size: Column) -> Column:
     return (position * 2).between(size, size + 2)
 
 
+def _deliveries(readings: DataFrame) -> DataFrame:
+    """Each reading once, with its ``lag``, its defects and the ``count`` of its rows."""
+    lag = seconds_between("event_time", "arrival_time").alias("lag")
+    incomplete = (F.col("temperature").isNull() | F.col("humidity").isNull()).alias("incomplete")
+    once = readings.groupBy("reading_id", "sensor_id", "arrival_time", lag, incomplete).count()
+    return once.withColumn("untimed", F.col("lag").isNull())
+
+
 def health_lines(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per sensor: whether it is known and reports, what it leaves out, and its clock's offset."""
-    deliveries = (
-        readings.where(F.col("sensor_id").isNotNull())
-        .groupBy(
-            "reading_id",
-            "sensor_id",
-            "arrival_time",
-            seconds_between("event_time", "arrival_time").alias("lag"),
-            (F.col("temperature").isNull() | F.col("humidity").isNull()).alias("incomplete"),
-        )
-        .count()
-        .withColumn("untimed", F.col("lag").isNull())
+    group, order = ["sensor_id", "untimed"], ["lag", "reading_id"]
+    numbered = HotKeys(readings, "sensor_id").route(
+        readings.where(F.col("sensor_id").isNotNull()),
+        lambda rows: number_rows(_deliveries(rows.repartition("sensor_id")), group, order),
+        lambda rows: number_in_slices(_deliveries(rows), group, order),
     )
     counts = {
         "n_readings": F.count("*"),
@@ -58,15 +61,10 @@ def health_lines(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         "n_incomplete": F.count_if("incomplete"),
     }
     middle_lag = F.when(_is_middle(F.col("position"), F.col("group_size")), F.col("lag"))
-    chatty = HotKeys(readings, "sensor_id")
-    reporting = (
-        number_rows(deliveries, ["sensor_id", "untimed"], ["lag", "reading_id"], chatty)
-        .groupBy("sensor_id")
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.max("arrival_time").alias("last_arrival"),
-            F.avg(middle_lag).alias("median_lag_seconds"),
-        )
+    reporting = numbered.groupBy("sensor_id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.max("arrival_time").alias("last_arrival"),
+        F.avg(middle_lag).alias("median_lag_seconds"),
     )
     status = (
         F.when(F.col("n_readings").isNull(), "silent")
@@ -95,42 +93,48 @@ def stuck_stretches(
     """
     order = ["sensor_id", "event_time", "reading_id"]
     period = period_number("event_time", block_seconds)
+    is_long = F.col("n_readings") >= min_readings
     complete = readings.select(*order, *_VALUES).dropna()
-    blocks = HotKeys(complete, "sensor_id", period).route(
+    pieces = HotKeys(complete, "sensor_id", period).route(
         complete,
-        lambda rows: rows.distinct().withColumn("block", period),
-        lambda rows: sorted_slices(rows.distinct(), order).select(
-            *rows.columns, F.col("slice").alias("block")
+        lambda rows: _pieces_in_blocks(rows, period, gap_seconds),
+        lambda rows: _pieces_in_blocks(
+            sorted_slices(rows.distinct(), order), F.col("slice"), gap_seconds
         ),
     )
-    singles = blocks.withColumns(
-        {
-            "first_reading_id": F.col("reading_id"),
-            "first_time": F.col("event_time"),
-            "last_time": F.col("event_time"),
-            "n_readings": F.lit(1),
-            "adjoins_previous": F.lit(True),
-        }
-    )
-    stretch = F.col("stretch")
-    last_stretch = F.max(stretch).over(Window.partitionBy("sensor_id", "block"))
-    inner_id = F.when((stretch > 1) & (stretch < last_stretch), F.col("first_reading_id"))
-    is_long = F.col("n_readings") >= min_readings
-    pieces = (
-        _join_pieces(singles, "block", gap_seconds)
-        .withColumns({"inner_id": inner_id, "adjoins_previous": stretch == 1})
-        .where(F.col("inner_id").isNull() | is_long)
-    )
     return (
-        _join_pieces(pieces, "inner_id", gap_seconds)
+        _join_pieces(pieces.where(F.col("inner_id").isNull() | is_long), "inner_id", gap_seconds)
         .where(is_long)
         .select("sensor_id", "first_reading_id", "first_time", "last_time", "n_readings", *_VALUES)
     )
 
 
+def _in_order(scope: str) -> WindowSpec:
+    return Window.partitionBy("sensor_id", scope).orderBy("first_time", "first_reading_id")
+
+
+def _pieces_in_blocks(readings: DataFrame, block: Column, gap_seconds: int) -> DataFrame:
+    """The stretches within each block. Those that touch neither of its ends get an ``inner_id``."""
+    is_copy = repeats_previous("first_reading_id", _in_order("block"))
+    singles = readings.select(
+        "sensor_id",
+        block.alias("block"),
+        F.col("reading_id").alias("first_reading_id"),
+        F.col("event_time").alias("first_time"),
+        F.col("event_time").alias("last_time"),
+        F.lit(True).alias("adjoins_previous"),
+        *_VALUES,
+    ).withColumn("n_readings", (~is_copy).cast("int"))
+    stretch = F.col("stretch")
+    last_stretch = F.max(stretch).over(Window.partitionBy("sensor_id", "block"))
+    inner_id = F.when((stretch > 1) & (stretch < last_stretch), F.col("first_reading_id"))
+    pieces = _join_pieces(singles, "block", gap_seconds)
+    return pieces.withColumns({"inner_id": inner_id, "adjoins_previous": stretch == 1})
+
+
 def _join_pieces(pieces: DataFrame, scope: str, gap_seconds: int) -> DataFrame:
     """Within each sensor and ``scope``, join consecutive pieces of the same stretch."""
-    in_order = Window.partitionBy("sensor_id", scope).orderBy("first_time", "first_reading_id")
+    in_order = _in_order(scope)
     continues = (
         F.col("adjoins_previous")
         & (F.struct(_VALUES) == F.lag(F.struct(_VALUES)).over(in_order))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bandwatch.catalog import query
 from bandwatch.functions.moments import POWER_TERMS, Moments, exact, power_terms
 from bandwatch.functions.times import MICROS_PER_SECOND, MINUTE, period_number, shift_time
-from bandwatch.operators.ordering import running_sums
+from bandwatch.operators.ordering import repeats_previous, running_sums
 from bandwatch.operators.skew import HotKeys
 from bandwatch.operators.windows import (
     WINDOW_KEY,
@@ -77,7 +77,7 @@ def glitches(
     timed = attributable(readings).select(*_READING, *(measure.name for measure in MEASURES))
     with_history = HotKeys(timed, "sensor_id", period_number("event_time", block_seconds)).route(
         timed,
-        lambda rows: _history_in_blocks(rows.distinct(), history_seconds, block_seconds),
+        lambda rows: _history_in_blocks(rows, history_seconds, block_seconds),
         lambda rows: _history_in_slices(rows.distinct(), history_seconds),
     )
     values = by_measure(
@@ -115,22 +115,24 @@ def _history_in_blocks(readings: DataFrame, seconds: int, block_seconds: int) ->
     """Add each history's power sums, within blocks of time that get a copy of the history before.
 
     They are the difference of two running sums, since a sliding frame would add up the whole
-    history again for every reading.
+    history again for every reading. Copies of a reading count once.
     """
     own_block = period_number("event_time", block_seconds)
     last_block = period_number(shift_time("event_time", seconds), block_seconds)
-    in_order = Window.partitionBy("sensor_id", "block").orderBy("micros")
+    in_block = Window.partitionBy("sensor_id", "block")
+    by_time_and_id = in_block.orderBy("micros", "reading_id")
     until_now, until_history = (
-        in_order.rangeBetween(Window.unboundedPreceding, -back * MICROS_PER_SECOND - 1)
-        for back in (0, seconds)
+        in_block.orderBy("micros").rangeBetween(Window.unboundedPreceding, -back - 1)
+        for back in (0, seconds * MICROS_PER_SECOND)
     )
     terms = _terms_of_measures()
     sums = {t: F.sum(t).over(until_now) - F.zeroifnull(F.sum(t).over(until_history)) for t in terms}
     return (
         readings.withColumn("block", F.explode(F.sequence(own_block, last_block)))
-        # Shuffle the rows while they are still narrow.
-        .repartition("sensor_id", "block")
-        .withColumns(terms | {"micros": F.unix_micros("event_time")})
+        .withColumn("micros", F.unix_micros("event_time"))
+        .withColumn("is_copy", repeats_previous("reading_id", by_time_and_id))
+        .where(~F.col("is_copy"))
+        .withColumns(terms)
         .withColumns(sums)
         .where(F.col("block") == own_block)
         .select(*readings.columns, *sums)
@@ -158,11 +160,20 @@ def _history_in_slices(readings: DataFrame, seconds: int) -> DataFrame:
 def resample(readings: DataFrame, step_seconds: int = 10, gap_seconds: int = 60) -> DataFrame:
     """Each measure on a regular grid, interpolated between points at most ``gap_seconds`` apart.
 
-    Values at the same instant form one point, their mean. Between two grid times only the first
-    and the last point matter, so the others are dropped before a sensor's points are ordered.
+    Values at the same instant form one point, their mean. An ordinary sensor is shuffled once for
+    all steps, while a chattering one is spread by time until it has been thinned.
     """
     step, longest_gap = step_seconds * MICROS_PER_SECOND, gap_seconds * MICROS_PER_SECOND
-    instants = attributable(readings).groupBy("sensor_id", F.unix_micros("event_time").alias("at"))
+    return HotKeys(readings, "sensor_id").route(
+        attributable(readings),
+        lambda rows: _interpolate(rows.repartition("sensor_id"), step, longest_gap),
+        lambda rows: _interpolate(rows, step, longest_gap),
+    )
+
+
+def _interpolate(readings: DataFrame, step: int, longest_gap: int) -> DataFrame:
+    """Only the first and last point between two grid times are put in order. Times are in µs."""
+    instants = readings.groupBy("sensor_id", F.unix_micros("event_time").alias("at"))
     points = by_measure(
         instants.agg(*means(readings)), "sensor_id", "at", value=lambda m: F.col(m.avg)
     ).where(F.col("value").isNotNull())

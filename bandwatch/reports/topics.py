@@ -110,20 +110,21 @@ def throughput(records: DataFrame) -> DataFrame:
 
 def repeated_values(records: DataFrame) -> DataFrame:
     """Each record whose value was published on its topic before, and where that first happened."""
-    order = ["broker_time", "partition_id", "record_offset"]
+    group, order = ["topic", "value_digest"], ["broker_time", "partition_id", "record_offset"]
     values = records.where(F.col("record_value").isNotNull()).select(
         "topic", digest("record_value").alias("value_digest"), *order
     )
-    return (
-        number_rows(values, ["topic", "value_digest"], order, HotKeys(values, "value_digest"))
-        .where(F.col("position") > 1)
-        .select(
-            *POSITION,
-            F.col("position").alias("copy_number"),
-            F.col("first.partition_id").alias("first_partition_id"),
-            F.col("first.record_offset").alias("first_offset"),
-            micros_between("first.broker_time", "broker_time").alias("micros_after"),
-        )
+    numbered = HotKeys(values, "value_digest").route(
+        values,
+        lambda rows: number_rows(rows, group, order),
+        lambda rows: number_in_slices(rows, group, order),
+    )
+    return numbered.where(F.col("position") > 1).select(
+        *POSITION,
+        F.col("position").alias("copy_number"),
+        F.col("first.partition_id").alias("first_partition_id"),
+        F.col("first.record_offset").alias("first_offset"),
+        micros_between("first.broker_time", "broker_time").alias("micros_after"),
     )
 
 

@@ -73,3 +73,7 @@ def assert_matches_sql(result: pa.Table, query: Query, data_dir: str) -> None:
     expected = expected_table(query, data_dir)
     assert result.column_names == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -8,6 +8,8 @@ from tests.building import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +19,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Small queries spend their time on planning and compiling, not on rows.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         # Far from UTC, by a fraction of an hour, so that any reliance on the zone shows.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .getOrCreate()

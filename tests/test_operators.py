@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bandwatch.operators import components, joins, skew
 from bandwatch.operators.links import oriented_links
 from bandwatch.operators.offsets import fit_offsets
-from bandwatch.operators.ordering import number_rows, sorted_slices
+from bandwatch.operators.ordering import number_in_slices, number_rows, sorted_slices
 from tests.comparing import rows_of
 from tests.graphs import groups_of, least_squares_offsets
 
@@ -28,10 +28,24 @@ def test_slices_cut_through_a_hot_key(skewed):
     assert max(size for _, size in rows_of(sizes)) < 1_000 * 0.7
 
 
-@pytest.mark.parametrize("rows_per_group", [5_000, 100, 20], ids=["none", "one", "all"])
-def test_numbering_equals_row_number_however_many_keys_are_hot(skewed, monkeypatch, rows_per_group):
-    monkeypatch.setattr(skew, "ROWS_PER_GROUP", rows_per_group)
-    monkeypatch.setattr(skew, "LISTED_KEYS", 10)
+def test_a_key_is_hot_only_if_it_would_unbalance_the_tasks(skewed, monkeypatch):
+    def hot_keys(*within: str) -> list[tuple]:
+        is_listed = skew.HotKeys(skewed, "key", *within).is_listed
+        return rows_of(skewed.where(is_listed).select("key").distinct())
+
+    assert hot_keys() == []
+    monkeypatch.setattr(skew, "HARMLESS_GROUP_ROWS", 1)
+    assert (hot_keys(), hot_keys("value")) == ([(0,)], [])
+
+
+@pytest.mark.parametrize(
+    ("harmless_rows", "listed_keys"), [(5_000, 9), (100, 9), (100, 1)], ids=["none", "one", "all"]
+)
+def test_numbering_equals_row_number_however_many_keys_are_sliced(
+    skewed, monkeypatch, harmless_rows, listed_keys
+):
+    monkeypatch.setattr(skew, "HARMLESS_GROUP_ROWS", harmless_rows)
+    monkeypatch.setattr(skew, "LISTED_KEYS", listed_keys)
     group, order = Window.partitionBy("key"), ["value", "id"]
     expected = skewed.select(
         "id",
@@ -39,7 +53,11 @@ def test_numbering_equals_row_number_however_many_keys_are_hot(skewed, monkeypat
         F.count("*").over(group),
         F.first("id").over(group.orderBy(order)),
     )
-    numbered = number_rows(skewed, ["key"], order, skew.HotKeys(skewed, "key"))
+    numbered = skew.HotKeys(skewed, "key").route(
+        skewed,
+        lambda rows: number_rows(rows, ["key"], order),
+        lambda rows: number_in_slices(rows, ["key"], order),
+    )
     first_id = F.col("first.id").alias("first_id")
     assert rows_of(numbered.select("id", "position", "group_size", first_id)) == rows_of(expected)
 
@@ -47,7 +65,7 @@ def test_numbering_equals_row_number_however_many_keys_are_hot(skewed, monkeypat
 @pytest.mark.parametrize("limit", [joins.BROADCAST_MAX_VALUES, 10], ids=["small", "large"])
 def test_a_lookup_is_broadcast_only_below_its_limit(skewed, monkeypatch, capsys, limit):
     monkeypatch.setattr(joins, "BROADCAST_MAX_VALUES", limit)
-    monkeypatch.setattr(skew, "ROWS_PER_GROUP", 100)
+    monkeypatch.setattr(skew, "HARMLESS_GROUP_ROWS", 100)
     lookup = skewed.sparkSession.range(60).selectExpr("id key", "-id label")
     joined = joins.join_lookup(skewed, lookup, "key")
     joined.explain()

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from bandwatch.catalog import all_queries
-from bandwatch.plans import steps
-from bandwatch.reports import lateness
+from bandwatch.plans import sensor_rules, steps
+from bandwatch.reports import alert_volume, lateness, series
+from tests.comparing import plan_of
 from tests.side_by_side import side_by_side
 
 BATCH_REPORTS = [
@@ -14,10 +15,6 @@ BATCH_REPORTS = [
 ]
 
 
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def test_the_alert_job_parses_once_shuffles_once_and_joins_nothing(spark, small_data):
     plan = plan_of(steps.outgoing_alert_records(spark, small_data))
     assert plan.count("from_json") == plan.count("Exchange") == 1
@@ -31,6 +28,18 @@ def test_reports_read_only_the_rows_and_columns_that_they_need(spark, small_data
     assert "struct<sensor_id:bigint,event_time:timestamp,arrival_time:timestamp>" in plan
 
 
+@pytest.mark.parametrize("query", [series.resampled_readings, series.rolling_outliers])
+def test_the_readings_of_ordinary_sensors_are_shuffled_once(spark, small_data, query):
+    assert plan_of(query(spark, small_data)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("query", [sensor_rules.sensor_rule_alerts, alert_volume.noisiest_sensors])
+def test_averages_that_are_used_twice_take_one_pass_over_the_readings(spark, small_data, query):
+    result = query(spark, small_data)
+    result.collect()
+    assert plan_of(result).partition("Initial Plan")[0].count("partial_avg(temperature") == 1
+
+
 @pytest.fixture(scope="module")
 def report_plans(request, spark, small_data):
     with side_by_side(request, spark, lambda s, query: plan_of(query(s, small_data))) as plans:

@@ -19,7 +19,7 @@ from bandwatch.reports import (
     tuning,
 )
 from tests.building import frame, reading
-from tests.comparing import assert_matches_sql, rows_of, shared_rows
+from tests.comparing import assert_matches_sql, plan_of, rows_of, shared_rows
 from tests.graphs import groups_of
 
 
@@ -124,21 +124,23 @@ def test_chatty_sensors_are_found_among_more_sensors_than_there_are_counters(spa
 
 
 @pytest.mark.parametrize(
-    ("query", "rows_per_group"),
+    ("query", "harmless_rows"),
     [
         (calibration.sensor_drift_trends, 3),
         (sensor_health.fleet_health, 600),
         (sensor_health.room_peer_deviation, 3),
         (sensor_health.stuck_sensor_runs, 12),
+        (series.resampled_readings, 600),
         (series.rolling_outliers, 20),
         (series.rolling_outliers, 200),
         (topics.alert_replay_suspects, 100),
     ],
 )
-def test_hot_groups_give_the_same_rows(unmerged, awkward_data, monkeypatch, query, rows_per_group):
-    monkeypatch.setattr(skew, "ROWS_PER_GROUP", rows_per_group)
+def test_hot_groups_give_the_same_rows(unmerged, awkward_data, monkeypatch, query, harmless_rows):
+    monkeypatch.setattr(skew, "HARMLESS_GROUP_ROWS", harmless_rows)
+    monkeypatch.setattr(skew, "shuffle_tasks", lambda _: 10_000)
     result = query(unmerged, awkward_data)
-    assert any("snapshot" in name for name in result.inputFiles())
+    assert "Union" in plan_of(result)
     assert_matches_sql(result.toArrow(), query, awkward_data)
 
 
