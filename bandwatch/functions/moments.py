@@ -15,6 +15,14 @@ def exact(integer: Column) -> Column:
     return integer.cast("decimal(38,0)")
 
 
+def varies(column: str) -> Column:
+    """An aggregate that tells whether the values differ.
+
+    A variance cannot: merging the partial results of equal values may leave it just above 0.
+    """
+    return F.min(column) < F.max(column)
+
+
 def power_terms(value: Column) -> dict[str, Column]:
     """What a 32-bit integer adds to each of the ``POWER_TERMS``; a null adds nothing.
 

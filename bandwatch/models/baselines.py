@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
-from bandwatch.functions.moments import POWER_TERMS, Moments, power_terms
+from bandwatch.functions.moments import POWER_TERMS, Moments, power_terms, varies
 from bandwatch.models.learning import TRAINING_CUTOFF
 from bandwatch.operators.joins import join_lookup
 from bandwatch.operators.ordering import percentile_position
@@ -159,9 +159,11 @@ def mahalanobis_scores(readings: DataFrame, cutoff: datetime) -> DataFrame:
             F.var_pop("temperature").alias("t_variance"),
             F.var_pop("humidity").alias("h_variance"),
             F.covar_pop("temperature", "humidity").alias("covariance"),
+            (varies("temperature") & varies("humidity")).alias("both_vary"),
         )
-        .where(F.col("n_train") >= MIN_TRAINING_READINGS)
+        .where((F.col("n_train") >= MIN_TRAINING_READINGS) & F.col("both_vary"))
         .where(covariance * covariance < t_variance * h_variance * MAX_SQUARED_CORRELATION)
+        .drop("n_train", "both_vary")
     )
 
     t, h = F.col("temperature") - F.col("t_mean"), F.col("humidity") - F.col("h_mean")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
+from bandwatch.functions.moments import varies
 from bandwatch.operators.kmeans import kmeans_labels
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.tables import read_table
@@ -22,7 +23,8 @@ def climate_clusters(readings: DataFrame, k: int = CLIMATE_CLUSTERS) -> DataFram
         .agg(F.avg("temperature").alias("t_mean"), F.avg("humidity").alias("h_mean"))
         .dropna()
     )
-    fleet = climates.select(*(F.array(F.avg(n), F.stddev_pop(n)) for n in means)).first()
+    scales = (F.array(F.avg(n), F.when(varies(n), F.stddev_pop(n))) for n in means)
+    fleet = climates.select(*scales).first()
     axes = {
         f"{name}_scaled": (F.col(name) - (middle or 0.0)) / (spread or 1.0)
         for name, (middle, spread) in zip(means, fleet, strict=True)

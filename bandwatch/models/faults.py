@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
+from bandwatch.functions.moments import varies
 from bandwatch.functions.times import DAY, MINUTE, period_number
 from bandwatch.models.learning import fit_probability
 from bandwatch.sources.folders import snapshot
@@ -32,17 +33,19 @@ def fault_features(readings: DataFrame) -> DataFrame:
             F.count_if(F.col("humidity").isin(0, 100)).alias("n_pegged"),
             F.stddev_samp("temperature").alias("t_noise"),
             F.stddev_samp("humidity").alias("h_noise"),
+            (varies("temperature") | varies("humidity")).alias("moves"),
             F.avg("temperature").alias("t_avg"),
             (F.unix_seconds(F.min("arrival_time")) / DAY).alias("day"),
         )
     )
-    trend = F.try_divide(F.covar_pop("t_avg", "day"), F.stddev_pop("day"))
+    is_flat = F.when((F.col("t_noise") + F.col("h_noise")).isNotNull(), ~F.col("moves"))
+    trend = F.when(varies("day"), F.try_divide(F.covar_pop("t_avg", "day"), F.stddev_pop("day")))
     return minutes.groupBy("sensor_id").agg(
         (1 - F.sum("n_values") / F.sum("n") / 2).alias("missing_share"),
         (F.sum("n_pegged") / F.sum("n")).alias("pegged_share"),
         F.avg(F.log1p("t_noise")).alias("t_noise"),
         F.avg(F.log1p("h_noise")).alias("h_noise"),
-        F.avg((F.col("t_noise") + F.col("h_noise") == 0).cast("int")).alias("flat_share"),
+        F.avg(is_flat.cast("int")).alias("flat_share"),
         F.least(F.abs(F.zeroifnull(trend)), F.lit(_GREATEST_DRIFT_DEGREES)).alias("drift"),
     )
 

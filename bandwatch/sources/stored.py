@@ -51,9 +51,6 @@ class Partitioning(NamedTuple):
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block that reads them more than once."""
-    if rows.is_cached:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:
@@ -153,24 +150,23 @@ class MergeTable:
         """Replace the partitions that ``rows`` touch by ``combine(their stored rows, rows)``.
 
         Name the ``delivery`` if combining it twice would change the result: it is then applied
-        only once.
+        only once. ``rows`` are read twice, so cache them if they are costly.
         """
         if self.has_applied(delivery):
             return
-        if not self.partitions():
-            self._commit(combine(self.read(), rows), [], delivery)
-            return
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            self._commit(combine(self.read(touched), rows), touched, delivery)
+        touched = self.partitions_of(rows) if self.partitions() else []
+        written = self._write(combine(self.read(touched), rows))
+        if unread := (written.keys() & self.partitions()) - set(touched):
+            raise RuntimeError(f"the merge would overwrite partitions it has not read: {unread}")
+        self._commit(written, touched, delivery)
 
     def replace(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` touch, and those in ``emptied``, by ``rows``."""
-        self._commit(rows, emptied, None)
+        self._commit(self._write(rows), emptied, None)
 
     def replace_all(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         if not self.has_applied(delivery):
-            self._commit(rows, self.partitions(), delivery)
+            self._commit(self._write(rows), self.partitions(), delivery)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier writes that the table no longer reads, for a retention job."""
@@ -182,14 +178,18 @@ class MergeTable:
     def _next_write(self) -> str:
         return f"write={self._head['version'] + 1:012d}"
 
-    def _commit(self, rows: DataFrame, emptied: Iterable[str], delivery: Delivery | None) -> None:
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows where no reader sees them yet, and give the folder of each partition."""
         write = f"{self._next_write()}-{uuid.uuid4().hex}"
         divided = _conform(rows, self._schema).withColumn(*self._partitioning)
         divided.write.partitionBy(self._partitioning.name).parquet(f"{self._data.path}/{write}")
+        return {name.partition("=")[2]: f"{write}/{name}" for name in self._data.names(write)}
 
+    def _commit(
+        self, written: dict[str, str], emptied: Iterable[str], delivery: Delivery | None
+    ) -> None:
         gone = set(emptied)
         kept = {value: at for value, at in self._head["folders"].items() if value not in gone}
-        written = {name.partition("=")[2]: f"{write}/{name}" for name in self._data.names(write)}
         head = {
             "version": self._head["version"] + 1,
             "schema": self._schema.jsonValue(),

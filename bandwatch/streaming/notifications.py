@@ -256,8 +256,11 @@ def confirmed_alerts_job(
         return counts.agg(F.max("n_neighbors").alias("n_neighbors"))
 
     def confirm(alerts: DataFrame, batch_id: int) -> None:
-        recent = alerts.unionByName(carried.read())
-        confirmed.merge(_count_confirmations(recent, oriented), highest_count)
+        # Starting from the table plans the joins in the caller's session, where adaptive execution
+        # can split a hub's rows. A stateful stream switches that off in the session of its batches.
+        recent = carried.read().unionByName(alerts)
+        with cached(_count_confirmations(recent, oriented)) as counts:
+            confirmed.merge(counts, highest_count)
         start = F.unix_seconds("window_start")
         (newest,) = alerts.select(F.max(start)).first()
         carried.replace_all(recent.where(start >= newest - WINDOW.slide), batch_delivery(batch_id))

@@ -87,7 +87,8 @@ def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     """Fill a data folder. The tables that are not named are empty."""
     for table in SCHEMAS:
-        pq.write_table(arrow_table(table, rows.get(table, [])), table_path(str(folder), table))
+        path = table_path(str(folder), table)
+        pq.write_table(arrow_table(table, rows.get(table, [])), path, row_group_size=400)
     return str(folder)
 
 

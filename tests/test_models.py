@@ -55,6 +55,18 @@ def test_clipping_equals_discarding_by_hand(spark, awkward_rows, monkeypatch, bi
     assert_same_rows(rows_of(result), clipped_by_hand(rows))
 
 
+def test_a_sensor_with_a_constant_measure_gets_no_anomaly_scores(unmerged):
+    rows = [reading(one, at, at % 5, 100 - one) for one in range(40) for at in range(150 + 7 * one)]
+    cutoff = datetime.fromtimestamp(140, UTC)
+    assert baselines.mahalanobis_scores(frame(unmerged, "sensor_readings", rows), cutoff).isEmpty()
+
+
+def test_a_stuck_sensor_looks_flat_however_its_readings_are_divided(unmerged):
+    rows = [reading(one, at / 4, 20 + one, 100) for one in range(40) for at in range(50 + 3 * one)]
+    features = faults.fault_features(frame(unmerged, "sensor_readings", rows).repartition(5))
+    assert rows_of(features.select("flat_share", "drift").distinct()) == [(1.0, 0.0)]
+
+
 def test_biases_equal_a_direct_solution(spark, awkward_data, awkward_rows):
     minutes = defaultdict(lambda: defaultdict(list))
     for row in awkward_rows["sensor_readings"]:

@@ -18,6 +18,10 @@ def data_folders(medium_data, awkward_data, empty_data):
 @pytest.fixture(scope="module")
 def query_results(request, spark, data_folders):
     def run(session, name, tables):
+        if tables == "awkward":
+            # As on a cluster, every group is read in parts, and partial results have to be merged.
+            session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+            session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         return QUERIES[name](session, data_folders[tables]).toArrow()
 
     with side_by_side(request, spark, run) as results:

@@ -66,6 +66,13 @@ def test_a_merge_that_fails_midway_changes_nothing_and_can_be_run_again(spark, o
     assert rows_of(open_table().read()) == [(1, 1, 20), (2, 2, 40)]
 
 
+def test_a_merge_never_overwrites_a_partition_that_it_has_not_read(spark, open_table):
+    open_table().merge(counts(spark, (1, 1, 10)), add_up)
+    with pytest.raises(RuntimeError, match="has not read"):
+        open_table().merge(counts(spark, (2, 1, 5)), lambda _, new: new.withColumn("day", F.lit(1)))
+    assert rows_of(open_table().read()) == [(1, 1, 10)]
+
+
 def test_a_second_writer_is_refused_and_overwrites_nothing(spark, open_table):
     first, second = open_table(), open_table()
     first.merge(counts(spark, (1, 1, 10)), add_up)
