@@ -65,7 +65,8 @@ def without_retries(records: DataFrame, memory_seconds: int = DAY) -> DataFrame:
     """The readings of a stream of records, without those that repeat a key and its value.
 
     Copies whose broker times are at most ``memory_seconds`` apart are always recognised; older
-    records are forgotten. A record without a key is nobody's copy.
+    records are forgotten, and dropped if they turn up only then. A record without a key is nobody's
+    copy.
     """
     # The lengths tell where the key ends, and a null value from an empty one.
     lengths = F.concat_ws(":", *map(F.octet_length, ("record_key", "record_value")), F.lit(";"))

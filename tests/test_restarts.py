@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from bandwatch.catalog import Query
 from bandwatch.operators.records import decode_readings
+from bandwatch.sources.stored import read_output
 from bandwatch.sources.tables import read_table, read_tables, stream_table
 from bandwatch.streaming import alert_history, alerting, endpoints, fleet, intake, notifications
 from bandwatch.streaming.runner import JobFolders, StreamJob, checkpoint_folder
 from bandwatch.streaming.scheduled import changelog_job
 from bandwatch.streaming.sinks import append_job
-from tests.building import Feed, bands, frame, reading, rule, sent
+from tests.building import Feed, bands, frame, reading, record, rule, sent
 from tests.comparing import assert_matches_sql, expected_table, rows_of
 from tests.side_by_side import side_by_side
 
@@ -150,3 +151,44 @@ def test_an_edit_to_a_sensors_rule_takes_effect_in_the_job_as_it_was_built(spark
     forget_last_commit(job.progress)
     alerts = job.drained_result().select("window_start", "change_id")
     assert rows_of(alerts) == [(570, None), (600, None), (870, 1), (900, 1)]
+
+
+def test_a_silence_is_raised_by_the_fleets_time_and_closed_by_the_sensor(spark, tmp_path):
+    feed, folders = Feed(tmp_path / "feed", "sensor_readings"), JobFolders.under(str(tmp_path))
+
+    def alarms_after(*rows: dict) -> list[tuple]:
+        feed.add(*rows)
+        return rows_of(fleet.silence_job(feed.stream(spark), folders).drained_result())
+
+    assert alarms_after(reading(7, 600), reading(8, 910)) == []
+    assert alarms_after(reading(8, 911)) == [(7, 600, 900, None)]
+    assert alarms_after(reading(7, 950), reading(8, 990)) == [(7, 600, 900, 950)]
+    assert alarms_after(reading(7, 100)) == [(7, 600, 900, 950)]
+
+
+def test_each_record_is_accepted_or_quarantined_with_its_bytes_exactly_once(spark, tmp_path):
+    feed, folders = Feed(tmp_path / "feed", "reading_records"), JobFolders.under(str(tmp_path))
+    job = intake.quarantine_job(feed.stream(spark), folders)
+    # The corrupted value is made up for the test.
+    feed.add(sent(7, 600, 20, 100), record(b"\xff{"))
+    job.drain()
+    forget_last_commit(folders.progress)
+    feed.add(sent(8, 610, None, 0))
+
+    assert rows_of(job.drained_result().select("record_value", "reason")) == [
+        (b"\xff{", "not_object")
+    ]
+    accepted = read_output(spark, f"{folders.output}/accepted")
+    assert rows_of(accepted.select("sensor_id", "humidity")) == [(7, 100), (8, 0)]
+
+
+def test_retries_are_recognised_for_a_day_and_then_forgotten(spark, tmp_path):
+    feed, folders = Feed(tmp_path / "feed", "reading_records"), JobFolders.under(str(tmp_path))
+    job = intake.dedup_job(feed.stream(spark), folders)
+
+    def kept_after(key: bytes, day: int) -> int:
+        feed.add(sent(7, 600, 20, record_key=key, broker_time=day * 86_400))
+        return job.drained_result().count()
+
+    runs = [(b"a", 1), (b"a", 2), (b"b", 4), (b"a", 4)]
+    assert [kept_after(key, day) for key, day in runs] == [1, 1, 2, 3]
