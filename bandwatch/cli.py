@@ -9,7 +9,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,10 +105,10 @@ def _readback(args: argparse.Namespace) -> None:
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    """Recompute the alerts of a Parquet table of readings, replacing the days it covers."""
+    """Recompute alerts from a Parquet table of all readings, replacing every day or some."""
     spark = _session()
     readings, rules = spark.read.parquet(args.table), read_rule_file(spark, args.rules)
-    backfill_alerts(readings, rules, args.output, _spec(args))
+    backfill_alerts(readings, rules, args.output, _spec(args), args.days)
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -293,6 +293,8 @@ def build_parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill)
     backfill.add_argument("table")
     backfill.add_argument("output")
+    only = "recompute only these UTC dates"
+    backfill.add_argument("--days", nargs="+", type=date.fromisoformat, default=(), help=only)
     _add_alerting(backfill, from_records=False)
 
     merge = command("merge", _merge)

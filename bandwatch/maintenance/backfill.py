@@ -1,6 +1,10 @@
 """The alert job in batch: every window counts, and no reading is late."""
 
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
 from bandwatch.functions.times import utc_date
@@ -8,28 +12,42 @@ from bandwatch.plans.alerting import AlertPlan
 from bandwatch.sources.folders import working_folder
 from bandwatch.sources.stored import MergeTable, Partitioning
 from bandwatch.sources.tables import read_tables
-from bandwatch.spec import DEFAULT_SPEC, FRACTIONAL_PAYLOAD, AlertSpec
+from bandwatch.spec import DEFAULT_SPEC, FRACTIONAL_PAYLOAD, AlertSpec, WindowShape
 
 
 def backfill_alerts(
-    readings: DataFrame, rules: DataFrame, path: str, spec: AlertSpec = DEFAULT_SPEC
+    history: DataFrame,
+    rules: DataFrame,
+    path: str,
+    spec: AlertSpec = DEFAULT_SPEC,
+    days: Collection[date] = (),
 ) -> MergeTable:
-    """Recompute the alerts of some readings into a table that is divided by ``alert_date``.
+    """Recompute alerts from the history of readings into a table divided by ``alert_date``.
 
-    Every day on which one of the readings' windows starts is replaced, even if it no longer has
-    an alert, so pass all the readings of those windows. Other days are left alone.
+    The UTC ``days`` are replaced, even if they no longer have an alert, and other days are left
+    alone. By default they are all days on which a window starts. To redo only some, name them and
+    do not cut the history: windows reach across midnight.
     """
-    plan = AlertPlan(readings, rules, spec)
+    plan = AlertPlan(_readings_for(history, days, spec.window) if days else history, rules, spec)
     alert_date = utc_date("window_start").alias("alert_date")
     alerts = plan.alerts.select(alert_date, "*")
-    table = MergeTable(
-        readings.sparkSession, path, alerts.schema, Partitioning.by_column("alert_date")
-    )
-    covered = table.partitions_of(plan.averages.select(alert_date)) if table.partitions() else []
-    table.replace(alerts, emptied=covered)
+    by_date = Partitioning.by_column("alert_date")
+    table = MergeTable(history.sparkSession, path, alerts.schema, by_date)
+    if days:
+        table.replace(alerts.where(F.col("alert_date").isin(*days)), emptied=map(str, days))
+    elif table.partitions():
+        table.replace(alerts, emptied=table.partitions_of(plan.averages.select(alert_date)))
+    else:
+        table.replace(alerts)
     return table
 
 
+def _readings_for(history: DataFrame, days: Collection[date], shape: WindowShape) -> DataFrame:
+    start, last_start = (datetime.combine(day, time(), UTC) for day in (min(days), max(days)))
+    end = last_start + timedelta(days=1, seconds=shape.size)
+    return history.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+
+
 @query
 def sensor_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts of the stored history, recomputed in one batch and stored by day."""

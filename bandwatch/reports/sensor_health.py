@@ -31,6 +31,7 @@ ROOM_TOLERANCE_DEGREES = 3
 
 _VALUES = ["temperature", "humidity"]
 _ROOM_WINDOW = ["room_id", "window_start"]
+_MEAN = ["t_avg", "t_sum", "t_count"]
 
 
 def _is_middle(position: Column, size: Column) -> Column:
@@ -161,40 +162,38 @@ def room_outliers(
     The means are compared as fractions, so a difference of exactly the tolerance never counts.
     """
     rooms = sensors.select("sensor_id", "room_id").dropna()
-    mean = F.struct(mean_of_totals(TEMPERATURE), "t_sum", "t_count")
     means = (
         aggregate_windows(attributable(readings).dropna(subset="temperature"), *totals())
         .join(rooms, "sensor_id")
-        .select(*WINDOW_KEY, "room_id", mean.alias("mean"))
+        .select(*WINDOW_KEY, "room_id", mean_of_totals(TEMPERATURE), "t_sum", "t_count")
     )
     compared = HotKeys(rooms, "room_id").route(means, _with_middles, _with_middles_in_slices)
 
-    own, low, high = F.col("mean"), F.col("low"), F.col("high")
+    own, low, high = F.struct(_MEAN), F.col("low"), F.col("high")
     median_top = exact(low["t_sum"]) * high["t_count"] + exact(high["t_sum"]) * low["t_count"]
     median_bottom = exact(low["t_count"]) * high["t_count"] * 2
     difference_top = median_bottom * own["t_sum"] - median_top * own["t_count"]
     is_far = F.abs(difference_top) > median_bottom * own["t_count"] * tolerance
     room_median = ((low["t_avg"] + high["t_avg"]) / 2).alias("room_median")
     return compared.where((F.col("n_sensors") >= 3) & is_far).select(
-        *WINDOW_KEY, "room_id", "n_sensors", "mean.t_avg", room_median
+        *WINDOW_KEY, "room_id", "n_sensors", "t_avg", room_median
     )
 
 
 def _middles() -> dict[str, Column]:
     """Aggregates over numbered means: how many they are, and the middle two, which may be one."""
-    middle = F.when(_is_middle(F.col("position"), F.col("group_size")), F.col("mean"))
+    middle = F.when(_is_middle(F.col("position"), F.col("group_size")), F.struct(_MEAN))
     return {"n_sensors": F.count("*"), "low": F.min(middle), "high": F.max(middle)}
 
 
 def _with_middles(means: DataFrame) -> DataFrame:
     room = Window.partitionBy(_ROOM_WINDOW)
-    position, size = F.row_number().over(room.orderBy("mean")), F.count("*").over(room)
-    numbered = means.withColumns({"position": position, "group_size": size})
+    numbered = number_rows(means, _ROOM_WINDOW, ["t_avg"]).drop("first")
     return numbered.withColumns({name: value.over(room) for name, value in _middles().items()})
 
 
 def _with_middles_in_slices(means: DataFrame) -> DataFrame:
-    numbered = number_in_slices(means, _ROOM_WINDOW, ["mean", "sensor_id"]).drop("first")
+    numbered = number_in_slices(means, _ROOM_WINDOW, ["t_avg", "sensor_id"]).drop("first")
     middles = (value.alias(name) for name, value in _middles().items())
     return join_lookup(numbered, numbered.groupBy(_ROOM_WINDOW).agg(*middles), *_ROOM_WINDOW)
 

@@ -63,8 +63,8 @@ def test_every_follower_takes_the_records_of_a_topic(spark, tmp_path, small_data
 
 
 def test_backfilling_twice_leaves_a_superseded_folder(spark, run, tmp_path):
-    for _ in range(2):
-        run("backfill ~/sensor_readings.parquet ~/alerts --rules ~/rules.csv")
+    for days in ("", "--days 1970-01-01"):
+        run(f"backfill ~/sensor_readings.parquet ~/alerts --rules ~/rules.csv {days}")
     run("show ~/alerts --output ~/plain")
     plain = spark.read.parquet(str(tmp_path / "plain"))
     assert rows_of(plain.select("window_start", "code")) == [(570, 4), (600, 4)]

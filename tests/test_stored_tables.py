@@ -127,6 +127,22 @@ def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tmp_path):
     assert backfill({1: 20, 2: 45}) == [(date(1970, 1, 1), 41.0, 2), (date(1970, 1, 3), 45.0, 2)]
 
 
+def test_a_backfill_of_named_days_takes_whole_windows_and_spares_their_neighbors(spark, tmp_path):
+    rows = [reading(7, day * DAY + after, 50 + after) for day in (1, 2) for after in (-5, 5)]
+    history = frame(spark, "sensor_readings", rows)
+
+    def backfill(code: int, lowest: int, *days: date) -> list[tuple]:
+        rules = frame(spark, "alert_rules", [rule(code, (lowest, 300))])
+        table = backfill_alerts(history, rules, str(tmp_path), days=days)
+        return rows_of(table.read().select("window_start", "t_avg", "code"))
+
+    backfill(1, 45)
+    before, after = (DAY - 30, 50.0, 1), (2 * DAY, 55.0, 1)
+    redone = [(DAY, 55.0, 2), (2 * DAY - 30, 50.0, 2)]
+    assert backfill(2, 45, date(1970, 1, 2)) == [before, *redone, after]
+    assert backfill(3, 99, date(1970, 1, 2)) == [before, after]
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
