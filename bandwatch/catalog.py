@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_QUERY_PACKAGES = ("maintenance", "models", "plans", "reports", "streaming")
 _queries: dict[str, Query] = {}
 
 
@@ -21,9 +22,10 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query of the package, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every query on sensor data, by name."""
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE_FOLDER / package)]):
+            importlib.import_module(f"{__package__}.{package}.{module.name}")
     return dict(sorted(_queries.items()))
 
 
