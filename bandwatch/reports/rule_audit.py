@@ -9,11 +9,26 @@ from bandwatch.operators.records import decode_alerts
 from bandwatch.operators.rules import RuleSet
 from bandwatch.operators.windows import WINDOW_KEY, by_measure, measure_averages
 from bandwatch.plans.alerting import sensor_windows
-from bandwatch.sources.rule_files import BOUNDS, parse_rule_texts
+from bandwatch.sources.rule_files import BOUNDS, parse_rule_texts, rule_lines
 from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.spec import MEASURES
 
 
+def line_findings(files: DataFrame) -> DataFrame:
+    """Every rule line of each ``csv_text`` as the alert job reads it, with its first ``problem``.
+
+    After an unclosed quote the fields are only a guess, so the code and the message are left out.
+    """
+    is_certain = ~F.col("problem").eqNullSafe("unclosed_quote")
+    return rule_lines(files).select(
+        "file_id",
+        "line_number",
+        F.when(is_certain, F.col("code")).alias("code"),
+        F.when(is_certain & (F.col("message") != ""), F.col("message")).alias("message"),
+        "problem",
+    )
+
+
 def band_states(rules: DataFrame, changes: DataFrame) -> DataFrame:
     """The state of both bands of every shared rule and of every edit that sets a sensor's rule."""
     shared = rules.select(

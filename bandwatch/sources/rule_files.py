@@ -1,5 +1,10 @@
-"""Alert rules kept as hand-edited CSV, with a header that names the columns in any order."""
+"""Alert rules kept as hand-edited CSV, with a header that names the columns in any order.
 
+One parser serves the jobs and the checks, so a file that has been checked loads the same way live.
+Line ends may be mixed, blank lines are skipped, and a bad line never affects another.
+"""
+
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,8 +17,9 @@ from bandwatch.functions.parsing import (
     number_from_text,
 )
 
+log = logging.getLogger(__name__)
+
 BOUNDS = ("humidity_min", "humidity_max", "temperature_min", "temperature_max")
-_HEADER = ("id", *BOUNDS, "code", "message")
 
 _DIALECT = {
     "header": True,
@@ -21,28 +27,42 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_COMMA_AND_FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*)"
+
+# A record runs over several lines only if all of its quotes are in order. Otherwise it is one line.
+_TIDY_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
+_RECORD = rf"({_TIDY_FIELD}(?:,{_TIDY_FIELD})*+|[^\n]*?)(?:\r?\n|\z)"
 
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
-    """The rules of a CSV file, with its ``id`` column as ``rule_id``.
+    """The rules of a CSV file or a folder of them, with the ``id`` column as ``rule_id``.
 
     Every column ending in ``_min`` or ``_max`` is a bound. Bounds are integers if all of them are
     whole, else doubles. A number that cannot be read is null, which switches off only its band.
+    Lines with a problem are loaded as well as can be, and each is logged as a warning.
     """
-    # With the default null marker, a quoted empty message would come back as null.
-    fields = spark.read.csv(path, multiLine=True, nullValue="\0", **_DIALECT)
-    fields = fields.toDF(*(name.strip() for name in fields.columns))
-    missing = [name for name in ("id", "code", "message") if name not in fields.columns]
-    if missing:
-        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
-
-    bounds = [name for name in fields.columns if name.endswith(("_min", "_max"))]
-    rules = fields.select(_typed_fields(bounds))
+    files = read_rule_texts(spark, path)
+    bounds = _bounds_named_in(files, path)
+    lines = rule_lines(files, bounds)
     fractional = F.exists(F.array(*bounds), lambda bound: ~bound.eqNullSafe(bound.try_cast("int")))
-    if rules.where(fractional).isEmpty():
-        return rules.withColumns({name: F.col(name).try_cast("int") for name in bounds})
-    return rules
+    is_remarkable = F.col("problem").isNotNull() | F.col("spans_lines")
+    n_remarks, n_fractional = lines.select(*map(F.count_if, (is_remarkable, fractional))).first()
+    for line in lines.where(is_remarkable).toLocalIterator() if n_remarks else ():
+        level = logging.WARNING if line.problem else logging.INFO
+        remark = line.problem or "a quoted field continues on the next line"
+        log.log(level, "%s, line %d: %s", line.file_id, line.line_number, remark)
+
+    bound_type = "double" if n_fractional else "int"
+    typed = (F.col(name).try_cast(bound_type).alias(name) for name in bounds)
+    return lines.select("rule_id", *typed, "code", "message")
+
+
+def read_rule_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Each file below ``path`` as one ``csv_text``, with its address as the ``file_id``."""
+    files = spark.read.text(path, wholetext=True)
+    text = F.make_valid_utf8("value").alias("csv_text")
+    return files.select(F.col("_metadata.file_path").alias("file_id"), text)
 
 
 def write_rule_file(rules: DataFrame, path: str) -> None:
@@ -50,57 +70,102 @@ def write_rule_file(rules: DataFrame, path: str) -> None:
     rules.withColumnRenamed("rule_id", "id").write.csv(path, **_DIALECT)
 
 
-def parse_rule_texts(files: DataFrame) -> DataFrame:
-    """One rule per line of each ``csv_text``, with its ``file_id`` and the file's ``bounds_type``.
+def rule_lines(files: DataFrame, bounds: Sequence[str] = BOUNDS) -> DataFrame:
+    """The rule on each line of each ``csv_text``, read by the file's own header.
 
-    Each file is read by its own header. ``bounds_type`` is the narrowest of ``int``, ``double``
-    and ``string`` that holds every bound which the file states.
+    Also gives the ``file_id``, the ``line_number`` among all lines, whether the rule
+    ``spans_lines``, the ``type_rank`` that its bounds need, and the first ``problem`` that it has:
+    ``unclosed_quote``, ``field_count`` or ``bad_number``.
     """
     text = F.ltrim("csv_text", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    lines = F.filter(F.split(text, r"\r?\n"), lambda line: line.rlike(r"\S"))
-    header = F.transform(_split_line(F.get("lines", 0)), lambda name: F.trim(name))
+    records = F.regexp_extract_all(text, F.lit(_RECORD))
+    header_at = F.array_position(F.transform("lines", _has_content), True).cast("int") - 1
+    header = F.transform(_split_line(F.get("lines", "header_at")), lambda name: F.trim(name))
     cells = (
-        files.select("file_id", lines.alias("lines"))
+        files.select("file_id", F.flatten(F.transform(records, _one_entry_per_line)).alias("lines"))
+        .withColumn("header_at", header_at)
         .withColumn("header", header)
-        .select("file_id", "header", F.posexplode("lines").alias("line_number", "line"))
-        .where(F.col("line_number") > 0)
-        .select("file_id", "header", _split_line(F.col("line")).alias("cells"))
+        .select("file_id", "header", "header_at", F.posexplode("lines").alias("position", "line"))
+        .where((F.col("position") > F.col("header_at")) & _has_content(F.col("line")))
+        .withColumn("cells", _split_line(F.col("line")))
+    )
+    fields = cells.withColumns({name: _cell(name) for name in ("id", *bounds, "code", "message")})
+
+    numbers = {
+        "id": integer_from_text(F.col("id"), "long"),
+        **{name: number_from_text(F.col(name)) for name in bounds},
+        "code": integer_from_text(F.col("code"), "int"),
+    }
+    misread = (_has_content(F.col(name)) & number.isNull() for name, number in numbers.items())
+    problem = (
+        F.when(F.regexp_count("line", F.lit('"')) % 2 == 1, "unclosed_quote")
+        .when(F.size("cells") != F.size("header"), "field_count")
+        .when(F.array_contains(F.array(*misread), True), "bad_number")
+    )
+    return fields.select(
+        "file_id",
+        (F.col("position") + 1).alias("line_number"),
+        *(number.alias("rule_id" if name == "id" else name) for name, number in numbers.items()),
+        "message",
+        F.col("line").contains("\n").alias("spans_lines"),
+        F.array_max(F.array(F.lit(0), *map(_type_rank, bounds))).alias("type_rank"),
+        problem.alias("problem"),
+    )
+
+
+def parse_rule_texts(files: DataFrame) -> DataFrame:
+    """One rule per line of each ``csv_text``, with its ``file_id`` and the file's ``bounds_type``.
+
+    ``bounds_type`` is the narrowest of ``int``, ``double`` and ``string`` that holds every bound
+    which the file states. An empty message is null.
+    """
+    widest = F.max("type_rank").over(Window.partitionBy("file_id"))
+    return rule_lines(files).select(
+        *("file_id", "rule_id", *BOUNDS, "code"),
+        F.nullif("message", F.lit("")).alias("message"),
+        F.get(F.lit(["int", "double", "string"]), widest).alias("bounds_type"),
     )
-    fields = cells.select("file_id", *(_cell(name).alias(name) for name in _HEADER))
 
-    widest = F.max(F.greatest(*map(_type_rank, BOUNDS))).over(Window.partitionBy("file_id"))
-    bounds_type = F.get(F.lit(["int", "double", "string"]), widest)
-    return fields.select("file_id", *_typed_fields(BOUNDS), bounds_type.alias("bounds_type"))
+
+def _bounds_named_in(files: DataFrame, path: str) -> list[str]:
+    first_line = F.regexp_extract("csv_text", r"[^\r\n﻿]*[^\s﻿][^\r\n]*", 0)
+    header = F.transform(_split_line(first_line), lambda name: F.trim(name))
+    bounds = []
+    for (names,) in files.select(header).distinct().collect():
+        if missing := [name for name in ("id", "code", "message") if name not in names]:
+            raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+        bounds += (name for name in names if name.endswith(("_min", "_max")))
+    return list(dict.fromkeys(bounds))
+
+
+def _has_content(text: Column) -> Column:
+    return text.rlike(r"\S")
+
+
+def _one_entry_per_line(record: Column) -> Column:
+    """The record, and a blank for each further line that it covers."""
+    return F.array_prepend(F.array_repeat(F.lit(""), F.regexp_count(record, F.lit("\n"))), record)
 
 
 def _split_line(line: Column) -> Column:
+    """The fields of a line without their quotes. One that is empty and has no quotes is null."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
     return F.transform(fields, _unquote)
 
 
 def _unquote(field: Column) -> Column:
     content = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(r'(?s)^".*"\z'), content).otherwise(field)
+    return F.when(field.rlike(r'(?s)^".*"\z'), content).when(field != "", field)
 
 
 def _cell(name: str) -> Column:
-    position = F.array_position("header", name).cast("int")
-    return F.nullif(F.get("cells", position - 1), F.lit(""))
+    return F.get("cells", F.array_position("header", name).cast("int") - 1)
 
 
 def _type_rank(bound: str) -> Column:
     text = F.col(bound)
     return (
-        F.when(text.isNull() | ~text.rlike(r"\S") | text.rlike(INTEGER_TEXT), 0)
+        F.when(text.isNull() | ~_has_content(text) | text.rlike(INTEGER_TEXT), 0)
         .when(text.rlike(NUMBER_TEXT), 1)
         .otherwise(2)
     )
-
-
-def _typed_fields(bounds: Sequence[str]) -> list[Column]:
-    return [
-        integer_from_text(F.col("id"), "long").alias("rule_id"),
-        *(number_from_text(F.col(name)).alias(name) for name in bounds),
-        integer_from_text(F.col("code"), "int").alias("code"),
-        F.col("message"),
-    ]
