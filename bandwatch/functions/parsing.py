@@ -54,13 +54,19 @@ def integer_from_text(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(data_type))
 
 
+def whole_part_of_text(text: Column) -> Column:
+    """Decimal text cut toward zero. As a double, ``….999999999`` could become the next integer."""
+    digits = F.substring_index(text, ".", 1).try_cast("long")
+    in_general = F.when(text.rlike(NUMBER_TEXT), text.try_cast("decimal(38, 25)").try_cast("long"))
+    return F.when(text.rlike(r"^\d+(\.\d*)?\z"), digits).otherwise(in_general)
+
+
 def time_from_epoch(seconds: Column) -> Column:
-    """Epoch seconds as a timestamp, cut toward zero, or null outside the years 1 to 9999.
+    """Whole epoch seconds as a timestamp, or null outside the years 1 to 9999.
 
     The range also keeps a time sent in milliseconds from pushing the watermark far ahead.
     """
-    whole = seconds.try_cast("long")
-    return F.timestamp_seconds(F.when(whole.between(_FIRST_SECOND, _LAST_SECOND), whole))
+    return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
 
 
 def time_from_iso(text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructType,
     VariantType,
@@ -26,6 +27,7 @@ _ALERT_PAYLOAD = (
     .add("h_avg", DoubleType())
     .add("code", IntegerType())
     .add("message", VariantType())
+    .add("sensor_id", LongType())
 )
 
 
@@ -55,12 +57,12 @@ def _computed_once(**columns: Column) -> Column:
 def reading_payload_schema(spec: AlertSpec = DEFAULT_SPEC) -> StructType:
     """How the fields of a reading are parsed.
 
-    The time is text, since senders may quote it. Decimal measures are variants, since Spark would
-    accept quoted decimals, which it does for no other kind of number.
+    The time is a variant, since senders may quote it and all of its digits matter. So are decimal
+    measures, since Spark would accept quoted decimals, which it does for no other kind of number.
     """
     measure_type = spec.payload.measure_type
     parsed_as = VariantType() if isinstance(measure_type, DecimalType) else measure_type
-    schema = StructType().add(spec.payload.time_field, StringType())
+    schema = StructType().add(spec.payload.time_field, VariantType())
     for measure in spec.measures:
         schema.add(measure.name, parsed_as)
     for name in spec.payload.sensor_fields:
@@ -86,7 +88,8 @@ def with_reading_fields(records: DataFrame, spec: AlertSpec = DEFAULT_SPEC) -> D
     )
     return (
         with_payload(records, reading_payload_schema(spec))
-        .withColumn("epoch_seconds", parsing.number_from_text(payload[spec.payload.time_field]))
+        .withColumn("stated_time", payload[spec.payload.time_field].try_cast("string"))
+        .withColumn("epoch_seconds", parsing.whole_part_of_text(F.col("stated_time")))
         .select(*records.columns, fields)
     )
 
@@ -152,7 +155,7 @@ def encode_alerts(alerts: DataFrame, spec: AlertSpec = DEFAULT_SPEC) -> DataFram
     return alerts.select(key.alias("record_key"), value.alias("record_value"))
 
 
-def decode_alerts(records: DataFrame) -> DataFrame:
+def decode_alerts(records: DataFrame, spec: AlertSpec = DEFAULT_SPEC) -> DataFrame:
     """Add the fields of the alert in each record. Missing or mistyped ones are null."""
     fields = _computed_once(
         window_start=parsing.time_from_iso(F.col("payload.window.start")),
@@ -161,6 +164,7 @@ def decode_alerts(records: DataFrame) -> DataFrame:
         h_avg=F.col("payload.h_avg"),
         code=F.col("payload.code"),
         message=parsing.text_from_variant(F.col("payload.message")),
+        **({"sensor_id": F.col("payload.sensor_id")} if spec.publish_sensor else {}),
     )
     return with_payload(records, _ALERT_PAYLOAD).select(*records.columns, fields)
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
 from bandwatch.functions.bands import band_state, in_any_band, in_band
-from bandwatch.functions.parsing import number_from_text, time_from_epoch
+from bandwatch.functions.parsing import time_from_epoch, whole_part_of_text
 from bandwatch.operators import records
 from bandwatch.operators.windows import WINDOW_KEY, by_measure, event_window, window_averages
 from bandwatch.plans.alerting import ALERT_KEY, AlertPlan
 from bandwatch.sources.rule_files import read_rule_file
-from bandwatch.sources.tables import export_rules, read_table, read_tables, readings_to_encode
+from bandwatch.sources.tables import export_rules, read_table, read_tables
 from bandwatch.sources.topics import POSITION
 from bandwatch.spec import HUMIDITY, MEASURES, TEMPERATURE, Measure
 
@@ -25,7 +25,9 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "reading_records")
-    return records.with_payload(raw, records.reading_payload_schema())
+    as_text = F.col("payload").withField("timestamp", F.col("payload.timestamp").try_cast("string"))
+    parsed = records.with_payload(raw, records.reading_payload_schema())
+    return parsed.withColumn("payload", as_text)
 
 
 def _plan(spark: SparkSession, data_dir: str) -> AlertPlan:
@@ -55,7 +57,7 @@ def parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw reading's event time, and whether it stated a time that could not be used."""
     stated = F.col("payload.timestamp")
-    event_time = time_from_epoch(number_from_text(stated)).alias("event_time")
+    event_time = time_from_epoch(whole_part_of_text(stated)).alias("event_time")
     refused = (stated.isNotNull() & event_time.isNull()).alias("time_refused")
     return _payloads(spark, data_dir).select(*POSITION, event_time, refused)
 
@@ -163,7 +165,7 @@ def outgoing_alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def outgoing_reading_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and the value that the readings topic would get for each stored reading."""
-    return records.encode_readings(readings_to_encode(spark, data_dir))
+    return records.encode_readings(read_table(spark, data_dir, "sensor_readings"))
 
 
 @query

@@ -58,6 +58,8 @@ def test_times_are_cut_toward_zero_or_refused(any_session):
         "1704067210.9": 1704067210,
         '"1704067210"': 1704067210,
         "1.70406721e9": 1704067210,
+        "1761602429.999999999": 1761602429,
+        '" 1.761602429999999999e9 "': 1761602429,
         "-1.5": -1,
         "253402300799.5": 253402300799,
         "253402300800": None,
