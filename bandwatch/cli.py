@@ -17,7 +17,9 @@ from bandwatch.catalog import all_queries
 from bandwatch.maintenance.backfill import backfill_alerts
 from bandwatch.maintenance.merges import CleanReadings, ReadingRollups, SensorRules
 from bandwatch.plans.alerting import STAGES, AlertPlan
-from bandwatch.sources.rule_files import read_rule_file
+from bandwatch.reports.reconciliation import reconcile_alerts
+from bandwatch.reports.rule_audit import line_findings
+from bandwatch.sources.rule_files import read_rule_file, read_rule_texts
 from bandwatch.sources.stored import MergeTable, read_output
 from bandwatch.sources.topics import Broker, FolderTopic, KafkaTopic, Topic
 from bandwatch.spec import (
@@ -34,7 +36,7 @@ from bandwatch.streaming.alerting import alert_job, drain_taps, printed_tap
 from bandwatch.streaming.endpoints import readback_job, send_readings
 from bandwatch.streaming.followers import FOLLOWERS
 from bandwatch.streaming.runner import MAX_FAILURES, JobFolders, StreamJob
-from bandwatch.streaming.sinks import console
+from bandwatch.streaming.sinks import console, print_rows
 
 PASSWORD_VARIABLE = "BANDWATCH_PASSWORD"
 
@@ -72,7 +74,7 @@ def _follow(args: argparse.Namespace) -> None:
 
     records = _topic(args, args.topic).stream(spark)
     folders = JobFolders(args.output, args.progress)
-    _run_job(FOLLOWERS[args.job].job(records, read, folders, args.max_lead), args)
+    _run_job(FOLLOWERS[args.job].job(records, read, folders, _spec(args)), args)
 
 
 def _taps(args: argparse.Namespace) -> None:
@@ -111,6 +113,22 @@ def _backfill(args: argparse.Namespace) -> None:
     backfill_alerts(readings, rules, args.output, _spec(args), args.days)
 
 
+def _reconcile(args: argparse.Namespace) -> None:
+    """List the alerts that a topic holds more or less often than a table of readings calls for."""
+    spark = _session()
+    readings, rules = spark.read.parquet(args.table), read_rule_file(spark, args.rules)
+    records = _topic(args, args.alerts_topic).read(spark)
+    _deliver(reconcile_alerts(records, readings, rules, _spec(args)), args)
+
+
+def _check_rules(args: argparse.Namespace) -> None:
+    """Print how the alert job reads each line of a rule file, and fail if one has a problem."""
+    lines = line_findings(read_rule_texts(_session(), args.rules))
+    print_rows(lines, truncate=False)
+    if n_problems := lines.dropna(subset="problem").count():
+        raise SystemExit(f"lines with a problem: {n_problems}")
+
+
 def _merge(args: argparse.Namespace) -> None:
     """Merge Parquet deliveries into a stored table. A delivery's path is applied only once."""
     spark = _session()
@@ -213,8 +231,12 @@ def _add_connection(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_alerting(parser: argparse.ArgumentParser, from_records: bool = True) -> None:
-    add = parser.add_argument_group("alerting").add_argument
-    add("--rules", required=True, help=_TABLE_HELP["rules"])
+    parser.add_argument("--rules", required=True, help=_TABLE_HELP["rules"])
+    _add_settings(parser, from_records)
+
+
+def _add_settings(parser: argparse.ArgumentParser, from_records: bool = True) -> None:
+    add = parser.add_argument_group("settings of the alert job").add_argument
     add("--window", type=int, default=WINDOW.size, help="window size in seconds (%(default)s)")
     add("--slide", type=int, default=WINDOW.slide, help="window slide in seconds (%(default)s)")
     if from_records:
@@ -234,9 +256,9 @@ def _add_pace(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--max-failures", type=int, default=MAX_FAILURES, help=giving_up)
 
 
-def _add_display(parser: argparse.ArgumentParser) -> None:
+def _add_display(parser: argparse.ArgumentParser, rows: int | None = None) -> None:
     add = parser.add_argument_group("printing").add_argument
-    add("--rows", type=int, default=20, help="rows to print per batch or result (%(default)s)")
+    add("--rows", type=int, default=rows, help=f"rows per batch or result ({rows or 'all'})")
     add("--truncate", action="store_true", help="shorten long cells")
 
 
@@ -263,10 +285,8 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("output")
         for table in follower.tables:
             job.add_argument(f"--{table}", required=True, help=_TABLE_HELP[table])
-        job.set_defaults(max_lead=None)
-        if not follower.takes_raw_records:
-            job.add_argument("--max-lead", type=int, help=_MAX_LEAD_HELP)
         _add_pace(job)
+        _add_settings(job)
         _add_connection(job)
 
     taps = command("taps", _taps)
@@ -297,6 +317,14 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--days", nargs="+", type=date.fromisoformat, default=(), help=only)
     _add_alerting(backfill, from_records=False)
 
+    reconcile = command("reconcile", _reconcile)
+    reconcile.add_argument("alerts_topic")
+    reconcile.add_argument("table")
+    _add_alerting(reconcile, from_records=False)
+    _add_connection(reconcile)
+
+    command("check-rules", _check_rules).add_argument("rules", help=_TABLE_HELP["rules"])
+
     merge = command("merge", _merge)
     merge.add_argument("kind", choices=_MERGED_TABLES)
     merge.add_argument("table")
@@ -313,9 +341,9 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("data", help="folder of Parquet tables")
     run.add_argument("--cutoff", type=_instant, help="ISO time before which a model learns (UTC)")
 
-    for with_result in (show, run):
+    for with_result in (reconcile, show, run):
         with_result.add_argument("--output", help="write a new Parquet table in place of printing")
-        _add_display(with_result)
+        _add_display(with_result, rows=20)
 
     command("list", _list)
     return parser

@@ -1,6 +1,7 @@
 """Folding deliveries into stored tables.
 
-A merge reads only the partitions that it touches, and skips a delivery whose name it has seen.
+A merge searches only the partitions that it touches, writes only the keys that it brings, and skips
+a delivery whose name it has seen.
 """
 
 from collections.abc import Iterator
@@ -13,14 +14,17 @@ from bandwatch.catalog import query
 from bandwatch.functions.times import DAY, HOUR, MINUTE, floor_time, period_number
 from bandwatch.operators.ordering import keep_latest
 from bandwatch.operators.windows import TOTALS, added_totals, attributable, mean_of_totals, totals
-from bandwatch.sources.folders import working_folder
+from bandwatch.sources.folders import split_into_folders, working_folder
 from bandwatch.sources.rule_files import BOUNDS
-from bandwatch.sources.stored import Delivery, MergeTable, Partitioning
+from bandwatch.sources.stored import Delivery, MergeTable, Partitioning, cached
 from bandwatch.sources.tables import SCHEMAS, read_table
 from bandwatch.spec import MEASURES
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
-RULE_BUCKETS = 8
+
+_READING_KEY = ("sensor_id", "event_time")
+_ROLLUP_KEY = ("grain", "sensor_id", "period_start")
+_RULE_KEY = ("sensor_id", "code")
 
 
 class CleanReadings:
@@ -31,10 +35,11 @@ class CleanReadings:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType.fromDDL(SCHEMAS["sensor_readings"])
-        self._table = MergeTable(spark, path, schema, Partitioning.by_period("event_time", DAY))
+        by_day = Partitioning.by_period("event_time", DAY)
+        self._table = MergeTable(spark, path, schema, by_day, _READING_KEY)
 
     def merge(self, readings: DataFrame, delivery_name: str) -> None:
-        last_arrival = keep_latest(["sensor_id", "event_time"], ["arrival_time", "reading_id"])
+        last_arrival = keep_latest(_READING_KEY, ["arrival_time", "reading_id"])
         self._table.merge(attributable(readings), last_arrival, Delivery(delivery_name))
 
     def read(self) -> DataFrame:
@@ -54,7 +59,8 @@ class ReadingRollups:
         columns += [f"{name} BIGINT" for name in TOTALS]
         columns += [f"{m.column(end)} INT" for m in MEASURES for end in ("min", "max")]
         schema = StructType.fromDDL(", ".join(columns))
-        self._table = MergeTable(spark, path, schema, Partitioning.by_period("period_start", DAY))
+        by_day = Partitioning.by_period("period_start", DAY)
+        self._table = MergeTable(spark, path, schema, by_day, _ROLLUP_KEY)
 
     def merge(self, readings: DataFrame, delivery_name: str) -> None:
         minutes = (
@@ -66,8 +72,8 @@ class ReadingRollups:
                 *(F.max(m.name).alias(m.column("max")) for m in MEASURES),
             )
         )
-        minutes = minutes.withColumnRenamed("at", "period_start")
-        self._table.merge(minutes, _fold_minutes, Delivery(delivery_name))
+        with cached(minutes.withColumnRenamed("at", "period_start")) as minutes:
+            self._table.merge(_at_each_grain(minutes), _add_up, Delivery(delivery_name))
 
     def read(self) -> DataFrame:
         summaries = (
@@ -80,19 +86,19 @@ class ReadingRollups:
         )
 
 
-def _fold_minutes(stored: DataFrame, minutes: DataFrame) -> DataFrame:
+def _at_each_grain(minutes: DataFrame) -> DataFrame:
     periods = (
         F.struct(F.lit(grain).alias("grain"), floor_time("period_start", seconds).alias("start"))
         for grain, seconds in GRAINS.items()
     )
-    at_each_grain = (
-        minutes.select("*", F.inline(F.array(*periods)))
-        .withColumn("period_start", F.col("start"))
-        .select(stored.columns)
-    )
+    graded = minutes.select("*", F.inline(F.array(*periods)))
+    return graded.withColumn("period_start", F.col("start")).drop("start")
+
+
+def _add_up(stored: DataFrame, summaries: DataFrame) -> DataFrame:
     return (
-        stored.union(at_each_grain)
-        .groupBy("grain", "sensor_id", "period_start")
+        stored.unionByName(summaries)
+        .groupBy(*_ROLLUP_KEY)
         .agg(
             *added_totals(),
             *(F.min(m.column("min")).alias(m.column("min")) for m in MEASURES),
@@ -107,14 +113,13 @@ class SensorRules:
     Removals stay in the table, so that a backdated edit cannot revive a withdrawn rule.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = RULE_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType.fromDDL(SCHEMAS["rule_changes"])
-        self._table = MergeTable(spark, path, schema, Partitioning.by_hash("sensor_id", buckets))
+        self._table = MergeTable(spark, path, schema, key=_RULE_KEY)
 
     def merge(self, changes: DataFrame, delivery_name: str) -> None:
-        rule = ["sensor_id", "code"]
-        deciding = keep_latest(rule, ["valid_from", "change_id"])
-        self._table.merge(changes.dropna(subset=rule), deciding, Delivery(delivery_name))
+        deciding = keep_latest(_RULE_KEY, ["valid_from", "change_id"])
+        self._table.merge(changes.dropna(subset=_RULE_KEY), deciding, Delivery(delivery_name))
 
     def read(self) -> DataFrame:
         in_force = self._table.read().where(~F.col("removed"))
@@ -122,12 +127,14 @@ class SensorRules:
 
 
 def daily_deliveries(readings: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The readings that arrived on each UTC day, oldest first, with a name for the delivery."""
-    days = readings.select(period_number("arrival_time", DAY)).distinct().collect()
-    arrival = F.col("arrival_time")
-    for (day,) in sorted(days):
-        start, end = (F.timestamp_seconds(F.lit(number * DAY)) for number in (day, day + 1))
-        yield f"day-{day}", readings.where((arrival >= start) & (arrival < end))
+    """The readings that arrived on each UTC day, oldest first, with a name for the delivery.
+
+    The archive is read once, to be split into a folder per day.
+    """
+    spark, day = readings.sparkSession, period_number("arrival_time", DAY)
+    folder = working_folder(spark, "deliveries")
+    for number, name in split_into_folders(readings, day, folder).items():
+        yield f"day-{number}", spark.read.schema(readings.schema).parquet(f"{folder}/{name}")
 
 
 @query

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bandwatch.catalog import query
 from bandwatch.functions.times import DAY, MINUTE, period_number
 from bandwatch.operators.joins import join_lookup
-from bandwatch.operators.links import meet_neighbors, oriented_links
+from bandwatch.operators.links import Neighbors
 from bandwatch.operators.offsets import fit_offsets
 from bandwatch.operators.skew import HotKeys
 from bandwatch.operators.windows import attributable
@@ -72,7 +72,8 @@ def link_biases(readings: DataFrame, links: DataFrame) -> DataFrame:
     """The temperature offsets that best explain the mean differences between linked sensors."""
     minutes = _minute_temperatures(readings)
     differences = (
-        meet_neighbors(minutes, minutes, oriented_links(links), on=["minute"])
+        Neighbors(links)
+        .meet(minutes, minutes, on=["minute"])
         .groupBy(F.col("sensor_id").alias("a"), F.col("neighbor_id").alias("b"))
         .agg(
             F.avg(F.col("t_avg") - F.col("neighbor_t_avg")).alias("difference"),

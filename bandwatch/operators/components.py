@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandwatch.operators.joins import Lookup
 from bandwatch.sources.folders import snapshot
 
 ARROW_BATCHES_PER_CHUNK = 100
@@ -25,12 +26,13 @@ _SCRAMBLER = 0x9E3779B97F4A7C15
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of undirected edges ``(a BIGINT, b BIGINT)`` with its ``component``.
 
-    The label is the id of one of the component's nodes.
+    The label is the id of one of the component's nodes. Hubs and giant components are split: edges
+    are sorted in ranges that cut through a node, and every relabelling is a skew-proof lookup.
     """
     passes = []
     edges = snapshot(edges)
     while True:
-        labels = snapshot(_label_within_chunks(edges, seed=len(passes) + 1))
+        labels = Lookup(_label_within_chunks(edges, seed=len(passes) + 1), "old")
         passes.append(labels)
         contracted = _relabel(_relabel(edges, "a", labels), "b", labels)
         edges = snapshot(contracted.where(F.col("a") != F.col("b")).distinct())
@@ -38,13 +40,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
 
     for earlier in reversed(passes[:-1]):
-        labels = _relabel(earlier, "component", labels)
-    return labels
+        composed = _relabel(earlier.table.toDF("node", "component"), "component", labels)
+        labels = Lookup(composed.toDF("old", "new"), "old")
+    return labels.table.toDF("node", "component")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    labelled = rows.join(labels.toDF(column, "label"), column, "left")
-    return labelled.withColumn(column, F.coalesce("label", column)).select(rows.columns)
+def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
+    labelled = labels.attach_to(rows.withColumnRenamed(column, "old"), "left")
+    return labelled.withColumn(column, F.coalesce("new", "old")).select(rows.columns)
 
 
 def _label_within_chunks(edges: DataFrame, seed: int) -> DataFrame:
@@ -69,4 +72,4 @@ def _label_within_chunks(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = edges.select("a", "b").union(edges.select("b", "a"))
     labels = both_ways.orderBy("a", "b").mapInArrow(label, "node BIGINT, component BIGINT")
-    return labels.groupBy("node").agg(F.min("component").alias("component"))
+    return labels.groupBy("node").agg(F.min("component")).toDF("old", "new")

@@ -10,53 +10,98 @@ from bandwatch.operators.skew import HotKeys, shuffle_tasks
 from bandwatch.sources.folders import snapshot
 
 LITERAL_MAX_ROWS = 1_000
-LITERAL_MAX_ROW_BYTES = 16_384
+LITERAL_MAX_BYTES = 4 * 2**20
 BROADCAST_MAX_VALUES = 8_000_000
+BROADCAST_MAX_BYTES = 64 * 2**20
 SALTS = 64
 
 
 def as_literal(table: DataFrame) -> Column | None:
-    """A table as a constant array of structs, or None if it has too many or too wide rows.
+    """A table as a constant array of structs, or None if it has too many rows or bytes.
 
     Neither check fetches more than its limit allows.
     """
-    text = F.to_json(F.struct("*"))
-    fitting = table.select(F.when(F.octet_length(text) <= LITERAL_MAX_ROW_BYTES, text))
-    rows = [row for (row,) in fitting.take(LITERAL_MAX_ROWS + 1)]
-    if len(rows) > LITERAL_MAX_ROWS or None in rows:
-        return None
-    return F.from_json(F.lit(f"[{','.join(rows)}]"), ArrayType(table.schema))
+    rows = table.limit(LITERAL_MAX_ROWS + 1).select(F.to_json(F.struct("*")).alias("row"))
+    fits = (F.count("*") <= LITERAL_MAX_ROWS) & (_total_bytes(F.col("row")) <= LITERAL_MAX_BYTES)
+    ((text,),) = rows.select(F.when(fits, F.concat_ws(",", F.collect_list("row")))).collect()
+    return None if text is None else F.from_json(F.lit(f"[{text}]"), ArrayType(table.schema))
+
+
+def _total_bytes(text: Column) -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(text)))
+
+
+def fits_a_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is measurably small, and the session allows broadcasts at all."""
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    if all(isinstance(f.dataType, NumericType | TimestampType) for f in table.schema):
+        return table.count() * len(table.columns) <= BROADCAST_MAX_VALUES
+    return table.select(_total_bytes(F.to_json(F.struct("*")))).first()[0] <= BROADCAST_MAX_BYTES
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], salts: Column | int = SALTS
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    salts: Column | int = SALTS,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner shuffle join that splits each key's ``rows`` into so many ``salts``.
+    """An inner or left shuffle join that splits each key's ``rows`` into so many ``salts``.
 
     Their number may depend on the key. The salt is a hash of the row, so a retried task sends
     every row to the same place again.
     """
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
-    return salted.join(copies.hint("merge"), [*on, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def salts_for(hot_keys: HotKeys, rows: DataFrame) -> Column:
+    """Enough salts to spread a hot key evenly over all tasks, and one for any other key."""
+    return F.when(hot_keys.is_listed, max(4 * shuffle_tasks(rows), SALTS)).otherwise(1)
+
+
+def join_around(
+    hot_keys: HotKeys, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``table`` to ``rows``, salting just their ``hot_keys``."""
+    if not hot_keys:
+        return rows.join(table, list(on), how)
+    return salted_join(rows, table, on, salts_for(hot_keys, rows), how)
+
+
+def join_few_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join on few keys or none: by broadcast if ``table`` is small, else salted."""
+    if not fits_a_broadcast(table):
+        return salted_join(rows, table, on)
+    return rows.join(F.broadcast(table), list(on) or None)
 
 
 def repeat_for_each(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Each row once for every row of ``table``, for results that are by definition that large."""
     literal = as_literal(table)
     if literal is None:
-        return salted_join(rows, table, on=[])
+        return join_few_keys(rows, table, on=[])
     return rows.select("*", F.inline(literal))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
-    """Attach a table with one row per key to ``rows`` whose keys may be badly skewed.
+class Lookup:
+    """A table with one row per key, stored once, for rows whose keys may be badly skewed.
 
-    The table is broadcast if its count proves it small. Otherwise the heaviest keys are salted.
+    The table is broadcast if it is proven small. Otherwise the heaviest keys are salted.
     """
-    lookup = snapshot(lookup)
-    fixed_width = all(isinstance(f.dataType, NumericType | TimestampType) for f in lookup.schema)
-    if fixed_width and lookup.count() * len(lookup.columns) <= BROADCAST_MAX_VALUES:
-        return rows.join(F.broadcast(lookup), list(on))
-    salts = F.when(HotKeys(rows, *on).is_listed, max(shuffle_tasks(rows), SALTS)).otherwise(1)
-    return salted_join(rows, lookup, on, salts)
+
+    def __init__(self, table: DataFrame, *on: str) -> None:
+        self.table, self._on = snapshot(table), list(on)
+        self._is_small = fits_a_broadcast(self.table)
+
+    def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._on, how)
+        return join_around(HotKeys(rows, *self._on), rows, self.table, self._on, how)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
+    """Attach a :class:`Lookup` that is used only once."""
+    return Lookup(lookup, *on).attach_to(rows)

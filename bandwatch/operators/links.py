@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.operators.joins import join_lookup
+from bandwatch.operators.joins import join_around, join_lookup
+from bandwatch.operators.skew import HotKeys
+from bandwatch.sources.folders import snapshot
 
 
 def oriented_links(links: DataFrame) -> DataFrame:
@@ -30,14 +32,20 @@ def oriented_links(links: DataFrame) -> DataFrame:
     )
 
 
-def meet_neighbors(
-    rows: DataFrame, neighbor_rows: DataFrame, oriented: DataFrame, on: Sequence[str]
-) -> DataFrame:
-    """Join rows, along :func:`oriented_links`, to those of the neighbor that agree in ``on``.
+class Neighbors:
+    """The :func:`oriented_links` of a fleet, stored once, and the hubs among their ends."""
 
-    The neighbor's other columns get the prefix ``neighbor_``. Each link is followed in one
-    direction only, so a caller that needs both mirrors the result.
-    """
-    names = {name: f"neighbor_{name}" for name in neighbor_rows.columns if name not in on}
-    neighbors = neighbor_rows.withColumnsRenamed(names | {"sensor_id": "neighbor_id"})
-    return rows.join(oriented, "sensor_id").join(neighbors, ["neighbor_id", *on])
+    def __init__(self, links: DataFrame) -> None:
+        self._oriented = snapshot(oriented_links(links))
+        self._hubs = HotKeys(self._oriented, "neighbor_id")
+
+    def meet(self, rows: DataFrame, neighbor_rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Join rows to those of a linked sensor that agree in ``on``. A hub's links are salted.
+
+        The neighbor's other columns get the prefix ``neighbor_``. Each link is followed in one
+        direction only, so a caller that needs both mirrors the result.
+        """
+        names = {name: f"neighbor_{name}" for name in neighbor_rows.columns if name not in on}
+        neighbors = neighbor_rows.withColumnsRenamed(names | {"sensor_id": "neighbor_id"})
+        linked = rows.join(self._oriented, "sensor_id")
+        return join_around(self._hubs, linked, neighbors, ["neighbor_id", *on])

@@ -1,11 +1,17 @@
 """Least-squares offsets of a graph's nodes from differences measured along its edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from bandwatch.operators.joins import salts_for
+from bandwatch.operators.skew import HotKeys, shuffle_tasks
 from bandwatch.sources.folders import snapshot
+from bandwatch.sources.stored import cached
+
+ARCS_PER_TASK = 50_000
 
 _STATE = ("degree", "offset", "residual", "direction", "response")
+_END = ["neighbor", "salt"]
 
 
 def fit_offsets(edges: DataFrame, penalty: float, tolerance: float) -> DataFrame:
@@ -25,26 +31,49 @@ def fit_offsets(edges: DataFrame, penalty: float, tolerance: float) -> DataFrame
         .agg(F.count("*").alias("degree"), F.sum(difference).alias("residual"))
         .withColumns(dict.fromkeys(("offset", "direction", "response"), F.lit(0.0)))
     )
+    if not arcs.isEmpty():
+        graph = DealtArcs(arcs)
+        with cached(graph.arcs):
+            state = _iterate(state, graph, penalty, tolerance)
+    return state.select("node", "degree", "offset")
+
+
+class DealtArcs:
+    """Arcs partitioned once, with those of hubs salted, so that no step has to shuffle them."""
+
+    def __init__(self, arcs: DataFrame) -> None:
+        self._salts = salts_for(HotKeys(arcs, "neighbor"), arcs)
+        self._tasks = min(arcs.count() // ARCS_PER_TASK + 2, shuffle_tasks(arcs))
+        salt = F.pmod(F.hash("node"), self._salts).alias("salt")
+        self.arcs = arcs.select("node", "neighbor", salt).repartition(self._tasks, *_END)
+
+    def join(self, values: DataFrame) -> DataFrame:
+        """Put each ``neighbor``'s row of ``values`` beside all of its arcs."""
+        copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return self.arcs.join(copies.repartition(self._tasks, *_END).hint("shuffle_hash"), _END)
+
 
+def _iterate(state: DataFrame, graph: DealtArcs, penalty: float, tolerance: float) -> DataFrame:
     residual = F.col("residual")
     guess = residual / (F.col("degree") + penalty)
     response_to_guess = residual - F.col("pull")
+    scalars = [
+        F.max(F.abs(residual)).alias("worst"),
+        F.sum(guess * residual).alias("gain"),
+        F.sum(guess * response_to_guess).alias("curvature"),
+    ]
     last_gain = last_step = None
     while True:
-        guesses = state.select(F.col("node").alias("neighbor"), guess.alias("pull"))
-        pulls = arcs.join(guesses, "neighbor").select("node", "pull")
+        pulls = graph.join(state.select(F.col("node").alias("neighbor"), guess.alias("pull")))
         state = snapshot(
-            state.unionByName(pulls, allowMissingColumns=True)
+            state.unionByName(pulls.select("node", "pull"), allowMissingColumns=True)
             .groupBy("node")
             .agg(*(F.sum(name).alias(name) for name in (*_STATE, "pull")))
+            .observe(observed := Observation(), *scalars)
         )
-        worst, gain, curvature = state.select(
-            F.zeroifnull(F.max(F.abs(residual))),
-            F.sum(guess * residual),
-            F.sum(guess * response_to_guess),
-        ).first()
+        worst, gain, curvature = map(observed.get.get, ("worst", "gain", "curvature"))
         if worst < tolerance * penalty:
-            return state.select("node", "degree", "offset")
+            return state
 
         memory = 0.0
         if last_gain is not None:

@@ -21,16 +21,6 @@ def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Combine:
     return lambda stored, incoming: latest(stored.unionByName(incoming), keys, order)
 
 
-def keep_incoming(keys: Sequence[str]) -> Combine:
-    """A merge in which incoming rows, one per key, replace stored ones. Null keys match."""
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(incoming[key]) for key in keys]
-        return stored.join(incoming, same_key, "left_anti").unionByName(incoming)
-
-    return combine
-
-
 def repeats_previous(column: str, in_order: WindowSpec) -> Column:
     """Whether the row before has the same value. In sorted rows this finds copies for free."""
     return F.lag(column).over(in_order).eqNullSafe(F.col(column))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.bands import in_any_band, in_band
-from bandwatch.operators.joins import as_literal, salted_join
+from bandwatch.operators.joins import as_literal, join_few_keys
 from bandwatch.sources.folders import snapshot
 from bandwatch.spec import MEASURES, Measure
 
@@ -24,8 +24,8 @@ class RuleSet:
     """The rules as they stood when the set was made; later edits to their source do not count.
 
     A hand-kept table becomes a constant in the query plan and is matched without a join or a
-    shuffle. A larger one is matched by a salted equi-join on ranges of values, so that a row meets
-    only the bands near it. Methods test each measure's average unless given other ``values``.
+    shuffle. A larger one is matched by an equi-join on ranges of values, so that a row meets only
+    the bands near it. Methods test each measure's average unless given other ``values``.
     """
 
     def __init__(self, rules: DataFrame, measures: Sequence[Measure] = MEASURES) -> None:
@@ -36,7 +36,7 @@ class RuleSet:
     def candidates(self, rows: DataFrame) -> DataFrame:
         """Each row beside every rule, whether the rule fires or not."""
         if self._literal is None:
-            return salted_join(rows, self._table, on=[])
+            return join_few_keys(rows, self._table, on=[])
         return rows.select("*", F.inline(self._literal))
 
     def matches(self, rows: DataFrame, values: Values | None = None) -> DataFrame:
@@ -92,7 +92,7 @@ def _join_on_value_ranges(rows: DataFrame, rules: DataFrame, values: Values) ->
 
     covered = F.sequence(range_of(F.col("band_from")), range_of(F.col("band_to")))
     probed = F.array(*(F.when(value.isNotNull(), range_of(value)) for value in values.values()))
-    near = salted_join(
+    near = join_few_keys(
         rows.select("*", F.posexplode(probed).alias("measure_number", "value_range")),
         bands.withColumn("value_range", F.explode(covered)),
         on=["measure_number", "value_range"],

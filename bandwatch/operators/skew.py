@@ -19,22 +19,24 @@ class HotKeys:
     """The values of ``key`` that have an oversized group of rows which agree ``within`` columns.
 
     A group is oversized if it exceeds both ``HARMLESS_GROUP_ROWS`` and half of the rows of an
-    average task. One aggregate finds them, and at most the ``LISTED_KEYS`` heaviest are fetched.
+    average task. A frequent-items sketch finds the ``LISTED_KEYS`` heaviest in one pass, without
+    shuffling any row. Keys are listed by hash, so now and then a harmless one is listed as well.
     """
 
     def __init__(self, rows: DataFrame, key: str, *within: Column | str) -> None:
-        sizes = rows.dropna(subset=key).groupBy(key, *within).count()
-        # The row for all keys together comes first, if any group is large at all.
-        heaviest = (
-            sizes.rollup(key)
-            .agg(F.max("count").alias("largest"), F.sum("count").alias("total"))
-            .where(F.col("largest") > HARMLESS_GROUP_ROWS)
-            .orderBy(F.desc("largest"), F.asc_nulls_first(key))
-            .take(LISTED_KEYS + 1)
-        )
-        half_a_task = heaviest[0].total / shuffle_tasks(rows) / 2 if heaviest else 0
-        self._values = [row[key] for row in heaviest[1:] if row.largest > half_a_task]
-        self.is_listed = F.col(key).isin(self._values)
+        key_hash = F.hash(F.col(key).cast(rows.schema[key].dataType))
+        group_hash = F.pmod(F.hash(F.lit(0), *within), F.lit(2**32))
+        group = F.shiftleft(key_hash.cast("long"), 32) + group_hash
+        tracked = F.lit(min(max(64 * shuffle_tasks(rows), 10 * LISTED_KEYS), 1_000_000))
+        sketch = F.call_function("approx_top_k", group, F.lit(LISTED_KEYS), tracked)
+        heaviest, total = rows.dropna(subset=key).select(sketch, F.count("*")).first()
+
+        limit = max(HARMLESS_GROUP_ROWS, total / shuffle_tasks(rows) / 2)
+        self._hashes = [group >> 32 for group, size in heaviest if size > limit]
+        self.is_listed = F.col(key).isNotNull() & key_hash.isin(sorted(set(self._hashes)))
+
+    def __bool__(self) -> bool:
+        return bool(self._hashes)
 
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Give the rows of each non-null key to one of two transforms that have the same result.
@@ -42,8 +44,8 @@ class HotKeys:
         ``ordinary`` may bring each group together in one task. ``hot`` must not, and takes all
         keys if the hot ones are too many to list.
         """
-        if not self._values:
+        if not self:
             return ordinary(rows)
-        if len(self._values) == LISTED_KEYS:
+        if len(self._hashes) == LISTED_KEYS:
             return hot(rows)
         return ordinary(rows.where(~self.is_listed)).unionByName(hot(rows.where(self.is_listed)))

@@ -6,9 +6,9 @@ however much it sent, which is what lets later steps order one sensor's windows
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -18,6 +18,9 @@ from bandwatch.spec import DELAY_SECONDS, MEASURES, WINDOW, Measure, WindowShape
 WINDOW_KEY = ("sensor_id", "window_start")
 SHAPE_COLUMNS = ("size_seconds", "slide_seconds")
 TOTALS = ("n_readings", *(m.column(part) for m in MEASURES for part in ("sum", "count")))
+CENSUS_WINDOWS = 100_000
+
+_CENSUS = "readings by first window end"
 
 
 def attributable(readings: DataFrame) -> DataFrame:
@@ -32,6 +35,26 @@ def with_watermark(readings: DataFrame, delay_seconds: int = DELAY_SECONDS) -> D
     return readings.withWatermark("event_time", f"{delay_seconds} seconds")
 
 
+def with_window_census(readings: DataFrame, shape: WindowShape = WINDOW) -> DataFrame:
+    """Have a stream report, per batch, how many readings have their first window end when.
+
+    Spark drops late rows only after it has combined them, and no expression can see the watermark,
+    so this is how :func:`late_readings` counts them. It needs no shuffle and no state.
+    """
+    if not readings.isStreaming:
+        return readings
+    first_start = floor_time(shift_time("event_time", shape.slide - shape.size), shape.slide)
+    first_end, size = F.unix_seconds(first_start) + shape.size, F.lit(CENSUS_WINDOWS)
+    return readings.observe(_CENSUS, F.call_function("approx_top_k", first_end, size, size))
+
+
+def late_readings(observed: Mapping[str, Row], closed_until_millis: int) -> int:
+    """How many readings of a batch missed a window; exact up to ``CENSUS_WINDOWS`` ends a batch."""
+    (counts,) = observed.get(_CENSUS, [None])
+    timed = (end for end in counts or () if end["item"] is not None)
+    return sum(end["count"] for end in timed if 1000 * end["item"] <= closed_until_millis)
+
+
 def event_window(shape: WindowShape = WINDOW) -> Column:
     """Each window that holds a reading's ``event_time``; an untimed reading is in none."""
     return F.window("event_time", f"{shape.size} seconds", f"{shape.slide} seconds")
@@ -64,7 +87,8 @@ def aggregate_windows(
     """``window_start``, ``window_end``, ``sensor_id`` and the aggregates, per non-empty window."""
     if readings.isStreaming:
         # The window struct carries the watermark, so a stream has to group by all of it.
-        grouped = readings.groupBy(event_window(shape), "sensor_id").agg(*aggregates)
+        counted = with_window_census(readings, shape)
+        grouped = counted.groupBy(event_window(shape), "sensor_id").agg(*aggregates)
         start = F.col("window.start")
     else:
         start = F.col("window_start")

@@ -70,9 +70,10 @@ class AlertPlan:
         return encode_alerts(self.alerts, self._spec)
 
 
-def sensor_windows(readings: DataFrame) -> DataFrame:
-    """The standard window averages of the readings that name a sensor, batch or streaming."""
-    return window_averages(with_watermark(attributable(readings)))
+def sensor_windows(readings: DataFrame, spec: AlertSpec = DEFAULT_SPEC) -> DataFrame:
+    """The window averages of the readings that name a sensor, batch or streaming."""
+    watermarked = with_watermark(attributable(readings), spec.delay_seconds)
+    return window_averages(watermarked, spec.window, spec.measures)
 
 
 def coded_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:

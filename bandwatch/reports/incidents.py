@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bandwatch.catalog import query
 from bandwatch.functions.times import shift_time, utc_date
 from bandwatch.operators.components import connected_components
-from bandwatch.operators.links import meet_neighbors, oriented_links
+from bandwatch.operators.links import Neighbors
 from bandwatch.operators.windows import each_pane
 from bandwatch.plans.alerting import coded_alerts
 from bandwatch.sources.folders import snapshot
@@ -51,7 +51,7 @@ def incidents(alerts: DataFrame, links: DataFrame) -> DataFrame:
         covered = F.sequence(first - margin, first + F.col("n_alerts") - 1 + margin)
         return nodes.select("sensor_id", "code", "node", F.explode(covered).alias("slide"))
 
-    touching = meet_neighbors(slides(0), slides(1), oriented_links(links), on=["code", "slide"])
+    touching = Neighbors(links).meet(slides(0), slides(1), on=["code", "slide"])
     edges = touching.select(F.col("node").alias("a"), F.col("neighbor_node").alias("b")).distinct()
 
     per_sensor = (

@@ -111,13 +111,11 @@ def throughput(records: DataFrame) -> DataFrame:
 def repeated_values(records: DataFrame) -> DataFrame:
     """Each record whose value was published on its topic before, and where that first happened."""
     group, order = ["topic", "value_digest"], ["broker_time", "partition_id", "record_offset"]
-    values = records.where(F.col("record_value").isNotNull()).select(
-        "topic", digest("record_value").alias("value_digest"), *order
-    )
-    numbered = HotKeys(values, "value_digest").route(
-        values,
-        lambda rows: number_rows(rows, group, order),
-        lambda rows: number_in_slices(rows, group, order),
+    digested = ["topic", digest("record_value").alias("value_digest"), *order]
+    numbered = HotKeys(records, "record_value").route(
+        records.dropna(subset="record_value"),
+        lambda rows: number_rows(rows.select(digested), group, order),
+        lambda rows: number_in_slices(rows.select(digested), group, order),
     )
     return numbered.where(F.col("position") > 1).select(
         *POSITION,

@@ -7,13 +7,9 @@ left to that folder's retention policy.
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-SMALL_FILE_BYTES = 16 * 2**20
-LEAST_BYTES_PER_TASK = 2**18
-
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -53,26 +49,18 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, **options: str
 ) -> DataFrame:
     """Stream a folder of Parquet files, or a single one."""
-    if Folder(spark, path).size_as_file():
+    if Folder(spark, path).is_file():
         # Spark streams only folders and patterns, so the file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal rows fresh from ``path`` out to idle cores, if that is a single small Parquet file.
-
-    Spark reads such a file in one task, which is slow ahead of costly work such as JSON parsing.
-    Larger inputs have splits of their own and are not shuffled. Rows move in runs, so that the
-    readings of a window can still be combined on the map side.
-    """
-    spark = rows.sparkSession
-    size = Folder(spark, path).size_as_file()
-    tasks = min(spark.sparkContext.defaultParallelism, size // LEAST_BYTES_PER_TASK)
-    if tasks < 2 or size > SMALL_FILE_BYTES:
-        return rows
-    return rows.repartitionById(tasks, F.expr("int(_metadata.row_index div 1024)"))
+def split_into_folders(rows: DataFrame, number: Column, path: str) -> dict[int, str]:
+    """Write rows below ``path`` in one pass, and name the folder of each ``number``, in order."""
+    rows.withColumn("part", number).write.partitionBy("part").parquet(path)
+    names = Folder(rows.sparkSession, path).names()
+    return dict(sorted((int(name.partition("=")[2]), name) for name in names))
 
 
 class Folder:
@@ -86,10 +74,9 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def size_as_file(self) -> int:
-        """The length in bytes if the path turns out to name a file, else 0."""
-        itself = self._entry("")
-        return self._files.getFileStatus(itself).getLen() if self._files.isFile(itself) else 0
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a file."""
+        return self._files.isFile(self._entry(""))
 
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"

@@ -7,20 +7,29 @@ one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bandwatch.functions.times import period_number
 from bandwatch.sources.folders import Folder
 
+FOLDED_AT_ONCE = 12
+
+_REMOVED = "_removed"
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class _Layer(NamedTuple):
+    folder: str
+    generation: int = 0
+
+
 class Delivery(NamedTuple):
     """Names one write. A sender numbers its deliveries in ascending order."""
 
@@ -42,11 +51,6 @@ class Partitioning(NamedTuple):
     def by_period(cls, time: str, seconds: int) -> "Partitioning":
         return cls(f"{time}_by_{seconds}s", period_number(time, seconds))
 
-    @classmethod
-    def by_hash(cls, key: str, buckets: int) -> "Partitioning":
-        bucket = F.pmod(F.hash(F.col(key).cast("long")), F.lit(buckets))
-        return cls(f"{key}_bucket_of_{buckets}", bucket)
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -91,10 +95,12 @@ class BatchTable:
 
 
 class MergeTable:
-    """A partitioned Parquet table in which a write replaces only the partitions it touches.
+    """A partitioned Parquet table to which a write adds only the rows that it changes.
 
-    The newest file in ``commits`` names the folder below ``data`` that holds each partition, and
-    the deliveries applied so far.
+    The newest file in ``commits`` lists the folders below ``data`` that make up each partition,
+    and the deliveries applied so far. Of the rows with one ``key``, the last one written counts.
+    Whenever a partition has ``FOLDED_AT_ONCE`` folders of one generation, they are folded into one
+    of the next, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -103,9 +109,10 @@ class MergeTable:
         path: str,
         schema: StructType,
         partitioning: Partitioning | None = None,
+        key: Sequence[str] = (),
     ) -> None:
-        self._spark = spark
-        self._schema = schema
+        """The ``key`` must decide the partition. Without one, partitions can only be replaced."""
+        self._spark, self._schema, self._key = spark, schema, list(key)
         self._partitioning = partitioning or Partitioning("part", F.lit(0))
         self._data = Folder(spark, f"{path}/data")
         self._commits = Folder(spark, f"{path}/commits")
@@ -119,8 +126,8 @@ class MergeTable:
         head = _newest_commit(Folder(spark, f"{path}/commits"))
         if head is None:
             raise FileNotFoundError(f"nothing has been committed to {path}")
-        schema = StructType.fromJson(head["schema"])
-        return cls(spark, path, schema, Partitioning.by_column(head["partitioning"]))
+        schema, key = StructType.fromJson(head["schema"]), head.get("key", ())
+        return cls(spark, path, schema, Partitioning.by_column(head["partitioning"]), key)
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
@@ -131,62 +138,120 @@ class MergeTable:
         values = rows.select(self._partitioning.value.alias("value")).distinct()
         return [text for (text,) in values.select(F.col("value").cast("string")).collect()]
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The whole table, or some of its partitions."""
-        folders = self._head["folders"]
-        wanted = folders if partitions is None else partitions
-        paths = [f"{self._data.path}/{folders[value]}" for value in wanted if value in folders]
-        if not paths:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._data.path)
-        return reader.parquet(*paths).select(self._schema.names)
+    def read(
+        self, partitions: Iterable[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The whole table, or some of its partitions.
+
+        ``matching`` has some key columns, and selects rows before any of them is shuffled.
+        """
+        stacks = self._stacks(partitions)
+        rows = self._scan([stack[0] for stack in stacks if len(stack) == 1], matching)
+        if layered := [layer for stack in stacks if len(stack) > 1 for layer in stack]:
+            rows = rows.union(self._newest(self._scan(layered, matching)))
+        return rows.where(F.isnull(_REMOVED)).select(self._schema.names)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with one of ``keys``, read from only their partitions."""
+        return self.read(self.partitions_of(keys), keys) if self.partitions() else self.read()
+
+    def versions(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the table and some that they have replaced. This needs no shuffle."""
+        layers = [layer for stack in self._stacks(partitions) for layer in stack]
+        return self._scan(layers).where(F.isnull(_REMOVED)).select(self._schema.names)
 
     def has_applied(self, delivery: Delivery | None) -> bool:
         if delivery is None:
             return False
         return delivery.number <= self._head["applied"].get(delivery.sender, -1)
 
+    def upsert(
+        self, rows: DataFrame, delivery: Delivery | None = None, removed: DataFrame | None = None
+    ) -> None:
+        """Store ``rows``, one per key, and withdraw the ``removed`` keys, reading nothing."""
+        if not self._key:
+            raise ValueError("only a table with a key takes changes to single rows")
+        if self.has_applied(delivery):
+            return
+        changes = self._as_stored(rows)
+        if removed is not None:
+            marks = removed.select(*self._key, F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        changes = changes.withColumn(*self._partitioning).hint("rebalance", self._partitioning.name)
+        stacks = {
+            value: self._folded([*self._head["folders"].get(value, []), layer])
+            for value, layer in self._write(changes).items()
+        }
+        self._commit(stacks, (), delivery)
+
     def merge(self, rows: DataFrame, combine: Combine, delivery: Delivery | None = None) -> None:
-        """Replace the partitions that ``rows`` touch by ``combine(their stored rows, rows)``.
+        """Store ``combine(the stored rows with the keys of rows, rows)``.
 
         Name the ``delivery`` if combining it twice would change the result: it is then applied
-        only once. ``rows`` are read twice, so cache them if they are costly.
+        only once. ``rows`` are read up to three times, so cache them if they are costly.
         """
-        if self.has_applied(delivery):
-            return
-        touched = self.partitions_of(rows) if self.partitions() else []
-        written = self._write(combine(self.read(touched), rows))
-        if unread := (written.keys() & self.partitions()) - set(touched):
-            raise RuntimeError(f"the merge would overwrite partitions it has not read: {unread}")
-        self._commit(written, touched, delivery)
+        if not self.has_applied(delivery):
+            self.upsert(combine(self.lookup(rows.select(self._key)), rows), delivery)
 
-    def replace(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, emptied: Iterable[str] = (), delivery: Delivery | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` touch, and those in ``emptied``, by ``rows``."""
-        self._commit(self._write(rows), emptied, None)
-
-    def replace_all(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         if not self.has_applied(delivery):
-            self._commit(self._write(rows), self.partitions(), delivery)
+            written = self._write(self._as_stored(rows).withColumn(*self._partitioning))
+            self._commit({value: [layer] for value, layer in written.items()}, emptied, delivery)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier writes that the table no longer reads, for a retention job."""
-        in_use = set(self._head["folders"].values())
+        in_use = {layer.folder for stack in self._stacks(None) for layer in stack}
         writes = [name for name in self._data.names() if name < self._next_write()]
         folders = (f"{write}/{name}" for write in writes for name in self._data.names(write))
         return [f"{self._data.path}/{folder}" for folder in folders if folder not in in_use]
 
+    def _stacks(self, partitions: Iterable[str] | None) -> list[list[_Layer]]:
+        stacks = self._head["folders"]
+        return [stacks[v] for v in (stacks if partitions is None else partitions) if v in stacks]
+
+    def _scan(self, layers: list[_Layer], matching: DataFrame | None = None) -> DataFrame:
+        schema = StructType([*self._schema]).add(_REMOVED, "boolean").add("write", "string")
+        if not layers:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._data.path)
+        rows = reader.parquet(*(f"{self._data.path}/{layer.folder}" for layer in layers))
+        if matching is not None:
+            wanted = matching.distinct().toDF(*(f"wanted_{name}" for name in matching.columns))
+            alike = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in matching.columns]
+            rows = rows.join(wanted, alike, "semi")
+        return rows.select(schema.names)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("write")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return _conform(rows, self._schema).withColumn(_REMOVED, F.lit(None).cast("boolean"))
+
+    def _folded(self, stack: list[_Layer]) -> list[_Layer]:
+        older, newest = stack[:-FOLDED_AT_ONCE], stack[-FOLDED_AT_ONCE:]
+        if len(newest) < FOLDED_AT_ONCE or newest[0].generation != newest[-1].generation:
+            return stack
+        rows = self._newest(self._scan(newest)).drop("write")
+        rows = rows if older else rows.where(F.isnull(_REMOVED))
+        written = self._write(rows.withColumn(*self._partitioning), newest[0].generation + 1)
+        return self._folded([*older, *written.values()])
+
     def _next_write(self) -> str:
         return f"write={self._head['version'] + 1:012d}"
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, generation: int = 0) -> dict[str, _Layer]:
         """Write rows where no reader sees them yet, and give the folder of each partition."""
         write = f"{self._next_write()}-{uuid.uuid4().hex}"
-        divided = _conform(rows, self._schema).withColumn(*self._partitioning)
-        divided.write.partitionBy(self._partitioning.name).parquet(f"{self._data.path}/{write}")
-        return {name.partition("=")[2]: f"{write}/{name}" for name in self._data.names(write)}
+        rows.write.partitionBy(self._partitioning.name).parquet(f"{self._data.path}/{write}")
+        names = self._data.names(write)
+        return {name.partition("=")[2]: _Layer(f"{write}/{name}", generation) for name in names}
 
     def _commit(
-        self, written: dict[str, str], emptied: Iterable[str], delivery: Delivery | None
+        self, stacks: dict[str, list[_Layer]], emptied: Iterable[str], delivery: Delivery | None
     ) -> None:
         gone = set(emptied)
         kept = {value: at for value, at in self._head["folders"].items() if value not in gone}
@@ -194,7 +259,8 @@ class MergeTable:
             "version": self._head["version"] + 1,
             "schema": self._schema.jsonValue(),
             "partitioning": self._partitioning.name,
-            "folders": kept | written,
+            "key": self._key,
+            "folders": kept | stacks,
             "applied": self._head["applied"] | dict([delivery] if delivery else []),
         }
         draft = f"_draft-{uuid.uuid4().hex}"
@@ -212,4 +278,11 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 
 def _newest_commit(commits: Folder) -> dict | None:
     names = commits.names()
-    return json.loads(commits.read_text(names[-1])) if names else None
+    if not names:
+        return None
+    head = json.loads(commits.read_text(names[-1]))
+    for value, stack in head["folders"].items():
+        # Tables written by release 0.1 name a single folder per partition.
+        layers = [[stack]] if isinstance(stack, str) else stack
+        head["folders"][value] = [_Layer(*layer) for layer in layers]
+    return head

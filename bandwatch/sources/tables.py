@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandwatch.sources.folders import spread, stream_parquet, working_folder
+from bandwatch.sources.folders import stream_parquet, working_folder
 from bandwatch.sources.rule_files import write_rule_file
 from bandwatch.sources.topics import RECORD_SCHEMA, FolderTopic
 
@@ -15,6 +15,7 @@ SCHEMAS = {
         "reading_id BIGINT, sensor_id BIGINT, event_time TIMESTAMP, arrival_time TIMESTAMP, "
         "temperature INT, humidity INT"
     ),
+    "sensor_history": "sensor_id BIGINT, event_time TIMESTAMP, temperature DOUBLE, humidity DOUBLE",
     "alert_rules": f"rule_id BIGINT, {_BOUNDS}, code INT, message STRING",
     "rule_files": "file_id BIGINT, effective_from TIMESTAMP, csv_text STRING",
     "rule_changes": (
@@ -48,12 +49,6 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
-def readings_to_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed readings, divided among the cores for turning them into JSON."""
-    readings = read_table(spark, data_dir, "sensor_readings")
-    return spread(readings, table_path(data_dir, "sensor_readings"))
-
-
 def archived_topic(data_dir: str, table: str) -> FolderTopic:
     """A table of raw records, standing in for the topic from which it was copied."""
     return FolderTopic(table_path(data_dir, table))

@@ -8,11 +8,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from bandwatch.sources.folders import spread, stream_parquet
+from bandwatch.sources.folders import stream_parquet
 
 RECORD_SCHEMA = (
     "topic STRING, partition_id INT, record_offset BIGINT, record_key BINARY, "
@@ -28,6 +28,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the earliest one present."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records that the topic holds now."""
+
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """A writer that delivers a stream of records at least once."""
 
@@ -90,7 +93,13 @@ class KafkaTopic:
         return {**self.broker.options(), "topic": self.name}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return self._load(spark.readStream, spark.sparkContext.defaultParallelism)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._load(spark.read, spark.sparkContext.defaultParallelism)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, cores: int) -> DataFrame:
+        reader = reader.option("minPartitions", cores)
         return from_kafka_columns(reader.load(format="kafka", **self.read_options()))
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
@@ -133,12 +142,10 @@ class FolderTopic:
     source_options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        records = stream_parquet(spark, self.path, RECORD_SCHEMA, **self.source_options)
-        return spread(records, self.path)
+        return stream_parquet(spark, self.path, RECORD_SCHEMA, **self.source_options)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The records that the folder holds now."""
-        return spread(spark.read.schema(RECORD_SCHEMA).parquet(self.path), self.path)
+        return spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         return self._stamp(records).writeStream.format("parquet").option("path", self.path)

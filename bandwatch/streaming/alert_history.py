@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bandwatch.catalog import query
 from bandwatch.functions.parsing import utf8_text
 from bandwatch.functions.times import MINUTE, floor_time
-from bandwatch.operators.ordering import keep_incoming
 from bandwatch.operators.records import decode_alerts, digest
-from bandwatch.sources.stored import MergeTable, Partitioning
+from bandwatch.sources.stored import MergeTable, Partitioning, cached
 from bandwatch.sources.tables import stream_table
 from bandwatch.sources.topics import POSITION
+from bandwatch.spec import DEFAULT_SPEC, AlertSpec
 from bandwatch.streaming.runner import JobFolders, StreamJob
 from bandwatch.streaming.sinks import (
     BACKLOG_PARTITION_SECONDS,
@@ -23,80 +24,91 @@ from bandwatch.streaming.sinks import (
 COUNT_PERIOD_SECONDS = 10 * MINUTE
 
 _COUNT_KEY = ["period_start", "code"]
+_VALUE_KEY = [*_COUNT_KEY, "value_digest"]
+_COUNTS = (
+    "period_start TIMESTAMP, code INT, n_records BIGINT, n_distinct BIGINT, "
+    "last_published TIMESTAMP"
+)
+
 
+def alert_history(records: DataFrame, spec: AlertSpec = DEFAULT_SPEC) -> DataFrame:
+    """One typed row per alert record. It is ``usable`` if it has a window and a code.
 
-def alert_history(records: DataFrame) -> DataFrame:
-    """One typed row per alert record. It is ``usable`` if it has a window and a code."""
+    If the ``spec`` publishes the sensor, the history has a ``sensor_id`` as well.
+    """
     usable = (
         F.col("window_start").isNotNull()
         & F.col("window_end").isNotNull()
         & F.col("code").isNotNull()
     )
-    return decode_alerts(records).select(
+    return decode_alerts(records, spec).select(
         *POSITION,
         "broker_time",
         utf8_text(F.col("record_key")).alias("alert_key"),
         "window_start",
         "window_end",
-        "t_avg",
-        "h_avg",
-        "code",
-        "message",
+        *(name for name in spec.alert_fields if name != "window"),
         usable.alias("usable"),
     )
 
 
-def history_job(records: DataFrame, folders: JobFolders) -> StreamJob:
+def history_job(
+    records: DataFrame, folders: JobFolders, spec: AlertSpec = DEFAULT_SPEC
+) -> StreamJob:
     """Store every record of the alerts topic, typed, in a table that outlives the topic."""
-    return append_job(alert_history(records), folders)
+    return append_job(alert_history(records, spec), folders)
 
 
 def alert_counts_job(
-    records: DataFrame, folders: JobFolders, partition_seconds: int = LIVE_PARTITION_SECONDS
+    records: DataFrame,
+    folders: JobFolders,
+    spec: AlertSpec = DEFAULT_SPEC,
+    partition_seconds: int = LIVE_PARTITION_SECONDS,
 ) -> StreamJob:
     """Keep a table of the records, and the different values, per code and ten minutes.
 
-    A replay may come at any time, so no value can ever be forgotten. Their tallies are therefore
-    kept in a table, of which a batch reads only the partitions it touches, and not in the state
-    store, which would grow for ever.
+    A replay may come at any time, so no value can ever be forgotten. Their digests are therefore
+    kept in a table, of which a batch searches only the partitions it touches, and not in the state
+    store, which would grow for ever. Counts are committed first, so that a batch which is delivered
+    again still finds its own values new.
     """
     spark = records.sparkSession
     partitioning = Partitioning.by_period("period_start", partition_seconds)
     values = (
-        decode_alerts(records)
+        decode_alerts(records, spec)
         .select(
             floor_time("window_start", COUNT_PERIOD_SECONDS).alias("period_start"),
             "code",
             digest("record_value").alias("value_digest"),
-            F.lit(1).cast("long").alias("n_records"),
-            F.col("broker_time").alias("last_published"),
+            "broker_time",
         )
         .dropna(subset=_COUNT_KEY)
     )
-    tallies = MergeTable(spark, f"{folders.progress}/tallies", values.schema, partitioning)
-    counts = MergeTable(spark, folders.output, _count_values(values).schema, partitioning)
+    seen_schema, counts_schema = values.select(_VALUE_KEY).schema, StructType.fromDDL(_COUNTS)
+    seen = MergeTable(spark, f"{folders.progress}/tallies", seen_schema, partitioning, _VALUE_KEY)
+    counts = MergeTable(spark, folders.output, counts_schema, partitioning, _COUNT_KEY)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tallies.merge(
-            batch, lambda old, new: _tally(old.unionByName(new)), batch_delivery(batch_id)
-        )
-        changed = batch.select(_COUNT_KEY).distinct()
-        recounted = _count_values(tallies.read(tallies.partitions_of(batch)))
-        counts.merge(recounted.join(changed, _COUNT_KEY, "left_semi"), keep_incoming(_COUNT_KEY))
+        known = seen.lookup(batch.select(_VALUE_KEY)).withColumn("n_distinct", F.lit(0))
+        with cached(batch.join(known, _VALUE_KEY, "left").fillna({"n_distinct": 1})) as tallies:
+            counts.merge(tallies, _add_counts, batch_delivery(batch_id))
+            seen.upsert(tallies.where(F.col("n_distinct") == 1), batch_delivery(batch_id))
 
-    return StreamJob(values, each_batch(store, counts.read, condense=_tally), folders.progress)
+    sink = each_batch(store, counts.read, condense=_tally)
+    return StreamJob(values, sink, folders.progress, folders.output)
 
 
 def _tally(values: DataFrame) -> DataFrame:
-    return values.groupBy(*_COUNT_KEY, "value_digest").agg(
-        F.sum("n_records").alias("n_records"), F.max("last_published").alias("last_published")
+    return values.groupBy(_VALUE_KEY).agg(
+        F.count("*").alias("n_records"), F.max("broker_time").alias("last_published")
     )
 
 
-def _count_values(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(_COUNT_KEY).agg(
+def _add_counts(stored: DataFrame, tallies: DataFrame) -> DataFrame:
+    both = stored.unionByName(tallies.select(stored.columns))
+    return both.groupBy(_COUNT_KEY).agg(
         F.sum("n_records").alias("n_records"),
-        F.count("*").alias("n_distinct"),
+        F.sum("n_distinct").alias("n_distinct"),
         F.max("last_published").alias("last_published"),
     )
 
@@ -113,4 +125,5 @@ def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published alerts per code and ten minutes, counted with and without replays."""
     records = stream_table(spark, data_dir, "alert_records")
     folders = JobFolders.fresh(spark, "counts")
-    return alert_counts_job(records, folders, BACKLOG_PARTITION_SECONDS).drained_result()
+    job = alert_counts_job(records, folders, partition_seconds=BACKLOG_PARTITION_SECONDS)
+    return job.drained_result()

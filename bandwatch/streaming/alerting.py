@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bandwatch.catalog import query
+from bandwatch.functions.times import DAY
 from bandwatch.operators.records import decode_readings, records_as_text
 from bandwatch.operators.windows import WINDOW_KEY, window_averages, with_watermark
 from bandwatch.plans.alerting import STAGES, AlertPlan
@@ -25,13 +26,7 @@ from bandwatch.streaming.runner import (
     checkpoint_folder,
     drain_together,
 )
-from bandwatch.streaming.sinks import (
-    BACKLOG_PARTITION_SECONDS,
-    LIVE_PARTITION_SECONDS,
-    append_job,
-    console,
-    upsert_job,
-)
+from bandwatch.streaming.sinks import append_job, console, upsert_job
 
 # An archive gets no new records, so there is nothing to wait for between triggers.
 ARCHIVE_TRIGGER_SECONDS = 0.05
@@ -71,24 +66,21 @@ def topic_averages(records: DataFrame, spec: AlertSpec = DEFAULT_SPEC) -> DataFr
     return window_averages(readings, spec.window, spec.measures)
 
 
-def running_averages_job(
-    averages: DataFrame, folders: JobFolders, partition_seconds: int = LIVE_PARTITION_SECONDS
-) -> StreamJob:
+def running_averages_job(averages: DataFrame, folders: JobFolders) -> StreamJob:
     """Keep a table of the latest averages of every window, open or closed."""
-    partitioning = Partitioning.by_period("window_start", partition_seconds)
-    return upsert_job(averages, WINDOW_KEY, partitioning, folders)
+    return upsert_job(averages, WINDOW_KEY, Partitioning.by_period("window_start", DAY), folders)
 
 
 def stored_tap(plan: AlertPlan, stage: str, folder: str) -> StreamJob:
     """Store one stage below ``folder``, with its own progress. Averages are stored while open."""
     folders = JobFolders.under(f"{folder}/{stage}")
     if stage == "averages":
-        return running_averages_job(plan.averages, folders, BACKLOG_PARTITION_SECONDS)
+        return running_averages_job(plan.averages, folders)
     return append_job(plan.stage(stage), folders)
 
 
 def printed_tap(
-    plan: AlertPlan, stage: str, folder: str, truncate: bool = True, max_rows: int = 20
+    plan: AlertPlan, stage: str, folder: str, truncate: bool = True, max_rows: int | None = None
 ) -> StreamJob:
     """Print one stage, with its own progress below ``folder``. Averages are shown while open."""
     mode = "update" if stage == "averages" else "append"
@@ -137,7 +129,7 @@ def readings_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_averages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest sliding means, including those of windows that are still open."""
     averages, folders = _archive_averages(spark, data_dir), JobFolders.fresh(spark, "averages")
-    return running_averages_job(averages, folders, BACKLOG_PARTITION_SECONDS).drained_result()
+    return running_averages_job(averages, folders).drained_result()
 
 
 @query
@@ -170,7 +162,7 @@ def stage_taps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def printed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the first alerts of each batch of the backlog, and report on that run."""
+    """Print every alert of the backlog, and report on that run."""
     tap = printed_tap(archive_plan(spark, data_dir), "alerts", working_folder(spark, "printed"))
     return spark.createDataFrame([Row(**asdict(tap.drain()))])
 

@@ -1,32 +1,44 @@
 """Live views of the fleet: current values, reporting runs, silences and buildings."""
 
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bandwatch.catalog import query
-from bandwatch.functions.times import MINUTE, floor_time, period_number, shift_time
+from bandwatch.functions.times import DAY, MINUTE, floor_time, period_number, shift_time
 from bandwatch.operators.ordering import number_stretches
-from bandwatch.operators.windows import attributable, event_window, means, with_watermark
+from bandwatch.operators.windows import (
+    attributable,
+    event_window,
+    means,
+    with_watermark,
+    with_window_census,
+)
 from bandwatch.sources.stored import MergeTable, Partitioning, cached
 from bandwatch.sources.tables import read_table, stream_table
-from bandwatch.spec import DELAY_SECONDS, MEASURES, Measure
+from bandwatch.spec import DEFAULT_SPEC, DELAY_SECONDS, AlertSpec, Measure
 from bandwatch.streaming.runner import JobFolders, StreamJob
-from bandwatch.streaming.sinks import LIVE_PARTITION_SECONDS, append_job, batch_delivery, each_batch
+from bandwatch.streaming.sinks import append_job, batch_delivery, each_batch
+
+log = logging.getLogger(__name__)
 
 RUN_GAP_SECONDS = 30
 SILENCE_SECONDS = 5 * MINUTE
-SENSOR_BUCKETS = 8
 
 _SPAN = (
     "sensor_id BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP, alarm_at TIMESTAMP, "
     "resumed_at TIMESTAMP, settled_in STRING"
 )
+_SPAN_KEY = ["settled_in", "sensor_id", "first_seen"]
 _UNSETTLED = "unsettled"
 
 
 def latest_state_job(
-    readings: DataFrame, folders: JobFolders, buckets: int = SENSOR_BUCKETS
+    readings: DataFrame, folders: JobFolders, spec: AlertSpec = DEFAULT_SPEC
 ) -> StreamJob:
     """Keep a table of each sensor's newest values, which a late reading never overwrites.
 
@@ -37,15 +49,15 @@ def latest_state_job(
         "sensor_id",
         F.lit(1).cast("long").alias("n_readings"),
         F.col("event_time").alias("last_event_time"),
-        *(column for measure in MEASURES for column in _reported_value(measure)),
+        *(column for measure in spec.measures for column in _reported_value(measure)),
     )
-    partitioning = Partitioning.by_hash("sensor_id", buckets)
-    table = MergeTable(readings.sparkSession, folders.output, states.schema, partitioning)
+    table = MergeTable(readings.sparkSession, folders.output, states.schema, key=["sensor_id"])
+    newest = partial(_newest, measures=spec.measures)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, lambda old, new: _newest(old.unionByName(new)), batch_delivery(batch_id))
+        table.merge(batch, lambda old, new: newest(old.unionByName(new)), batch_delivery(batch_id))
 
-    sink = each_batch(store, table.read, condense=_newest)
+    sink = each_batch(store, table.read, condense=newest)
     return StreamJob(states, sink, folders.progress, folders.output)
 
 
@@ -62,18 +74,20 @@ def _reported_value(measure: Measure) -> list[Column]:
     ]
 
 
-def _newest(states: DataFrame) -> DataFrame:
+def _newest(states: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     merged = states.groupBy("sensor_id").agg(
         F.sum("n_readings").alias("n_readings"),
         F.max("last_event_time").alias("last_event_time"),
-        *(F.max(F.struct(_value_columns(measure))).alias(measure.name) for measure in MEASURES),
+        *(F.max(F.struct(_value_columns(measure))).alias(measure.name) for measure in measures),
     )
     return merged.select(
-        "sensor_id", "n_readings", "last_event_time", *(f"{m.name}.*" for m in MEASURES)
+        "sensor_id", "n_readings", "last_event_time", *(f"{m.name}.*" for m in measures)
     )
 
 
-def reporting_runs(readings: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> DataFrame:
+def reporting_runs(
+    readings: DataFrame, gap_seconds: int = RUN_GAP_SECONDS, delay_seconds: int = DELAY_SECONDS
+) -> DataFrame:
     """Summarise each stretch in which a sensor reports at least every ``gap_seconds``.
 
     Times count in whole seconds, and those before the epoch not at all. A stream emits a run once
@@ -81,7 +95,7 @@ def reporting_runs(readings: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> D
     """
     timed = attributable(readings).withColumn("event_time", floor_time("event_time", 1))
     return (
-        with_watermark(timed.where(F.unix_seconds("event_time") >= 0))
+        with_watermark(timed.where(F.unix_seconds("event_time") >= 0), delay_seconds)
         .groupBy("sensor_id", F.session_window("event_time", f"{gap_seconds} seconds"))
         .agg(
             F.min("event_time").alias("run_start"),
@@ -93,40 +107,57 @@ def reporting_runs(readings: DataFrame, gap_seconds: int = RUN_GAP_SECONDS) -> D
     )
 
 
-def runs_job(readings: DataFrame, folders: JobFolders) -> StreamJob:
+def runs_job(readings: DataFrame, folders: JobFolders, spec: AlertSpec = DEFAULT_SPEC) -> StreamJob:
     """Store a summary of each reporting run of a sensor, once the run has ended."""
-    return append_job(reporting_runs(readings), folders)
+    return append_job(reporting_runs(readings, delay_seconds=spec.delay_seconds), folders)
 
 
 def silence_job(
-    readings: DataFrame, folders: JobFolders, seconds: int = SILENCE_SECONDS
+    readings: DataFrame,
+    folders: JobFolders,
+    spec: AlertSpec = DEFAULT_SPEC,
+    seconds: int = SILENCE_SECONDS,
 ) -> StreamJob:
     """Raise an alarm when a sensor is quiet for more than ``seconds``, and note when it resumes.
 
     Time is told by the whole fleet, so an alarm needs no further reading from its own sensor. The
     stored table holds spans of activity, with an ``alarm_at`` once the silence after them is long
-    enough. Its unsettled spans are the job's only state, committed together with the alarms.
+    enough. Its unsettled spans are the job's only state, committed together with the alarms. A
+    batch works on the sensors that it has, or whose time it makes come, and writes what differs.
     """
-    partitioning = Partitioning.by_column("settled_in")
-    spans = MergeTable(
-        readings.sparkSession, folders.output, StructType.fromDDL(_SPAN), partitioning
-    )
+    schema, partitioning = StructType.fromDDL(_SPAN), Partitioning.by_column("settled_in")
+    spans = MergeTable(readings.sparkSession, folders.output, schema, partitioning, _SPAN_KEY)
 
     def activity(batch: DataFrame) -> DataFrame:
         # No silence fits into a period of its own length, so the ends of each period suffice.
         seen = floor_time("event_time", 1)
-        return (
-            batch.groupBy("sensor_id", period_number("event_time", seconds).alias("period"))
-            .agg(F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen"))
-            .drop("period")
-        )
+        periods = batch.groupBy("sensor_id", period_number("event_time", seconds).alias("period"))
+        return periods.agg(
+            F.min(seen).alias("first_seen"),
+            F.max(seen).alias("last_seen"),
+            F.count("*").alias("n_readings"),
+        ).drop("period")
 
-    def renew_unsettled(stored: DataFrame, renewed: DataFrame) -> DataFrame:
-        return stored.where(F.col("settled_in") != _UNSETTLED).unionByName(renewed)
+    def watermark_of(rows: DataFrame) -> int:
+        (newest,) = rows.select(F.max(F.unix_seconds("last_seen"))).first()
+        return (newest or 0) - spec.delay_seconds
 
     def store(fresh: DataFrame, batch_id: int) -> None:
-        with cached(_join_spans(spans.read([_UNSETTLED]), fresh, seconds)) as joined:
-            spans.merge(_with_alarms(joined, seconds), renew_unsettled, batch_delivery(batch_id))
+        waiting = spans.versions([_UNSETTLED])
+        before = watermark_of(waiting)
+        watermark = max(before, watermark_of(fresh))
+        falls_due = (F.unix_seconds("last_seen") + seconds).between(before, watermark)
+        settles = F.unix_seconds("resumed_at").between(before, watermark)
+        sensors = waiting.where(falls_due | settles).select("sensor_id")
+        own = spans.read([_UNSETTLED], sensors.union(fresh.select("sensor_id")))
+        with cached(own) as old, cached(_mark_settled_past(old, fresh)) as marked:
+            (n_past,) = marked.where("is_past").select(F.sum("n_readings")).first()
+            if n_past:
+                log.warning("batch %d: %d readings lie in a settled past", batch_id, n_past)
+            joined = _join_spans(marked.where(~F.col("is_past")), seconds)
+            with cached(_with_alarms(joined, watermark, seconds).select(schema.names)) as new:
+                removed = old.join(new, _SPAN_KEY, "anti")
+                spans.upsert(new.subtract(old), batch_delivery(batch_id), removed)
 
     def alarms() -> DataFrame:
         raised = spans.read().where(F.col("alarm_at").isNotNull())
@@ -138,33 +169,33 @@ def silence_job(
     return StreamJob(signs_of_life, sink, folders.progress, folders.output)
 
 
-def _join_spans(unsettled: DataFrame, fresh: DataFrame, seconds: int) -> DataFrame:
-    """Join spans that no silence separates. Activity from a sensor's settled past is ignored."""
-    of_sensor = Window.partitionBy("sensor_id")
-    in_order = of_sensor.orderBy("first_seen", "last_seen")
+def _mark_settled_past(unsettled: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Both kinds of spans. Activity from before a sensor's unsettled spans ``is_past``."""
+    since = F.col("first_seen").alias("open_since")
+    spans = unsettled.select("sensor_id", "first_seen", "last_seen", since)
+    open_since = F.min("open_since").over(Window.partitionBy("sensor_id"))
+    is_past = (F.col("last_seen") < open_since).eqNullSafe(True)
+    return spans.unionByName(fresh, allowMissingColumns=True).withColumn("is_past", is_past)
+
+
+def _join_spans(spans: DataFrame, seconds: int) -> DataFrame:
+    """Join spans that no silence separates."""
+    in_order = Window.partitionBy("sensor_id").orderBy("first_seen", "last_seen")
     seen_before = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    timely = (
-        unsettled.select(*fresh.columns, F.col("first_seen").alias("open_since"))
-        .unionByName(fresh, allowMissingColumns=True)
-        .withColumn("open_since", F.min("open_since").over(of_sensor))
-        .where(F.col("open_since").isNull() | (F.col("last_seen") >= F.col("open_since")))
-    )
     return (
-        number_stretches(timely, in_order, F.col("first_seen") <= shift_time(seen_before, seconds))
+        number_stretches(spans, in_order, F.col("first_seen") <= shift_time(seen_before, seconds))
         .groupBy("sensor_id", "stretch")
         .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
         .drop("stretch")
     )
 
 
-def _with_alarms(spans: DataFrame, seconds: int) -> DataFrame:
+def _with_alarms(spans: DataFrame, watermark_seconds: int, seconds: int) -> DataFrame:
     """Add each span's alarm. A span is settled once the watermark has reached the next one."""
-    (newest,) = spans.select(F.max(F.unix_seconds("last_seen"))).first()
-    watermark = F.timestamp_seconds(F.lit(newest - DELAY_SECONDS))
+    watermark = F.timestamp_seconds(F.lit(watermark_seconds))
     in_order = Window.partitionBy("sensor_id").orderBy("first_seen")
     due, resumed_at = shift_time("last_seen", seconds), F.col("resumed_at")
-    period = period_number(watermark, LIVE_PARTITION_SECONDS)
-    settled_in = F.when(resumed_at <= watermark, period.cast("string"))
+    settled_in = F.when(resumed_at <= watermark, str(watermark_seconds // DAY))
     return spans.withColumn("resumed_at", F.lead("first_seen").over(in_order)).withColumns(
         {
             "alarm_at": F.when(F.coalesce(resumed_at, watermark) > due, due),
@@ -173,14 +204,16 @@ def _with_alarms(spans: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def building_averages(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+def building_averages(
+    readings: DataFrame, sensors: DataFrame, spec: AlertSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Each building's climate per window, with every sensor weighing the same.
 
     The register is joined to window averages, not to readings, so no sensor makes a hot key.
     """
     per_sensor = (
-        with_watermark(attributable(readings))
-        .groupBy(event_window(), "sensor_id")
+        with_window_census(with_watermark(attributable(readings), spec.delay_seconds), spec.window)
+        .groupBy(event_window(spec.window), "sensor_id")
         .agg(*means(readings))
     )
     per_building = (
@@ -199,9 +232,11 @@ def building_averages(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def buildings_job(readings: DataFrame, sensors: DataFrame, folders: JobFolders) -> StreamJob:
+def buildings_job(
+    readings: DataFrame, sensors: DataFrame, folders: JobFolders, spec: AlertSpec = DEFAULT_SPEC
+) -> StreamJob:
     """Store each building's climate per window, once the window has closed."""
-    return append_job(building_averages(readings, sensors), folders)
+    return append_job(building_averages(readings, sensors, spec), folders)
 
 
 @query
@@ -209,7 +244,7 @@ def sensor_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's newest temperature and humidity, and when it measured them."""
     readings = stream_table(spark, data_dir, "sensor_readings")
     states = latest_state_job(readings, JobFolders.fresh(spark, "latest")).drained_result()
-    values = (name for m in MEASURES for name in (m.name, f"{m.name}_time"))
+    values = (name for m in DEFAULT_SPEC.measures for name in (m.name, f"{m.name}_time"))
     return states.select("sensor_id", "n_readings", "last_event_time", *values)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bandwatch.functions.times import HOUR, floor_time
 from bandwatch.operators.records import decode_readings
 from bandwatch.operators.windows import window_averages, with_watermark
-from bandwatch.spec import AlertSpec
+from bandwatch.spec import DEFAULT_SPEC, AlertSpec
 from bandwatch.streaming import alert_history, alerting, fleet, intake, notifications, scheduled
 from bandwatch.streaming.runner import JobFolders, StreamJob
 
@@ -20,7 +20,7 @@ _CHANGING_TABLES = {"changes"}
 
 @dataclass(frozen=True)
 class Follower:
-    """A function of a stream, some ``tables`` and its folders that gives a job."""
+    """A function of a stream, some ``tables``, its folders and a spec that gives a job."""
 
     build: Callable[..., StreamJob]
     tables: tuple[str, ...] = ()
@@ -31,34 +31,36 @@ class Follower:
         records: DataFrame,
         read: Callable[[str], DataFrame],
         folders: JobFolders,
-        max_lead_seconds: int | None = None,
+        spec: AlertSpec = DEFAULT_SPEC,
     ) -> StreamJob:
         """The job over a topic's records. ``read`` gives each of the tables by its name."""
-        stream = records if self.takes_raw_records else _as_archived(records, max_lead_seconds)
+        stream = records if self.takes_raw_records else _as_archived(records, spec)
         tables = (partial(read, t) if t in _CHANGING_TABLES else read(t) for t in self.tables)
-        return self.build(stream, *tables, folders)
+        return self.build(stream, *tables, folders, spec)
 
 
-def _as_archived(records: DataFrame, max_lead_seconds: int | None) -> DataFrame:
+def _as_archived(records: DataFrame, spec: AlertSpec) -> DataFrame:
     """The readings of a topic under the columns of the typed archive."""
-    return decode_readings(records, AlertSpec(max_lead_seconds=max_lead_seconds)).select(
+    return decode_readings(records, spec).select(
         F.col("record_offset").alias("reading_id"),
         F.col("sensor_id").cast("long"),
         "event_time",
         F.col("broker_time").alias("arrival_time"),
-        "temperature",
-        "humidity",
+        *(measure.name for measure in spec.measures),
     )
 
 
-def _averages_job(readings: DataFrame, folders: JobFolders) -> StreamJob:
+def _averages_job(readings: DataFrame, folders: JobFolders, spec: AlertSpec) -> StreamJob:
     """Keep a table of the latest averages of every window, open or closed."""
-    return alerting.running_averages_job(window_averages(with_watermark(readings)), folders)
+    watermarked = with_watermark(readings, spec.delay_seconds)
+    averages = window_averages(watermarked, spec.window, spec.measures)
+    return alerting.running_averages_job(averages, folders)
 
 
-def _changelog_job(readings: DataFrame, folders: JobFolders) -> StreamJob:
+def _changelog_job(readings: DataFrame, folders: JobFolders, spec: AlertSpec) -> StreamJob:
     """Append every revision of the running averages, with the hour in which it was made."""
-    return scheduled.changelog_job(readings, floor_time(F.current_timestamp(), HOUR), folders)
+    return scheduled.changelog_job(readings, floor_time(F.current_timestamp(), HOUR), folders, spec)
+
 
 
 FOLLOWERS = {

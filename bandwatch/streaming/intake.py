@@ -1,6 +1,7 @@
 """Cleaning the readings topic on the way in: setting bad records aside and removing retries."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,41 +11,44 @@ from pyspark.sql import functions as F
 from bandwatch.catalog import query
 from bandwatch.functions.times import DAY, shift_time
 from bandwatch.operators.records import digest, reading_columns, with_reading_fields
-from bandwatch.sources.stored import BatchTable
+from bandwatch.sources.stored import BatchTable, cached
 from bandwatch.sources.tables import stream_table
 from bandwatch.sources.topics import POSITION
-from bandwatch.spec import DELAY_SECONDS
-from bandwatch.streaming.runner import JobFolders, StreamJob
-from bandwatch.streaming.sinks import append_job, each_batch
+from bandwatch.spec import DEFAULT_SPEC, AlertSpec
+from bandwatch.streaming.runner import JobFolders, Sink, StreamJob, late_until
+from bandwatch.streaming.sinks import each_batch
 
 
-def rejection_reason() -> Column:
+def rejection_reason(spec: AlertSpec = DEFAULT_SPEC) -> Column:
     """Why a parsed record is not fit for averaging, or null if it is.
 
     A clock that is further ahead than the watermark delay would make all other sensors late.
     """
+    max_lead = spec.delay_seconds if spec.max_lead_seconds is None else spec.max_lead_seconds
     return (
         F.when(F.col("record_value").isNull(), "no_value")
         .when(~F.col("is_object"), "not_object")
         .when(F.col("event_time").isNull(), "no_time")
         .when(F.col("sensor_id").isNull(), "no_sensor")
         .when(F.coalesce("temperature", "humidity").isNull(), "no_measure")
-        .when(F.col("event_time") > shift_time("broker_time", DELAY_SECONDS), "clock_ahead")
+        .when(F.col("event_time") > shift_time("broker_time", max_lead), "clock_ahead")
         .when(~F.col("humidity").between(0, 100), "humidity_range")
     )
 
 
-def quarantine_job(records: DataFrame, folders: JobFolders) -> StreamJob:
+def quarantine_job(
+    records: DataFrame, folders: JobFolders, spec: AlertSpec = DEFAULT_SPEC
+) -> StreamJob:
     """Store each record once: typed in ``accepted``, or raw and with a reason in ``quarantine``.
 
     The job's result is the quarantine table.
     """
     is_rejected = F.col("reason").isNotNull()
     judged = (
-        with_reading_fields(records)
-        .withColumn("reason", rejection_reason())
+        with_reading_fields(records, replace(spec, max_lead_seconds=None))
+        .withColumn("reason", rejection_reason(spec))
         .select(
-            F.when(~is_rejected, F.struct(*reading_columns())).alias("accepted"),
+            F.when(~is_rejected, F.struct(*reading_columns(spec))).alias("accepted"),
             F.when(is_rejected, F.struct(*records.columns, "reason")).alias("quarantine"),
         )
     )
@@ -61,37 +65,63 @@ def quarantine_job(records: DataFrame, folders: JobFolders) -> StreamJob:
     return StreamJob(judged, sink, folders.progress, folders.output)
 
 
-def without_retries(records: DataFrame, memory_seconds: int = DAY) -> DataFrame:
-    """The readings of a stream of records, without those that repeat a key and its value.
+def dedup_job(
+    records: DataFrame,
+    folders: JobFolders,
+    spec: AlertSpec = DEFAULT_SPEC,
+    memory_seconds: int = DAY,
+) -> StreamJob:
+    """Store the readings of a topic without the producers' retries.
 
-    Copies whose broker times are at most ``memory_seconds`` apart are always recognised; older
-    records are forgotten, and dropped if they turn up only then. A record without a key is nobody's
-    copy.
+    A retry repeats a key and its value. It is recognised until the topic's broker time is
+    ``memory_seconds`` past the original. That limits the state, but loses no record: those from
+    further back, and those without a key, go around the state by a second read of the batch.
     """
-    # The lengths tell where the key ends, and a null value from an empty one.
-    lengths = F.concat_ws(":", *map(F.octet_length, ("record_key", "record_value")), F.lit(";"))
-    value = F.coalesce("record_value", F.lit(b""))
-    content = digest(F.concat(lengths.cast("binary"), "record_key", value))
-    position = F.concat_ws("/", *POSITION).cast("binary")
-    # Spark's first watermark is the epoch, and it would drop records stamped at or before it.
+    spark = records.sparkSession
+    # Spark's first watermark is the epoch, and it would take records stamped up to then for late.
     seen_at = F.greatest("broker_time", F.timestamp_seconds(F.lit(1)))
-    kept = ("record_key", "event_time", "temperature", "humidity", "sensor_id")
-    readings = (
-        with_reading_fields(records)
-        .select(F.coalesce(content, position).alias("identity"), *reading_columns())
-        .select("identity", seen_at.alias("seen_at"), *kept)
-    )
-    return (
-        _thin_copies(readings, "identity")
-        .withWatermark("seen_at", f"{memory_seconds} seconds")
+    records = records.withColumn("seen_at", seen_at)
+    first_seen = (
+        _thin_copies(_identified(records, spec), "identity")
+        .withWatermark("seen_at", f"{memory_seconds + 1} seconds")
+        # Spark would keep a key for the delay once more, counted from the watermark.
+        .withMetadata("seen_at", {"spark.watermarkDelayMs": 0})
         .dropDuplicatesWithinWatermark(["identity"])
-        .select(*kept)
+        .select(F.when(F.col("identity").isNotNull(), F.col("reading")).alias("reading"))
     )
+    table = BatchTable(spark, folders.output, first_seen.schema["reading"].dataType)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        horizon = F.timestamp_millis(F.lit(late_until(spark, folders.progress, batch_id)))
+        met_the_state = F.col("record.record_key").isNotNull() & (F.col("record.seen_at") > horizon)
+        with cached(batch.where(~met_the_state)) as rows:
+            if rows.count():
+                table.append(_survivors(rows, spec), batch_id)
 
+    raw = records.select(F.struct("*").alias("record"))
+    sink = Sink(lambda stream: stream.writeStream.foreachBatch(store), table.read)
+    both = first_seen.unionByName(raw, allowMissingColumns=True)
+    return StreamJob(both, sink, folders.progress, folders.output, bypasses_state=True)
 
-def dedup_job(records: DataFrame, folders: JobFolders) -> StreamJob:
-    """Store the readings of a topic without the producers' retries."""
-    return append_job(without_retries(records), folders)
+
+def _survivors(rows: DataFrame, spec: AlertSpec) -> DataFrame:
+    """Each ``reading`` that the state let through, and that of each ``record`` it never met."""
+    others = _identified(rows.dropna(subset="record").select("record.*"), spec)
+    old = others.dropna(subset="identity").dropDuplicates(["identity"])
+    others = others.where(F.isnull("identity")).unionByName(old)
+    return rows.dropna(subset="reading").select("reading.*").union(others.select("reading.*"))
+
+
+def _identified(records: DataFrame, spec: AlertSpec) -> DataFrame:
+    """Each record's ``reading`` and, if it has a key, a digest of key and value as ``identity``."""
+    # The lengths tell where the key ends, and a null value from an empty one.
+    lengths = F.concat_ws(":", *map(F.octet_length, ("record_key", "record_value")), F.lit(";"))
+    value = F.coalesce("record_value", F.lit(b""))
+    identity = digest(F.concat(lengths.cast("binary"), "record_key", value)).alias("identity")
+    kept = ("record_key", "event_time", *(measure.name for measure in spec.measures), "sensor_id")
+    parsed = with_reading_fields(records, spec)
+    readings = parsed.select(identity, "seen_at", *reading_columns(spec))
+    return readings.select("identity", "seen_at", F.struct(*kept).alias("reading"))
 
 
 def _thin_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -7,27 +7,25 @@ only later windows. The output is written before the carried tables, so a batch
 again finds them as it did the first time.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bandwatch.catalog import query
-from bandwatch.functions.times import MINUTE, shift_time
-from bandwatch.operators.links import meet_neighbors, oriented_links
-from bandwatch.operators.ordering import keep_incoming, keep_latest
+from bandwatch.functions.times import DAY, MINUTE, shift_time
+from bandwatch.operators.links import Neighbors
+from bandwatch.operators.ordering import latest
 from bandwatch.operators.records import repeatable_key
 from bandwatch.operators.rules import RuleSet
 from bandwatch.operators.windows import WINDOW_KEY
 from bandwatch.plans.alerting import ALERT_KEY, sensor_windows
 from bandwatch.plans.sensor_rules import alerts_with_overrides
-from bandwatch.sources.folders import snapshot
 from bandwatch.sources.stored import BatchTable, MergeTable, Partitioning, cached
 from bandwatch.sources.tables import read_table, read_tables, stream_table
-from bandwatch.spec import WINDOW
+from bandwatch.spec import DEFAULT_SPEC, AlertSpec
 from bandwatch.streaming.runner import JobFolders, StreamJob
 from bandwatch.streaming.sinks import (
     BACKLOG_PARTITION_SECONDS,
@@ -43,37 +41,35 @@ CLEAR_AFTER_WINDOWS = 2
 _ALARM_KEY = ["sensor_id", "code"]
 _NOTIFICATION = "sensor_id BIGINT, code INT, window_start TIMESTAMP, n_suppressed BIGINT"
 _SWITCH = "sensor_id BIGINT, code INT, window_start TIMESTAMP, transition STRING"
-_CODED_WINDOW = "sensor_id BIGINT, window_start TIMESTAMP, codes ARRAY<INT>"
+_TAIL = "sensor_id BIGINT, age INT, window_start TIMESTAMP, codes ARRAY<INT>"
 _ALERT = "sensor_id BIGINT, window_start TIMESTAMP, code INT"
 
 
-def _closed_windows(readings: DataFrame) -> DataFrame:
+def _closed_windows(readings: DataFrame, spec: AlertSpec) -> DataFrame:
     """Window averages with 64-bit sensor ids, whether the readings were decoded or archived."""
-    return sensor_windows(readings.withColumn("sensor_id", F.col("sensor_id").cast("long")))
+    return sensor_windows(readings.withColumn("sensor_id", F.col("sensor_id").cast("long")), spec)
+
+
+def _carried_table(
+    spark: SparkSession, folders: JobFolders, name: str, columns: str, *key: str
+) -> MergeTable:
+    return MergeTable(spark, f"{folders.progress}/{name}", StructType.fromDDL(columns), key=key)
 
 
 def keyed_alerts_job(
-    readings: DataFrame,
-    rules: DataFrame,
-    folders: JobFolders,
-    partition_seconds: int = LIVE_PARTITION_SECONDS,
+    readings: DataFrame, rules: DataFrame, folders: JobFolders, spec: AlertSpec = DEFAULT_SPEC
 ) -> StreamJob:
     """Upsert alerts by a repeatable key, so that no replay, partial or whole, adds a row."""
     rule_set = RuleSet(rules.where(F.col("code").isNotNull()))
-    matches = rule_set.matches(_closed_windows(readings))
+    matches = rule_set.matches(_closed_windows(readings, spec))
 
     def one_per_key(rows: DataFrame) -> DataFrame:
         alerts = rows.groupBy(*ALERT_KEY, "t_avg", "h_avg").agg(F.min("message").alias("message"))
         return alerts.select(repeatable_key().alias("alert_key"), "*")
 
-    partitioning = Partitioning.by_period("window_start", partition_seconds)
-    schema = one_per_key(matches).schema
-    table = MergeTable(readings.sparkSession, folders.output, schema, partitioning)
-    sink = each_batch(
-        lambda alerts, _: table.merge(alerts, keep_incoming(["alert_key"])),
-        table.read,
-        condense=one_per_key,
-    )
+    by_day, schema = Partitioning.by_period("window_start", DAY), one_per_key(matches).schema
+    table = MergeTable(readings.sparkSession, folders.output, schema, by_day, ["alert_key"])
+    sink = each_batch(lambda alerts, _: table.upsert(alerts), table.read, condense=one_per_key)
     return StreamJob(matches, sink, folders.progress)
 
 
@@ -82,13 +78,14 @@ def own_rules_job(
     rules: DataFrame,
     read_changes: Callable[[], DataFrame],
     folders: JobFolders,
+    spec: AlertSpec = DEFAULT_SPEC,
 ) -> StreamJob:
     """Store alerts under each sensor's own rules, where it has some, else under the shared ones.
 
     The edit log is read anew for every batch, so edits take effect without a restart. A backdated
     edit leaves the alerts of windows that have already closed as they are.
     """
-    windows, shared = _closed_windows(readings), RuleSet(rules)
+    windows, shared = _closed_windows(readings, spec), RuleSet(rules)
 
     def alerts(closed: DataFrame) -> DataFrame:
         return alerts_with_overrides(closed, shared, read_changes())
@@ -99,68 +96,70 @@ def own_rules_job(
 
 
 def cooldown_job(
-    readings: DataFrame, rules: DataFrame, folders: JobFolders, seconds: int = COOLDOWN_SECONDS
+    readings: DataFrame,
+    rules: DataFrame,
+    folders: JobFolders,
+    spec: AlertSpec = DEFAULT_SPEC,
+    seconds: int = COOLDOWN_SECONDS,
 ) -> StreamJob:
     """Notify of an alert, then hold back the same sensor's same code for some ``seconds``.
 
     Each notification tells how many alerts were held back since the one before.
     """
     spark, rule_set = readings.sparkSession, RuleSet(rules)
-    schema = StructType.fromDDL(_NOTIFICATION)
-    notifications = BatchTable(spark, folders.output, schema)
-    waits = MergeTable(spark, f"{folders.progress}/waits", schema)
+    notifications = BatchTable(spark, folders.output, StructType.fromDDL(_NOTIFICATION))
+    waits = _carried_table(spark, folders, "waits", _NOTIFICATION, *_ALARM_KEY)
 
-    def notify(windows: DataFrame, batch_id: int) -> None:
-        with cached(_apply_cooldown(rule_set.alerts(windows), waits.read(), seconds)) as rows:
-            notifications.append(rows.where(~F.col("is_wait")), batch_id)
-            waits.replace_all(rows.where("is_wait"), batch_delivery(batch_id))
+    def notify(alerts: DataFrame, batch_id: int) -> None:
+        own_waits = waits.read(matching=alerts.select(_ALARM_KEY))
+        with cached(apply_cooldown(alerts, own_waits, seconds)) as keys:
+            notifications.append(keys.select(*_ALARM_KEY, F.inline("notifications")), batch_id)
+            waits.upsert(keys.select(*_ALARM_KEY, "wait.*"), batch_delivery(batch_id))
 
-    sink = each_batch(notify, notifications.read)
-    return StreamJob(_closed_windows(readings), sink, folders.progress, folders.output)
+    sink = each_batch(
+        notify, notifications.read, condense=lambda rows: rule_set.alerts(rows).select(*ALERT_KEY)
+    )
+    return StreamJob(_closed_windows(readings, spec), sink, folders.progress, folders.output)
 
 
-def _apply_cooldown(alerts: DataFrame, waits: DataFrame, seconds: int) -> DataFrame:
-    """The notifications among new alerts, and the waits after them, marked ``is_wait``.
+def apply_cooldown(alerts: DataFrame, waits: DataFrame, seconds: int) -> DataFrame:
+    """Per sensor and code: the ``notifications`` among new alerts, and the ``wait`` after them.
 
     A wait is a key's last notification with the number of alerts held back since. Whether an alert
-    passes depends on which earlier ones did, which no window function can say, so each sorted
-    partition is walked once while remembering a single wait.
+    passes depends on which earlier ones did, which no window function can say, so each key's
+    starts, at most one per slide, are folded in order.
     """
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        notified, held = None, 0
-        for batch in batches:
-            rows = []
-            columns = (column.to_pylist() for column in batch.columns)
-            for sensor, code, start, carried, is_last in zip(*columns, strict=True):
-                if carried is not None:
-                    notified, held = start, carried
-                elif notified is None or start - notified >= seconds:
-                    rows.append((sensor, code, start, held, False))
-                    notified, held = start, 0
-                else:
-                    held += 1
-                if is_last:
-                    rows.append((sensor, code, notified, held, True))
-                    notified, held = None, 0
-            if rows:
-                yield pa.record_batch(list(zip(*rows, strict=True)), schema=batch.schema)
+    def entry(start: Column, n_suppressed: Column) -> Column:
+        return F.struct(start.alias("window_start"), n_suppressed.alias("n_suppressed"))
 
-    in_order = Window.partitionBy(_ALARM_KEY).orderBy("window_start")
-    timeline = waits.unionByName(alerts.select(*ALERT_KEY), allowMissingColumns=True).select(
-        *_ALARM_KEY,
-        F.unix_seconds("window_start").alias("start"),
-        "n_suppressed",
-        F.lead("window_start").over(in_order).isNull().alias("is_wait"),
+    def state(wait: Column, notifications: Column) -> Column:
+        return F.struct(wait.alias("wait"), notifications.alias("notifications"))
+
+    def step(before: Column, start: Column) -> Column:
+        notified, held = before["wait"]["window_start"], before["wait"]["n_suppressed"]
+        sent = before["notifications"]
+        suppressed = state(entry(notified, held + 1), sent)
+        passed = state(entry(start, F.lit(0)), F.array_append(sent, entry(start, held)))
+        return F.when(start < shift_time(notified, seconds), suppressed).otherwise(passed)
+
+    start, is_wait = F.col("window_start"), F.col("n_suppressed").isNotNull()
+    timeline = waits.unionByName(alerts.select(*ALERT_KEY), allowMissingColumns=True)
+    keys = timeline.groupBy(_ALARM_KEY).agg(
+        entry(F.max(F.when(is_wait, start)), F.zeroifnull(F.max("n_suppressed"))).alias("wait"),
+        F.sort_array(F.collect_list(F.when(~is_wait, start))).alias("starts"),
     )
-    walked = timeline.sortWithinPartitions(*_ALARM_KEY, "start").mapInArrow(walk, timeline.schema)
-    return walked.withColumn("window_start", F.timestamp_seconds("start"))
+    kind = "STRUCT<window_start: TIMESTAMP, n_suppressed: BIGINT>"
+    first = state(F.col("wait"), F.array())
+    first = first.cast(f"STRUCT<wait: {kind}, notifications: ARRAY<{kind}>>")
+    return keys.select(*_ALARM_KEY, F.inline(F.array(F.aggregate("starts", first, step))))
 
 
 def raise_clear_job(
     readings: DataFrame,
     rules: DataFrame,
     folders: JobFolders,
+    spec: AlertSpec = DEFAULT_SPEC,
     raise_after: int = RAISE_AFTER_WINDOWS,
     clear_after: int = CLEAR_AFTER_WINDOWS,
 ) -> StreamJob:
@@ -170,26 +169,25 @@ def raise_clear_job(
     """
     spark, rule_set = readings.sparkSession, RuleSet(rules)
     switches = BatchTable(spark, folders.output, StructType.fromDDL(_SWITCH))
-    alarms = MergeTable(spark, f"{folders.progress}/alarms", StructType.fromDDL(_SWITCH))
-    tails = MergeTable(spark, f"{folders.progress}/tails", StructType.fromDDL(_CODED_WINDOW))
-    newest_first = Window.partitionBy("sensor_id").orderBy(F.desc("window_start"))
-    in_tail = F.row_number().over(newest_first) <= max(raise_after - 1, clear_after)
+    alarms = _carried_table(spark, folders, "alarms", _SWITCH, *_ALARM_KEY)
+    tails = _carried_table(spark, folders, "tails", _TAIL, "sensor_id", "age")
+    age = F.row_number().over(Window.partitionBy("sensor_id").orderBy(F.desc("window_start")))
+    in_tail = F.col("age") <= max(raise_after - 1, clear_after)
 
     def with_codes(windows: DataFrame) -> DataFrame:
         return rule_set.with_codes(windows).select(*WINDOW_KEY, "codes")
 
     def switch(windows: DataFrame, batch_id: int) -> None:
-        delivery = batch_delivery(batch_id)
-        recent = windows.withColumn("is_new", F.lit(True)).unionByName(
-            tails.read(), allowMissingColumns=True
-        )
+        delivery, sensors = batch_delivery(batch_id), windows.select("sensor_id")
+        fresh = windows.withColumn("is_new", F.lit(True))
+        recent = tails.read(matching=sensors).unionByName(fresh, allowMissingColumns=True)
         verdicts = _streak_verdicts(recent, raise_after, clear_after)
-        switches.append(_changes_of_state(verdicts, alarms.read()), batch_id)
-        alarms.merge(switches.read(batch_id), keep_latest(_ALARM_KEY, ["window_start"]), delivery)
-        tails.replace_all(recent.withColumn("in_tail", in_tail).where("in_tail"), delivery)
+        switches.append(_changes_of_state(verdicts, alarms.read(matching=sensors)), batch_id)
+        alarms.upsert(latest(switches.read(batch_id), _ALARM_KEY, ["window_start"]), delivery)
+        tails.upsert(recent.withColumn("age", age).where(in_tail), delivery)
 
     sink = each_batch(switch, switches.read, condense=with_codes)
-    return StreamJob(_closed_windows(readings), sink, folders.progress, folders.output)
+    return StreamJob(_closed_windows(readings, spec), sink, folders.progress, folders.output)
 
 
 def _streak_verdicts(windows: DataFrame, raise_after: int, clear_after: int) -> DataFrame:
@@ -234,6 +232,7 @@ def confirmed_alerts_job(
     rules: DataFrame,
     links: DataFrame,
     folders: JobFolders,
+    spec: AlertSpec = DEFAULT_SPEC,
     partition_seconds: int = LIVE_PARTITION_SECONDS,
 ) -> StreamJob:
     """Store the alerts that a linked sensor shares within one slide, and how many sensors do.
@@ -242,14 +241,15 @@ def confirmed_alerts_job(
     confirm it further, so the alerts of the two newest windows are carried over and recounted.
     """
     spark, rule_set = readings.sparkSession, RuleSet(rules)
-    oriented = snapshot(oriented_links(links))
+    neighbors, slide = Neighbors(links), spec.window.slide
     confirmed = MergeTable(
         spark,
         folders.output,
         StructType.fromDDL(f"{_ALERT}, n_neighbors BIGINT"),
         Partitioning.by_period("window_start", partition_seconds),
+        ALERT_KEY,
     )
-    carried = MergeTable(spark, f"{folders.progress}/newest", StructType.fromDDL(_ALERT))
+    carried = _carried_table(spark, folders, "newest", _ALERT)
 
     def highest_count(stored: DataFrame, recounted: DataFrame) -> DataFrame:
         counts = stored.unionByName(recounted).groupBy(*ALERT_KEY)
@@ -259,24 +259,25 @@ def confirmed_alerts_job(
         # Starting from the table plans the joins in the caller's session, where adaptive execution
         # can split a hub's rows. A stateful stream switches that off in the session of its batches.
         recent = carried.read().unionByName(alerts)
-        with cached(_count_confirmations(recent, oriented)) as counts:
+        with cached(_count_confirmations(recent, neighbors, slide)) as counts:
             confirmed.merge(counts, highest_count)
         start = F.unix_seconds("window_start")
         (newest,) = alerts.select(F.max(start)).first()
-        carried.replace_all(recent.where(start >= newest - WINDOW.slide), batch_delivery(batch_id))
+        still_open = recent.where(start >= newest - slide)
+        carried.replace(still_open, carried.partitions(), batch_delivery(batch_id))
 
     sink = each_batch(
         confirm, confirmed.read, condense=lambda rows: rule_set.alerts(rows).select(*ALERT_KEY)
     )
-    return StreamJob(_closed_windows(readings), sink, folders.progress)
+    return StreamJob(_closed_windows(readings, spec), sink, folders.progress)
 
 
-def _count_confirmations(alerts: DataFrame, oriented: DataFrame) -> DataFrame:
-    nearby = F.array(*(shift_time("window_start", step * WINDOW.slide) for step in (-1, 0, 1)))
+def _count_confirmations(alerts: DataFrame, neighbors: Neighbors, slide: int) -> DataFrame:
+    nearby = F.array(*(shift_time("window_start", step * slide) for step in (-1, 0, 1)))
     vouching = alerts.select(
         *_ALARM_KEY, F.col("window_start").alias("start"), F.explode(nearby).alias("window_start")
     )
-    pairs = meet_neighbors(alerts, vouching, oriented, on=["code", "window_start"])
+    pairs = neighbors.meet(alerts, vouching, on=["code", "window_start"])
     both_ways = F.stack(
         F.lit(2),
         *("sensor_id", "window_start", "neighbor_id"),
@@ -294,8 +295,7 @@ def keyed_alert_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts with their sensor and a repeatable key, in a table that replays cannot inflate."""
     readings = stream_table(spark, data_dir, "sensor_readings")
     rules = read_table(spark, data_dir, "alert_rules")
-    folders = JobFolders.fresh(spark, "keyed")
-    return keyed_alerts_job(readings, rules, folders, BACKLOG_PARTITION_SECONDS).drained_result()
+    return keyed_alerts_job(readings, rules, JobFolders.fresh(spark, "keyed")).drained_result()
 
 
 @query
@@ -329,5 +329,7 @@ def neighbor_confirmed_alerts_stream(spark: SparkSession, data_dir: str) -> Data
     readings = stream_table(spark, data_dir, "sensor_readings")
     rules, links = read_tables(spark, data_dir, "alert_rules", "sensor_links")
     folders = JobFolders.fresh(spark, "confirmed")
-    job = confirmed_alerts_job(readings, rules, links, folders, BACKLOG_PARTITION_SECONDS)
+    job = confirmed_alerts_job(
+        readings, rules, links, folders, partition_seconds=BACKLOG_PARTITION_SECONDS
+    )
     return job.drained_result()

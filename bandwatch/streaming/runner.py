@@ -1,14 +1,17 @@
 """Starting, draining and supervising streaming jobs."""
 
+import json
 import logging
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from bandwatch.operators.windows import late_readings
 from bandwatch.sources.folders import Folder, working_folder
 from bandwatch.spec import TRIGGER_SECONDS
 from bandwatch.streaming.settings import stream_settings
@@ -48,30 +51,19 @@ class Sink:
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one run did. Late readings are counted as the (window, sensor) groups they form."""
+    """What one run did.
+
+    ``late_readings`` came after at least one of their windows had closed. ``late_groups`` is
+    Spark's own count of the same loss, in the groups, such as (window, sensor), that they form.
+    """
 
     batches: int = 0
     input_rows: int = 0
-    dropped_as_late: int = 0
-
-
-def await_report(query: StreamingQuery) -> RunReport:
-    """Wait until a query ends, logging each of its batches, and add them up."""
-    report, last_batch, finished = RunReport(), -1, False
-    while not finished:
-        # Spark remembers only the most recent batches, so a long run is polled while it lasts.
-        finished = query.awaitTermination(_POLL_SECONDS)
-        for batch in query.recentProgress:
-            if batch.batchId <= last_batch or "addBatch" not in batch.durationMs:
-                continue
-            last_batch, rows = batch.batchId, batch.numInputRows
-            dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
-            level = logging.WARNING if dropped else logging.INFO
-            log.log(level, "batch %d: %d rows, %d dropped as late", last_batch, rows, dropped)
-            report = RunReport(
-                report.batches + 1, report.input_rows + rows, report.dropped_as_late + dropped
-            )
-    return report
+    late_readings: int = 0
+    late_groups: int = 0
+
+    def __add__(self, other: "RunReport") -> "RunReport":
+        return RunReport(*map(sum, zip(astuple(self), astuple(other), strict=True)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,12 +72,16 @@ class StreamJob:
 
     Name the ``numbered_output`` if the sink skips batches whose number that folder has seen. New
     progress counts from zero again, so the job refuses to start afresh on such a folder.
+
+    A job that ``bypasses_state`` reads its source a second time to save the rows that its state
+    refuses, so its reports count each row once, and none as late.
     """
 
     rows: DataFrame
     sink: Sink
     progress: str
     numbered_output: str | None = None
+    bypasses_state: bool = False
 
     def start(self, every_seconds: float | None = None) -> StreamingQuery:
         """Trigger at a set interval until stopped or, without one, until the backlog is drained."""
@@ -105,6 +101,30 @@ class StreamJob:
         if output is not None and not resumes and Folder(spark, output).names():
             raise FileExistsError(f"{output} was not written with the progress in {self.progress}")
 
+    def await_report(self, query: StreamingQuery) -> RunReport:
+        """Wait until a run of this job ends, logging each of its batches, and add them up."""
+        report, last_batch, finished = RunReport(), -1, False
+        while not finished:
+            # Spark remembers only the most recent batches, so a long run is polled while it lasts.
+            finished = query.awaitTermination(_POLL_SECONDS)
+            for batch in query.recentProgress:
+                if batch.batchId > last_batch and "addBatch" in batch.durationMs:
+                    report, last_batch = report + self._report_batch(batch), batch.batchId
+        return report
+
+    def _report_batch(self, batch: StreamingQueryProgress) -> RunReport:
+        n_groups = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+        n_rows, n_readings = batch.numInputRows, 0
+        if self.bypasses_state:
+            n_rows, n_groups = n_rows // 2, 0
+        if n_groups:
+            closed_until = late_until(self.rows.sparkSession, self.progress, batch.batchId)
+            n_readings = late_readings(batch.observedMetrics, closed_until)
+        message = "batch %d: %d rows; dropped as late: %d readings, in %d groups"
+        level = logging.WARNING if n_groups else logging.INFO
+        log.log(level, message, batch.batchId, n_rows, n_readings, n_groups)
+        return RunReport(1, n_rows, n_readings, n_groups)
+
     def drain(self) -> RunReport:
         """Process what has arrived since the last run, then stop."""
         return drain_together([self])[0]
@@ -122,7 +142,7 @@ class StreamJob:
     def keep_running(
         self,
         every_seconds: float = TRIGGER_SECONDS,
-        wait: Callable[[StreamingQuery], object] = await_report,
+        wait: Callable[[StreamingQuery], object] | None = None,
         max_failures: int = MAX_FAILURES,
         first_pause_seconds: float = 1.0,
     ) -> None:
@@ -134,7 +154,7 @@ class StreamJob:
         while True:
             query = self.start(every_seconds)
             try:
-                wait(query)
+                (wait or self.await_report)(query)
                 return
             except StreamingQueryException:
                 failures = 1 if query.recentProgress else failures + 1
@@ -151,6 +171,14 @@ def checkpoint_folder(progress: str) -> str:
     return f"{progress}/checkpoint"
 
 
+def late_until(spark: SparkSession, progress: str, batch_id: int) -> int:
+    """The epoch millisecond up to which a batch's rows are late: the previous batch's watermark."""
+    if batch_id == 0:
+        return 0
+    offsets = Folder(spark, checkpoint_folder(progress)).read_text(f"offsets/{batch_id - 1}")
+    return json.loads(offsets.splitlines()[1])["batchWatermarkMs"]
+
+
 def drain_together(jobs: Sequence[StreamJob]) -> list[RunReport]:
     """Drain several jobs side by side. If one fails, the others are stopped."""
     queries, reports = [], []
@@ -158,7 +186,7 @@ def drain_together(jobs: Sequence[StreamJob]) -> list[RunReport]:
         for job in jobs:
             queries.append(job.start())
         for job, query in zip(jobs, queries, strict=True):
-            reports.append(await_report(query))
+            reports.append(job.await_report(query))
             log.info("%s: %s", job.progress, reports[-1])
     finally:
         for query in queries:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
 from bandwatch.functions.times import DAY, HOUR, period_number, utc_date
-from bandwatch.operators.records import decode_readings
+from bandwatch.operators.records import with_reading_fields
 from bandwatch.operators.windows import aggregate_windows, attributable, means, with_watermark
 from bandwatch.plans.alerting import AlertPlan
-from bandwatch.sources.folders import Folder, working_folder
+from bandwatch.sources.folders import Folder, split_into_folders, working_folder
 from bandwatch.sources.rule_files import parse_rule_texts
 from bandwatch.sources.stored import BatchTable
 from bandwatch.sources.tables import read_table, read_tables
+from bandwatch.spec import DEFAULT_SPEC, AlertSpec
 from bandwatch.streaming.runner import JobFolders, RunReport, StreamJob
 from bandwatch.streaming.sinks import append_job, each_batch
 
@@ -30,22 +31,22 @@ def replay_schedule(
     """Drain a job once per period of ``arrival`` that has rows, oldest first.
 
     ``job_for_run`` gets the stream and the start of the period. The result is the job's stored
-    output and a report per run, by the period's start in epoch seconds.
+    output and a report per run, by the period's start in epoch seconds. The archive is copied
+    once, so it should have only the columns that the job reads.
     """
     spark = archive.sparkSession
     folder = Folder(spark, working_folder(spark, "schedule"))
-    by_period = archive.withColumn("period", period_number(arrival, every_seconds))
-    by_period.write.partitionBy("period").parquet(f"{folder.path}/pending")
-    periods = sorted(int(name.partition("=")[2]) for name in folder.names("pending"))
+    period = period_number(arrival, every_seconds)
+    pending = split_into_folders(archive, period, f"{folder.path}/pending")
     stream = spark.readStream.schema(archive.schema).parquet(f"{folder.path}/arrived/*")
 
-    if not periods:
+    if not pending:
         return job_for_run(stream, F.timestamp_seconds(F.lit(0))).drained_result(), {}
 
     reports = {}
-    for period in periods:
-        folder.reveal(f"pending/period={period}", f"arrived/{period}")
-        start = period * every_seconds
+    for number, name in pending.items():
+        folder.reveal(f"pending/{name}", f"arrived/{number}")
+        start = number * every_seconds
         job = job_for_run(stream, F.timestamp_seconds(F.lit(start)))
         reports[start] = job.drain()
     return job.result(), reports
@@ -55,14 +56,17 @@ def labelled_alerts_job(
     records: DataFrame, rules: DataFrame, run_hour: Column, folders: JobFolders
 ) -> StreamJob:
     """Append the alerts of the windows that this run closes, labelled with the run."""
-    alerts = AlertPlan.from_records(records, rules).alerts
+    alerts = AlertPlan(with_reading_fields(records), rules).alerts
     return append_job(alerts.select(run_hour.alias("run_hour"), "*"), folders)
 
 
-def changelog_job(readings: DataFrame, run_hour: Column, folders: JobFolders) -> StreamJob:
+def changelog_job(
+    readings: DataFrame, run_hour: Column, folders: JobFolders, spec: AlertSpec = DEFAULT_SPEC
+) -> StreamJob:
     """Append a revision of every window that takes a reading in this run."""
-    readings = with_watermark(readings)
-    running = aggregate_windows(readings, *means(readings), F.count("*").alias("n_readings"))
+    readings = with_watermark(readings, spec.delay_seconds)
+    aggregates = [*means(readings, spec.measures), F.count("*").alias("n_readings")]
+    running = aggregate_windows(readings, *aggregates, shape=spec.window)
     revisions = running.select(run_hour.alias("run_hour"), "*").drop("window_end")
     log = BatchTable(readings.sparkSession, folders.output, revisions.schema)
     sink = each_batch(log.append, log.read, mode="update")
@@ -93,10 +97,14 @@ def reloaded_rules_job(
     return append_job(alerts, folders)
 
 
+def _timed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "reading_records").select("broker_time", "record_value")
+
+
 def _replay_hourly_alerts(
     spark: SparkSession, data_dir: str
 ) -> tuple[DataFrame, dict[int, RunReport]]:
-    records, rules = read_tables(spark, data_dir, "reading_records", "alert_rules")
+    records, rules = _timed_values(spark, data_dir), read_table(spark, data_dir, "alert_rules")
     folders = JobFolders.fresh(spark, "hourly-alerts")
     return replay_schedule(
         records, "broker_time", HOUR, lambda new, at: labelled_alerts_job(new, rules, at, folders)
@@ -112,23 +120,23 @@ def sensor_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def hourly_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hourly run of the alert job: its records, and the window updates it dropped as late."""
+    """Per hourly run of the alert job: its records, and the readings that missed a window."""
     _, reports = _replay_hourly_alerts(spark, data_dir)
-    rows = [(start, run.input_rows, run.dropped_as_late) for start, run in reports.items()]
-    runs = spark.createDataFrame(rows, "run_hour BIGINT, n_records BIGINT, n_dropped BIGINT")
+    rows = [(at, run.input_rows, run.late_readings, run.late_groups) for at, run in reports.items()]
+    columns = "run_hour BIGINT, n_records BIGINT, n_late_readings BIGINT, n_late_groups BIGINT"
+    runs = spark.createDataFrame(rows, columns)
     return runs.withColumn("run_hour", F.timestamp_seconds("run_hour"))
 
 
 @query
 def window_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision that hourly runs make to the running averages."""
-    records = read_table(spark, data_dir, "reading_records")
     folders = JobFolders.fresh(spark, "changelog")
     revisions, _ = replay_schedule(
-        records,
+        _timed_values(spark, data_dir),
         "broker_time",
         HOUR,
-        lambda new, at: changelog_job(decode_readings(new), at, folders),
+        lambda new, at: changelog_job(with_reading_fields(new), at, folders),
     )
     return revisions
 
@@ -139,7 +147,7 @@ def rule_reload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, editions = read_tables(spark, data_dir, "sensor_readings", "rule_files")
     folders = JobFolders.fresh(spark, "daily-alerts")
     alerts, _ = replay_schedule(
-        readings,
+        readings.drop("reading_id"),
         "arrival_time",
         DAY,
         lambda new, at: reloaded_rules_job(new, editions, at, folders),

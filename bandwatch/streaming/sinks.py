@@ -3,30 +3,47 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from bandwatch.functions.times import DAY, HOUR
-from bandwatch.operators.ordering import keep_incoming
 from bandwatch.sources.stored import Delivery, MergeTable, Partitioning, cached
 from bandwatch.streaming.runner import JobFolders, Sink, StreamJob
 
-# An upsert rewrites the partitions that it touches. A job that triggers often wants short ones,
+# A merge searches the partitions that it touches. A job that triggers often wants short ones,
 # and one that takes days of backlog in a single batch wants few.
 LIVE_PARTITION_SECONDS = HOUR
 BACKLOG_PARTITION_SECONDS = DAY
 
+_SHORT_CELL = 20
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def console(mode: str = "append", truncate: bool = True, max_rows: int = 20) -> Sink:
-    """Print the first rows of every batch. Only those rows leave the executors."""
+def console(mode: str = "append", truncate: bool = True, max_rows: int | None = None) -> Sink:
+    """Print every batch, or only its first ``max_rows``."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch {batch_id}: {batch.count()} rows")
-        batch.show(max_rows, truncate)
+        print_rows(batch if max_rows is None else batch.limit(max_rows), truncate)
 
     return each_batch(show, mode=mode)
 
 
+def print_rows(rows: DataFrame, truncate: bool) -> None:
+    """Print one line per row, fetching one partition at a time. Bytes are shown in hexadecimal."""
+    cells = []
+    for name, kind in rows.dtypes:
+        cell = F.hex(name) if kind == "binary" else F.col(name).cast("string")
+        if truncate:
+            shortened = F.concat(F.substring(cell, 1, _SHORT_CELL - 3), F.lit("..."))
+            cell = F.when(F.length(cell) > _SHORT_CELL, shortened).otherwise(cell)
+        cells.append(F.coalesce(cell, F.lit("NULL")))
+    print(" | ".join(rows.columns))
+    for (line,) in rows.select(F.concat_ws(" | ", *cells)).toLocalIterator():
+        print(line.replace("\r", r"\r").replace("\n", r"\n"))
+
+
 def each_batch(
     handle: BatchHandler,
     read: Callable[[], DataFrame] | None = None,
@@ -63,9 +80,11 @@ def append_job(rows: DataFrame, folders: JobFolders) -> StreamJob:
 def upsert_job(
     rows: DataFrame, keys: Sequence[str], partitioning: Partitioning, folders: JobFolders
 ) -> StreamJob:
-    """After each batch, write the rows of an aggregate that it touched over the stored ones."""
-    table = MergeTable(rows.sparkSession, folders.output, rows.schema, partitioning)
-    sink = each_batch(
-        lambda batch, _: table.merge(batch, keep_incoming(keys)), table.read, mode="update"
-    )
-    return StreamJob(rows, sink, folders.progress)
+    """After each batch, store the rows of an aggregate that it touched, and only those."""
+    table = MergeTable(rows.sparkSession, folders.output, rows.schema, partitioning, keys)
+
+    def writer(stream: DataFrame) -> DataStreamWriter:
+        updates = stream.writeStream.outputMode("update")
+        return updates.foreachBatch(lambda batch, _: table.upsert(batch))
+
+    return StreamJob(rows, Sink(writer, table.read), folders.progress)
