@@ -1,28 +1,44 @@
 """Finding the moments at which a sensor's level or noise changed and stayed changed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
 from bandwatch.functions.times import HOUR, MINUTE, period_number
+from bandwatch.operators.change_points import Step, lasting_steps
 from bandwatch.operators.windows import attributable, by_measure
 from bandwatch.sources.tables import read_table
 from bandwatch.spec import HUMIDITY, MEASURES, TEMPERATURE
 
-# The smallest changes that are worth a look at a sensor's rules, in the measure's own unit.
+# The smallest changes that are worth a look at a sensor's rules: in the measure's own unit for the
+# level, and as a factor for the noise.
 LEAST_LEVEL_CHANGE = {TEMPERATURE: 2.0, HUMIDITY: 5.0}
-LEAST_NOISE_CHANGE = {TEMPERATURE: 0.6, HUMIDITY: 1.5}
+LEAST_NOISE_FACTOR = 1.8
+
+# In standard errors. Series whose hours are shuffled almost never show a step this strong.
+LEAST_STRENGTH = 5.0
+LEAST_HOURS = 12
 
-# Shifts in standard errors. A sensor with few reporting hours can rarely show a clear one.
-LEAST_STRENGTH = 3.0
-CLEAR_STRENGTH = 5.0
+# Whole days are compared, so the daily cycle cancels. Noise takes longer to judge than a level.
+LEVEL_CONTEXT_HOURS = 24
+NOISE_CONTEXT_HOURS = 96
+
+_CHANGE = (
+    "sensor_id BIGINT, measure STRING, aspect STRING, changed_at BIGINT, value_before DOUBLE, "
+    "value_after DOUBLE, hours_before BIGINT, hours_after BIGINT, strength DOUBLE"
+)
 
 
 def hourly_behaviour(readings: DataFrame) -> DataFrame:
-    """Per sensor, measure and hour with readings: the ``value`` of two aspects, level and noise.
+    """Per sensor, measure and hour with readings: its ``level``, and its ``noise`` if it shows.
 
     Both are medians over the hour's minutes, of the mean and of the standard deviation, so that a
-    glitch moves neither.
+    glitch moves neither. However much a sensor sends, it has at most 24 such rows a day.
     """
     minutes = (
         attributable(readings)
@@ -37,75 +53,69 @@ def hourly_behaviour(readings: DataFrame) -> DataFrame:
         F.min("since").alias("since"),
         *(F.median(m.column(of)).alias(m.column(of)) for m in MEASURES for of in ("avg", "stddev")),
     )
-    measures = by_measure(
+    return by_measure(
         hours,
         "sensor_id",
         "since",
         level=lambda m: F.col(m.avg),
         noise=lambda m: F.col(m.column("stddev")),
-        least_level=lambda m: F.lit(LEAST_LEVEL_CHANGE[m]),
-        least_noise=lambda m: F.lit(LEAST_NOISE_CHANGE[m]),
-    )
-    aspects = F.stack(
-        F.lit(2), F.lit("level"), "level", "least_level", F.lit("noise"), "noise", "least_noise"
-    )
-    return measures.select(
-        "sensor_id", "measure", "since", aspects.alias("aspect", "value", "least_change")
-    ).dropna()
-
-
-def regime_changes(
-    readings: DataFrame,
-    min_hours: int = 3,
-    context_hours: int = 24,
-    min_strength: float = LEAST_STRENGTH,
-) -> DataFrame:
-    """One row per lasting change of a sensor's level or noise, by a moving two-sample test.
-
-    Before each reporting hour, up to ``context_hours`` of them on either side are compared. The
-    ``strength`` is the shift of the mean in standard errors. A change must be strong, large enough
-    to matter, the strongest within ``min_hours``, and lasting: no later hour of the context falls
-    back nearer to the old mean than to the new one. ``changed_at`` is the first reading after it.
-    Across a large fleet, some changes that are not ``is_clear`` will be chance.
+        least_change=lambda m: F.lit(LEAST_LEVEL_CHANGE[m]),
+    ).dropna(subset="level")
+
+
+def regime_changes(readings: DataFrame) -> DataFrame:
+    """One row per abrupt change of a sensor's level or noise that lasts to the end of its series.
+
+    Excursions that come back, however long, and slow drifts give no row. A change needs
+    ``LEAST_HOURS`` reporting hours on either side. ``changed_at`` is the first reading after it;
+    ``hours_after`` tells how long it has held so far.
     """
-    series = Window.partitionBy("sensor_id", "measure", "aspect").orderBy("since")
-    sides = {
-        "before": series.rowsBetween(-context_hours, -1),
-        "after": series.rowsBetween(0, context_hours - 1),
-    }
-    statistics = {
-        f"{name}_{side}": aggregate("value").over(hours)
-        for side, hours in sides.items()
-        for name, aggregate in (("hours", F.count), ("value", F.avg), ("variance", F.var_samp))
-    }
-    before, after = F.col("value_before"), F.col("value_after")
-    shift, midpoint = F.abs(after - before), (before + after) / 2
-    # The floor keeps a few hours that agree by chance from making any shift look certain.
-    error = F.sqrt(
-        sum(F.col(f"variance_{side}") / F.col(f"hours_{side}") for side in sides)
-        + (F.col("least_change") / CLEAR_STRENGTH / 2) ** 2
-    )
-    lasts = F.when(after > before, F.min("value").over(sides["after"]) > midpoint).otherwise(
-        F.max("value").over(sides["after"]) < midpoint
-    )
-    enough = F.least("hours_before", "hours_after") >= min_hours
-    strongest_nearby = F.max("strength").over(series.rowsBetween(-min_hours, min_hours))
-    return (
-        hourly_behaviour(readings)
-        .withColumns(statistics)
-        .withColumns({"strength": F.when(enough, shift / error), "lasts": lasts})
-        .withColumn("is_peak", F.col("strength") == strongest_nearby)
-        .where(F.col("is_peak") & F.col("lasts"))
-        .where((F.col("strength") >= min_strength) & (shift >= F.col("least_change")))
-        .select(
-            *("sensor_id", "measure", "aspect", F.col("since").alias("changed_at")),
-            *("value_before", "value_after", "hours_before", "hours_after", "strength"),
-            (F.col("strength") >= CLEAR_STRENGTH).alias("is_clear"),
-        )
-    )
+    return changes_in(hourly_behaviour(readings))
+
+
+def changes_in(hours: DataFrame) -> DataFrame:
+    """:func:`regime_changes`, given the :func:`hourly_behaviour`."""
+
+    def changes(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *change) for change in _changes(series.sort_values("since"))])
+
+    series = hours.withColumn("since", F.unix_micros("since")).groupBy("sensor_id", "measure")
+    found = series.applyInPandas(changes, _CHANGE)
+    return found.withColumn("changed_at", F.timestamp_micros("changed_at"))
+
+
+def _changes(series: pd.DataFrame) -> Iterator[tuple]:
+    def described(aspect: str, values: pd.Series, step: Step, before: float, after: float) -> tuple:
+        since = series.since[values.index[step.at]]
+        return aspect, since, before, after, step.at, len(values) - step.at, step.strength
+
+    least_change = series.least_change.iloc[0]
+    for step in _steps(series.level, LEVEL_CONTEXT_HOURS, least_change):
+        yield described("level", series.level, step, step.before, step.after)
+
+    # A sensor that logs once an hour shows its noise only from one hour to the next.
+    is_dense = series.noise.count() > len(series) / 2
+    noise = (series.noise if is_dense else series.level.diff().abs()).dropna()
+    floor = least_change / 20
+    for step in _steps(np.log(noise + floor), NOISE_CONTEXT_HOURS, math.log(LEAST_NOISE_FACTOR)):
+        yield described("noise", noise, step, *(np.exp([step.before, step.after]) - floor))
+
+
+def _steps(values: pd.Series, context: int, least_size: float) -> list[Step]:
+    if len(values) < 2 * LEAST_HOURS:
+        return []
+    return lasting_steps(values.to_numpy(), context, LEAST_HOURS, least_size, LEAST_STRENGTH)
 
 
 @query
 def sensor_regime_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When a sensor's level or noise changed for good, so that its rules need a look."""
-    return regime_changes(read_table(spark, data_dir, "sensor_readings"))
+    """When a sensor's level or noise changed for good, so that its rules need a look.
+
+    The long-term log and the recent readings are sampled differently, so each is searched by
+    itself and named as the ``origin``.
+    """
+    history, recent = (
+        regime_changes(read_table(spark, data_dir, table)).withColumn("origin", F.lit(table))
+        for table in ("sensor_history", "sensor_readings")
+    )
+    return history.union(recent)
