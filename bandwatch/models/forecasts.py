@@ -4,7 +4,6 @@ Every feature of a window comes from that window and earlier ones, and a model l
 windows whose outcome was complete before the cutoff.
 """
 
-import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -14,8 +13,9 @@ from bandwatch.catalog import query
 from bandwatch.functions.bands import band_state
 from bandwatch.functions.times import MINUTE, floor_time, shift_time
 from bandwatch.models.learning import TRAINING_CUTOFF, fit_linear, fit_probability
+from bandwatch.operators.joins import repeat_for_each
 from bandwatch.operators.rules import RuleSet
-from bandwatch.operators.windows import WINDOW_KEY, attributable, in_each_window
+from bandwatch.operators.windows import WINDOW_KEY, attributable, by_measure, in_each_window
 from bandwatch.sources.folders import snapshot
 from bandwatch.sources.tables import read_table, read_tables
 from bandwatch.spec import HUMIDITY, MEASURES, TEMPERATURE, WINDOW, Measure
@@ -26,7 +26,6 @@ HORIZON_SECONDS = MINUTE
 PLAUSIBLE_STEP = {TEMPERATURE: 5.0, HUMIDITY: 12.0}
 
 _LEVELS = ("newer", "before_30s", "before_60s", "recent", "usual")
-_BOUND_QUANTILES = [step / 32 for step in range(33)]
 
 
 def _by_start() -> WindowSpec:
@@ -106,30 +105,42 @@ def forecast_temperature(readings: DataFrame, cutoff: datetime) -> DataFrame:
     return future.select(*WINDOW_KEY, "t_avg", "t_next", (level + step).alias("t_forecast"))
 
 
-def _clearance(rules: DataFrame, measure: Measure) -> Column:
-    """How far a quiet window's newer half is from the nearest band, in plausible steps.
+def with_band_gaps(windows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add, per measure, the ``gap`` from the ``heading`` to the nearest band beyond the ``avg``.
 
-    The bounds are taken from their quantiles, which are all of them in a hand-kept table.
+    Every live band counts. The gap is null if there is none, and 0 once the heading has reached it.
     """
-    live = rules.where((band_state(measure) == "live") & F.col("code").isNotNull())
-    bounds = [measure.lower_bound, measure.upper_bound]
-    lower_bounds, upper_bounds = live.approxQuantile(bounds, _BOUND_QUANTILES, 0.001)
-    mean = F.col(measure.avg)
-    heading = F.col(measure.column("level")) + F.zeroifnull(measure.column("to_newer"))
-    gaps = [F.when(mean <= bound, bound - heading) for bound in sorted(set(lower_bounds))]
-    gaps += [F.when(mean >= bound, heading - bound) for bound in sorted(set(upper_bounds))]
-    nearest = F.array_min(F.array(F.lit(math.inf), *gaps))
-    return F.greatest(nearest, F.lit(0.0)) / PLAUSIBLE_STEP[measure]
+    sides = by_measure(
+        rules.dropna(subset="code"),
+        state=band_state,
+        lower=lambda m: F.col(m.lower_bound).cast("double"),
+        upper=lambda m: F.col(m.upper_bound).cast("double"),
+    )
+    bands = sides.where(F.col("state") == "live").drop("state").distinct()
+    # A blank band keeps the windows in the result when no band is live.
+    blank = rules.sparkSession.range(1).select(F.lit("").alias("measure"))
+    beside = repeat_for_each(windows, bands.unionByName(blank, allowMissingColumns=True))
+
+    def gap(measure: Measure) -> Column:
+        mean, heading = F.col(measure.avg), F.col(measure.column("heading"))
+        lower, upper = F.col("lower"), F.col("upper")
+        ahead = F.when(mean <= lower, lower - heading).when(mean >= upper, heading - upper)
+        nearest = F.min(F.when(F.col("measure") == measure.name, ahead))
+        return F.when(nearest < 0, 0.0).otherwise(nearest).alias(measure.column("gap"))
+
+    return beside.groupBy(windows.columns).agg(*map(gap, MEASURES))
 
 
 def alert_risks(readings: DataFrame, rules: DataFrame, cutoff: datetime) -> DataFrame:
     """From the cutoff on, per window without an alert: the risk of one a minute later.
 
-    The risk is learned from how near each measure is to a band, and how unsteady it is.
+    The risk is learned from how near each measure is heading to a band, and how unsteady it is.
     """
-    features = {"sparseness": 1 / F.sqrt("n_readings")}
+    features, headings = {"sparseness": 1 / F.sqrt("n_readings")}, {}
     for measure in MEASURES:
-        column, clearance = measure.column, _clearance(rules, measure)
+        column = measure.column
+        headings[column("heading")] = F.col(column("level")) + F.zeroifnull(column("to_newer"))
+        clearance = F.col(column("gap")) / PLAUSIBLE_STEP[measure]
         features |= {
             column("near"): F.exp(-2 * clearance),
             column("very_near"): F.exp(-8 * clearance),
@@ -144,6 +155,9 @@ def alert_risks(readings: DataFrame, rules: DataFrame, cutoff: datetime) -> Data
         .withColumn("is_alerting", F.size("codes") > 0)
         .withColumn("alerts_next", _in_window_after(is_alerting, HORIZON_SECONDS))
         .where(~is_alerting)
+        .drop("codes")
+        .withColumns(headings)
+        .transform(with_band_gaps, rules)
         .withColumns(features)
         .select(*WINDOW_KEY, "alerts_next", *features)
     )

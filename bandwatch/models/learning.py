@@ -18,10 +18,9 @@ TRAINING_CUTOFF = datetime(2025, 10, 26, tzinfo=UTC)
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], target: Column) -> Column:
-    """The ridge estimate of ``target``, or 0 if there are too few examples."""
+    """The ridge estimate of ``target``, or 0 if there is no example."""
     training = _labelled_vectors(examples, features, target)
-    needed = 10 * len(features)
-    if training.limit(needed).count() < needed:
+    if training.isEmpty():
         return F.lit(0.0)
     return _weighted_sum(LinearRegression(solver="normal", regParam=0.01).fit(training), features)
 

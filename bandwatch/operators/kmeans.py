@@ -1,18 +1,19 @@
 """K-means that never leaves a cluster empty and does not depend on one lucky start.
 
-Spark ML makes a single start and may return fewer clusters than asked. Here many starts are tried
-on a weighted summary of bounded size (Bachem, Lucic and Krause, "Scalable k-means clustering via
-lightweight coresets", KDD 2018), and the best one is refined by Lloyd's algorithm on all points.
+Spark ML makes a single start and may return fewer clusters than asked. Here many starts are seeded
+by k-means++ (Arthur and Vassilvitskii, 2007), advanced and compared side by side, each step in one
+pass over all points. The best one is then refined by Lloyd's algorithm until it settles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_POINTS = 2_000
-STARTS = 20
+STARTS = 32
+COMPARING_STEPS = 6
 UNSETTLED_SHARE = 0.002
 
 Point = Sequence[float]
@@ -24,7 +25,7 @@ def kmeans_labels(points: DataFrame, axes: Sequence[str], k: int) -> Column:
     ``points`` are read once per step, so they should be stored, and their ``axes`` standardised.
     At the end, at most ``UNSETTLED_SHARE`` of them are nearer to another cluster's mean.
     """
-    centres = _best_start(*_summarise(points, axes), k)
+    centres = [] if points.isEmpty() else _best_start(points, axes, _seeds(points, axes, k))
     if not centres:
         return F.lit(0)
     labels = F.lit(-1)
@@ -62,43 +63,60 @@ def _nearest(axes: Sequence[str], centres: Sequence[Point]) -> Column:
         options.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster")))
     return F.array_min(F.array(*options))
 
+def _per_start(
+    points: DataFrame, axes: Sequence[str], starts: list[np.ndarray], summarise: Callable
+) -> DataFrame:
+    """The rows of ``values`` that ``summarise`` makes of each batch of points, for each ``start``.
 
-def _summarise(points: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Draw points by priority sampling, favouring those far from the origin, with their weights."""
-    importance = sum(F.col(axis) * F.col(axis) for axis in axes) + len(axes)
-    luck = (F.pmod(F.xxhash64(*points.columns), F.lit(2**52)) + 1) / 2**52
-    ranked = points.select(*axes, importance, (importance / luck).alias("priority"))
-    drawn = np.array(ranked.orderBy(F.desc("priority")).take(SUMMARY_POINTS + 1))
-    drawn = drawn.reshape(-1, len(axes) + 2)
-    threshold = drawn[SUMMARY_POINTS:, -1].sum()
-    drawn = drawn[:SUMMARY_POINTS]
-    return drawn[:, :-2], np.maximum(1, threshold / drawn[:, -2])
-
-
-def _best_start(summary: np.ndarray, weights: np.ndarray, k: int) -> list[Point]:
-    """The cheapest result of several runs of weighted k-means++ on the summary."""
-    distinct = np.unique(summary, axis=0)
-    if len(distinct) <= k:
-        return distinct.tolist()
-    generator = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((summary[:, i] - centres[:, i, None]) ** 2 for i in range(summary.shape[1]))
-
-    def run() -> np.ndarray:
-        centres, odds = summary[:0], weights
-        for _ in range(k):
-            centres = np.vstack([centres, generator.choice(summary, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=0)
-        while True:
-            members = (distances(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights
-            members = members[members.any(axis=1)]
-            moved = members @ summary / members.sum(axis=1, keepdims=True)
-            if cost(moved) >= cost(centres):
-                return centres
-            centres = moved
-
-    def cost(centres: np.ndarray) -> float:
-        return weights @ distances(centres).min(axis=0)
-
-    return min((run() for _ in range(STARTS)), key=cost).tolist()
+    It gets the start's number, the points, their squared distances to its centres and their hashes.
+    """
+
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, *columns = (column.to_numpy() for column in batch.columns)
+            coordinates, rows = np.column_stack(columns), []
+            for start, centres in enumerate(starts):
+                distances = ((coordinates[:, None] - centres) ** 2).sum(axis=2)
+                found = summarise(start, coordinates, distances, hashes.view(np.uint64))
+                rows += ({"start": start, "values": list(map(float, row))} for row in found)
+            yield pa.RecordBatch.from_pylist(rows)
+
+    hashed = points.select(F.xxhash64(*points.columns).alias("hash"), *axes)
+    return hashed.mapInArrow(summaries, "start BIGINT, values ARRAY<DOUBLE>")
+
+
+def _seeds(points: DataFrame, axes: Sequence[str], k: int) -> list[np.ndarray]:
+    """Draw each further centre with odds that grow as the squared distance to the nearest one."""
+    starts = [np.empty((0, len(axes)))] * STARTS
+    scramblers = np.random.default_rng(0).integers(2**64, size=(k, STARTS), dtype=np.uint64) | 1
+
+    def favourite(start: int, coordinates: np.ndarray, distances: np.ndarray, hashes: np.ndarray):
+        luck = ((hashes * scramblers[distances.shape[1], start] >> 12) + 0.5) / 2**52
+        priority = (distances.min(axis=1) if distances.size else 1) / -np.log(luck)
+        return [(priority.max(), *coordinates[priority.argmax()])]
+
+    for _ in range(k):
+        drawn = _per_start(points, axes, starts, favourite).groupBy("start").agg(F.max("values"))
+        starts = [
+            np.vstack([starts[start], centre]) if priority > 0 else starts[start]
+            for start, (priority, *centre) in sorted(drawn.collect())
+        ]
+    return starts
+
+
+def _best_start(points: DataFrame, axes: Sequence[str], starts: list[np.ndarray]) -> list[Point]:
+    """The centres of the start that is cheapest after some of Lloyd's steps."""
+
+    def totals(_: int, coordinates: np.ndarray, distances: np.ndarray, __: np.ndarray):
+        nearest = distances.argmin(axis=1)
+        weights = (None, distances.min(axis=1), *coordinates.T)
+        sums = np.column_stack([np.bincount(nearest, weight) for weight in weights])
+        return [(cluster, *row) for cluster, row in enumerate(sums) if row[0]]
+
+    cluster, *addends = (F.col("values")[n] for n in range(3 + len(axes)))
+    for _ in range(COMPARING_STEPS):
+        grouped = _per_start(points, axes, starts, totals).groupBy("start", cluster)
+        sums = np.array(sorted(grouped.agg(*map(F.sum, addends)).collect()))
+        owners, sizes, costs = sums[:, 0].astype(int), sums[:, 2], sums[:, 3]
+        starts = [(sums[:, 4:] / sizes[:, None])[owners == start] for start in range(STARTS)]
+    return starts[np.bincount(owners, costs).astype(np.float32).argmin()].tolist()
