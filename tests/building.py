@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "BINARY": pa.binary(),
     "BOOLEAN": pa.bool_(),
+    "DOUBLE": pa.float64(),
     "INT": pa.int32(),
     "STRING": pa.string(),
     "TIMESTAMP": pa.timestamp("us", "UTC"),

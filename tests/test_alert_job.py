@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bandwatch.operators.records import decode_alerts
 from bandwatch.plans.alerting import AlertPlan
 from bandwatch.sources.topics import FolderTopic
-from bandwatch.spec import AlertSpec, WindowShape
+from bandwatch.spec import TRACEABLE_SPEC, AlertSpec, WindowShape
 from bandwatch.streaming import alerting
 from bandwatch.streaming.runner import JobFolders, RunReport, StreamJob
 from bandwatch.streaming.sinks import append_job, each_batch
@@ -57,7 +57,49 @@ def test_windows_close_once_take_no_late_readings_and_outlive_a_change_of_rules(
     feed.add(sent(9, 610, 100), sent(7, 645, 50), sent(8, 700, 20))
     report, published = run(code=2)
     assert published == [*first_alerts, (630, 47.0, 2)]
-    assert (report.input_rows, report.dropped_as_late) == (3, 3)
+    assert (report.input_rows, report.late_readings, report.late_groups) == (3, 2, 3)
+
+
+def test_late_readings_are_counted_one_by_one(tmp_path, feed, plan, caplog):
+    job = append_job(plan.alerts, JobFolders.under(str(tmp_path)))
+    feed.add(sent(8, 900, 20))
+    job.drain()
+    feed.add(*(sent(7, 605, 42) for _ in range(100)), sent(7, 895, 42), record("junk"))
+    report = job.drain()
+    assert (report.input_rows, report.late_readings, report.late_groups) == (102, 100, 2)
+    assert "dropped as late: 100 readings, in 2 groups" in caplog.text
+
+
+class CrashingTopic:
+    """Takes a batch as a broker does, for good, and then makes the job crash the first time."""
+
+    def __init__(self) -> None:
+        self.deliveries: list[list[tuple]] = []
+
+    def sink(self, records):
+        return each_batch(self._take).writer(records)
+
+    def _take(self, records, _) -> None:
+        self.deliveries.append(rows_of(records))
+        if len(self.deliveries) == 1:
+            raise ConnectionError("crashed before the commit")
+
+
+def test_traceable_alerts_keep_their_keys_through_a_crash_and_lost_offsets(spark, tmp_path, feed):
+    rule_file, alerts = tmp_path / "rules.csv", CrashingTopic()
+    rule_file.write_text(f"{HEADER}\n1,-999,-999,40,300,4,hot\n")
+    places = FolderTopic(feed.path), alerts, str(rule_file), str(tmp_path / "progress")
+
+    for offset, at in ((10, 605), (5_000, 905)):
+        hot, later = sent(7, at, 42), sent(7, at + 65, 20)
+        feed.add(hot | {"record_offset": offset}, later | {"record_offset": offset + 9})
+        job = alerting.alert_job(spark, *places, TRACEABLE_SPEC)
+        job.keep_running(0.1, StreamingQuery.processAllAvailable, first_pause_seconds=0)
+
+    crashed, repeated, after_the_gap = alerts.deliveries
+    assert crashed == repeated
+    keys = [key for key, _ in repeated + after_the_gap]
+    assert keys == ["7:570:4", "7:600:4", "7:870:4", "7:900:4"]
 
 
 def test_size_slide_and_delay_are_parameters(spark, tmp_path, feed):

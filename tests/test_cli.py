@@ -6,10 +6,11 @@ import shlex
 import pytest
 
 from bandwatch import cli
+from bandwatch.sources.stored import read_output
 from bandwatch.sources.tables import read_table
 from bandwatch.streaming.followers import FOLLOWERS
 from bandwatch.streaming.runner import JobFolders
-from tests.building import Feed, reading, sent, write_tables
+from tests.building import Feed, reading, record, sent, write_tables
 from tests.comparing import rows_of
 
 
@@ -50,6 +51,46 @@ def test_tapping_and_following_a_topic(run, tmp_path):
     assert "|7        |2         |" in run("show ~/latest")
 
 
+def test_readback_prints_every_record_unless_told_otherwise(run, tmp_path):
+    Feed(tmp_path / "topic", "reading_records").add(*(sent(7, at) for at in range(50)))
+    assert run("readback ~/topic --progress ~/all").count("\ntopic | 0 |") == 50
+    assert run("readback ~/topic --progress ~/some --rows 3").count("\ntopic | 0 |") == 3
+
+
+def test_followers_take_the_settings_of_the_alert_job(spark, run, tmp_path):
+    Feed(tmp_path / "readings", "reading_records").add(sent(7, 605, 42.5), sent(7, 620, 20))
+    settings = "--window 20 --slide 20 --delay 0 --fractional --traceable --once"
+    run(f"alert ~/readings ~/alerts --rules ~/rules.csv --progress ~/p1 {settings}")
+    run(f"follow alert-history ~/alerts ~/history --progress ~/p2 {settings}")
+    run(f"follow keyed-alerts ~/readings ~/keyed --rules ~/rules.csv --progress ~/p3 {settings}")
+    for name in ("history", "keyed"):
+        alerts = read_output(spark, str(tmp_path / name))
+        assert rows_of(alerts.select("sensor_id", "window_start", "t_avg")) == [(7, 600, 42.5)]
+
+
+def test_reconciling_finds_lost_repeated_and_unexpected_alerts(spark, run, tmp_path):
+    def alert(start: str, end: str, code: int) -> dict:
+        window = {"start": f"1970-01-01T00:{start}Z", "end": f"1970-01-01T00:{end}Z"}
+        body = {"window": window, "t_avg": 42.0, "h_avg": 50.0, "code": code, "message": "hot"}
+        return record(json.dumps(body))
+
+    Feed(tmp_path / "alerts", "alert_records").add(*(alert("10:00", "11:00", n) for n in (4, 4, 9)))
+    run("reconcile ~/alerts ~/sensor_readings.parquet --rules ~/rules.csv --output ~/found")
+    found = spark.read.parquet(str(tmp_path / "found")).drop("t_avg", "h_avg", "message")
+    assert rows_of(found) == [
+        (570, 4, 1, 0, "missing"),
+        (600, 4, 1, 2, "surplus"),
+        (600, 9, 0, 1, "unexpected"),
+    ]
+
+
+def test_checking_a_rule_file_fails_only_on_a_bad_line(run, tmp_path):
+    assert "| 2 | 4 | hot | NULL" in run("check-rules ~/rules.csv")
+    (tmp_path / "short.csv").write_text("id,code,message\n1,4\n")
+    with pytest.raises(SystemExit, match="problem: 1"):
+        run("check-rules ~/short.csv")
+
+
 @pytest.mark.parametrize("name", FOLLOWERS)
 def test_every_follower_takes_the_records_of_a_topic(spark, tmp_path, small_data, name):
     tables = {"rules": "alert_rules", "links": "sensor_links", "changes": "rule_changes"}

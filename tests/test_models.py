@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.models import baselines, calibration, clusters, faults, forecasts, regimes
-from bandwatch.models.learning import TRAINING_CUTOFF
-from bandwatch.sources.tables import read_tables
-from tests.building import frame, reading
+from bandwatch.models.learning import TRAINING_CUTOFF, fit_linear
+from bandwatch.sources.tables import read_table, read_tables
+from tests.building import frame, reading, rule
 from tests.comparing import assert_same_rows, rows_of, shared_rows
 from tests.graphs import least_squares_offsets
 
@@ -166,7 +166,11 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def test_clusters_are_settled_and_near_the_best_of_many_tries(spark, large_data):
-    result = clusters.sensor_climate_clusters(spark, large_data).toPandas()
+    assert_settled_and_near_the_best(clusters.sensor_climate_clusters(spark, large_data))
+
+
+def assert_settled_and_near_the_best(clustered: DataFrame) -> None:
+    result = clustered.toPandas()
     means, groups = result[["t_mean", "h_mean"]], result.groupby("cluster_id")
     assert list(groups.sensor_id.min().sort_values().index) == list(range(6))
     own_centres = groups[["t_mean", "h_mean"]].transform("mean")
@@ -213,7 +217,63 @@ def test_only_lasting_changes_of_level_or_noise_are_reported(spark):
     ]
     rows += [reading(1, 7 * HOUR, 2**31 - 1), reading(None, 0, 20), reading(1, None, 90)]
     changes = regimes.regime_changes(frame(spark, "sensor_readings", rows))
-    assert rows_of(changes.select("sensor_id", "measure", "aspect", "changed_at", "is_clear")) == [
-        (2, "temperature", "level", 30 * HOUR, True),
-        (4, "temperature", "noise", 12 * HOUR, True),
+    assert rows_of(changes.select("sensor_id", "measure", "aspect", "changed_at")) == [
+        (2, "temperature", "level", 30 * HOUR),
+        (4, "temperature", "noise", 12 * HOUR),
     ]
+
+
+def test_planted_steps_are_found_in_hourly_logs_but_no_excursion_or_drift(spark):
+    generator, hours, rows, planted = np.random.default_rng(5), np.arange(1_000), [], set()
+    for sensor in range(250):
+        kind, at = sensor % 5, int(generator.integers(200, 600))
+        back = at + (30 if sensor % 2 else 300)
+        size = generator.choice([-1, 1]) * generator.uniform(4, 10)
+        level = size * [hours >= at, 0, (at <= hours) & (hours < back), hours / 1_000, 0][kind]
+        noise = np.where(hours >= at, 2.0, 0.5) if kind == 1 else 0.5
+        values = 20 + level + np.sin(hours * np.pi / 12) / 2 + noise * generator.normal(size=1_000)
+        rows += (reading(sensor, hour * HOUR, value) for hour, value in enumerate(values.tolist()))
+        if kind < 2:
+            planted.add((sensor, ("level", "noise")[kind], at))
+    changes = regimes.regime_changes(frame(spark, "sensor_history", rows))
+    found = {(sensor, aspect): at / HOUR for sensor, _, aspect, at, *_ in rows_of(changes)}
+    hits = sum(abs(found.get((sensor, aspect), -99) - at) <= 24 for sensor, aspect, at in planted)
+    assert hits >= 0.95 * len(planted) and len(found.keys() - {row[:2] for row in planted}) <= 1
+
+
+def test_shuffled_hours_show_almost_no_changes(spark, large_data):
+    hours = regimes.hourly_behaviour(read_table(spark, large_data, "sensor_history"))
+    anywhen = F.timestamp_seconds(F.hash("sensor_id", "since"))
+    assert regimes.changes_in(hours.withColumn("since", anywhen)).count() <= 4
+    assert regimes.changes_in(hours).count() > 200
+
+
+def test_the_gap_to_the_nearest_band_is_exact_among_many(spark):
+    random = Random(6)
+    rules = [rule(n, (10 * n + random.randrange(4), 10 * n + 5)) for n in range(200)]
+    means = [(10 * n + 6 + 3 * random.random(),) for n in range(200)]
+    windows = spark.createDataFrame(means, "t_avg DOUBLE")
+    windows = windows.selectExpr("t_avg", "t_avg t_heading", "50D h_avg", "50D h_heading")
+    gaps = forecasts.with_band_gaps(windows, frame(spark, "alert_rules", rules))
+    bounds = [one[f"temperature_{end}"] for one in rules for end in ("min", "max")]
+    expected = [(mean, min(abs(mean - bound) for bound in bounds), None) for (mean,) in means]
+    assert_same_rows(rows_of(gaps.select("t_avg", "t_gap", "h_gap")), expected)
+
+
+@pytest.mark.parametrize(("n_examples", "expected"), [(20, 7.0), (1, 1.0), (0, 0.0)])
+def test_a_line_is_fitted_on_however_few_examples(spark, n_examples, expected):
+    features = {"x": F.col("id"), **{f"other_{n}": F.col("id") % n for n in (2, 3, 4, 5)}}
+    rows = spark.range(20).withColumns(features)
+    fitted = fit_linear(rows.where(F.col("id") < n_examples), [*features], 2 * F.col("x") + 1)
+    assert rows.where("id = 3").select(fitted).first()[0] == pytest.approx(expected, abs=0.1)
+
+
+def test_clusters_of_a_large_and_varied_fleet_are_near_the_best_of_many_tries(spark):
+    generator = np.random.default_rng(7)
+    sizes = [9_000, 6_000, 3_000, 1_500, 400, 80, 15, 5]
+    centres = generator.normal(size=(8, 2)) * 200 * np.arange(1, 9)[:, None]
+    places = np.repeat(centres, sizes, axis=0)
+    climates = (places + generator.normal(size=places.shape) * 60).astype(int).tolist()
+    rows = [reading(sensor, None, *climate) for sensor, climate in enumerate(climates)]
+    readings = frame(spark, "sensor_readings", rows)
+    assert_settled_and_near_the_best(clusters.climate_clusters(readings))

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bandwatch.operators import components, joins, skew
-from bandwatch.operators.links import oriented_links
+from bandwatch.operators import components, joins, offsets, skew
+from bandwatch.operators.links import Neighbors, oriented_links
 from bandwatch.operators.offsets import fit_offsets
 from bandwatch.operators.ordering import number_in_slices, number_rows, sorted_slices
 from tests.comparing import rows_of
@@ -75,7 +75,7 @@ def test_a_lookup_is_broadcast_only_below_its_limit(skewed, monkeypatch, capsys,
 
 
 def test_only_a_short_and_narrow_table_becomes_a_constant(spark):
-    wide = spark.range(1).select(F.repeat(F.lit("x"), joins.LITERAL_MAX_ROW_BYTES).alias("text"))
+    wide = spark.range(1).select(F.repeat(F.lit("x"), joins.LITERAL_MAX_BYTES).alias("text"))
     assert joins.as_literal(spark.range(joins.LITERAL_MAX_ROWS)) is not None
     assert joins.as_literal(spark.range(joins.LITERAL_MAX_ROWS + 1)) is None
     assert joins.as_literal(wide) is None
@@ -88,6 +88,39 @@ def test_links_lead_toward_a_hub_and_only_once(spark):
     assert rows_of(oriented) == [(spoke, hub) for hub, spoke in spokes]
 
 
+@pytest.fixture
+def hub_edges(unmerged, monkeypatch):
+    """Edges of which a third meet in node 0, in a session that neither broadcasts nor adapts."""
+    monkeypatch.setattr(skew, "HARMLESS_GROUP_ROWS", 100)
+    monkeypatch.setattr(offsets, "ARCS_PER_TASK", 100)
+    unmerged.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    unmerged.conf.set("spark.sql.adaptive.enabled", "false")
+    return unmerged.range(1, 6_001).selectExpr("id a", "if(id % 3 = 0, 0, id + 1) b")
+
+
+def assert_balanced(rows) -> None:
+    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * np.mean(sizes)
+
+
+def test_a_solver_step_splits_a_hub(hub_edges):
+    arcs = offsets.DealtArcs(hub_edges.toDF("node", "neighbor"))
+    assert_balanced(arcs.join(hub_edges.selectExpr("a - 1 neighbor")))
+
+
+def test_a_hub_meets_its_neighbors_in_many_tasks(hub_edges):
+    rows = hub_edges.selectExpr("a - 1 sensor_id", "int(a < 0) minute")
+    neighbors = Neighbors(hub_edges.toDF("sensor_id", "neighbor_id"))
+    assert_balanced(neighbors.meet(rows, rows, ["minute"]))
+
+
+def test_components_are_relabelled_around_a_hub(hub_edges):
+    labels = joins.Lookup(hub_edges.selectExpr("a - 1 b", "a label"), "b")
+    assert_balanced(labels.attach_to(hub_edges, "left"))
+    found = components.connected_components(hub_edges).groupBy("component").count()
+    assert [size for _, size in rows_of(found)] == [6_001]
+
+
 def test_components_are_found_across_many_small_chunks(unmerged, monkeypatch):
     monkeypatch.setattr(components, "ARROW_BATCHES_PER_CHUNK", 1)
     unmerged.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)

@@ -1,27 +1,67 @@
 """The shape of the query plans, on which their cost on a cluster depends."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+import bandwatch
 from bandwatch.catalog import all_queries
 from bandwatch.plans import sensor_rules, steps
+from bandwatch.plans.alerting import AlertPlan
 from bandwatch.reports import alert_volume, lateness, series
+from bandwatch.sources.tables import read_table
+from bandwatch.streaming.notifications import apply_cooldown
+from tests.building import frame, rule
 from tests.comparing import plan_of
 from tests.side_by_side import side_by_side
 
-BATCH_REPORTS = [
-    query for query in all_queries().values() if re.search(r"\.(plans|reports)\.", query.__module__)
+BATCH_QUERIES = [
+    query
+    for query in all_queries().values()
+    if re.search(r"\.(models|plans|reports)\.", query.__module__)
 ]
 
+# The only steps that leave the JVM. Each works on whole batches or series, never row by row.
+VECTORISED_STEPS = {
+    "models/regimes.py": ["applyInPandas"],
+    "operators/components.py": ["mapInArrow"],
+    "operators/kmeans.py": ["mapInArrow"],
+    "streaming/intake.py": ["mapInArrow"],
+}
 
-def test_the_alert_job_parses_once_shuffles_once_and_joins_nothing(spark, small_data):
-    plan = plan_of(steps.outgoing_alert_records(spark, small_data))
+
+@pytest.mark.parametrize("data", ["small_data", "large_data"])
+def test_the_alert_job_parses_once_shuffles_once_and_joins_nothing(request, spark, data):
+    plan = plan_of(steps.outgoing_alert_records(spark, request.getfixturevalue(data)))
     assert plan.count("from_json") == plan.count("Exchange") == 1
     assert "partial_avg" in plan and "Join" not in plan
     assert "ReadSchema: struct<record_value:binary>" in plan
 
 
+def test_a_long_message_leaves_the_alert_job_at_one_shuffle(spark, small_data):
+    rules = frame(spark, "alert_rules", [rule(1, (0, 99), message="long " * 3_400)])
+    plan = plan_of(AlertPlan(read_table(spark, small_data, "sensor_readings"), rules).records)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_a_cooldown_is_one_shuffle_without_python(spark):
+    alerts = spark.range(9).selectExpr("id sensor_id", "int(id) code", "timestamp(id) window_start")
+    plan = plan_of(apply_cooldown(alerts, alerts.selectExpr("*", "0L n_suppressed"), 300))
+    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_no_job_leaves_the_jvm_but_in_the_listed_steps():
+    # The plans of a stream's batches cannot be seen from its result, so the code is searched.
+    leaving = re.compile(r"\b(?:\w*udt?f|(?:map|apply)In\w+|transformWithState\w*|rdd)\b")
+    root, found = Path(bandwatch.__file__).parent, {}
+    for package in "functions maintenance models operators plans reports sources streaming".split():
+        for path in (root / package).glob("*.py"):
+            if calls := leaving.findall(path.read_text(encoding="utf-8")):
+                found[f"{package}/{path.name}"] = calls
+    assert found == VECTORISED_STEPS
+
+
 def test_reports_read_only_the_rows_and_columns_that_they_need(spark, small_data):
     plan = plan_of(lateness.late_readings_report(spark, small_data))
     assert "PushedFilters: [IsNotNull(sensor_id), IsNotNull(event_time)" in plan
@@ -46,7 +86,7 @@ def report_plans(request, spark, small_data):
         yield plans
 
 
-@pytest.mark.parametrize("query", BATCH_REPORTS)
+@pytest.mark.parametrize("query", BATCH_QUERIES)
 def test_no_report_joins_all_pairs_or_calls_python_per_row(request, report_plans, query):
     plan = report_plans[request.node.nodeid].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|MapIn", plan)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from bandwatch.catalog import Query
 from bandwatch.operators.records import decode_readings
 from bandwatch.sources.stored import read_output
 from bandwatch.sources.tables import read_table, read_tables, stream_table
+from bandwatch.sources.topics import FolderTopic
 from bandwatch.streaming import alert_history, alerting, endpoints, fleet, intake, notifications
 from bandwatch.streaming.runner import JobFolders, StreamJob, checkpoint_folder
 from bandwatch.streaming.scheduled import changelog_job
@@ -192,3 +194,52 @@ def test_retries_are_recognised_for_a_day_and_then_forgotten(spark, tmp_path):
 
     runs = [(b"a", 1), (b"a", 2), (b"b", 4), (b"a", 4)]
     assert [kept_after(key, day) for key, day in runs] == [1, 1, 2, 3]
+
+
+def test_records_without_a_key_or_a_position_all_pass(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    topic.publish(spark.range(5).selectExpr("string(NULL) record_key", "'same' record_value"))
+    job = intake.dedup_job(topic.stream(spark), JobFolders.under(str(tmp_path)))
+    assert (job.drain().input_rows, job.result().count()) == (5, 5)
+
+
+def test_keys_leave_the_state_after_a_day_but_older_records_are_still_stored(spark, tmp_path):
+    feed, folders = Feed(tmp_path / "feed", "reading_records"), JobFolders.under(str(tmp_path))
+    job = intake.dedup_job(feed.stream(spark), folders)
+
+    def keys_in_state_after(*records: tuple[bytes, int]) -> int:
+        feed.add(*(record("{}", key, at=hour * 3_600) for key, hour in records))
+        job.drain()
+        return spark.read.format("statestore").load(checkpoint_folder(folders.progress)).count()
+
+    assert keys_in_state_after((b"first", 1), (b"recent", 3), (b"newest", 26)) == 2
+    assert keys_in_state_after((b"behind", 1), (b"behind", 1), (b"recent", 3)) == 2
+    keys = [key for (key,) in rows_of(job.result().select("record_key"))]
+    assert keys == ["behind", "first", "newest", "recent"]
+
+
+@pytest.mark.parametrize(
+    ("build", "needs_rules", "rows_per_sensor"),
+    [
+        (fleet.latest_state_job, False, 1),
+        (fleet.silence_job, False, 1),
+        (notifications.cooldown_job, True, 1),
+        (notifications.raise_clear_job, True, 4),
+        (notifications.keyed_alerts_job, True, 2),
+    ],
+)
+def test_a_small_batch_writes_little_of_a_large_fleet(
+    spark, tmp_path, build, needs_rules, rows_per_sensor
+):
+    feed, folder = Feed(tmp_path / "feed", "sensor_readings"), tmp_path / "job"
+    tables = [frame(spark, "alert_rules", [rule(4, (40, 300))])] * needs_rules
+    job = build(feed.stream(spark), *tables, JobFolders.under(str(folder)))
+
+    def rows_stored_after(n_sensors: int, at: int) -> int:
+        feed.add(*(reading(sensor, at, 42) for sensor in range(n_sensors)), reading(0, at + 90))
+        job.drain()
+        return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+    before = rows_stored_after(20_000, at=600)
+    assert before >= 20_000
+    assert rows_stored_after(100, at=750) - before <= 100 * rows_per_sensor

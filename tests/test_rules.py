@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from bandwatch.operators import joins
 from bandwatch.operators.rules import RuleSet
 from bandwatch.plans.alerting import AlertPlan
-from bandwatch.sources.rule_files import read_rule_file, write_rule_file
+from bandwatch.sources.rule_files import parse_rule_texts, read_rule_file, write_rule_file
+from bandwatch.sources.tables import read_table
 from bandwatch.spec import AlertSpec, Measure, WindowShape
 from tests.building import INT_MAX, INT_MIN, OFF, frame, record, rule
 from tests.comparing import assert_same_rows, rows_of
@@ -54,7 +55,9 @@ def test_a_rule_fires_once_per_row_even_if_both_bands_hold(spark):
     assert (rules.matches(averages).count(), rules.alerts(averages).count()) == (2, 1)
 
 
-def test_a_large_rule_set_is_joined_and_matches_like_a_nested_loop(spark):
+@pytest.mark.parametrize("limit", [joins.BROADCAST_MAX_BYTES, 0], ids=["broadcast", "salted"])
+def test_a_large_rule_set_is_joined_and_matches_like_a_nested_loop(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", limit)
     random = Random(3)
 
     def band() -> tuple:
@@ -94,6 +97,36 @@ def test_a_rule_file_is_read_by_its_header_and_survives_bad_lines(spark, tmp_pat
     ]
 
 
+# The slips in these files are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "dry", "problem"),
+    [
+        ('{}\r\n1,0,40,1,dry\n2,60,99,2,"wet, very"\n3,,,3,hot\n', "dry", ""),
+        ('{}\n1,0,40,1,dry\r\n2,60,99,2,"wet, very"\r\n3,,,3,hot', "dry", ""),
+        ('{}\n   \n1,0,40,1,"d\nry"\n2,60,99,2,"wet, very"\n3,x,,3,hot', "d\nry", "6: bad_number"),
+        ('{}\n1,0,40,1,"dry\n2,60,99,2,"wet, very"\n3,,,3,hot\n', '"dry', "2: unclosed_quote"),
+    ],
+    ids=["CRLF header", "CRLF lines", "spaces and a quoted break", "unclosed quote"],
+)
+def test_no_slip_loses_a_rule_and_the_job_says_so(spark, tmp_path, caplog, text, dry, problem):
+    text = text.format("id,humidity_min,humidity_max,code,message")
+    (tmp_path / "rules.csv").write_bytes(text.encode())
+    live = read_rule_file(spark, str(tmp_path / "rules.csv"))
+    assert rows_of(live.select("code", "message")) == [(1, dry), (2, "wet, very"), (3, "hot")]
+    warnings = [entry.getMessage() for entry in caplog.records if entry.levelname == "WARNING"]
+    assert "".join(warning.partition(", line ")[2] for warning in warnings) == problem
+    checked = parse_rule_texts(frame(spark, "rule_files", [{"file_id": 1, "csv_text": text}]))
+    assert rows_of(checked.select(live.columns)) == rows_of(live)
+
+
+def test_the_job_and_the_check_agree_on_every_edition(spark, tmp_path, small_data):
+    editions = read_table(spark, small_data, "rule_files")
+    for file_id, _, text in rows_of(editions):
+        (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
+    live = read_rule_file(spark, str(tmp_path))
+    assert rows_of(live) == rows_of(parse_rule_texts(editions).select(live.columns))
+
+
 def test_a_rule_file_without_a_code_is_refused(spark, tmp_path):
     (tmp_path / "rules.csv").write_text("id,humidity_min,humidity_max,message\n1,0,40,dry\n")
     with pytest.raises(ValueError, match="lacks code"):

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from bandwatch.maintenance import merges
 from bandwatch.maintenance.backfill import backfill_alerts
-from bandwatch.operators.ordering import keep_incoming
+from bandwatch.sources import stored
 from bandwatch.sources.folders import shared_root
 from bandwatch.sources.stored import BatchTable, Delivery, MergeTable, Partitioning, read_output
+from bandwatch.sources.tables import read_table
 from tests.building import frame, reading, rule
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -27,27 +28,38 @@ def failing(rows):
     return rows.withColumn("n", F.when(F.col("key") > 1, F.raise_error("crash")).otherwise(0))
 
 
-def add_up(stored, incoming):
-    return stored.union(incoming).groupBy("day", "key").agg(F.sum("n").alias("n"))
+def add_up(earlier, incoming):
+    return earlier.union(incoming).groupBy("day", "key").agg(F.sum("n").alias("n"))
 
 
 @pytest.fixture
 def open_table(spark, tmp_path):
     by_day = Partitioning.by_column("day")
-    return lambda: MergeTable(spark, str(tmp_path), counts(spark).schema, by_day)
+    return lambda: MergeTable(spark, str(tmp_path), counts(spark).schema, by_day, ["day", "key"])
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, open_table):
-    table, upsert = open_table(), keep_incoming(["day", "key"])
-    table.merge(counts(spark, (1, 1, 10), (2, 1, 20), (2, None, 30)), upsert)
-    files_before = {day: set(table.read([day]).inputFiles()) for day in table.partitions()}
-    table.merge(counts(spark, (2, None, 31), (3, 1, 40)), upsert)
+def test_a_merge_writes_only_the_keys_that_it_brings(spark, tmp_path, open_table):
+    table = open_table()
+    table.merge(counts(spark, (1, 1, 10), (2, 1, 20), (2, None, 30)), add_up)
+    table.merge(counts(spark, (2, None, 1), (3, 1, 40)), add_up)
 
     expected = [(1, 1, 10), (2, None, 31), (2, 1, 20), (3, 1, 40)]
     assert rows_of(read_output(spark, str(tmp_path))) == expected
-    assert set(table.read(["1"]).inputFiles()) == files_before["1"]
-    (superseded,) = table.superseded_folders()
-    assert Path(superseded).is_dir() and all(superseded in name for name in files_before["2"])
+    assert (table.versions().count(), table.superseded_folders()) == (5, [])
+
+
+def test_folding_keeps_the_newest_rows_and_revives_no_removed_one(spark, open_table, monkeypatch):
+    monkeypatch.setattr(stored, "FOLDED_AT_ONCE", 2)
+    open_table().upsert(counts(spark, (1, 1, 0), (1, 2, 0), (1, 3, 0)))
+    for n in range(1, 7):
+        removed = counts(spark, (1, 2, None)) if n == 4 else None
+        open_table().upsert(counts(spark, (1, 1, n)), removed=removed)
+    assert rows_of(open_table().read()) == [(1, 1, 6), (1, 3, 0)]
+
+    open_table().upsert(counts(spark, (1, 1, 7)))
+    assert rows_of(open_table().versions()) == [(1, 1, 7), (1, 3, 0)]
+    superseded = open_table().superseded_folders()
+    assert len(superseded) == 14 and all(Path(folder).is_dir() for folder in superseded)
 
 
 def test_a_named_delivery_counts_once(spark, open_table):
@@ -68,9 +80,8 @@ def test_a_merge_that_fails_midway_changes_nothing_and_can_be_run_again(spark, o
 
 def test_a_merge_never_overwrites_a_partition_that_it_has_not_read(spark, open_table):
     open_table().merge(counts(spark, (1, 1, 10)), add_up)
-    with pytest.raises(RuntimeError, match="has not read"):
-        open_table().merge(counts(spark, (2, 1, 5)), lambda _, new: new.withColumn("day", F.lit(1)))
-    assert rows_of(open_table().read()) == [(1, 1, 10)]
+    open_table().merge(counts(spark, (2, 2, 5)), lambda _, new: new.withColumn("day", F.lit(1)))
+    assert rows_of(open_table().read()) == [(1, 1, 10), (1, 2, 5)]
 
 
 def test_a_second_writer_is_refused_and_overwrites_nothing(spark, open_table):
@@ -84,7 +95,7 @@ def test_a_second_writer_is_refused_and_overwrites_nothing(spark, open_table):
 def test_a_table_keeps_its_partitioning(spark, tmp_path, open_table):
     open_table().merge(counts(spark, (1, 1, 10)), add_up)
     with pytest.raises(ValueError, match="partitioned by day"):
-        MergeTable(spark, str(tmp_path), counts(spark).schema, Partitioning.by_hash("key", 4))
+        MergeTable(spark, str(tmp_path), counts(spark).schema, Partitioning.by_column("key"))
 
 
 def test_a_batch_is_appended_whole_and_once(spark, tmp_path):
@@ -115,6 +126,14 @@ def test_deliveries_may_be_cut_anyhow_and_repeated(
     assert_matches_sql(kind(spark, str(tmp_path)).read().toArrow(), query, awkward_data)
 
 
+def test_daily_deliveries_read_the_archive_once(spark, small_data):
+    archive = read_table(spark, small_data, "sensor_readings")
+    deliveries = [rows for _, rows in merges.daily_deliveries(archive)]
+    files = [name for rows in (archive, *deliveries) for name in rows.inputFiles()]
+    assert len(deliveries) > 1 and len(files) == len(set(files))
+    assert sum(rows.count() for rows in deliveries) == archive.count()
+
+
 def test_a_backfill_replaces_the_days_it_covers_and_no_others(spark, tmp_path):
     rules = frame(spark, "alert_rules", [rule(4, (40, 300))])
 

@@ -1,5 +1,9 @@
 """What is handed to Spark's Kafka connector. Hosts and logins are made up for the tests."""
 
+import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+
 from bandwatch.sources.topics import (
     RECORD_SCHEMA,
     Broker,
@@ -38,11 +42,52 @@ def test_the_password_stays_out_of_logs():
     assert "made-up" not in repr(KafkaTopic(Broker("broker.example", "user", "made-up"), "alerts"))
 
 
-def test_kafka_rows_become_records_and_back(spark):
-    kafka_rows = spark.sql(
+@pytest.fixture
+def kafka_rows(spark):
+    return spark.sql(
         "SELECT X'6b' key, X'ff' value, 'readings' topic, 1 partition, 9L offset, "
         "timestamp_seconds(600) timestamp, 0 timestampType"
     )
+
+
+@pytest.fixture
+def record_calls(monkeypatch):
+    """Makes methods of Spark's readers and writers note their arguments and do nothing else."""
+
+    def record(kind: type, *methods: str, result=None) -> list[tuple]:
+        def note(self, *args, **options):
+            calls.append((*args, options))
+            return self if result is None else result
+
+        calls = []
+        for method in methods:
+            monkeypatch.setattr(kind, method, note)
+        return calls
+
+    return record
+
+
+@pytest.mark.parametrize(("kind", "way"), [(DataStreamReader, "stream"), (DataFrameReader, "read")])
+def test_a_topic_is_read_through_the_connector(spark, kafka_rows, record_calls, kind, way):
+    topic = KafkaTopic(Broker("broker.example:9092", "user", "made-up"), "readings")
+    calls = record_calls(kind, "load", result=kafka_rows)
+    assert rows_of(getattr(topic, way)(spark)) == [("readings", 1, 9, b"k", b"\xff", 600, 0)]
+    assert calls == [({"format": "kafka", **topic.read_options()},)]
+
+
+def test_a_topic_is_written_through_the_connector(spark, kafka_rows, record_calls):
+    topic = KafkaTopic(Broker("broker.example:9092", "user", "made-up"), "alerts")
+    calls = record_calls(DataFrameWriter, "save")
+    topic.publish(from_kafka_columns(kafka_rows))
+    assert calls == [({"format": "kafka", "mode": "append", **topic.write_options()},)]
+
+    stream = spark.readStream.format("rate").load().selectExpr("'k' record_key", "'v' record_value")
+    calls = record_calls(DataStreamWriter, "format", "options")
+    assert topic.sink(stream)._df.dtypes == [("key", "binary"), ("value", "binary")]
+    assert calls == [("kafka", {}), (topic.write_options(),)]
+
+
+def test_kafka_rows_become_records_and_back(spark, kafka_rows):
     records = from_kafka_columns(kafka_rows)
     assert records.dtypes == spark.createDataFrame([], RECORD_SCHEMA).dtypes
     assert rows_of(records) == [("readings", 1, 9, b"k", b"\xff", 600, 0)]
