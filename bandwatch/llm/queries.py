@@ -13,7 +13,7 @@ from bandwatch.llm.neighbors import build_index, search_index
 from bandwatch.llm.pseudonyms import pseudonymize
 from bandwatch.llm.quality_rules import judge_quality
 from bandwatch.llm.repeats import remove_repeats
-from bandwatch.llm.resampling import resample_toward
+from bandwatch.llm.resampling import labelled_target, resample_toward
 from bandwatch.llm.style_trees import extract_main_text
 from bandwatch.llm.vocabulary import Vocabulary
 from bandwatch.sources.tables import table_path
@@ -95,9 +95,8 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels")
     exemplary = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    target = documents.join(exemplary.select("doc_id"), "doc_id", "semi")
     (good_share,) = labels.select(F.coalesce(F.avg("quality"), F.lit(1.0))).first()
-    return resample_toward(documents, target, good_share)
+    return resample_toward(documents, labelled_target(documents, exemplary), good_share)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

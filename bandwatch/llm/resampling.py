@@ -71,6 +71,18 @@ def resample_toward(
     return unpacked(drawn)
 
 
+def labelled_target(
+    documents: DataFrame, ids: DataFrame, max_documents: int = 200_000
+) -> DataFrame:
+    """The documents with one of the ``ids`` (``doc_id``), as a target to resample toward.
+
+    Beyond ``max_documents`` ids, so many are drawn by hash. That is plenty to fit the target model,
+    and it bounds the ids, so that they can be broadcast and no text is shuffled.
+    """
+    drawn = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    return documents.join(F.broadcast(drawn), "doc_id", "semi")
+
+
 def _features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the bucket of every word and of every pair of adjacent words."""
     words, bounds = word_hashes(texts)
