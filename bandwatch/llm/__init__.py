@@ -1,8 +1 @@
 """Operators that prepare text, web pages and embeddings for training language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

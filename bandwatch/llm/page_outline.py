@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -61,15 +62,18 @@ class Outline:
 
 
 class OutlineReader:
-    """Reads one page. Inline elements for which ``is_skipped(tag, attributes)`` lose their text."""
+    """Reads one page. Inline elements for which ``is_skipped(tag, attributes)`` lose their text.
 
-    def __init__(self, is_skipped) -> None:
+    One line break is a space, and two in a row end a block.
+    """
+
+    def __init__(self, is_skipped: Callable[[str, dict[str, str]], bool]) -> None:
         self._is_skipped = is_skipped
         self._outline = Outline()
         self._current = self._outline.elements[0]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._linked_chars = 0
+        self._linked_chars, self._is_after_break = 0, False
         self._link_within: Element | None = None
         self._skipped_tag, self._skipped_depth, self._skipped_within = "", 0, None
 
@@ -83,6 +87,7 @@ class OutlineReader:
                 if "&" in text:
                     text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
                 self._parts.append(text or bracket)
+                self._is_after_break = self._is_after_break and text.isspace()
                 if self._link_within:
                     self._linked_chars += len(text.strip())
         self._end_block()
@@ -99,10 +104,11 @@ class OutlineReader:
             self._current = Element(tag, attributes, self._current, len(self._outline.blocks))
             self._outline.elements.append(self._current)
             self._n_open[tag] += 1
+        elif tag == "hr" or (tag == "br" and self._is_after_break):
+            self._end_block()
         elif tag == "br":
             self._parts.append(" ")
-        elif tag == "hr":
-            self._end_block()
+            self._is_after_break = True
         elif tag in _VOID or tag in _IMPLIED or (source.endswith("/") and tag != "a"):
             pass
         elif self._skipped_depth:

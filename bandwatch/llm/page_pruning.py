@@ -2,22 +2,23 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
 from bandwatch.llm.page_outline import HEADINGS, Block, Element, OutlineReader
-from bandwatch.llm.page_roles import is_declared_main, is_side_matter
+from bandwatch.llm.page_roles import is_declared_main, is_header, is_side_matter
 
 # How much of a node's importance comes from its descendants, per style that the node shows.
 ATTENUATION = 0.9
 
-_LAYOUT_TAGS = set("article aside body center div footer form header main nav section".split())
-_PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre table td th tr ul".split())
+_LAYOUT_TAGS = set("article aside body center div footer form header main nav section td".split())
+_PROSE_TAGS = HEADINGS | set("blockquote dd dl dt li ol p pre table td th tr ul".split())
 _DECLARED_MAIN_BONUS = 20
 _COMPARABLE_SHARE = 1 / 3
-_MENU_LINK_SHARE = 0.75
+_DOMINANT_SHARE = 0.75
 
 
 class NodeFacts(NamedTuple):
@@ -37,7 +38,8 @@ class Page:
     """A page whose elements are named by their ``nodes`` in the style tree of its site.
 
     A node is a path of tags and display attributes from the root. Siblings that look alike share
-    one, so the paragraphs of all articles of a site are one node.
+    one, so the paragraphs of all articles of a site are one node. Only bare layout elements, which
+    nothing else tells apart, go by their position. An element's frame is its layout element.
     """
 
     def __init__(self, html: str, site: int) -> None:
@@ -45,131 +47,177 @@ class Page:
         self.elements, self.blocks = outline.elements, outline.blocks
         self.nodes: dict[Element | None, int] = {None: site}
         self.children: dict[Element | None, list[Element]] = defaultdict(list)
-        self._frames: dict[Element, Element] = {}
+        self.frames: dict[Element, Element] = {}
+        n_bare: Counter[Element] = Counter()
         for element in self.elements:
-            look = _look(element)
-            self.nodes[element] = signed_hash(element.tag + look, self.nodes[element.parent])
-            self.children[element.parent].append(element)
-            is_frame = element.tag in _LAYOUT_TAGS or (look and element.tag in ("li", "td"))
-            self._frames[element] = element if is_frame else self._frames[element.parent]
-
-    def prose_by_frame(self, blocks: list[Block]) -> Counter[Element]:
-        """The unlinked characters that each layout element holds outside of nested ones."""
+            tag, look, parent = element.tag, _look(element), element.parent
+            is_frame = tag in _LAYOUT_TAGS or (look and tag == "li")
+            if not look and tag in ("div", "td", "tr"):
+                n_bare[parent] += 1
+                look = f":{n_bare[parent]}"
+            self.nodes[element] = signed_hash(tag + look, self.nodes[parent])
+            self.children[parent].append(element)
+            self.frames[element] = element if is_frame else self.frames[parent]
+
+    def prose_by_frame(self, blocks: Iterable[Block]) -> Counter[Element]:
+        """The unlinked characters that each frame holds outside of nested ones."""
         prose: Counter[Element] = Counter()
         for block in blocks:
-            prose[self._frames[block.element]] += len(block.text) - block.linked_chars
+            prose[self.frames[block.element]] += len(block.text) - block.linked_chars
         return prose
 
     def main_text(self, facts: Mapping[int, NodeFacts], least_importance: float) -> str:
-        importance = self._importance(facts)
-        noise = {
-            element
-            for element, value in importance.items()
-            if value < least_importance and (element.tag not in _PROSE_TAGS or _look(element))
-        }
+        return "\n".join(block.text for block in _Pruning(self, facts, least_importance).blocks())
+
+
+class _Pruning:
+    """One page in the light of its site's facts."""
+
+    def __init__(self, page: Page, facts: Mapping[int, NodeFacts], least_importance: float) -> None:
+        self._page, self._least_importance = page, least_importance
+        self._facts = {element: facts.get(page.nodes[element]) for element in page.elements}
+        self._chars_before = [0, *accumulate(len(block.text) for block in page.blocks)]
+        self._importance = self._greatest_importance()
+        self._in_main = self._within(filter(is_declared_main, page.elements))
+
+    def blocks(self) -> list[Block]:
+        """The blocks of the main branch, without the noise and the side matter in it."""
         marked, wrappers = self._side_matter()
-        body = self._body(self._outside(marked - wrappers), facts, importance)
-        if body is None:
-            return ""
-        removed = (noise | marked | self._menus()).difference(_line_of(body))
-        blocks = self._main_branch(body, self._outside(removed), facts, importance)
-        return "\n".join(block.text for block in blocks)
-
-    def _importance(self, facts: Mapping[int, NodeFacts]) -> dict[Element, float]:
+        scores = self._scores(self._outside(marked - wrappers))
+        if not scores:
+            return []
+        body = max(scores, key=scores.get)
+        removed = marked | self._noise() | self._menus() | self._threads_after(body)
+        blocks = self._outside(removed.difference(_line_of(body)))
+        start, end = self._extent(body, blocks)
+        return [block for at, block in blocks.items() if start <= at < end]
+
+    def _greatest_importance(self) -> dict[Element, float]:
         """The greatest composite importance in each branch that has text.
 
         A branch is noise only if all of it is. A node that no other page has is fully important.
         """
         own_chars: Counter[Element] = Counter()
-        for block in self.blocks:
+        for block in self._page.blocks:
             own_chars[block.element] += len(block.text)
-        chars, weighted, greatest = own_chars.copy(), defaultdict(float), defaultdict(float)
-        for element in reversed(self.elements):
-            if not chars[element]:
-                continue
+        weighted, greatest = defaultdict(float), defaultdict(float)
+        for element in filter(self._chars, reversed(self._page.elements)):
             composite = own = 1.0
-            if node := facts.get(self.nodes[element]):
+            if node := self._facts[element]:
                 own, inherited = node.content, ATTENUATION**node.n_styles
-                below = (weighted[element] + own * own_chars[element]) / chars[element]
+                below = (weighted[element] + own * own_chars[element]) / self._chars(element)
                 composite = inherited * below + (1 - inherited) * node.presentation
             greatest[element] = max(greatest[element], composite, own if own_chars[element] else 0)
             if parent := element.parent:
-                chars[parent] += chars[element]
-                weighted[parent] += chars[element] * composite
+                weighted[parent] += self._chars(element) * composite
                 greatest[parent] = max(greatest[parent], greatest[element])
         return greatest
 
+    def _noise(self) -> set[Element]:
+        """The unimportant branches, apart from plain prose, which goes only with its frame."""
+        return {
+            element
+            for element, value in self._importance.items()
+            if value < self._least_importance and (element.tag not in _PROSE_TAGS or _look(element))
+        }
+
     def _side_matter(self) -> tuple[set[Element], set[Element]]:
         """The elements marked as side matter, and those of them that may still wrap the article."""
-        marked, in_main, wrappers = set(), set(), set()
-        for element in self.elements:
-            if element.parent in in_main or is_declared_main(element):
-                in_main.add(element)
-            is_page_header = element.tag == "header" and element not in in_main
+        marked, wrappers = set(), set()
+        for element in reversed(self._page.elements):
+            is_page_header = is_header(element) and element not in self._in_main
             if is_page_header or is_side_matter(element.tag, element.attributes):
                 marked.add(element)
-        for element in reversed(self.elements):
             if element.tag in ("h1", "main") or element in wrappers:
                 wrappers.update([element, element.parent])
         return marked, {e for e in marked & wrappers if e.tag in ("div", "form", "main", "article")}
 
     def _menus(self) -> set[Element]:
-        """The lists and layout elements whose text is nearly all links."""
-        chars, linked = [0], [0]
-        for block in self.blocks:
-            chars.append(chars[-1] + len(block.text))
-            linked.append(linked[-1] + block.linked_chars * (block.element.tag != "h1"))
+        """The lists and layout elements, other than cells, whose text is nearly all links."""
+        blocks = self._page.blocks
+        linked = [0, *accumulate(b.linked_chars * (b.element.tag != "h1") for b in blocks)]
         return {
             e
-            for e in self.elements
-            if (e.tag in _LAYOUT_TAGS or e.tag in ("ul", "ol"))
-            and linked[e.end_block] - linked[e.first_block]
-            > _MENU_LINK_SHARE * (chars[e.end_block] - chars[e.first_block])
+            for e in self._page.elements
+            if (e.tag in ("ul", "ol") or e.tag not in _PROSE_TAGS)
+            and linked[e.end_block] - linked[e.first_block] > _DOMINANT_SHARE * self._chars(e)
         }
 
-    def _outside(self, branches: set[Element]) -> dict[int, Block]:
-        """The blocks that lie in none of the branches, by position."""
-        gone = set(branches)
-        for element in self.elements:
-            if element.parent in gone:
-                gone.add(element)
-        return {at: block for at, block in enumerate(self.blocks) if block.element not in gone}
+    def _threads_after(self, body: Element) -> set[Element]:
+        """What follows the body and is made of framed items, as comments and teasers are."""
+        page = self._page
+        frames = (page.frames[block.element] for block in page.blocks)
+        last = max(at for at, frame in enumerate(frames) if page.nodes[frame] == page.nodes[body])
+
+        def is_item(element: Element) -> bool:
+            if element.tag == "section" or page.frames[element] is not element:
+                return False
+            has_parts = element.end_block - element.first_block > 1
+            return has_parts and page.blocks[element.first_block].element.tag not in ("h2", "h3")
 
-    def _scores(self, blocks: dict, facts: Mapping, importance: Mapping) -> dict[Element, float]:
-        """The important prose that each frame usually holds on this site."""
+        return {
+            element
+            for element in page.elements
+            if element.first_block > last
+            and sum(map(self._chars, filter(is_item, page.children.get(element, ()))))
+            > _DOMINANT_SHARE * self._chars(element)
+        }
+
+    def _scores(self, blocks: dict[int, Block]) -> dict[Element, float]:
+        """The important prose that each frame usually holds on this site. The body has the most."""
         scores = {}
-        for frame, prose in self.prose_by_frame(list(blocks.values())).items():
-            node = facts.get(self.nodes[frame])
-            scores[frame] = (1 + (node.mean_prose if node else prose)) * (0.01 + importance[frame])
+        for frame, prose in self._page.prose_by_frame(blocks.values()).items():
+            usual = node.mean_prose if (node := self._facts[frame]) else prose
+            bonus = _DECLARED_MAIN_BONUS if frame in self._in_main else 1
+            scores[frame] = (1 + usual) * (0.01 + self._importance[frame]) * bonus
         return scores
 
-    def _body(self, blocks: dict, facts: Mapping, importance: Mapping) -> Element | None:
-        """The frame that holds the bulk of the article."""
-        bonus = {None: 1}
-        for element in self.elements:
-            inherited = bonus[element.parent]
-            bonus[element] = _DECLARED_MAIN_BONUS if is_declared_main(element) else inherited
-        scores = self._scores(blocks, facts, importance)
-        return max(scores, key=lambda frame: scores[frame] * bonus[frame], default=None)
-
-    def _main_branch(
-        self, body: Element, blocks: dict, facts: Mapping, importance: Mapping
-    ) -> list[Block]:
-        """The blocks from the headline to the end of the body, its article or its like siblings."""
-        parts = [element for element in _line_of(body) if element.tag == "article"][:1]
+    def _extent(self, body: Element, blocks: dict[int, Block]) -> tuple[int, int]:
+        """From the headline to the end of the element that unites it with the body.
+
+        Where that is the whole page, or there is no headline, the body and its like siblings count.
+        """
+        line = _line_of(body)
+        headline = self._headline(body, blocks)
+        parts = [e for e in line if e.tag == "article"][:1]
+        if not parts and headline is not None:
+            parts = [e for e in line[:-1] if e.first_block <= headline][:1]
         if not parts:
-            scores = self._scores(blocks, facts, importance)
+            scores, nodes = self._scores(blocks), self._page.nodes
             least = _COMPARABLE_SHARE * scores.get(body, 0)
-            parts = [body] + [
-                frame
-                for frame, score in scores.items()
-                if self.nodes[frame] == self.nodes[body]
-                or (frame.parent is body.parent and score >= least)
-            ]
-        start, end = min(e.first_block for e in parts), max(e.end_block for e in parts)
-        headlines = [at for at, block in blocks.items() if at < end and block.element.tag == "h1"]
-        start = min([start, *headlines[-1:]])
-        return [block for at, block in blocks.items() if start <= at < end]
+            siblings = [e for e in scores if e.parent is body.parent and scores[e] >= least]
+            parts = [body, *siblings, *(e for e in scores if nodes[e] == nodes[body])]
+        start = min(e.first_block for e in parts)
+        return start if headline is None else min(start, headline), max(e.end_block for e in parts)
+
+    def _headline(self, body: Element, blocks: dict[int, Block]) -> int | None:
+        """The last important main heading up to the body's end, or else a heading right before."""
+        headings = {
+            at: block.element.tag
+            for at, block in blocks.items()
+            if at < body.end_block and block.element.tag in HEADINGS
+        }
+        least = min(self._least_importance, self._importance[body])
+        main = [at for at, tag in headings.items() if tag == "h1"]
+        main = [at for at in main if self._importance[blocks[at].element] >= least]
+        alike = (e for e in self._page.children[body.parent] if _look(e) == _look(body))
+        before = min(e.first_block for e in alike if e.tag == body.tag) - 1
+        return max(main, default=before if before in headings else None)
+
+    def _chars(self, element: Element) -> int:
+        return self._chars_before[element.end_block] - self._chars_before[element.first_block]
+
+    def _within(self, branches: Iterable[Element]) -> set[Element]:
+        inside = set(branches)
+        for element in self._page.elements:
+            if element.parent in inside:
+                inside.add(element)
+        return inside
+
+    def _outside(self, branches: set[Element]) -> dict[int, Block]:
+        """The blocks that lie in none of the branches, by position."""
+        gone = self._within(branches)
+        return {at: b for at, b in enumerate(self._page.blocks) if b.element not in gone}
 
 
 def _look(element: Element) -> str:

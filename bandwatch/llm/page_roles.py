@@ -44,6 +44,11 @@ def is_side_matter(tag: str, attributes: dict[str, str]) -> bool:
     )
 
 
+def is_header(element: Element) -> bool:
+    names = {element.attributes.get("id"), *element.attributes.get("class", "").split()}
+    return element.tag == "header" or not names.isdisjoint(["header", "site-header", "topbar"])
+
+
 def is_declared_main(element: Element) -> bool:
     attributes = element.attributes
     return (

@@ -42,6 +42,13 @@ def text_of(html: str) -> str:
             "Title\nBody link",
         ),
         ("<form><div class='sidebar-layout'><h1>Title</h1><p>Body</p></div></form>", "Title\nBody"),
+        ("<table><tr><td><a href=x>Menu</a><td><h1>Title</h1>Body<td>Buy", "Title\nBody"),
+        ("<div>Site</div><div><h1>Title</h1>a<br> <br>b</div><div>Legal</div>", "Title\na\nb"),
+        (
+            "<div class=header><h1>Site</h1></div><div class=a><h2>Title</h2><div class=b>The body "
+            "of it</div><div class=c>End</div><div><div class=d>Sam<p>Nice</div></div></div>More",
+            "Title\nThe body of it\nEnd",
+        ),
         ("&#" + "9" * 5_000 + ";", "�"),
     ],
     ids=lambda value: value[:20],
