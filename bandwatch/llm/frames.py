@@ -64,7 +64,7 @@ def attach(
     """
     lookup = stored(lookup).withColumnRenamed(key, "lookup_key")
     same_key = F.col(key).eqNullSafe(F.col("lookup_key"))
-    if _fits_a_broadcast(lookup):
+    if fits_a_broadcast(lookup):
         return rows.join(F.broadcast(lookup), same_key, how).drop("lookup_key")
 
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_tasks(rows))))
@@ -75,7 +75,8 @@ def attach(
     return joined.drop("lookup_key", "lookup_salt", "salt")
 
 
-def _fits_a_broadcast(table: DataFrame) -> bool:
+def fits_a_broadcast(table: DataFrame) -> bool:
+    """Whether the measured bytes of a stored table are within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     (n_bytes,) = table.select(F.sum(sum(map(_bytes_in, table.schema)))).first()
     return (n_bytes or 0) <= limit

@@ -5,7 +5,7 @@ The pages of a host are merged into one tree. A node is important if its layout
 varies from page to page, measured as entropy, and branches without importance are the template.
 
 No site is ever held in one place: its tree is a table of nodes, built by aggregation, and each page
-is handed only the nodes that it has itself.
+is joined to just the nodes that it has. If all trees fit a broadcast, no page is shuffled at all.
 """
 
 from collections import defaultdict
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from bandwatch.llm.batches import Batches, bounded
-from bandwatch.llm.frames import attach, carried, stored, unpacked
+from bandwatch.llm.frames import attach, carried, fits_a_broadcast, stored, unpacked
 from bandwatch.llm.page_pruning import NodeFacts, Page, signed_hash
 from bandwatch.llm.words import text_or_empty
 
@@ -61,13 +61,17 @@ def extract_main_text(
         html.alias("html"),
     )
     sightings = stored(keyed.drop("carried").mapInArrow(_sight_nodes, _SIGHTINGS).distinct())
-    known = attach(sightings.select("page", "node"), style_tree(sightings), "node", "page")
-    fact = F.struct("node", *NodeFacts._fields)
-    facts = known.groupBy("page").agg(F.collect_list(fact).alias("facts"))
-
-    informed = attach(keyed, facts, "page", "carried", "left").drop("page")
+    tree, common_facts = stored(style_tree(sightings)), None
+    if fits_a_broadcast(tree):
+        common_facts = _by_node(tree.toArrow().to_pylist())
+    else:
+        known = attach(sightings.select("page", "node"), tree, "node", "page")
+        facts = known.groupBy("page").agg(F.collect_list(F.struct(*tree.columns)).alias("facts"))
+        keyed = attach(keyed, facts, "page", "carried", "left")
+
+    prune = partial(_prune, common_facts=common_facts, least_importance=least_importance)
     schema = keyed.select("carried").schema.add("text", StringType())
-    return unpacked(informed.mapInArrow(partial(_prune, least_importance=least_importance), schema))
+    return unpacked(keyed.drop("page").mapInArrow(prune, schema))
 
 
 def style_tree(sightings: DataFrame) -> DataFrame:
@@ -132,10 +136,14 @@ def _sightings(page: Page) -> Iterator[tuple]:
         yield node, style, len(own), sum(prose.get(e, 0) for e in own), list(texts[node].items())
 
 
-def _prune(batches: Batches, least_importance: float) -> Batches:
+def _by_node(rows: list[dict] | None) -> dict[int, NodeFacts]:
+    return {row.pop("node"): NodeFacts(**row) for row in rows or ()}
+
+
+def _prune(batches: Batches, common_facts: dict | None, least_importance: float) -> Batches:
     for batch in bounded(batches, "html"):
         texts = []
-        for page, known in zip(_pages_of(batch), batch["facts"].to_pylist(), strict=True):
-            facts = {node.pop("node"): NodeFacts(**node) for node in known or ()}
+        for at, page in enumerate(_pages_of(batch)):
+            facts = _by_node(batch["facts"][at].as_py()) if common_facts is None else common_facts
             texts.append(page.main_text(facts, least_importance))
         yield pa.record_batch({"carried": batch["carried"], "text": pa.array(texts, pa.string())})
