@@ -5,6 +5,7 @@ Line ends may be mixed, blank lines are skipped, and a bad line never affects an
 """
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 
 BOUNDS = ("humidity_min", "humidity_max", "temperature_min", "temperature_max")
 
+_BOUND_NAME = "_(min|max)$"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -42,20 +44,26 @@ def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
     whole, else doubles. A number that cannot be read is null, which switches off only its band.
     Lines with a problem are loaded as well as can be, and each is logged as a warning.
     """
-    files = read_rule_texts(spark, path)
-    bounds = _bounds_named_in(files, path)
-    lines = rule_lines(files, bounds)
-    fractional = F.exists(F.array(*bounds), lambda bound: ~bound.eqNullSafe(bound.try_cast("int")))
-    is_remarkable = F.col("problem").isNotNull() | F.col("spans_lines")
-    n_remarks, n_fractional = lines.select(*map(F.count_if, (is_remarkable, fractional))).first()
-    for line in lines.where(is_remarkable).toLocalIterator() if n_remarks else ():
-        level = logging.WARNING if line.problem else logging.INFO
-        remark = line.problem or "a quoted field continues on the next line"
-        log.log(level, "%s, line %d: %s", line.file_id, line.line_number, remark)
-
-    bound_type = "double" if n_fractional else "int"
-    typed = (F.col(name).try_cast(bound_type).alias(name) for name in bounds)
-    return lines.select("rule_id", *typed, "code", "message")
+    lines = _split_lines(read_rule_texts(spark, path))
+    is_fractional = F.exists(_stated_bounds(), _needs_a_double)
+    is_remarkable = _problem().isNotNull() | F.col("line").contains("\n")
+    headers, n_fractional, n_remarks = lines.select(
+        F.collect_set("header"),
+        F.count_if(is_fractional),
+        F.count_if(is_remarkable & F.col("is_rule")),
+    ).collect()[0]
+
+    for header in headers:
+        if missing := [name for name in ("id", "code", "message") if name not in header]:
+            raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+    if not headers:
+        raise ValueError(f"{path} has no header")
+    lines = lines.where("is_rule")
+    if n_remarks:
+        _log_remarks(lines.where(is_remarkable))
+    names = dict.fromkeys(name for header in sorted(headers) for name in header)
+    bounds = [name for name in names if re.search(_BOUND_NAME, name)]
+    return lines.select(_typed_fields(bounds, "double" if n_fractional else "int"))
 
 
 def read_rule_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -70,47 +78,14 @@ def write_rule_file(rules: DataFrame, path: str) -> None:
     rules.withColumnRenamed("rule_id", "id").write.csv(path, **_DIALECT)
 
 
-def rule_lines(files: DataFrame, bounds: Sequence[str] = BOUNDS) -> DataFrame:
+def rule_lines(files: DataFrame) -> DataFrame:
     """The rule on each line of each ``csv_text``, read by the file's own header.
 
-    Also gives the ``file_id``, the ``line_number`` among all lines, whether the rule
-    ``spans_lines``, the ``type_rank`` that its bounds need, and the first ``problem`` that it has:
-    ``unclosed_quote``, ``field_count`` or ``bad_number``.
+    Also gives the ``file_id``, the ``line_number`` among all lines, and the first ``problem`` that
+    the line has: ``unclosed_quote``, ``field_count`` or ``bad_number``.
     """
-    text = F.ltrim("csv_text", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    records = F.regexp_extract_all(text, F.lit(_RECORD))
-    header_at = F.array_position(F.transform("lines", _has_content), True).cast("int") - 1
-    header = F.transform(_split_line(F.get("lines", "header_at")), lambda name: F.trim(name))
-    cells = (
-        files.select("file_id", F.flatten(F.transform(records, _one_entry_per_line)).alias("lines"))
-        .withColumn("header_at", header_at)
-        .withColumn("header", header)
-        .select("file_id", "header", "header_at", F.posexplode("lines").alias("position", "line"))
-        .where((F.col("position") > F.col("header_at")) & _has_content(F.col("line")))
-        .withColumn("cells", _split_line(F.col("line")))
-    )
-    fields = cells.withColumns({name: _cell(name) for name in ("id", *bounds, "code", "message")})
-
-    numbers = {
-        "id": integer_from_text(F.col("id"), "long"),
-        **{name: number_from_text(F.col(name)) for name in bounds},
-        "code": integer_from_text(F.col("code"), "int"),
-    }
-    misread = (_has_content(F.col(name)) & number.isNull() for name, number in numbers.items())
-    problem = (
-        F.when(F.regexp_count("line", F.lit('"')) % 2 == 1, "unclosed_quote")
-        .when(F.size("cells") != F.size("header"), "field_count")
-        .when(F.array_contains(F.array(*misread), True), "bad_number")
-    )
-    return fields.select(
-        "file_id",
-        (F.col("position") + 1).alias("line_number"),
-        *(number.alias("rule_id" if name == "id" else name) for name, number in numbers.items()),
-        "message",
-        F.col("line").contains("\n").alias("spans_lines"),
-        F.array_max(F.array(F.lit(0), *map(_type_rank, bounds))).alias("type_rank"),
-        problem.alias("problem"),
-    )
+    lines = _split_lines(files).where("is_rule")
+    return lines.select("file_id", "line_number", *_typed_fields(), _problem().alias("problem"))
 
 
 def parse_rule_texts(files: DataFrame) -> DataFrame:
@@ -119,23 +94,36 @@ def parse_rule_texts(files: DataFrame) -> DataFrame:
     ``bounds_type`` is the narrowest of ``int``, ``double`` and ``string`` that holds every bound
     which the file states. An empty message is null.
     """
-    widest = F.max("type_rank").over(Window.partitionBy("file_id"))
-    return rule_lines(files).select(
-        *("file_id", "rule_id", *BOUNDS, "code"),
-        F.nullif("message", F.lit("")).alias("message"),
-        F.get(F.lit(["int", "double", "string"]), widest).alias("bounds_type"),
-    )
 
+    def rank(bound: Column) -> Column:
+        return F.when(bound.rlike(INTEGER_TEXT), 0).when(bound.rlike(NUMBER_TEXT), 1).otherwise(2)
 
-def _bounds_named_in(files: DataFrame, path: str) -> list[str]:
-    first_line = F.regexp_extract("csv_text", r"[^\r\n﻿]*[^\s﻿][^\r\n]*", 0)
-    header = F.transform(_split_line(first_line), lambda name: F.trim(name))
-    bounds = []
-    for (names,) in files.select(header).distinct().collect():
-        if missing := [name for name in ("id", "code", "message") if name not in names]:
-            raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
-        bounds += (name for name in names if name.endswith(("_min", "_max")))
-    return list(dict.fromkeys(bounds))
+    widest = F.max(F.array_max(F.transform(_stated_bounds(), rank)))
+    widest = F.zeroifnull(widest.over(Window.partitionBy("file_id")))
+    bounds_type = F.get(F.lit(["int", "double", "string"]), widest).alias("bounds_type")
+    rules = _split_lines(files).where("is_rule").select("file_id", *_typed_fields(), bounds_type)
+    return rules.withColumn("message", F.nullif("message", F.lit("")))
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` that is not blank, with its number, its ``cells`` and its file's ``header``."""
+    text = F.ltrim("csv_text", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    lines = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_RECORD)), _one_entry_per_line))
+    header_at = F.array_position(F.transform("lines", _has_content), True).cast("int") - 1
+    names = _split_line(F.get("lines", "header_at"))
+    return (
+        files.select("file_id", lines.alias("lines"))
+        .withColumn("header_at", header_at)
+        .withColumn("header", F.transform(names, lambda name: F.trim(F.coalesce(name, F.lit("")))))
+        .select("file_id", "header", "header_at", F.posexplode("lines").alias("position", "line"))
+        .where(_has_content(F.col("line")))
+        .select(
+            *("file_id", "header", "line"),
+            (F.col("position") + 1).alias("line_number"),
+            (F.col("position") > F.col("header_at")).alias("is_rule"),
+            _split_line(F.col("line")).alias("cells"),
+        )
+    )
 
 
 def _has_content(text: Column) -> Column:
@@ -162,10 +150,44 @@ def _cell(name: str) -> Column:
     return F.get("cells", F.array_position("header", name).cast("int") - 1)
 
 
-def _type_rank(bound: str) -> Column:
-    text = F.col(bound)
+def _stated_bounds() -> Column:
+    """The cells of a line that stand under a bound's name and are not blank."""
+
+    def is_stated(cell: Column, position: Column) -> Column:
+        return F.get("header", position).rlike(_BOUND_NAME) & _has_content(cell)
+
+    return F.filter("cells", is_stated)
+
+
+def _needs_a_double(bound: Column) -> Column:
+    number = number_from_text(bound)
+    return ~number.eqNullSafe(number.try_cast("int"))
+
+
+def _typed_fields(bounds: Sequence[str] = BOUNDS, bound_type: str = "double") -> list[Column]:
+    return [
+        integer_from_text(_cell("id"), "long").alias("rule_id"),
+        *(number_from_text(_cell(name)).try_cast(bound_type).alias(name) for name in bounds),
+        integer_from_text(_cell("code"), "int").alias("code"),
+        _cell("message").alias("message"),
+    ]
+
+
+def _problem() -> Column:
+    is_misread = F.exists(_stated_bounds(), lambda bound: ~bound.rlike(NUMBER_TEXT))
+    for cell, kind in ((_cell("id"), "long"), (_cell("code"), "int")):
+        is_misread |= _has_content(cell) & integer_from_text(cell, kind).isNull()
     return (
-        F.when(text.isNull() | ~_has_content(text) | text.rlike(INTEGER_TEXT), 0)
-        .when(text.rlike(NUMBER_TEXT), 1)
-        .otherwise(2)
+        F.when(F.regexp_count("line", F.lit('"')) % 2 == 1, "unclosed_quote")
+        .when(F.size("cells") != F.size("header"), "field_count")
+        .when(is_misread, "bad_number")
     )
+
+
+def _log_remarks(lines: DataFrame) -> None:
+    remarks = lines.select("file_id", "line_number", _problem())
+    for file, number, problem in remarks.toLocalIterator():
+        if problem:
+            log.warning("%s, line %d: %s", file, number, problem)
+        else:
+            log.info("%s, line %d: a quoted field continues on the next line", file, number)

@@ -23,6 +23,9 @@ POSITION = ("topic", "partition_id", "record_offset")
 # Kafka's timestamp type for a time that the producer, not the broker, has set.
 _CREATE_TIME = 0
 
+# Records are costly to parse, so they are written in short row groups that readers can split.
+_SHORT_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
 
 class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -148,10 +151,11 @@ class FolderTopic:
         return spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
-        return self._stamp(records).writeStream.format("parquet").option("path", self.path)
+        writer = self._stamp(records).writeStream.format("parquet")
+        return writer.options(path=self.path, **_SHORT_ROW_GROUPS)
 
     def publish(self, records: DataFrame) -> None:
-        self._stamp(records).write.mode("append").parquet(self.path)
+        self._stamp(records).write.options(**_SHORT_ROW_GROUPS).mode("append").parquet(self.path)
 
     def _stamp(self, records: DataFrame) -> DataFrame:
         return records.select(
