@@ -63,6 +63,7 @@ def _nearest(axes: Sequence[str], centres: Sequence[Point]) -> Column:
         options.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster")))
     return F.array_min(F.array(*options))
 
+
 def _per_start(
     points: DataFrame, axes: Sequence[str], starts: list[np.ndarray], summarise: Callable
 ) -> DataFrame:

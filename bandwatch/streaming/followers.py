@@ -62,7 +62,6 @@ def _changelog_job(readings: DataFrame, folders: JobFolders, spec: AlertSpec) ->
     return scheduled.changelog_job(readings, floor_time(F.current_timestamp(), HOUR), folders, spec)
 
 
-
 FOLLOWERS = {
     "quarantine": Follower(intake.quarantine_job, takes_raw_records=True),
     "dedup": Follower(intake.dedup_job, takes_raw_records=True),
