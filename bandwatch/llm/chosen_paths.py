@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +78,7 @@ class Forest:
             if members.where(branches).isEmpty():
                 break
             nodes = members.where(branches).groupBy("id").agg(F.collect_set("node").alias("nodes"))
-            frontier = sets.join(nodes, "id")
+            frontier = stored(frontier.drop("nodes").join(nodes.hint("merge"), "id"))
         return reduce(DataFrame.union, leaves).select("leader", "id", "size").distinct()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, NumericType, StringType, StructField
 
-from bandwatch.operators.skew import shuffle_tasks
+from bandwatch.operators.skew import HotKeys, shuffle_tasks
 from bandwatch.sources.folders import snapshot
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -59,17 +59,19 @@ def attach(
     """Join a table with one row per ``key`` to rows of which any share may have one key.
 
     Null keys match. The table is broadcast if its measured size is within the session's broadcast
-    threshold. Otherwise each key's rows are salted by their ``spread_by`` column, and the table's
-    row goes to just the salts that occur. ``rows`` is then read twice, so it should be stored.
+    threshold. Otherwise the rows of null and of hot keys are salted by their ``spread_by`` column.
+    Finding those takes a further pass over ``rows``, so they should be stored.
     """
     lookup = stored(lookup).withColumnRenamed(key, "lookup_key")
     same_key = F.col(key).eqNullSafe(F.col("lookup_key"))
     if fits_a_broadcast(lookup):
         return rows.join(F.broadcast(lookup), same_key, how).drop("lookup_key")
 
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_tasks(rows))))
-    in_use = salted.select(key, F.col("salt").alias("lookup_salt")).distinct()
-    copies = in_use.join(lookup.hint("merge"), same_key).drop(key)
+    is_hot = HotKeys(rows, key).is_listed | F.isnull(key)
+    salts = F.when(is_hot, 4 * shuffle_tasks(rows)).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn(key, F.col("lookup_key"))
+    copies = copies.withColumn("lookup_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(key)
     same_salt = F.col("salt") == F.col("lookup_salt")
     joined = salted.join(copies.hint("merge"), same_key & same_salt, how)
     return joined.drop("lookup_key", "lookup_salt", "salt")

@@ -55,7 +55,8 @@ def near_duplicate_groups(
 
     members = stored(forest.neighborhoods(representatives.drop("digest")))
     pack = partial(_pack_sets, shingle_words=shingle_words)
-    needed = texts.join(members.select("id").distinct(), "id", "semi").distinct()
+    # The members grow with the corpus, so they are never broadcast.
+    needed = texts.join(members.select("id").distinct().hint("merge"), "id", "semi").distinct()
     sets = stored(needed.mapInArrow(pack, "id LONG, elements BINARY"))
     links = confirmed_links(members, sets, Fraction(threshold).limit_denominator(10**6))
 
@@ -74,7 +75,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, **options) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, each pair of id and text only once."""
     groups = near_duplicate_groups(documents, threshold, **options)
-    copies = stored(groups.where(~F.col("kept")).select("doc_id"))
+    copies = stored(groups.where(~F.col("kept")).select("doc_id")).hint("merge")
     # Rows without an id stay out of the join, in which they would all share a task.
     named = documents.where(F.col("doc_id").isNotNull()).join(copies, "doc_id", "anti")
     unnamed = documents.where(F.col("doc_id").isNull())

@@ -70,7 +70,7 @@ def _tiles(members: DataFrame, outsiders: DataFrame) -> DataFrame:
 
 def _compare(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     cell = ["leader", "row", "block"]
-    filled = cells.select(*cell, "id", "is_seed").join(sets, "id").repartition(*cell)
+    filled = cells.select(*cell, "id", "is_seed").join(sets.hint("merge"), "id").repartition(*cell)
     compare = partial(_compare_cells, cell=cell, threshold=threshold)
     schema = "leader LONG, id LONG, root LONG, is_insider BOOLEAN"
     return stored(filled.sortWithinPartitions(*cell, "id").mapInArrow(compare, schema))
