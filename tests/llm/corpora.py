@@ -16,7 +16,7 @@ CLASHING_NAMES = """all anchor budget bytes carried component_id copies digest d
     id ids kept lines n_words node offset page rank row salt shard site size steps stratum target
     turn unit vector""".split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É é \x00 🌡 \x1c", "a " * 30]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É\u00a0é\u2028\x00 🌡 \x1c", "a " * 30]
 
 _SYLLABLES = "ka lo mi nu re sa ti vo ze bé".split()
 

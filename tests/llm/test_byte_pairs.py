@@ -28,7 +28,7 @@ def library():
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, library):
     random = Random(1)
-    parts = [*"'''   stmdST1½é語🌡.!\n\t\r\0\x1c\x85\xa0 ́", "re", "ve", "ll", "l", "the"]
+    parts = [*"'''   stmdST1½é語🌡.!\n\t\r\0\x1c\x85\xa0\u2028\u0301", "re", "ve", "ll", "l", "the"]
     parts += ["<|endoftext|>", "<|", "endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(random.choices(parts, k=n % 14)) for n in range(6_000))]
     texts += [unit * n for unit in ("a", "ab", "-", "0", " ") for n in (*range(2, 20), 50_001)]

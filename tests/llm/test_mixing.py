@@ -17,7 +17,7 @@ WEIGHTS = (5, 2, 1)
 @pytest.fixture(scope="module")
 def corpus(spark):
     random = Random(1)
-    counts = {"Z": 4, "a": 400, "b": 60, "é": 30, "￮": 90, "🌡": 50, None: 70}
+    counts = {"Z": 4, "a": 400, "b": 60, "é": 30, "\uffee": 90, "🌡": 50, None: 70}
     sources = Counter(counts).elements()
     rows = [(n, prose(random, random.randint(1, 30)), None, s) for n, s in enumerate(sources)]
     rows += [(None, text, None, "b") for text in ODD_TEXTS] + [(-1, None, None, "without words")]
