@@ -27,15 +27,16 @@ def resample_toward(
     share: float,
     *,
     n_buckets: int = 2**16,
-    smoothing: float = 2.0,
+    smoothing: float = 4.0,
     seed: int = 0,
     carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Draw a ``share`` of ``documents`` (``doc_id``, ``text``) that resembles the ``target`` texts.
 
     Both models count every word and word pair of their table, with A-Z lower-cased, in
-    ``n_buckets`` hashed buckets; only those totals leave the executors. The target model is drawn
-    toward the raw one by ``smoothing`` observations per bucket, so rare features weigh little.
+    ``n_buckets`` hashed buckets; only those totals leave the executors. Both are smoothed alike,
+    by ``smoothing`` target observations per bucket, so rare features weigh little. The raw model
+    leaves out the occurrence being scored, or every long text outside the target would look raw.
 
     Returns one row per input row: the columns to ``carry``, the ``log_weight``, the perturbed
     ``gumbel_key`` and ``kept``. Exactly ``share`` of the rows are kept, rounded to the nearest.
@@ -45,10 +46,9 @@ def resample_toward(
     rows tie, and as many of them are kept as fit. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    raw = _bucket_counts(documents, n_buckets) + 1
-    raw /= raw.sum()
-    wanted = _bucket_counts(target, n_buckets) + smoothing * n_buckets * raw
-    log_ratios = np.log(wanted / wanted.sum() / raw)
+    raw, wanted = _bucket_counts(documents, n_buckets), _bucket_counts(target, n_buckets)
+    expected = np.maximum(raw - 1, 0) / max(raw.sum() - 1, 1) * wanted.sum()
+    log_ratios = np.log((wanted + smoothing) / (expected + smoothing))
 
     texts = documents.select(
         carried(carry),

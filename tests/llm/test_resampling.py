@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from bandwatch.llm.resampling import resample_toward
+from bandwatch.llm.resampling import labelled_target, resample_toward
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -24,9 +24,9 @@ def test_weights_are_likelihood_ratios_and_the_greatest_keys_are_kept(spark):
     raw, target = (Counter(f for t in part for f in features(t)) for part in (texts, texts[:2]))
 
     def log_ratio(feature: object) -> float:
-        chance = (raw[feature] + 1) / (raw.total() + n_buckets)
-        smoothed = (target[feature] + 2 * n_buckets * chance) / (target.total() + 2 * n_buckets)
-        return math.log(smoothed / chance)
+        uniform = 4 / target.total()
+        raw_chance = (raw[feature] - 1) / (raw.total() - 1)
+        return math.log((target[feature] / target.total() + uniform) / (raw_chance + uniform))
 
     corpus = with_clashing_columns(documents(spark, enumerate(texts)))
     drawn = resample_toward(corpus, corpus.where("doc_id < 2"), 0.7, n_buckets=n_buckets)
@@ -51,6 +51,12 @@ def test_unseen_prose_is_preferred_to_junk(spark):
     assert drawn.where("doc_id >= 700 AND kept != (doc_id % 5 > 0)").count() < 8
 
 
+def test_a_labelled_target_is_bounded(spark):
+    corpus = spark.range(100).selectExpr("id doc_id", "'text' text")
+    ids = spark.range(200).selectExpr("nullif(id % 40, 0) doc_id")
+    assert [labelled_target(corpus, ids, most).count() for most in (10, 50)] == [10, 39]
+
+
 def test_repeated_rows_an_empty_target_and_an_empty_table(spark):
     corpus = documents(spark, [(None, "the same row")] * 10)
     drawn = resample_toward(corpus, corpus.limit(0), 0.3).select(F.round("log_weight", 9), "kept")
