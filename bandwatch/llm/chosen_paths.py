@@ -39,8 +39,9 @@ class Forest:
     """Enough independent trees that a pair at ``threshold`` shares a leaf with chance ``recall``.
 
     Nodes are counted after each of the ``strides``, which are numbers of levels. Those with at
-    most ``leaf_size`` sets branch no further. The recall holds at the full depth; pairs in leaves
-    above it, and more similar pairs, are missed far more rarely.
+    most ``leaf_size`` sets branch no further. The recall is planned for the full depth, as if the
+    trees shared no tokens. They do, so with the defaults a pair right at the threshold is missed 4
+    times in a million if its leaves come after the first stride, and 0.7% of the time at worst.
     """
 
     threshold: float

@@ -36,8 +36,8 @@ def near_duplicate_groups(
 
     A document's set is its distinct shingles of ``shingle_words`` words, with A-Z lower-cased and
     each shingle hashed to 64 bits. A shorter text is one shingle. Two documents are linked if the
-    Jaccard similarity of their whole sets is ``threshold`` or more. No link is false, and even one
-    right at the threshold is found with a chance of about ``recall`` or better.
+    Jaccard similarity of their whole sets is ``threshold`` or more. No link is false. The
+    number of trees is chosen to find a link right at the threshold with the chance ``recall``.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, the least id of its group as
     ``component_id``, and ``kept``, which says that this id is its own.
