@@ -4,7 +4,8 @@ This follows Christiani, Pagh and Sivertsen, "Scalable and robust set similarity
 A set is represented by its minwise tokens. Every node picks 1 / threshold token positions on
 average, by a hash of the path that leads to it, and sends each of its sets to one child per picked
 position, named by the set's token there. Two sets at the threshold thus share one child on average
-and stay together down some path, while less similar sets soon part.
+and stay together down some path, while less similar sets soon part. Near copies would never part,
+but only multiply, so a node of them stops branching, as in the paper.
 """
 
 import math
@@ -24,6 +25,10 @@ N_TOKENS = 128
 _PERMUTATIONS = mix(np.arange(1, N_TOKENS + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | 1
 _ELEMENTS_AT_ONCE = 2_048
 _PATHS_AT_ONCE = 50_000
+_MEMBERS = "node LONG, bits LONG, id LONG, size LONG"
+
+# A 64-bit sketch is rough, so a set is a stranger only if it seems this far below the threshold.
+_SKETCH_SLACK = 0.2
 
 
 def minwise_tokens(elements: np.ndarray) -> np.ndarray:
@@ -38,10 +43,12 @@ def minwise_tokens(elements: np.ndarray) -> np.ndarray:
 class Forest:
     """Enough independent trees that a pair at ``threshold`` shares a leaf with chance ``recall``.
 
-    Nodes are counted after each of the ``strides``, which are numbers of levels. Those with at
-    most ``leaf_size`` sets branch no further. The recall is planned for the full depth, as if the
-    trees shared no tokens. They do, so with the defaults a pair right at the threshold is missed 4
-    times in a million if its leaves come after the first stride, and 0.7% of the time at worst.
+    Nodes are counted after each of the ``strides``, which are numbers of levels. A node is a leaf
+    if at most ``leaf_size`` of its sets are strangers to its first one.
+
+    The recall is planned for the full depth, as if the trees shared no tokens. They do, so with the
+    defaults a pair right at the threshold is missed 4 times in a million if its leaves come after
+    the first stride, and 0.7% of the time at worst.
     """
 
     threshold: float
@@ -73,20 +80,32 @@ class Forest:
         frontier = sets.withColumn("nodes", F.sequence(F.lit(1), F.lit(self.n_trees).cast("long")))
         for step, levels in enumerate(self.strides, start=1):
             descend = partial(_descend, levels=levels, fan_out=1 / self.threshold)
-            members = _shared_nodes(frontier.mapInArrow(descend, "node LONG, id LONG, size LONG"))
-            branches = (F.col("n_sets") > self.leaf_size) & F.lit(step < len(self.strides))
-            leaves.append(members.where(~branches))
-            if members.where(branches).isEmpty():
+            members = _shared_nodes(frontier.mapInArrow(descend, _MEMBERS))
+            if step == len(self.strides) or (inner := self._inner_nodes(members)).isEmpty():
                 break
-            nodes = members.where(branches).groupBy("id").agg(F.collect_set("node").alias("nodes"))
+            members = attach(members, inner, "node", "id", "left")
+            leaves.append(members.where(F.isnull("n_strangers")).drop("n_strangers"))
+            deeper = members.dropna(subset="n_strangers").groupBy("id")
+            nodes = deeper.agg(F.collect_set("node").alias("nodes"))
             frontier = stored(frontier.drop("nodes").join(nodes.hint("merge"), "id"))
-        return reduce(DataFrame.union, leaves).select("leader", "id", "size").distinct()
+        return reduce(DataFrame.union, leaves, members).select("leader", "id", "size").distinct()
+
+    def _inner_nodes(self, members: DataFrame) -> DataFrame:
+        # One bit of a token agrees by chance half of the time.
+        likeness = 1 - F.bit_count(F.col("bits").bitwiseXOR(F.col("leader_bits"))) / 32
+        strangers = members.where(likeness < self.threshold - _SKETCH_SLACK)
+        nodes = strangers.groupBy("node").agg(F.count("*").alias("n_strangers"))
+        return stored(nodes.where(F.col("n_strangers") > self.leaf_size))
 
 
 def _shared_nodes(members: DataFrame) -> DataFrame:
     members = stored(members)
-    nodes = members.groupBy("node").agg(F.count("*").alias("n_sets"), F.min("id").alias("leader"))
-    return stored(attach(members, nodes.where(F.col("n_sets") > 1), "node", "id"))
+    nodes = members.groupBy("node").agg(
+        (F.count("*") > 1).alias("is_shared"),
+        F.min("id").alias("leader"),
+        F.min_by("bits", "id").alias("leader_bits"),
+    )
+    return stored(attach(members, nodes.where("is_shared").drop("is_shared"), "node", "id"))
 
 
 def _descend(batches: Batches, levels: int, fan_out: float) -> Batches:
@@ -101,4 +120,6 @@ def _descend(batches: Batches, levels: int, fan_out: float) -> Batches:
             picks = mix(np.repeat(draws, n_picks) + ranges(1, n_picks).view(np.uint64) * GOLDEN)
             rows = np.repeat(rows, n_picks)
             nodes = mix(picks + tokens[rows, picks % N_TOKENS])
-        yield batch.select(["id", "size"]).take(rows).add_column(0, "node", nodes.view(np.int64))
+        bits = np.packbits(tokens[:, :64] & 1).view(np.int64)
+        sets = batch.select(["id", "size"]).add_column(0, "bits", bits)
+        yield sets.take(rows).add_column(0, "node", nodes.view(np.int64))

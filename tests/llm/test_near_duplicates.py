@@ -49,6 +49,14 @@ def test_crowds_are_split_without_losing_a_link(unmerged, monkeypatch):
     assert 10 < len(set(groups.values())) < 150
 
 
+def test_nodes_of_a_common_passage_branch_until_the_copies_in_them_meet(spark):
+    random = Random(5)
+    passage = prose(random, 50)
+    texts = [f"{passage} {prose(random, 30)}" for _ in range(900)]
+    groups = assert_groups_equal_all_pairs(spark, texts + [f"{text} more" for text in texts[:50]])
+    assert len(set(groups.values())) == 900
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     first, second, third = (prose(Random(seed), 60) for seed in range(3))
     rows = [(5, first), (5, first), (7, first + " more"), (None, first), (None, first), (1, None)]
