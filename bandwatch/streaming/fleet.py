@@ -149,7 +149,12 @@ def silence_job(
         falls_due = (F.unix_seconds("last_seen") + seconds).between(before, watermark)
         settles = F.unix_seconds("resumed_at").between(before, watermark)
         sensors = waiting.where(falls_due | settles).select("sensor_id")
-        own = spans.read([_UNSETTLED], sensors.union(fresh.select("sensor_id")))
+        with cached(sensors.union(fresh.select("sensor_id")).distinct()) as touched:
+            # Once they are counted, Spark knows whether it may broadcast them to the stored spans.
+            touched.count()
+            renew(spans.read([_UNSETTLED], touched), fresh, watermark, batch_id)
+
+    def renew(own: DataFrame, fresh: DataFrame, watermark: int, batch_id: int) -> None:
         with cached(own) as old, cached(_mark_settled_past(old, fresh)) as marked:
             (n_past,) = marked.where("is_past").select(F.sum("n_readings")).first()
             if n_past:
