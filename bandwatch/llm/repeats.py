@@ -68,8 +68,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
 def _marks(texts: DataFrame, window: int) -> DataFrame:
     """Ranges of windows with ``sign`` 1 if suspect and -1 if cleared. Repeats add up to 1.
 
-    An anchor with more pieces than a shard holds, such as a very common line, is not sorted whole.
-    Its pieces go round again as texts of their own, with each window as its own anchor.
+    An anchor that would crowd its shard, such as one in a very common line, is not sorted whole.
+    Its pieces go through again as texts of their own, with each window as its own anchor.
     """
     marks = []
     for level, anchor_bytes in enumerate(sorted({max(8, window // 24 * 8), window})):
@@ -102,7 +102,9 @@ def _distinct_pieces(texts: DataFrame, suspects: DataFrame, window: int) -> Data
     wanted = suspects.groupBy(*ADDRESS).agg(F.collect_set(stretch).alias("stretches"))
     schema = "anchor LONG, rank LONG, variant LONG, offset INT, bytes BINARY"
     cut = partial(_cut_pieces, window=window)
-    pieces = texts.join(wanted, list(ADDRESS)).mapInArrow(cut, schema)
+    # Stored, so that the shuffled texts are freed before the pieces are shuffled. In the order of
+    # their texts the pieces overlap, and so take little room.
+    pieces = stored(texts.join(wanted, list(ADDRESS)).mapInArrow(cut, schema))
     earliest = pieces.groupBy("anchor", "bytes").agg(F.min(F.struct(*ADDRESS)).alias("address"))
     return earliest.select("anchor", "address.*", "bytes")
 
