@@ -30,6 +30,7 @@ from bandwatch.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from bandwatch.llm.words import text_or_empty
 
 SHARD_PIECES = 8_192
+CROWDED_PIECES = 1_024
 
 _LAST_RANK = 2**63 - 1
 _RESULT = "doc_id LONG, n_bytes LONG, spans ARRAY<STRUCT<start: LONG, end: LONG>>, kept BINARY"
@@ -77,7 +78,7 @@ def _marks(texts: DataFrame, window: int) -> DataFrame:
         pieces = stored(_distinct_pieces(texts, suspects, window))
         marks.append(_marked(suspects, F.col("offset") + F.col("start"), level, 1))
 
-        crowded = suspects.where(F.col("tally") > SHARD_PIECES).select("anchor")
+        crowded = suspects.where(F.col("tally") > CROWDED_PIECES).select("anchor")
         is_last = anchor_bytes == window or crowded.isEmpty()
         if not is_last:
             crowded = crowded.distinct().withColumn("is_crowded", F.lit(True))

@@ -64,6 +64,7 @@ def test_copies_passages_runs_and_long_texts(spark):
 @pytest.mark.parametrize("window", [8, 30])
 def test_crowded_anchors_are_split_further(unmerged, monkeypatch, window):
     monkeypatch.setattr(repeats, "SHARD_PIECES", 20)
+    monkeypatch.setattr(repeats, "CROWDED_PIECES", 20)
     unmerged.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     random = Random(4)
     line = " a line that many have "
