@@ -49,7 +49,8 @@ def suspect_stretches(texts: DataFrame, window: int, anchor_bytes: int) -> DataF
             yield _by_bucket(_stretches_of(batch, window, anchor_bytes), n_buckets)
 
     packed = texts.mapInArrow(pack, "bucket LONG, stretches BINARY")
-    by_bucket = packed.repartition("bucket").sortWithinPartitions("bucket")
+    in_turn = packed.repartitionById(shuffle_tasks(texts), F.col("bucket").cast("int"))
+    by_bucket = in_turn.sortWithinPartitions("bucket")
     return stored(by_bucket.mapInArrow(_keep_suspects, ", ".join(map(" ".join, _FIELDS.items()))))
 
 
