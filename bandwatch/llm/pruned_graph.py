@@ -13,6 +13,7 @@ from bandwatch.llm.arrays import ranges, runs
 NO_NODE = -1
 
 _BATCH = 256
+_COMPONENTS_AT_ONCE = 2**15
 _EXPANDED_AT_ONCE = 4
 _WAYPOINT_STEPS = 4
 _RANDOM_ENTRIES = 15
@@ -52,17 +53,12 @@ class Graph:
         seen[:, NO_NODE] = True
         beams = np.full((len(queries), width), _EMPTY_PLACE)
         active, route = np.arange(len(queries)), []
-        met = np.tile(self.entries, (len(queries), 1))
+        met = np.tile(self.entries, (len(queries), 1, 1))
         while len(active):
-            met.sort(axis=1)
-            is_new = ~seen[active[:, None], met]
-            is_new[:, 1:] &= met[:, 1:] != met[:, :-1]
-            askers, nodes = np.repeat(active, is_new.sum(axis=1)), met[is_new]
-            seen[askers, nodes] = True
-            distances = _squares(self.points.take(nodes, 0) - queries.take(askers, 0))
-            places = np.full(met.shape, _EMPTY_PLACE)
-            places[is_new] = distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
-            merged = np.sort(np.hstack([beams[active], places]), axis=1)[:, :width]
+            rows, nodes = _first_meetings(seen, active, met)
+            distances = self._distances(queries, active[rows], nodes)
+            places = distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
+            merged = _admit(beams[active], rows, places)
 
             is_open = merged & 1 == 0
             turn = is_open.cumsum(axis=1)
@@ -75,9 +71,19 @@ class Graph:
             active = active[is_open.any(axis=1)]
             met = self.neighbors[expanded[active]]
             met[expanded[active] == NO_NODE] = NO_NODE
-            met = met.reshape(len(active), _EXPANDED_AT_ONCE * self.neighbors.shape[1])
         return _nodes_of(beams), route
 
+    def _distances(self, queries: np.ndarray, askers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Squared distances of pairs, taken in parts that stay in the processor's cache."""
+        distances = np.empty(len(nodes), np.float32)
+        n_pairs = max(_COMPONENTS_AT_ONCE // queries.shape[1], 1)
+        for start in range(0, len(nodes), n_pairs):
+            part = slice(start, start + n_pairs)
+            offsets = self.points.take(nodes[part], 0)
+            offsets -= queries.take(askers[part], 0)
+            distances[part] = _squares(offsets)
+        return distances
+
     def _insert(self, nodes: np.ndarray, shape: GraphShape) -> None:
         """Link the nodes to a pruned choice of what a search for them meets, and link back."""
         found, route = self._walk(self.points[nodes], shape.build_beam)
@@ -174,6 +180,29 @@ def robust_prune(
     return chosen
 
 
+def _first_meetings(
+    seen: np.ndarray, askers: np.ndarray, met: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mark each asker's lists of distinct nodes as ``seen``; give the new ones by row and node."""
+    cells = met + askers[:, None, None] * seen.shape[1]
+    marks, is_new = seen.reshape(-1), np.empty(met.shape, bool)
+    # NO_NODE lands in the last column of the row before, which counts as seen just as well.
+    for turn in range(met.shape[1]):
+        is_new[:, turn] = ~marks.take(cells[:, turn])
+        marks[cells[:, turn]] = True
+    new = np.flatnonzero(is_new)
+    return new // met[0].size, met.take(new)
+
+
+def _admit(beams: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Merge ``places``, given by ascending ``rows``, into sorted beams that keep their width."""
+    (better,) = (places < beams[rows, -1]).nonzero()
+    counts = np.bincount(rows[better], minlength=len(beams))
+    offers = np.full((len(beams), counts.max()), _EMPTY_PLACE)
+    offers[rows[better], ranges(0, counts)] = places[better]
+    return np.sort(np.hstack([beams, offers]), axis=1)[:, : beams.shape[1]]
+
+
 def _squares(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", vectors, vectors)
 
