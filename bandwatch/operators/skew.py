@@ -1,5 +1,6 @@
 """Finding the keys that have too many rows for one task, so that only those are split."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 HARMLESS_GROUP_ROWS = 100_000
 LISTED_KEYS = 1_000
+ROWS_PER_TASK = 300_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -15,6 +17,16 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, n_rows: int) -> int:
+    """Enough tasks to give each about ``ROWS_PER_TASK`` at most, and to keep the cores busy.
+
+    Left alone, Spark sizes tasks by compressed bytes. That gives each one millions of narrow rows,
+    which every sort and aggregate of the task then holds unpacked.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(n_rows / ROWS_PER_TASK), min(cores, shuffle_tasks(rows)))
+
+
 class HotKeys:
     """The values of ``key`` that have an oversized group of rows which agree ``within`` columns.
 
@@ -34,10 +46,15 @@ class HotKeys:
         limit = max(HARMLESS_GROUP_ROWS, total / shuffle_tasks(rows) / 2)
         self._hashes = [group >> 32 for group, size in heaviest if size > limit]
         self.is_listed = F.col(key).isNotNull() & key_hash.isin(sorted(set(self._hashes)))
+        self._n_rows = total
 
     def __bool__(self) -> bool:
         return bool(self._hashes)
 
+    def shuffle(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
+        """Partition ``rows`` by the ``keys``, into as many tasks as the sketched rows call for."""
+        return rows.repartition(tasks_for(rows, self._n_rows), *keys)
+
     def route(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Give the rows of each non-null key to one of two transforms that have the same result.
 

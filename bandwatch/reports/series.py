@@ -164,9 +164,10 @@ def resample(readings: DataFrame, step_seconds: int = 10, gap_seconds: int = 60)
     all steps, while a chattering one is spread by time until it has been thinned.
     """
     step, longest_gap = step_seconds * MICROS_PER_SECOND, gap_seconds * MICROS_PER_SECOND
-    return HotKeys(readings, "sensor_id").route(
+    sensors = HotKeys(readings, "sensor_id")
+    return sensors.route(
         attributable(readings),
-        lambda rows: _interpolate(rows.repartition("sensor_id"), step, longest_gap),
+        lambda rows: _interpolate(sensors.shuffle(rows, "sensor_id"), step, longest_gap),
         lambda rows: _interpolate(rows, step, longest_gap),
     )
 
