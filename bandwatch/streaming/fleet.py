@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from bandwatch.catalog import query
 from bandwatch.functions.times import DAY, MINUTE, floor_time, period_number, shift_time
 from bandwatch.operators.ordering import number_stretches
+from bandwatch.operators.skew import tasks_for
 from bandwatch.operators.windows import (
     attributable,
     event_window,
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 RUN_GAP_SECONDS = 30
 SILENCE_SECONDS = 5 * MINUTE
 
+_RUN_BLOCK_SECONDS = 10 * MINUTE
 _SPAN = (
     "sensor_id BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP, alarm_at TIMESTAMP, "
     "resumed_at TIMESTAMP, settled_in STRING"
@@ -86,16 +88,26 @@ def _newest(states: DataFrame, measures: Sequence[Measure]) -> DataFrame:
 
 
 def reporting_runs(
-    readings: DataFrame, gap_seconds: int = RUN_GAP_SECONDS, delay_seconds: int = DELAY_SECONDS
+    readings: DataFrame,
+    gap_seconds: int = RUN_GAP_SECONDS,
+    delay_seconds: int = DELAY_SECONDS,
+    sort_tasks: int | None = None,
 ) -> DataFrame:
     """Summarise each stretch in which a sensor reports at least every ``gap_seconds``.
 
     Times count in whole seconds, and those before the epoch not at all. A stream emits a run once
     the watermark shows that it has ended.
+
+    Spark sorts all readings of a task to merge them into pieces of runs. They are therefore dealt
+    out by sensor and block of time to so many ``sort_tasks``, or else to the session's shuffle
+    partitions. That number is no part of the state, so it may change at any restart.
     """
     timed = attributable(readings).withColumn("event_time", floor_time("event_time", 1))
+    timed = timed.where(F.unix_seconds("event_time") >= 0)
+    block = "sensor_id", period_number("event_time", _RUN_BLOCK_SECONDS)
+    dealt = timed.repartition(sort_tasks, *block) if sort_tasks else timed.repartition(*block)
     return (
-        with_watermark(timed.where(F.unix_seconds("event_time") >= 0), delay_seconds)
+        with_watermark(dealt, delay_seconds)
         .groupBy("sensor_id", F.session_window("event_time", f"{gap_seconds} seconds"))
         .agg(
             F.min("event_time").alias("run_start"),
@@ -107,9 +119,15 @@ def reporting_runs(
     )
 
 
-def runs_job(readings: DataFrame, folders: JobFolders, spec: AlertSpec = DEFAULT_SPEC) -> StreamJob:
+def runs_job(
+    readings: DataFrame,
+    folders: JobFolders,
+    spec: AlertSpec = DEFAULT_SPEC,
+    sort_tasks: int | None = None,
+) -> StreamJob:
     """Store a summary of each reporting run of a sensor, once the run has ended."""
-    return append_job(reporting_runs(readings, delay_seconds=spec.delay_seconds), folders)
+    runs = reporting_runs(readings, delay_seconds=spec.delay_seconds, sort_tasks=sort_tasks)
+    return append_job(runs, folders)
 
 
 def silence_job(
@@ -257,7 +275,8 @@ def sensor_latest_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_runs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per reporting run of a sensor, once the run has ended."""
     readings = stream_table(spark, data_dir, "sensor_readings")
-    return runs_job(readings, JobFolders.fresh(spark, "runs")).drained_result()
+    tasks = tasks_for(readings, read_table(spark, data_dir, "sensor_readings").count())
+    return runs_job(readings, JobFolders.fresh(spark, "runs"), sort_tasks=tasks).drained_result()
 
 
 @query

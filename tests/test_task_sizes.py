@@ -6,6 +6,7 @@ import pytest
 
 from bandwatch.operators import skew
 from bandwatch.reports import series
+from bandwatch.streaming import fleet
 from tests.building import reading, rule, write_tables
 from tests.comparing import assert_matches_sql
 
@@ -45,3 +46,9 @@ def test_resampling_takes_more_tasks_for_more_readings(spark, data, most_tasks):
     query = series.resampled_readings
     assert_matches_sql(query(spark, data).toArrow(), query, data)
     assert most_tasks() == N_TASKS
+
+
+def test_a_backlog_of_runs_is_sorted_in_small_tasks(spark, data, most_tasks):
+    query = fleet.sensor_runs_stream
+    assert_matches_sql(query(spark, data).toArrow(), query, data)
+    assert most_tasks() == N_TASKS
