@@ -96,15 +96,20 @@ def stuck_stretches(
     period = period_number("event_time", block_seconds)
     is_long = F.col("n_readings") >= min_readings
     complete = readings.select(*order, *_VALUES).dropna()
-    pieces = HotKeys(complete, "sensor_id", period).route(
+    blocks = HotKeys(complete, "sensor_id", period)
+
+    def pieces_of(rows: DataFrame, block: Column) -> DataFrame:
+        in_blocks = blocks.shuffle(rows.withColumn("block", block), "sensor_id", "block")
+        return _pieces_in_blocks(in_blocks, gap_seconds)
+
+    pieces = blocks.route(
         complete,
-        lambda rows: _pieces_in_blocks(rows, period, gap_seconds),
-        lambda rows: _pieces_in_blocks(
-            sorted_slices(rows.distinct(), order), F.col("slice"), gap_seconds
-        ),
+        lambda rows: pieces_of(rows, period),
+        lambda rows: pieces_of(sorted_slices(rows.distinct(), order), F.col("slice")),
     )
+    relevant = pieces.where(F.col("inner_id").isNull() | is_long)
     return (
-        _join_pieces(pieces.where(F.col("inner_id").isNull() | is_long), "inner_id", gap_seconds)
+        _join_pieces(blocks.shuffle(relevant, "sensor_id", "inner_id"), "inner_id", gap_seconds)
         .where(is_long)
         .select("sensor_id", "first_reading_id", "first_time", "last_time", "n_readings", *_VALUES)
     )
@@ -114,12 +119,12 @@ def _in_order(scope: str) -> WindowSpec:
     return Window.partitionBy("sensor_id", scope).orderBy("first_time", "first_reading_id")
 
 
-def _pieces_in_blocks(readings: DataFrame, block: Column, gap_seconds: int) -> DataFrame:
+def _pieces_in_blocks(readings: DataFrame, gap_seconds: int) -> DataFrame:
     """The stretches within each block. Those that touch neither of its ends get an ``inner_id``."""
     is_copy = repeats_previous("first_reading_id", _in_order("block"))
     singles = readings.select(
         "sensor_id",
-        block.alias("block"),
+        "block",
         F.col("reading_id").alias("first_reading_id"),
         F.col("event_time").alias("first_time"),
         F.col("event_time").alias("last_time"),

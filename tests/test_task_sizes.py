@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from bandwatch.operators import skew
-from bandwatch.reports import series
+from bandwatch.reports import sensor_health, series
 from bandwatch.streaming import fleet
 from tests.building import reading, rule, write_tables
 from tests.comparing import assert_matches_sql
@@ -52,3 +52,9 @@ def test_a_backlog_of_runs_is_sorted_in_small_tasks(spark, data, most_tasks):
     query = fleet.sensor_runs_stream
     assert_matches_sql(query(spark, data).toArrow(), query, data)
     assert most_tasks() == N_TASKS
+
+
+def test_stuck_stretches_are_found_in_small_tasks(spark, data, most_tasks):
+    query = sensor_health.stuck_sensor_runs
+    assert_matches_sql(query(spark, data).toArrow(), query, data)
+    assert most_tasks() == N_TASKS
