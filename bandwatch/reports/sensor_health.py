@@ -50,9 +50,10 @@ def _deliveries(readings: DataFrame) -> DataFrame:
 def health_lines(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per sensor: whether it is known and reports, what it leaves out, and its clock's offset."""
     group, order = ["sensor_id", "untimed"], ["lag", "reading_id"]
-    numbered = HotKeys(readings, "sensor_id").route(
+    senders = HotKeys(readings, "sensor_id")
+    numbered = senders.route(
         readings.where(F.col("sensor_id").isNotNull()),
-        lambda rows: number_rows(_deliveries(rows.repartition("sensor_id")), group, order),
+        lambda rows: number_rows(_deliveries(senders.shuffle(rows, "sensor_id")), group, order),
         lambda rows: number_in_slices(_deliveries(rows), group, order),
     )
     counts = {

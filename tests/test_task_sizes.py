@@ -58,3 +58,9 @@ def test_stuck_stretches_are_found_in_small_tasks(spark, data, most_tasks):
     query = sensor_health.stuck_sensor_runs
     assert_matches_sql(query(spark, data).toArrow(), query, data)
     assert most_tasks() == N_TASKS
+
+
+def test_health_lines_are_drawn_up_in_small_tasks(spark, data, most_tasks):
+    query = sensor_health.fleet_health
+    assert_matches_sql(query(spark, data).toArrow(), query, data)
+    assert most_tasks() == N_TASKS
