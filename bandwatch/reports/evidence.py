@@ -7,6 +7,7 @@ from bandwatch.catalog import query
 from bandwatch.functions.bands import in_band
 from bandwatch.functions.times import floor_time
 from bandwatch.operators.rules import RuleSet, own_values
+from bandwatch.operators.skew import HotKeys
 from bandwatch.operators.windows import (
     aggregate_windows,
     attributable,
@@ -20,8 +21,20 @@ from bandwatch.spec import MEASURES, WINDOW
 
 
 def explain_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per alert: which bands fired, the window's extremes, and how many readings are in a band."""
-    readings, rule_set = attributable(readings), RuleSet(rules.dropna(subset="code"))
+    """Per alert: which bands fired, the window's extremes, and how many readings are in a band.
+
+    An ordinary sensor has few readings per window, so it is shuffled first and then aggregated in
+    small tasks. A chattering one is thinned where it is read.
+    """
+    rule_set, sensors = RuleSet(rules.dropna(subset="code")), HotKeys(readings, "sensor_id")
+    return sensors.route(
+        attributable(readings),
+        lambda rows: _explained(sensors.shuffle(rows, "sensor_id"), rule_set),
+        lambda rows: _explained(rows, rule_set),
+    )
+
+
+def _explained(readings: DataFrame, rule_set: RuleSet) -> DataFrame:
     extremes = {
         measure.column(end): aggregate(measure.name)
         for measure in MEASURES

@@ -9,6 +9,7 @@ from bandwatch.models import calibration
 from bandwatch.operators import joins, skew
 from bandwatch.reports import (
     estimates,
+    evidence,
     incidents,
     lateness,
     presence,
@@ -127,6 +128,7 @@ def test_chatty_sensors_are_found_among_more_sensors_than_there_are_counters(spa
     ("query", "harmless_rows"),
     [
         (calibration.sensor_drift_trends, 3),
+        (evidence.alert_evidence, 600),
         (sensor_health.fleet_health, 600),
         (sensor_health.room_peer_deviation, 3),
         (sensor_health.stuck_sensor_runs, 12),

@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from bandwatch.operators import skew
-from bandwatch.reports import sensor_health, series
+from bandwatch.reports import evidence, sensor_health, series
 from bandwatch.streaming import fleet
 from tests.building import reading, rule, write_tables
 from tests.comparing import assert_matches_sql
@@ -64,3 +64,9 @@ def test_health_lines_are_drawn_up_in_small_tasks(spark, data, most_tasks):
     query = sensor_health.fleet_health
     assert_matches_sql(query(spark, data).toArrow(), query, data)
     assert most_tasks() == N_TASKS
+
+
+def test_alerts_are_explained_in_small_tasks(spark, data, most_tasks):
+    query = evidence.alert_evidence
+    assert_matches_sql(query(spark, data).toArrow(), query, data)
+    assert most_tasks() == N_TASKS
