@@ -11,6 +11,7 @@ from bandwatch.functions.moments import POWER_TERMS, Moments, power_terms, varie
 from bandwatch.models.learning import TRAINING_CUTOFF
 from bandwatch.operators.joins import join_lookup
 from bandwatch.operators.ordering import percentile_position
+from bandwatch.operators.skew import HotKeys
 from bandwatch.operators.windows import by_measure, measure_averages
 from bandwatch.plans.alerting import sensor_windows
 from bandwatch.sources.folders import snapshot, store, working_folder
@@ -24,18 +25,23 @@ MIN_TRAINING_READINGS = 30
 MAX_SQUARED_CORRELATION = 0.99
 
 _SERIES = ["sensor_id", "measure"]
+_VALUES = ["temperature", "humidity"]
 
 
 def sigma_clip(readings: DataFrame, deviations: int = 3) -> DataFrame:
     """Per sensor and measure: discard values far from the mean, again and again until none is.
 
-    The readings are read once, into histograms. A sensor knows a few hundred values, so each
+    The readings are counted once, into histograms. A sensor knows a few hundred values, so each
     histogram is normally clipped within one row. If one is too wide for that, every pass is a job.
     """
-    once = readings.select("reading_id", "sensor_id", "temperature", "humidity").distinct()
-    values = by_measure(once, "sensor_id", value=lambda m: F.col(m.name)).dropna()
+    sensors = HotKeys(readings, "sensor_id")
+    histograms = sensors.route(
+        readings.select("reading_id", "sensor_id", *_VALUES).where(F.col("sensor_id").isNotNull()),
+        lambda rows: _histograms(sensors.shuffle(rows, "sensor_id")),
+        lambda rows: _histograms(sensors.shuffle(rows, *rows.columns)),
+    )
     sums = {name: term * F.col("count") for name, term in power_terms(F.col("value")).items()}
-    bins = snapshot(values.groupBy(*_SERIES, "value").count()).withColumns(sums)
+    bins = snapshot(histograms).withColumns(sums)
     all_narrow = bins.groupBy(_SERIES).count().where(F.col("count") > HISTOGRAM_MAX_BINS).isEmpty()
     clip = _clip_within_rows if all_narrow else _clip_by_joins
     kept = Moments(*map(F.col, POWER_TERMS))
@@ -49,6 +55,11 @@ def sigma_clip(readings: DataFrame, deviations: int = 3) -> DataFrame:
     )
 
 
+def _histograms(readings: DataFrame) -> DataFrame:
+    values = by_measure(readings.distinct(), "sensor_id", value=lambda m: F.col(m.name)).dropna()
+    return values.groupBy(*_SERIES, "value").count()
+
+
 def _clip_within_rows(bins: DataFrame, deviations: int) -> DataFrame:
     no_sums = F.struct(*(F.lit(0).cast("long").alias(name) for name in POWER_TERMS))
 

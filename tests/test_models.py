@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.models import baselines, calibration, clusters, faults, forecasts, regimes
 from bandwatch.models.learning import TRAINING_CUTOFF, fit_linear
+from bandwatch.operators import skew
 from bandwatch.sources.tables import read_table, read_tables
 from tests.building import frame, reading, rule
 from tests.comparing import assert_same_rows, rows_of, shared_rows
@@ -55,6 +56,15 @@ def test_clipping_equals_discarding_by_hand(spark, awkward_rows, monkeypatch, bi
     assert_same_rows(rows_of(result), clipped_by_hand(rows))
 
 
+def test_a_chattering_sensor_is_clipped_like_any_other(unmerged, awkward_rows, monkeypatch):
+    monkeypatch.setattr(skew, "HARMLESS_GROUP_ROWS", 600)
+    monkeypatch.setattr(skew, "shuffle_tasks", lambda _: 10_000)
+    rows = awkward_rows["sensor_readings"]
+    readings = frame(unmerged, "sensor_readings", rows)
+    assert skew.HotKeys(readings, "sensor_id")
+    assert_same_rows(rows_of(baselines.sigma_clip(readings)), clipped_by_hand(rows))
+
+
 def test_a_sensor_with_a_constant_measure_gets_no_anomaly_scores(unmerged):
     rows = [reading(one, at, at % 5, 100 - one) for one in range(40) for at in range(150 + 7 * one)]
     cutoff = datetime.fromtimestamp(140, UTC)

@@ -4,11 +4,12 @@ import uuid
 
 import pytest
 
+from bandwatch.models import baselines
 from bandwatch.operators import skew
 from bandwatch.reports import evidence, sensor_health, series
 from bandwatch.streaming import fleet
 from tests.building import reading, rule, write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of
 
 N_SENSORS, READINGS_EACH, N_TASKS = 100, 24, 30
 
@@ -70,3 +71,12 @@ def test_alerts_are_explained_in_small_tasks(spark, data, most_tasks):
     query = evidence.alert_evidence
     assert_matches_sql(query(spark, data).toArrow(), query, data)
     assert most_tasks() == N_TASKS
+
+
+def test_histograms_are_counted_in_small_tasks(spark, data, most_tasks):
+    assert rows_of(baselines.clipped_baselines(spark, data)) == [
+        (sensor, measure, READINGS_EACH, READINGS_EACH, 0, mean, stddev)
+        for sensor in range(N_SENSORS)
+        for measure, mean, stddev in [("humidity", 50.0, 0.0), ("temperature", 20.5, 0.5)]
+    ]
+    assert most_tasks() == N_TASKS
