@@ -5,12 +5,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import query
 from bandwatch.functions.times import HOUR, MINUTE, period_number
 from bandwatch.operators.change_points import Step, lasting_steps
+from bandwatch.operators.skew import HotKeys
 from bandwatch.operators.windows import attributable, by_measure
 from bandwatch.sources.tables import read_table
 from bandwatch.spec import HUMIDITY, MEASURES, TEMPERATURE
@@ -28,6 +29,7 @@ LEAST_HOURS = 12
 LEVEL_CONTEXT_HOURS = 24
 NOISE_CONTEXT_HOURS = 96
 
+_HOUR = ("measure", "since", "level", "noise", "least_change")
 _CHANGE = (
     "sensor_id BIGINT, measure STRING, aspect STRING, changed_at BIGINT, value_before DOUBLE, "
     "value_after DOUBLE, hours_before BIGINT, hours_after BIGINT, strength DOUBLE"
@@ -39,19 +41,28 @@ def hourly_behaviour(readings: DataFrame) -> DataFrame:
 
     Both are medians over the hour's minutes, of the mean and of the standard deviation, so that a
     glitch moves neither. However much a sensor sends, it has at most 24 such rows a day.
+
+    An ordinary sensor is shuffled once, while a chattering one is first thinned to its minutes.
     """
-    minutes = (
-        attributable(readings)
-        .groupBy("sensor_id", period_number("event_time", MINUTE))
-        .agg(
-            F.min("event_time").alias("since"),
-            *(F.avg(m.name).alias(m.avg) for m in MEASURES),
-            *(F.stddev_samp(m.name).alias(m.column("stddev")) for m in MEASURES),
-        )
+    sensors = HotKeys(readings, "sensor_id")
+    minutes = sensors.route(
+        attributable(readings),
+        lambda rows: _minutes(sensors.shuffle(rows, "sensor_id")),
+        lambda rows: sensors.shuffle(_minutes(rows), "sensor_id"),
     )
-    hours = minutes.groupBy("sensor_id", period_number("since", HOUR)).agg(
-        F.min("since").alias("since"),
-        *(F.median(m.column(of)).alias(m.column(of)) for m in MEASURES for of in ("avg", "stddev")),
+    # An hour has at most 60 values. Sorting those costs far less than Spark's median, which builds
+    # and serializes a table of counts for every group.
+    in_hour = Window.partitionBy("sensor_id", period_number("since", HOUR))
+    names = [m.column(of) for m in MEASURES for of in ("avg", "stddev")]
+    hours = (
+        minutes.select(
+            "sensor_id",
+            "since",
+            F.min("since").over(in_hour).alias("first_since"),
+            *(F.collect_list(name).over(in_hour).alias(name) for name in names),
+        )
+        .where(F.col("since") == F.col("first_since"))
+        .withColumns({name: _median(F.col(name)) for name in names})
     )
     return by_measure(
         hours,
@@ -63,6 +74,19 @@ def hourly_behaviour(readings: DataFrame) -> DataFrame:
     ).dropna(subset="level")
 
 
+def _minutes(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("sensor_id", period_number("event_time", MINUTE).alias("minute")).agg(
+        F.min("event_time").alias("since"),
+        *(F.avg(m.name).alias(m.avg) for m in MEASURES),
+        *(F.stddev_samp(m.name).alias(m.column("stddev")) for m in MEASURES),
+    )
+
+
+def _median(values: Column) -> Column:
+    ordered, size = F.sort_array(values), F.size(values)
+    return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2
+
+
 def regime_changes(readings: DataFrame) -> DataFrame:
     """One row per abrupt change of a sensor's level or noise that lasts to the end of its series.
 
@@ -76,35 +100,48 @@ def regime_changes(readings: DataFrame) -> DataFrame:
 def changes_in(hours: DataFrame) -> DataFrame:
     """:func:`regime_changes`, given the :func:`hourly_behaviour`."""
 
-    def changes(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*key, *change) for change in _changes(series.sort_values("since"))])
-
-    series = hours.withColumn("since", F.unix_micros("since")).groupBy("sensor_id", "measure")
-    found = series.applyInPandas(changes, _CHANGE)
+    def changes(key: tuple, sensor: pd.DataFrame) -> pd.DataFrame:
+        measures, since, level, noise, least_change = (sensor[name].to_numpy() for name in _HOUR)
+        in_order, rows = since.argsort(), []
+        for measure in set(measures):
+            own = in_order[measures[in_order] == measure]
+            series = since[own], level[own], noise[own], least_change[own[0]]
+            rows += ((*key, measure, *change) for change in _changes(*series))
+        return pd.DataFrame(rows)
+
+    # A sensor with too few hours for any change is not worth a call to Python.
+    sensors = (
+        hours.withColumn("since", F.unix_micros("since"))
+        .withColumn("n_rows", F.count("*").over(Window.partitionBy("sensor_id")))
+        .where(F.col("n_rows") >= 2 * LEAST_HOURS)
+        .select("sensor_id", *_HOUR)
+    )
+    found = sensors.groupBy("sensor_id").applyInPandas(changes, _CHANGE)
     return found.withColumn("changed_at", F.timestamp_micros("changed_at"))
 
 
-def _changes(series: pd.DataFrame) -> Iterator[tuple]:
-    def described(aspect: str, values: pd.Series, step: Step, before: float, after: float) -> tuple:
-        since = series.since[values.index[step.at]]
-        return aspect, since, before, after, step.at, len(values) - step.at, step.strength
+def _changes(
+    since: np.ndarray, level: np.ndarray, noise: np.ndarray, least_change: float
+) -> Iterator[tuple]:
+    def described(aspect: str, times: np.ndarray, step: Step, before: float, after: float) -> tuple:
+        return aspect, times[step.at], before, after, step.at, len(times) - step.at, step.strength
 
-    least_change = series.least_change.iloc[0]
-    for step in _steps(series.level, LEVEL_CONTEXT_HOURS, least_change):
-        yield described("level", series.level, step, step.before, step.after)
+    for step in _steps(level, LEVEL_CONTEXT_HOURS, least_change):
+        yield described("level", since, step, step.before, step.after)
 
     # A sensor that logs once an hour shows its noise only from one hour to the next.
-    is_dense = series.noise.count() > len(series) / 2
-    noise = (series.noise if is_dense else series.level.diff().abs()).dropna()
-    floor = least_change / 20
-    for step in _steps(np.log(noise + floor), NOISE_CONTEXT_HOURS, math.log(LEAST_NOISE_FACTOR)):
-        yield described("noise", noise, step, *(np.exp([step.before, step.after]) - floor))
+    is_dense = np.count_nonzero(~np.isnan(noise)) > len(noise) / 2
+    noise = noise if is_dense else np.abs(np.diff(level, prepend=np.nan))
+    shows, floor = ~np.isnan(noise), least_change / 20
+    log_noise = np.log(noise[shows] + floor)
+    for step in _steps(log_noise, NOISE_CONTEXT_HOURS, math.log(LEAST_NOISE_FACTOR)):
+        yield described("noise", since[shows], step, *(np.exp([step.before, step.after]) - floor))
 
 
-def _steps(values: pd.Series, context: int, least_size: float) -> list[Step]:
+def _steps(values: np.ndarray, context: int, least_size: float) -> list[Step]:
     if len(values) < 2 * LEAST_HOURS:
         return []
-    return lasting_steps(values.to_numpy(), context, LEAST_HOURS, least_size, LEAST_STRENGTH)
+    return lasting_steps(values, context, LEAST_HOURS, least_size, LEAST_STRENGTH)
 
 
 @query

@@ -4,12 +4,14 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 
 # For normal noise: the standard deviation per interquartile range and per median absolute
 # difference of neighbors, and the standard error of a median relative to that of a mean.
 _PER_QUARTILE_RANGE, _PER_DIFFERENCE, _MEDIAN_ERROR = 0.7413, 1.0484, 1.2533
 
+_WINDOWS_AT_ONCE = 4_096
+
 
 class Step(NamedTuple):
     at: int
@@ -30,7 +32,7 @@ def lasting_steps(
     A step is a shift of the median between the ``context`` points on either side, so a slow drift
     is none. Its strength is that shift in standard errors.
     """
-    steps = _abrupt_steps(pd.Series(values), context, least_points, least_size, least_strength)
+    steps = _abrupt_steps(values, context, least_points, least_size, least_strength)
     settled = values.copy()
     for out, back in sorted(combinations(steps, 2), key=lambda pair: pair[1].at - pair[0].at):
         cancels = abs(out.size + back.size) < max(abs(out.size), abs(back.size)) / 3
@@ -40,19 +42,48 @@ def lasting_steps(
     return [step for step in steps if _stays_apart(settled, step, context)]
 
 
+def sliding_quartiles(values: np.ndarray, width: int, least_points: int) -> np.ndarray:
+    """Three rows, the quartiles of the finite values among the ``width`` before each position.
+
+    Positions go on for ``width`` beyond the end. Fewer than ``least_points`` values give NaN.
+    """
+    is_finite, padding = np.isfinite(values), np.full(width, np.inf)
+    padded = np.concatenate([padding, np.where(is_finite, values, np.inf), padding[1:]])
+    windows, counts = sliding_window_view(padded, width), _sliding_counts(is_finite, width)
+    filled = np.flatnonzero(counts >= max(least_points, 1))
+    quartiles = np.full((3, len(windows)), np.nan)
+    for start in range(0, len(filled), _WINDOWS_AT_ONCE):
+        some = filled[start : start + _WINDOWS_AT_ONCE]
+        ordered, firsts = windows[some], np.arange(len(some)) * width
+        ordered.sort()
+        ranks = np.outer([0.25, 0.5, 0.75], counts[some] - 1)
+        below = ranks.astype(int)
+        low, high = ordered.take(firsts + below), ordered.take(firsts + below + (ranks > below))
+        found = low + (high - low) * (ranks - below)
+        found[1] = (low[1] + high[1]) / 2
+        quartiles[:, some] = found
+    return quartiles
+
+
+def _sliding_counts(flags: np.ndarray, width: int) -> np.ndarray:
+    padding = np.zeros(width + 1, bool)
+    so_far = np.concatenate([padding, flags, padding[2:]]).cumsum()
+    return so_far[width:] - so_far[:-width]
+
+
 def _abrupt_steps(
-    values: pd.Series, context: int, least_points: int, least_size: float, least_strength: float
+    values: np.ndarray, context: int, least_points: int, least_size: float, least_strength: float
 ) -> list[Step]:
     # The floors keep a few points that agree by chance from making any shift look certain.
-    usual_spread = max(_PER_DIFFERENCE * values.diff().abs().median(), least_size / 10)
-
-    def trailing(series: pd.Series) -> tuple[pd.Series, pd.Series]:
-        window = series.rolling(context, min_periods=least_points)
-        spread = _PER_QUARTILE_RANGE * (window.quantile(0.75) - window.quantile(0.25))
-        return window.median(), (_MEDIAN_ERROR * spread.clip(usual_spread)) ** 2 / window.count()
-
-    before, variance_before = (side.shift().to_numpy() for side in trailing(values))
-    after, variance_after = (side[::-1].to_numpy() for side in trailing(values[::-1]))
+    jumps = np.abs(np.diff(values))
+    usual_spread = max(_PER_DIFFERENCE * np.median(jumps[~np.isnan(jumps)]), least_size / 10)
+
+    # The points after one position are those before a later one, so one pass serves both sides.
+    low, median, high = sliding_quartiles(values, context, least_points)
+    spread = np.fmax(_PER_QUARTILE_RANGE * (high - low), usual_spread)
+    variance = (_MEDIAN_ERROR * spread) ** 2 / _sliding_counts(~np.isnan(values), context).clip(1)
+    before, variance_before = median[:-context], variance[:-context]
+    after, variance_after = median[context:], variance[context:]
     sizes = np.abs(after - before)
     strengths = sizes / np.sqrt(variance_before + variance_after)
     sizes[~((sizes >= least_size) & (strengths >= least_strength))] = 0
@@ -61,7 +92,7 @@ def _abrupt_steps(
     while sizes.any():
         peak = sizes.argmax()
         start, levels = max(peak - context // 2, 0), sorted([before[peak], after[peak]])
-        nearby = values.to_numpy()[start : peak + context // 2].clip(*levels) - np.mean(levels)
+        nearby = values[start : peak + context // 2].clip(*levels) - np.mean(levels)
         at = start + 1 + np.cumsum(nearby * np.sign(after[peak] - before[peak])).argmin()
         step = Step(int(at), before[peak], after[peak], strengths[peak])
         if not any(abs(s.at - at) < context // 2 and s.size * step.size > 0 for s in steps):
@@ -72,9 +103,11 @@ def _abrupt_steps(
 
 def _stays_apart(values: np.ndarray, step: Step, context: int) -> bool:
     """Whether no stretch after the step is back near the old level, and none before at the new."""
-    progress = pd.Series((values - step.before) / step.size)
-    earlier, later = (
-        side.rolling(min(context, len(side)) // 2 + 1).median()
-        for side in (progress[: step.at], progress[step.at :])
-    )
-    return earlier.max() < 0.75 and later.min() > 0.25
+
+    def medians(side: np.ndarray) -> np.ndarray:
+        width = min(context, len(side)) // 2 + 1
+        return sliding_quartiles(side, width, width)[1]
+
+    progress = (values - step.before) / step.size
+    earlier, later = medians(progress[: step.at]), medians(progress[step.at :])
+    return np.fmax.reduce(earlier) < 0.75 and np.fmin.reduce(later) > 0.25
