readings_upsert: skip stored days that cannot win a merge

Symptom: Every delivery after the first was read three times, and a few late readings made the merge read and shuffle whole stored days.
Evidence: On 5.1 million readings the job read 26.9 million rows. 8.5 million of them fed three sort-merge joins that only found older arrivals, which always lose.
Fix: Each write notes its latest arrival in the commit file, and the pass that finds a delivery's days also takes its earliest arrival in each. A day is searched only if it may hold an arrival at least that late, so ties, replays, deliveries out of order and existing tables merge as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1049 -> 634 s, shuffle 6.83 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.43 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 3836 -> 2633 s, shuffle 41.64 -> 27.36 GB, spill 0.00 -> 0.00 GB, read 28.98 -> 20.93 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 916 -> 638 s, shuffle 6.65 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.38 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -30,13 +30,15 @@ _RULE_KEY = ("sensor_id", "code")
 class CleanReadings:
     """One stored reading per sensor and instant: the one that arrived last.
 
-    The winner does not depend on the order of deliveries, nor on how often each is applied.
+    The winner does not depend on the order of deliveries, nor on how often each is applied. The
+    order of arrival is cheapest: no stored reading can then win, so none is read.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = StructType.fromDDL(SCHEMAS["sensor_readings"])
         by_day = Partitioning.by_period("event_time", DAY)
-        self._table = MergeTable(spark, path, schema, by_day, _READING_KEY)
+        arrival = F.unix_micros(F.col("arrival_time").cast("timestamp"))
+        self._table = MergeTable(spark, path, schema, by_day, _READING_KEY, rank=arrival)
 
     def merge(self, readings: DataFrame, delivery_name: str) -> None:
         last_arrival = keep_latest(_READING_KEY, ["arrival_time", "reading_id"])

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from bandwatch.sources.folders import Folder
 FOLDED_AT_ONCE = 12
 
 _REMOVED = "_removed"
+_LOWEST_RANK = -(2**63)
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -28,6 +29,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class _Layer(NamedTuple):
     folder: str
     generation: int = 0
+    top_rank: int | None = None
 
 
 class Delivery(NamedTuple):
@@ -110,9 +112,15 @@ class MergeTable:
         schema: StructType,
         partitioning: Partitioning | None = None,
         key: Sequence[str] = (),
+        rank: Column | None = None,
     ) -> None:
-        """The ``key`` must decide the partition. Without one, partitions can only be replaced."""
+        """The ``key`` must decide the partition. Without one, partitions can only be replaced.
+
+        Give an integer ``rank`` if, in every merge, a row wholly replaces one of lower rank, null
+        being the lowest. Each write then notes its top rank, which lets a merge skip partitions.
+        """
         self._spark, self._schema, self._key = spark, schema, list(key)
+        self._rank = None if rank is None else F.coalesce(rank, F.lit(_LOWEST_RANK))
         self._partitioning = partitioning or Partitioning("part", F.lit(0))
         self._data = Folder(spark, f"{path}/data")
         self._commits = Folder(spark, f"{path}/commits")
@@ -133,10 +141,11 @@ class MergeTable:
         """The partition values that hold rows, as text."""
         return sorted(self._head["folders"])
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partition values into which ``rows`` would fall, as text."""
-        values = rows.select(self._partitioning.value.alias("value")).distinct()
-        return [text for (text,) in values.select(F.col("value").cast("string")).collect()]
+    def partitions_of(self, rows: DataFrame) -> dict[str, int | None]:
+        """The partitions into which ``rows`` would fall, as text, and their lowest rank in each."""
+        lowest = F.lit(None) if self._rank is None else F.min(self._rank)
+        values = rows.groupBy(self._partitioning.value.alias("value")).agg(lowest.alias("rank"))
+        return dict(values.select(F.col("value").cast("string"), "rank").collect())
 
     def read(
         self, partitions: Iterable[str] | None = None, matching: DataFrame | None = None
@@ -151,9 +160,14 @@ class MergeTable:
             rows = rows.union(self._newest(self._scan(layered, matching)))
         return rows.where(F.isnull(_REMOVED)).select(self._schema.names)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with one of ``keys``, read from only their partitions."""
-        return self.read(self.partitions_of(keys), keys) if self.partitions() else self.read()
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``, read from only their partitions.
+
+        A partition is left out if ``rows`` outrank all that it holds, since none of that can win.
+        """
+        touched = self.partitions_of(rows) if self.partitions() else {}
+        contested = [value for value, rank in touched.items() if self._may_reach(value, rank)]
+        return self.read(contested, rows.select(self._key))
 
     def versions(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the table and some that they have replaced. This needs no shuffle."""
@@ -191,7 +205,7 @@ class MergeTable:
         only once. ``rows`` are read up to three times, so cache them if they are costly.
         """
         if not self.has_applied(delivery):
-            self.upsert(combine(self.lookup(rows.select(self._key)), rows), delivery)
+            self.upsert(combine(self.lookup(rows), rows), delivery)
 
     def replace(
         self, rows: DataFrame, emptied: Iterable[str] = (), delivery: Delivery | None = None
@@ -212,6 +226,11 @@ class MergeTable:
         stacks = self._head["folders"]
         return [stacks[v] for v in (stacks if partitions is None else partitions) if v in stacks]
 
+    def _may_reach(self, partition: str, rank: int | None) -> bool:
+        """Whether the partition may hold a row of this rank or a higher one."""
+        tops = (layer.top_rank for layer in self._head["folders"].get(partition, []))
+        return any(rank is None or top is None or top >= rank for top in tops)
+
     def _scan(self, layers: list[_Layer], matching: DataFrame | None = None) -> DataFrame:
         schema = StructType([*self._schema]).add(_REMOVED, "boolean").add("write", "string")
         if not layers:
@@ -246,9 +265,16 @@ class MergeTable:
     def _write(self, rows: DataFrame, generation: int = 0) -> dict[str, _Layer]:
         """Write rows where no reader sees them yet, and give the folder of each partition."""
         write = f"{self._next_write()}-{uuid.uuid4().hex}"
+        observed = Observation()
+        if self._rank is not None:
+            rows = rows.observe(observed, F.max(self._rank).alias("top_rank"))
         rows.write.partitionBy(self._partitioning.name).parquet(f"{self._data.path}/{write}")
         names = self._data.names(write)
-        return {name.partition("=")[2]: _Layer(f"{write}/{name}", generation) for name in names}
+        top_rank = observed.get["top_rank"] if names and self._rank is not None else None
+        return {
+            name.partition("=")[2]: _Layer(f"{write}/{name}", generation, top_rank)
+            for name in names
+        }
 
     def _commit(
         self, stacks: dict[str, list[_Layer]], emptied: Iterable[str], delivery: Delivery | None

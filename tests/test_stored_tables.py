@@ -1,5 +1,6 @@
 """Stored outputs, and the batch jobs that maintain them, under repeats and crashes."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,8 +15,9 @@ from bandwatch.sources import stored
 from bandwatch.sources.folders import shared_root
 from bandwatch.sources.stored import BatchTable, Delivery, MergeTable, Partitioning, read_output
 from bandwatch.sources.tables import read_table
-from tests.building import frame, reading, rule
+from tests.building import frame, reading, rule, write_tables
 from tests.comparing import assert_matches_sql, rows_of
+from tests.measuring import rows_read_by_stage
 
 DAY = 86_400
 
@@ -126,6 +128,73 @@ def test_deliveries_may_be_cut_anyhow_and_repeated(
     assert_matches_sql(kind(spark, str(tmp_path)).read().toArrow(), query, awkward_data)
 
 
+def test_deliveries_in_order_of_arrival_read_no_stored_reading(spark, tmp_path):
+    rows = [reading(sensor, day * DAY + 600, 20) for day in range(3) for sensor in range(100)]
+    rows += [reading(7, 600, 20 + day, arrival_time=day * DAY) for day in (1, 2)]
+    data = write_tables(tmp_path, sensor_readings=rows)
+    with rows_read_by_stage(spark) as rows_read:
+        clean = merges.readings_upsert(spark, data)
+
+    # Once to split the archive, once to find a delivery's partitions and once to store it.
+    assert len(rows) < sum(rows_read) <= 3 * len(rows)
+    assert_matches_sql(clean.toArrow(), merges.readings_upsert, data)
+
+
+@pytest.fixture
+def temperatures_after(spark, tmp_path):
+    """Merge a named delivery into clean readings, and give each sensor's stored temperature."""
+
+    def merge(name: str, *rows: dict) -> list[tuple]:
+        clean = merges.CleanReadings(spark, str(tmp_path))
+        clean.merge(frame(spark, "sensor_readings", rows), name)
+        return rows_of(clean.read().select("sensor_id", "temperature"))
+
+    return merge
+
+
+@pytest.mark.parametrize(
+    ("stored_arrival", "new_arrival", "new_id", "winner"),
+    [
+        (700, 700.000001, 1, None),
+        (700.000001, 700, 9, 20),
+        (700, 700, 1, 20),
+        (700, 700, 9, None),
+        (-700, None, 9, 20),
+        (None, -700, 1, None),
+        (None, None, 1, 20),
+    ],
+)
+def test_the_last_arrival_wins_however_recent_the_rest_of_a_delivery_is(
+    temperatures_after, stored_arrival, new_arrival, new_id, winner
+):
+    temperatures_after("first", reading(7, 600, 20, arrival_time=stored_arrival, reading_id=5))
+    amended = reading(7, 600, None, arrival_time=new_arrival, reading_id=new_id)
+    assert temperatures_after("second", amended, reading(8, 900, 30)) == [(7, winner), (8, 30)]
+
+
+def test_empty_deliveries_repeated_rows_and_null_keys_add_no_reading(temperatures_after):
+    row, keyless = reading(7, 600, 20), (reading(None, 900, 30), reading(7, None, 30))
+    assert temperatures_after("empty") == []
+    assert temperatures_after("repeated", row, row, *keyless) == [(7, 20)]
+    assert temperatures_after("keyless", *keyless) == [(7, 20)]
+
+
+def test_folded_readings_still_beat_earlier_arrivals(temperatures_after, monkeypatch):
+    monkeypatch.setattr(stored, "FOLDED_AT_ONCE", 2)
+    temperatures_after("last", reading(7, 600, 20, arrival_time=900))
+    temperatures_after("first", reading(8, 600, 30, arrival_time=700))
+    between = reading(7, 600, 99, arrival_time=800)
+    assert temperatures_after("between", between) == [(7, 20), (8, 30)]
+
+
+def test_readings_stored_without_a_top_rank_are_still_searched(tmp_path, temperatures_after):
+    temperatures_after("later", reading(7, 600, 20, arrival_time=900))
+    head = json.loads((tmp_path / "commits" / f"{1:012d}.json").read_text())
+    head |= {"version": 2, "folders": {"0": [layer[:2] for layer in head["folders"]["0"]]}}
+    (tmp_path / "commits" / f"{2:012d}.json").write_text(json.dumps(head))
+    assert temperatures_after("earlier", reading(7, 600, 99, arrival_time=800)) == [(7, 20)]
+
+
 def test_daily_deliveries_read_the_archive_once(spark, small_data):
     archive = read_table(spark, small_data, "sensor_readings")
     deliveries = [rows for _, rows in merges.daily_deliveries(archive)]
