readings_dedup_stream: store the backlog without caching it

Symptom: The first batch, which is the whole backlog, was cached on the executors, counted and then scanned three more times to be stored.
Evidence: On 1.2 million records the cache held 116 MB. One of the scans fed a shuffle for records too old for the state, of which a first batch can have none.
Fix: The first batch is written in one pass over the deduplicated and the keyless records. Later batches, and a first batch that an earlier attempt has stored, run as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 582 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 1.48 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2294 -> 2230 s, shuffle 7.34 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 29.59 -> 8.78 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 552 -> 574 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 1.48 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -79,13 +79,15 @@ class BatchTable:
         self._folder = Folder(spark, path)
         self._schema = schema
 
+    def has(self, batch_id: int) -> bool:
+        return self._folder.has(f"batch_id={batch_id}")
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an earlier attempt already has."""
-        name = f"batch_id={batch_id}"
-        if not self._folder.has(name):
+        if not self.has(batch_id):
             draft = f"_draft-{uuid.uuid4().hex}"
             _conform(rows, self._schema).write.parquet(f"{self._folder.path}/{draft}")
-            self._folder.reveal(draft, name)
+            self._folder.reveal(draft, f"batch_id={batch_id}")
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All stored rows, or those of one batch."""

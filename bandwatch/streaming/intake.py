@@ -94,9 +94,15 @@ def dedup_job(
     def store(batch: DataFrame, batch_id: int) -> None:
         horizon = F.timestamp_millis(F.lit(late_until(spark, folders.progress, batch_id)))
         met_the_state = F.col("record.record_key").isNotNull() & (F.col("record.seen_at") > horizon)
-        with cached(batch.where(~met_the_state)) as rows:
+        rows = batch.where(~met_the_state)
+        if batch_id == 0 and not table.has(batch_id):
+            # The first batch may be a whole backlog, and comes before any watermark.
+            table.append(_survivors(rows, spec, may_be_old=False), batch_id)
+            return
+        with cached(rows):
+            # Counting also saves the state of a batch that an earlier attempt has stored.
             if rows.count():
-                table.append(_survivors(rows, spec), batch_id)
+                table.append(_survivors(rows, spec, may_be_old=True), batch_id)
 
     raw = records.select(F.struct("*").alias("record"))
     sink = Sink(lambda stream: stream.writeStream.foreachBatch(store), table.read)
@@ -104,24 +110,34 @@ def dedup_job(
     return StreamJob(both, sink, folders.progress, folders.output, bypasses_state=True)
 
 
-def _survivors(rows: DataFrame, spec: AlertSpec) -> DataFrame:
-    """Each ``reading`` that the state let through, and that of each ``record`` it never met."""
+def _survivors(rows: DataFrame, spec: AlertSpec, may_be_old: bool) -> DataFrame:
+    """Each ``reading`` that the state let through, and that of each ``record`` it never met.
+
+    Only records too old for the state can still be copies. Without those, ``rows`` are read once.
+    """
+    if not may_be_old:
+        records = rows.dropna(how="all").select("record.*", F.col("reading").alias("passed"))
+        reading = F.coalesce("passed", "reading").alias("reading")
+        return _identified(records, spec, "passed").select(reading).select("reading.*")
     others = _identified(rows.dropna(subset="record").select("record.*"), spec)
     old = others.dropna(subset="identity").dropDuplicates(["identity"])
     others = others.where(F.isnull("identity")).unionByName(old)
     return rows.dropna(subset="reading").select("reading.*").union(others.select("reading.*"))
 
 
-def _identified(records: DataFrame, spec: AlertSpec) -> DataFrame:
-    """Each record's ``reading`` and, if it has a key, a digest of key and value as ``identity``."""
+def _identified(records: DataFrame, spec: AlertSpec, *carried: str) -> DataFrame:
+    """Each record's ``reading`` and, if it has a key, a digest of key and value as ``identity``.
+
+    ``seen_at`` and the ``carried`` columns are kept as they are.
+    """
     # The lengths tell where the key ends, and a null value from an empty one.
     lengths = F.concat_ws(":", *map(F.octet_length, ("record_key", "record_value")), F.lit(";"))
     value = F.coalesce("record_value", F.lit(b""))
     identity = digest(F.concat(lengths.cast("binary"), "record_key", value)).alias("identity")
     kept = ("record_key", "event_time", *(measure.name for measure in spec.measures), "sensor_id")
     parsed = with_reading_fields(records, spec)
-    readings = parsed.select(identity, "seen_at", *reading_columns(spec))
-    return readings.select("identity", "seen_at", F.struct(*kept).alias("reading"))
+    readings = parsed.select(identity, "seen_at", *carried, *reading_columns(spec))
+    return readings.select("identity", "seen_at", *carried, F.struct(*kept).alias("reading"))
 
 
 def _thin_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -6,16 +6,18 @@ marked as unfinished, as a crash between writing and committing would leave it.
 
 import tempfile
 from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bandwatch.catalog import Query
 from bandwatch.operators.records import decode_readings
-from bandwatch.sources.stored import read_output
+from bandwatch.sources.stored import BatchTable, read_output
 from bandwatch.sources.tables import read_table, read_tables, stream_table
 from bandwatch.sources.topics import FolderTopic
 from bandwatch.streaming import alert_history, alerting, endpoints, fleet, intake, notifications
@@ -23,7 +25,7 @@ from bandwatch.streaming.runner import JobFolders, StreamJob, checkpoint_folder
 from bandwatch.streaming.scheduled import changelog_job
 from bandwatch.streaming.sinks import append_job
 from tests.building import Feed, bands, frame, reading, record, rule, sent
-from tests.comparing import assert_matches_sql, expected_table, rows_of
+from tests.comparing import assert_matches_sql, expected_table, plan_of, rows_of
 from tests.side_by_side import side_by_side
 
 
@@ -218,6 +220,56 @@ def test_keys_leave_the_state_after_a_day_but_older_records_are_still_stored(spa
     assert keys == ["behind", "first", "newest", "recent"]
 
 
+def test_a_deduplicated_backlog_is_stored_in_one_pass(spark, awkward_data, monkeypatch):
+    plans, append = [], BatchTable.append
+
+    def recording(table, rows, batch_id):
+        plans.append(plan_of(rows))
+        append(table, rows, batch_id)
+
+    monkeypatch.setattr(BatchTable, "append", recording)
+    query = intake.readings_dedup_stream
+    assert_matches_sql(query(spark, awkward_data).toArrow(), query, awkward_data)
+    (plan,) = plans
+    assert [plan.count(step) for step in ("Scan", "from_json", "Exchange")] == [1, 1, 0]
+
+
+@pytest.mark.parametrize("earlier_hours", [(), (1,), (50,)], ids=["backlog", "recent", "too old"])
+def test_odd_records_are_deduplicated_alike_in_any_batch(spark, tmp_path, earlier_hours):
+    feed, folders = Feed(tmp_path / "feed", "reading_records"), JobFolders.under(str(tmp_path))
+    job = intake.dedup_job(feed.stream(spark), folders)
+    for hour in earlier_hours:
+        feed.add(record("{}", "earlier", at=hour * 3_600))
+        job.drain()
+    # The corrupted value is made up for the test.
+    odd = [(None, None), (None, "a"), ("", "a"), (b"\xff{", "a"), ('{"humidity": 5}', "")]
+    feed.add(*(record(value, key, at) for value, key in odd for at in (-1, 7_200)))
+
+    stored = job.drained_result().where("record_key IS DISTINCT FROM 'earlier'")
+    expected = [(None, None)] * 2 + [("", 5)] + [("a", None)] * 3
+    assert rows_of(stored.select("record_key", "humidity")) == expected
+
+
+@pytest.mark.parametrize("n_originals", [0, 1])
+def test_a_first_batch_that_is_repeated_still_saves_its_keys(
+    spark, tmp_path, monkeypatch, n_originals
+):
+    feed, folders = Feed(tmp_path / "feed", "reading_records"), JobFolders.under(str(tmp_path))
+    job, append = intake.dedup_job(feed.stream(spark), folders), BatchTable.append
+
+    def crashing(table, rows, batch_id):
+        append(table, rows, batch_id)
+        raise RuntimeError("crash")
+
+    feed.add(*[record("{}", "a")] * n_originals)
+    with monkeypatch.context() as patch, suppress(StreamingQueryException):
+        patch.setattr(BatchTable, "append", crashing)
+        job.drain()
+    assert job.drained_result().count() == n_originals
+    feed.add(record("{}", "a"), record("{}", "b"))
+    assert rows_of(job.drained_result().select("record_key")) == [("a",), ("b",)]
+
+
 @pytest.mark.parametrize(
     ("build", "needs_rules", "rows_per_sensor"),
     [
